@@ -28,6 +28,11 @@ def non_empty(*columns: str) -> Column:
     return all_of(F.col(name) != "" for name in columns)
 
 
+def differing_fields(old: Column, new: Column, fields: Iterable[str]) -> Column:
+    """The names of the fields in which two structs differ, joined by commas. Null equals only null."""
+    return F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in fields))
+
+
 def money_total(column: str) -> Column:
     """The exact sum of amounts, as decimal(38,2)."""
     return F.sum(F.col(column).cast("decimal(38,2)"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from registry_lake.functions.columns import differing_fields
 from registry_lake.operators.dedup import stack
 from registry_lake.operators.snapshots import snapshot_calendar, transitions
 from registry_lake.rules import DEFAULT_RULES, Rules
@@ -14,12 +15,11 @@ def change_feed(company_history: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     steps = transitions(company_history, COMPANY_KEY, COMPANY_ATTRIBUTES, snapshot_calendar(company_history))
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in COMPANY_ATTRIBUTES]
     return steps.where(~old.eqNullSafe(new)).select(
         SNAPSHOT_STAMP,
         "cnpj",
         change_type.alias("change_type"),
-        F.when(change_type == "changed", F.concat_ws(",", *differing)).alias("changed_fields"),
+        F.when(change_type == "changed", differing_fields(old, new, COMPANY_ATTRIBUTES)).alias("changed_fields"),
         old["capital_social"].alias("old_capital"),
         new["capital_social"].alias("new_capital"),
         old["cod_porte"].alias("old_size"),
@@ -27,6 +27,15 @@ def change_feed(company_history: DataFrame) -> DataFrame:
     )
 
 
+def size_moves(company_history: DataFrame) -> DataFrame:
+    """Per snapshot, the companies that went from each size label to each; a null label means not listed."""
+    steps = transitions(company_history, COMPANY_KEY, ["porte_descricao"], snapshot_calendar(company_history))
+    labels = [F.col(f"{side}.porte_descricao").alias(f"{side}_label") for side in ("old", "new")]
+    moves = steps.groupBy(SNAPSHOT_STAMP, *labels).agg(F.count("*").alias("companies"))
+    same_start = Window.partitionBy(SNAPSHOT_STAMP, "old_label")
+    return moves.withColumn("share", F.col("companies") / F.sum("companies").over(same_start))
+
+
 def target_changes(company_history: DataFrame, partner_history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per company that became or stopped being a target, with the condition that made the difference."""
     facts = stack(

@@ -21,6 +21,11 @@ def company_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_feed(read_table(spark, data_dir, "silver_empresas"))
 
 
+def size_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how companies move between size labels, and in and out of the registry, from snapshot to snapshot."""
+    return changes.size_moves(read_table(spark, data_dir, "silver_empresas"))
+
+
 def target_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the companies that became or stopped being targets between snapshots, and why."""
     return changes.target_changes(*read_layer(spark, data_dir, "silver"))

@@ -13,10 +13,11 @@ from registry_lake.loading import imports, recovery, runs, stages
 from registry_lake.loading.reconciliation import expected_counts
 from registry_lake.operators.dedup import stack
 from registry_lake.plans import bronze, gold, silver
-from registry_lake.schemas import COMPANY_KEY, LOAD_STAMP, MONTH
+from registry_lake.schemas import COMPANY_KEY, LAYOUTS, LOAD_STAMP, MONTH
 from registry_lake.session import side_by_side
 from registry_lake.sources.datasets import current_silver, read_layer, read_table
 from registry_lake.storage.lake import Lake, declare, describe
+from registry_lake.storage.monthly import run_name
 from registry_lake.storage.results import output_folder
 
 # The stamp of a run whose caller names none. Being fixed, it makes such a run repeatable.
@@ -45,6 +46,15 @@ def bronze_partners(
     return lake.bronze_partners.snapshot(stamp)
 
 
+def bronze_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: datetime = DEFAULT_STAMP
+) -> DataFrame:
+    """Load both kinds of archives into bronze, and return the records that had to be set aside, as delivered."""
+    lake = _lake(spark, output_dir)
+    runs.run_archives(spark, data_dir, lake.root, stamp, only=["bronze_companies", "bronze_partners"])
+    return stack(lake.quarantined_records(layout.kind).read_load(run_name(stamp)) for layout in LAYOUTS)
+
+
 def silver_companies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: datetime = DEFAULT_STAMP
 ) -> DataFrame:

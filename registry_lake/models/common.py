@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from registry_lake.session import side_by_side
 from registry_lake.storage.files import Folder
 from registry_lake.storage.results import latest_edition, new_edition
-from registry_lake.storage.scratch import materialize
+from registry_lake.storage.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,15 @@ def constant_model(value: str) -> PipelineModel:
 def fit_tokens(examples: DataFrame, learner: Estimator, width: int) -> PipelineModel:
     """Fit a learner to weighted examples, with their tokens hashed to the given width."""
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
-    return PipelineModel([hashing, learner.setWeightCol("weight").fit(hashing.transform(examples))])
+    fitted = learner.setWeightCol("weight").fit(hashing.transform(examples))
+    if isinstance(fitted, LogisticRegressionModel) and fitted.numClasses <= 2:
+        # A two-class model's training summary holds the session, which Spark 4.1 cannot send to executors once
+        # it has observed metrics. A reloaded model has no summary.
+        with Scratch(examples.sparkSession) as scratch:
+            path = scratch.new_path()
+            fitted.save(path)
+            fitted = LogisticRegressionModel.load(path)
+    return PipelineModel([hashing, fitted])
 
 
 def fit_classes(examples: DataFrame, width: int, fallback: str) -> PipelineModel:

@@ -1,7 +1,8 @@
 """Scoring how likely a partner is to be gone by the next snapshot."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +43,14 @@ def train(exits: DataFrame) -> PipelineModel:
     examples = weighted(earlier.withColumn("label", F.col("exited").cast("double")))
     if examples.select("label").distinct().count() < 2:
         return constant_model("0.5D")
-    learner = GeneralizedLinearRegression(family="binomial", predictionCol="predicted", regParam=0.002, tol=1e-4)
-    return fit_tokens(examples, learner, width=1 << 9)
+    return fit_tokens(examples, LogisticRegression(regParam=0.002, standardization=False, maxIter=20), width=1 << 12)
 
 
 def score(model: PipelineModel, partners: DataFrame) -> DataFrame:
     """Any silver partner rows, with their ``exit_score`` added."""
-    return model.transform(_described(partners)).select(*partners.columns, F.col("predicted").alias("exit_score"))
+    scored = model.transform(_described(partners))
+    chance = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("predicted")
+    return scored.select(*partners.columns, chance.alias("exit_score"))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

@@ -26,12 +26,13 @@ def _scaling(figures: DataFrame) -> SQLTransformer:
 
 def train(figures: DataFrame, segments: int = 6) -> PipelineModel:
     """Learn the scaling, and at most the given number of segment centres by k-means."""
-    plane = PipelineModel([_scaling(figures), VectorAssembler(inputCols=list(_AXES), outputCol="features")])
-    points = weighted(figures, ["capital_social", "total_socios"])
-    if points.isEmpty():
-        return PipelineModel([*plane.stages, *constant_model("0").stages])
+    scaling = _scaling(figures)
+    points = weighted(scaling.transform(figures), list(_AXES))
+    if len(points.take(2)) < 2:
+        return PipelineModel([scaling, *constant_model("0").stages])
+    assembly = VectorAssembler(inputCols=list(_AXES), outputCol="features")
     learner = KMeans(k=segments, weightCol="weight", predictionCol="predicted", tol=0.01, seed=1)
-    return PipelineModel([*plane.stages, learner.fit(plane.transform(points))])
+    return PipelineModel([scaling, assembly, learner.fit(assembly.transform(points))])
 
 
 def score(model: PipelineModel, figures: DataFrame) -> DataFrame:

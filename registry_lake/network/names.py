@@ -7,7 +7,7 @@ from registry_lake.functions.columns import non_empty
 from registry_lake.functions.text import letters_and_digits, squeeze_name
 from registry_lake.operators.near_texts import near_pairs
 from registry_lake.operators.similar_texts import similar_pairs
-from registry_lake.operators.skew import PAIRED_ROWS_PER_TASK, hot_keys, pair_join
+from registry_lake.operators.skew import hot_keys, pair_join
 from registry_lake.rules import PLACEHOLDER_DOCUMENTS
 from registry_lake.schemas import PARTNER_IDENTITY
 from registry_lake.storage.scratch import Scratch, materialize
@@ -33,7 +33,7 @@ def namesakes(companies: DataFrame, threshold: float) -> DataFrame:
     repeated = names.where(F.col("count") > 1).select("id", "id", F.lit(1.0))
     name_pairs = scratch.save(similar_pairs(names, totals["rows"], threshold).union(repeated))
 
-    hot = hot_keys(bearers, ["id"], PAIRED_ROWS_PER_TASK, row_count=totals["most_bearers"])
+    hot = hot_keys(bearers, ["id"], paired=True, row_count=totals["most_bearers"])
     pairs = name_pairs
     for side in "ab":
         pairs = pair_join(bearers.select("id", "cnpj").toDF(f"id_{side}", side), pairs, [f"id_{side}"], hot)

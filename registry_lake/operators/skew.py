@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from registry_lake.session import shuffle_partitions
 
-ROWS_PER_TASK = 50_000
-PAIRED_ROWS_PER_TASK = 200
+ROWS_PER_TASK_SETTING = "spark.registry_lake.hotKeyRows"
+_ROWS_PER_TASK = 50_000
 # Any key beyond this many holds less than 1/512 of the rows, and is joined as usual.
 _MOST_SALTED_KEYS = 512
 _PROBES_PER_TASK = 50
@@ -22,12 +22,16 @@ _SALT = "_salt"
 
 
 def hot_keys(
-    rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK, row_count: int | None = None
+    rows: DataFrame, key: Sequence[str], paired: bool = False, row_count: int | None = None
 ) -> dict[int, int]:
     """Estimate which keys are too frequent for one task: their hashes, with the number of tasks for each.
 
-    A known ``row_count`` saves the search when it rules such keys out.
+    For ``paired`` rows, the work is the square of their number. A known ``row_count`` saves the search when it
+    rules such keys out.
     """
+    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+    if paired:
+        rows_per_task = math.isqrt(rows_per_task)
     if row_count is not None and row_count <= rows_per_task:
         return {}
     fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
@@ -68,7 +72,7 @@ def spread_join(
 
 def pair_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: dict[int, int] | None = None) -> DataFrame:
     """An inner join in which both sides may repeat a key, so that a few rows can make many pairs."""
-    hot = hot_keys(left, key, PAIRED_ROWS_PER_TASK) if hot is None else hot
+    hot = hot_keys(left, key, paired=True) if hot is None else hot
     if not hot:
         return left.join(right, list(key))
     left, right = _salted(left, right, key, hot)

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registry_lake.functions.columns import filled
-from registry_lake.functions.text import matches, squeeze_name
+from registry_lake.functions.columns import differing_fields, filled
+from registry_lake.functions.text import matches, squeeze_name, strip_mask
 from registry_lake.operators.dedup import stack
-from registry_lake.plans import silver
+from registry_lake.plans import gold, silver
 from registry_lake.rules import DEFAULT_RULES, Rules
-from registry_lake.schemas import LOAD_ORDER, LOAD_STAMP, PARTNER_KEY, SNAPSHOT_STAMP
+from registry_lake.schemas import COMPANY_ATTRIBUTES, LOAD_ORDER, LOAD_STAMP, PARTNER_KEY, SNAPSHOT_STAMP
 
 _NULL_REASONS = {
     "razao_social": "null_name",
@@ -100,3 +100,61 @@ def foreign_values(partners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
             F.count_if("alone").alias("sole_cause"),
         )
     )
+
+
+def outdated_companies(bronze_companies: DataFrame) -> DataFrame:
+    """The companies whose oldest complete row, which silver keeps by default, differs from their newest."""
+    record = F.struct(*LOAD_ORDER, *COMPANY_ATTRIBUTES)
+    kept, newest = F.col("kept"), F.col("newest")
+    return (
+        silver.eligible_companies(bronze_companies)
+        .groupBy("cnpj")
+        .agg(F.min(record).alias("kept"), F.max(record).alias("newest"))
+        .select(
+            "cnpj",
+            kept[LOAD_STAMP].alias("kept_load"),
+            newest[LOAD_STAMP].alias("newest_load"),
+            differing_fields(kept, newest, COMPANY_ATTRIBUTES).alias("outdated_fields"),
+            kept["cod_porte"].alias("kept_size"),
+            newest["cod_porte"].alias("newest_size"),
+        )
+        .where(F.col("outdated_fields") != "")
+    )
+
+
+def unflagged_foreigners(
+    bronze_companies: DataFrame, bronze_partners: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The companies without the foreign flag that have named foreign partners whom silver drops as undocumented."""
+    dropped = bronze_partners.where(filled("nome_socio") & ~filled("documento_socio"))
+    country = strip_mask(F.col("pais"))
+    foreigners = (
+        dropped.where(rules.is_foreign(country))
+        .groupBy("cnpj")
+        .agg(F.count_distinct("nome_socio").alias("dropped_partners"), F.min(country).alias("first_country"))
+    )
+    figures = gold.companies(silver.companies(bronze_companies, rules), silver.partners(bronze_partners, rules), rules)
+    unflagged = figures.where(~F.col("flag_socio_estrangeiro")).select("cnpj", "razao_social", "total_socios")
+    return unflagged.join(foreigners, "cnpj")
+
+
+def null_drift(bronze: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per load and field, the share of nulls, beside that of all earlier loads together.
+
+    ``z_score`` is the difference of the two shares in standard errors; null where there is nothing to compare.
+    """
+    per_load = bronze.groupBy(LOAD_STAMP).agg(
+        F.count("*").alias("row_count"), *(F.count_if(~filled(name)).alias(name) for name in fields)
+    )
+    earlier = Window.partitionBy("field_name").orderBy(LOAD_STAMP).rowsBetween(Window.unboundedPreceding, -1)
+    nulls, rows = F.col("null_count"), F.col("row_count")
+    earlier_nulls, earlier_rows = F.sum(nulls).over(earlier), F.sum(rows).over(earlier)
+    pooled = (nulls + earlier_nulls) / (rows + earlier_rows)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / rows + 1 / earlier_rows))
+    return per_load.unpivot([LOAD_STAMP, "row_count"], list(fields), "field_name", "null_count").withColumns(
+        {
+            "null_share": nulls / rows,
+            "earlier_share": earlier_nulls / earlier_rows,
+            "z_score": F.try_divide(nulls / rows - earlier_nulls / earlier_rows, standard_error),
+        }
+    )

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from registry_lake.operators.dedup import stack
 from registry_lake.quality import extracts, layers
-from registry_lake.schemas import COMPANY_KEY, COMPANY_LAYOUT, LOAD_ORDER, LOAD_STAMP, PARTNER_KEY, PARTNER_LAYOUT
+from registry_lake.schemas import (
+    COMPANY_FIELDS,
+    COMPANY_KEY,
+    COMPANY_LAYOUT,
+    LOAD_ORDER,
+    LOAD_STAMP,
+    PARTNER_FIELDS,
+    PARTNER_KEY,
+)
 from registry_lake.sources.datasets import current_partners, read_layer, read_table
 from registry_lake.storage.results import output_folder, publish
 
@@ -19,7 +27,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     companies, partners = read_layer(spark, data_dir, "raw")
     return _by_table(
         raw_empresas=extracts.profile(companies, COMPANY_LAYOUT.fields),
-        raw_socios=extracts.profile(partners, PARTNER_LAYOUT.fields),
+        raw_socios=extracts.profile(partners, PARTNER_FIELDS),
     )
 
 
@@ -71,3 +79,22 @@ def orphan_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which country values of the current partners raise the foreign flag, and which of them look false."""
     return layers.foreign_values(current_partners(spark, data_dir))
+
+
+def stale_silver_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the companies that silver shows out of date, because it keeps the oldest record and a later one differs."""
+    return layers.outdated_companies(read_table(spark, data_dir, "bronze_empresas"))
+
+
+def missed_foreign_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the companies that lack the foreign flag only because their foreign partners have no document."""
+    return layers.unflagged_foreigners(*read_layer(spark, data_dir, "bronze"))
+
+
+def load_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each bronze load's share of nulls, field by field, with that of the loads before it."""
+    companies, partners = read_layer(spark, data_dir, "bronze")
+    return _by_table(
+        bronze_empresas=layers.null_drift(companies, COMPANY_FIELDS),
+        bronze_socios=layers.null_drift(partners, PARTNER_FIELDS),
+    )

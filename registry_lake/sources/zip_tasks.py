@@ -154,4 +154,9 @@ def _verified(source: BinaryIO, wanted: Callable[[str], bool]) -> tuple[zipfile.
                     pass
     except _DAMAGE:
         return None
+    except OSError as error:
+        # That is how bzip2 reports damage. Trouble with the storage must fail the task, so that it is retried.
+        if str(error) == "Invalid data stream":
+            return None
+        raise
     return opened, members

@@ -95,6 +95,10 @@ class MonthlyTable:
         retired = [stamp_literal(datetime.strptime(name, _RUN_NAME)) for name in self._marked("retired")]
         return rows.where(~F.col(self.spec.stamp).isin(retired)) if retired else rows
 
+    def read_load(self, load: str) -> DataFrame:
+        """The rows of one load; none unless it has finished."""
+        return self._read_files(self.finished_loads() & {load})
+
     def snapshot(self, instant: datetime | None = None) -> DataFrame:
         """The rows with the greatest stamp at or before an instant; without one, the newest rows."""
         finished = self.finished_loads()
