@@ -29,7 +29,8 @@ def approx_capital_quantiles(
 
 def frequent_partner_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """Spot the giant companies, placeholder documents and mass representatives that dominate the partner extracts."""
-    return sketches.frequent_values(read_table(spark, data_dir, "raw_socios"), [*PARTNER_KEY, "representante_legal"], share)
+    partners = read_table(spark, data_dir, "raw_socios")
+    return sketches.frequent_values(partners, [*PARTNER_KEY, "representante_legal"], share)
 
 
 def known_partner_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

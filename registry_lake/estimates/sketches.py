@@ -75,7 +75,7 @@ def frequent_values(records: DataFrame, fields: Sequence[str], share: float) ->
     counters = records.freqItems(list(fields), share / 2).toDF(*fields).unpivot([], list(fields), *key)
     candidates = counters.select("field_name", F.explode("field_value").alias("field_value"), F.lit(True).alias("kept"))
     values = records.unpivot([], list(fields), *key).where(filled("field_value"))
-    # All other values of a field are counted together under null, which gives the field's total.
+    # The counters bound the broadcast. A field's other values are counted together under null, for its total.
     counts = (
         values.join(F.broadcast(candidates), key, "left")
         .groupBy("field_name", F.when(F.col("kept"), F.col("field_value")).alias("field_value"))

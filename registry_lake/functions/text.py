@@ -16,7 +16,7 @@ def trim_space(text: Column) -> Column:
 
 def to_ascii(text: Column) -> Column:
     """Delete all but printable ASCII, then outer spaces: ``" JOÃO"`` becomes ``"JOO"``."""
-    return F.trim(F.regexp_replace(text, "[^ -~]+", ""))
+    return F.trim(F.regexp_replace(text, "[^ -~]", ""))
 
 
 def strip_mask(text: Column) -> Column:
@@ -32,7 +32,7 @@ def squeeze_name(name: Column) -> Column:
 
 def letters_and_digits(name: Column) -> Column:
     """Keep only ASCII letters and digits, in upper case."""
-    return F.upper(F.regexp_replace(name, "[^A-Za-z0-9]+", ""))
+    return F.upper(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import filled
-from registry_lake.functions.stamps import month_end, month_start
+from registry_lake.functions.stamps import month_end, month_start, stamp_literal
 from registry_lake.schemas import MONTH
 from registry_lake.storage.monthly import MonthlyTable, run_name
-from registry_lake.storage.scratch import Scratch, materialize
+from registry_lake.storage.scratch import Scratch, materialize, small_lookup
 
 log = logging.getLogger(__name__)
 
 
 def import_history(table: MonthlyTable, rows: DataFrame) -> int:
-    """Move an existing history in with a single write. Doing so again adds nothing."""
-    return table.append(rows, "history")
+    """Move in, with a single write, the rows of every stamp that the table does not hold yet."""
+    finished = table.finished_loads()
+    if finished:
+        stored = small_lookup(table.read().select(table.spec.stamp).distinct())
+        rows = rows.join(stored, table.spec.stamp, "left_anti")
+    earlier_imports = sum(load.startswith("history_") for load in finished)
+    return table.append(rows, f"history_{earlier_imports}")
 
 
 def append_loads(table: MonthlyTable, rows: DataFrame) -> None:
@@ -39,9 +44,10 @@ def append_valid_loads(table: MonthlyTable, rows: DataFrame, not_null: Sequence[
         .agg(F.count("*").alias("rows_offered"), F.count_if(~filled(*not_null)).alias("null_keys"))
         .withColumn("accepted", F.col("null_keys") == 0)
     )
-    for refused in verdicts.where(~F.col("accepted")).toLocalIterator():
-        log.warning("Load %s is refused: %d rows lack %s.", refused[stamp], refused.null_keys, " or ".join(not_null))
-    append_loads(table, rows.join(verdicts.where("accepted"), stamp, "left_semi"))
+    refused = dict(verdicts.where(~F.col("accepted")).select(stamp, "null_keys").collect())
+    for load, null_keys in sorted(refused.items()):
+        log.warning("Load %s is refused: %d rows lack %s.", load, null_keys, " or ".join(not_null))
+    append_loads(table, rows.where(~F.col(stamp).isin([stamp_literal(load) for load in refused])))
     return verdicts
 
 

@@ -35,9 +35,8 @@ def _state(rows: DataFrame, key: Sequence[str], attributes: Sequence[str], name:
 
 def _action() -> Column:
     old, new = F.col("old"), F.col("new")
-    return (
-        F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old == new, "unchanged").otherwise("updated")
-    )
+    one_sided = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted")
+    return one_sided.when(old == new, "unchanged").otherwise("updated")
 
 
 def absent_partners(table: KeyedTable, bronze: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def refresh_gold(
     insert_absent_partners(partner_table, bronze)
     named = materialize(bronze.select("cnpj").distinct())
     their_partners = spread_join(partner_table.read().select(*PARTNER_KEY, "pais"), named, ["cnpj"], "left_semi")
-    before = gold_table.read().withColumnsRenamed(GOLD_FIGURES)
-    gained = materialize(gold.companies(before, their_partners, rules).where(F.col("total_socios") > F.col("old_total")))
+    recounted = gold.companies(gold_table.read().withColumnsRenamed(GOLD_FIGURES), their_partners, rules)
+    gained = materialize(recounted.where(F.col("total_socios") > F.col("old_total")))
     gold_table.write(gained)
     return gained

@@ -18,6 +18,6 @@ def keep_month_ends(table: MonthlyTable) -> DataFrame:
     snapshots = table.read().groupBy(stamp, MONTH).agg(F.count("*").alias("rows_before"))
     is_last = stamp == F.max(stamp).over(Window.partitionBy(MONTH))
     verdicts = materialize(snapshots.select(stamp, MONTH, is_last.alias("kept"), "rows_before"))
-    for (superseded,) in verdicts.where(~F.col("kept")).select(stamp).toLocalIterator():
+    for (superseded,) in verdicts.where(~F.col("kept")).select(stamp).collect():
         table.retire(superseded)
     return verdicts

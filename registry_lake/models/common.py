@@ -28,7 +28,7 @@ def tokens(**features: Column) -> Column:
 
 def name_words(name: Column) -> Column:
     """The words of a name in ASCII capitals, without punctuation, so that S.A., S/A and sa are one word."""
-    return F.split(F.trim(F.upper(F.regexp_replace(name, "[^A-Za-z0-9 ]+", ""))), " +")
+    return F.split(F.trim(F.upper(F.regexp_replace(name, "[^A-Za-z0-9 ]", ""))), " +")
 
 
 def word_from_end(words: Column, place: int) -> Column:

@@ -16,12 +16,12 @@ _SCORE_STEPS = 100_000
 
 def with_exits(partner_history: DataFrame) -> DataFrame:
     """The rows of all snapshots but the newest, with ``exited``. The ``split`` holds out the latest of them."""
-    calendar = snapshot_calendar(partner_history)
-    is_latest_step = F.col("next_stamp") == calendar.agg(F.max(SNAPSHOT_STAMP)).scalar()
-    calendar = calendar.withColumn("split", F.when(is_latest_step, "test").otherwise("train"))
+    next_stamp = F.col("next_stamp")
     next_seen = F.lead(SNAPSHOT_STAMP).over(Window.partitionBy(*PARTNER_KEY).orderBy(SNAPSHOT_STAMP))
-    dated = partner_history.join(calendar, SNAPSHOT_STAMP)
-    return dated.withColumn("exited", ~next_seen.eqNullSafe(F.col("next_stamp"))).where(F.col("next_stamp").isNotNull())
+    split = F.when(F.col("later_snapshots") == 1, "test").otherwise("train")
+    dated = partner_history.join(snapshot_calendar(partner_history), SNAPSHOT_STAMP)
+    labelled = dated.withColumns({"exited": ~next_seen.eqNullSafe(next_stamp), "split": split})
+    return labelled.where(next_stamp.isNotNull())
 
 
 def _described(partners: DataFrame) -> DataFrame:

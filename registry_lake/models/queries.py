@@ -60,6 +60,7 @@ def partner_exit_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     history = read_table(spark, data_dir, "silver_socios").drop("nome_socio", *REPRESENTATIVE_IDENTITY)
     exits = materialize(partner_exit.with_exits(history))
     model = partner_exit.train(exits)
-    scored = materialize(partner_exit.score(model, in_split(exits, "test")).select(*PARTNER_KEY, "exited", "exit_score"))
+    latest_step = partner_exit.score(model, in_split(exits, "test"))
+    scored = materialize(latest_step.select(*PARTNER_KEY, "exited", "exit_score"))
     save_model(model, partner_exit.evaluate(scored), output_folder(spark, output_dir, "model"))
     return scored

@@ -22,7 +22,7 @@ from registry_lake.functions.columns import filled
 from registry_lake.functions.text import letters_and_digits, matches, strip_mask
 from registry_lake.operators.components import connected_components
 from registry_lake.operators.near_texts import near_pairs
-from registry_lake.operators.skew import spread_join
+from registry_lake.operators.skew import hot_keys, spread_join
 from registry_lake.rules import PLACEHOLDER_DOCUMENTS
 from registry_lake.schemas import LOAD_ORDER, LOAD_STAMP, PARTNER_IDENTITY
 from registry_lake.storage.scratch import materialize
@@ -33,8 +33,13 @@ _SHORTEST_OUTLINE = 5
 _RECORD = (*LOAD_ORDER, "cnpj", *PARTNER_IDENTITY)
 
 
-def _digest(kind: str, *parts: Column | str) -> Column:
-    return F.substring(F.sha2(F.array_join(F.array(F.lit(kind), *parts), "\n", ""), 256), 1, _ID_LENGTH)
+def _phrase(kind: str, *columns: str) -> Column:
+    """The columns as one text; null if any of them is."""
+    return F.when(filled(*columns), F.concat_ws("\n", F.lit(kind), *columns))
+
+
+def _digest(phrase: Column) -> Column:
+    return F.substring(F.sha2(phrase, 256), 1, _ID_LENGTH)
 
 
 def _outline(name: Column) -> Column:
@@ -60,7 +65,7 @@ def _people(records: DataFrame) -> DataFrame:
     spellings = materialize(
         records.where(filled("document", "name") & ~F.col("corporate"))
         .groupBy("document", "name", "outline")
-        .agg(F.concat_ws(" ", first_load, _digest("person", "document", "name")).alias("node"))
+        .agg(F.concat_ws(" ", first_load, _digest(_phrase("person", "document", "name"))).alias("node"))
     )
     texts = spellings.select("document", F.struct("node", F.length("name").alias("letters")), "name")
     typos = near_pairs(texts.toDF("group", "id", "text")).where(
@@ -75,21 +80,22 @@ def _people(records: DataFrame) -> DataFrame:
 
 def _by_context(unknown: DataFrame, identified: DataFrame) -> DataFrame:
     """Give ids to the rows that lack a document or a name, from the identified rows that they resemble."""
-    name_here = F.when(filled("cnpj", "name"), _digest("name at company", "cnpj", "outline"))
-    document_here = F.when(filled("cnpj", "document"), _digest("document at company", "cnpj", "document"))
-    name_anywhere = F.when(filled("name"), _digest("name", "name"))
-    clues = identified.select(F.explode(F.array_compact(F.array(name_here, document_here, name_anywhere))), "partner_id")
-    only_bearer = F.when(F.min("partner_id") == F.max("partner_id"), F.min("partner_id"))
-    bearers = materialize(clues.toDF("clue", "partner_id").groupBy("clue").agg(only_bearer.alias("bearer")))
-
-    unknown = unknown.select(*_RECORD, F.coalesce(name_here, document_here).alias("local"), name_anywhere.alias("name"))
-    nearby = materialize(spread_join(unknown, bearers.toDF("local", "colleague"), ["local"], "left"))
-    anywhere = spread_join(nearby, bearers.toDF("name", "namesake").withColumn("borne", F.lit(True)), ["name"], "left")
+    local_clues = [_phrase("name at company", "cnpj", "outline"), _phrase("document at company", "cnpj", "document")]
+    name_clue = _phrase("name", "name")
+    unknown = materialize(unknown.select(*_RECORD, F.coalesce(*local_clues).alias("local"), name_clue.alias("name")))
+    asked = unknown.select(F.explode(F.array("local", "name")).alias("clue")).distinct()
+    clues = identified.select(F.explode(F.array(*local_clues, name_clue)).alias("clue"), "partner_id", *LOAD_ORDER)
+    only_bearer = F.when(F.min("partner_id") == F.max("partner_id"), F.min("partner_id")).alias("bearer")
+    bearers = materialize(spread_join(clues, asked, ["clue"], "left_semi").groupBy("clue").agg(only_bearer))
+
+    nearby = spread_join(unknown, bearers.toDF("local", "colleague"), ["local"], "left")
+    namesakes = bearers.toDF("name", "namesake").withColumn("borne", F.lit(True))
+    anywhere = spread_join(nearby, namesakes, ["name"], "left", hot_keys(unknown, ["name"]))
     options = {
         "same_company": F.col("colleague"),
         "unique_name": F.col("namesake"),
-        "name_only": F.when(F.col("borne").isNull(), F.col("name")),
-        "unmatched": F.coalesce("local", _digest("row", *(F.col(name).cast("string") for name in LOAD_ORDER))),
+        "name_only": F.when(F.col("borne").isNull(), _digest(F.col("name"))),
+        "unmatched": _digest(F.coalesce("local", _phrase("row", *LOAD_ORDER))),
     }
     matched_by = F.coalesce(*(F.when(found.isNotNull(), basis) for basis, found in options.items()))
     return anywhere.select(*_RECORD, F.coalesce(*options.values()).alias("partner_id"), matched_by.alias("matched_by"))
@@ -98,7 +104,7 @@ def _by_context(unknown: DataFrame, identified: DataFrame) -> DataFrame:
 def resolve_partners(bronze_partners: DataFrame) -> DataFrame:
     """Every bronze partner row, by origin, company, document and name, with its ``partner_id`` and ``matched_by``."""
     records = materialize(_evidence(bronze_partners))
-    company_id = _digest("company", F.substring("document", 1, 8))
+    company_id = _digest(F.substring("document", 1, 8))
     labelled = materialize(
         spread_join(records, _people(records), ["document", "name"], "left").withColumns(
             {

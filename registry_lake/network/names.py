@@ -26,16 +26,15 @@ def namesakes(companies: DataFrame, threshold: float) -> DataFrame:
 
     Companies with the same name take part in the search as one, and are told apart again at the end.
     """
-    scratch = Scratch(companies.sparkSession)
     plain = companies.select("cnpj", letters_and_digits(F.col("razao_social")).alias("text"))
-    bearers = plain.where(F.length("text") >= 3).withColumn("id", F.unhex(F.md5("text")))
-    names, totals = scratch.save_counted(bearers.groupBy("id", "text").count(), most_bearers=F.max("count"))
-    repeated = names.where(F.col("count") > 1).select("id", "id", F.lit(1.0))
-    name_pairs = scratch.save(similar_pairs(names, totals["rows"], threshold).union(repeated))
+    plain, totals = Scratch(companies.sparkSession).save_counted(plain)
+    bearers = plain.where(F.length("text") >= 3)
+    names = bearers.groupBy("text").count()
+    repeated = names.where(F.col("count") > 1).select("text", "text", F.lit(1.0))
+    pairs = materialize(similar_pairs(names, totals["rows"], threshold).union(repeated))
 
-    hot = hot_keys(bearers, ["id"], paired=True, row_count=totals["most_bearers"])
-    pairs = name_pairs
+    hot = hot_keys(bearers, ["text"], paired=True)
     for side in "ab":
-        pairs = pair_join(bearers.select("id", "cnpj").toDF(f"id_{side}", side), pairs, [f"id_{side}"], hot)
-    once = pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("a") < F.col("b")))
+        pairs = pair_join(bearers.toDF(side, f"text_{side}"), pairs, [f"text_{side}"], hot)
+    once = pairs.where((F.col("text_a") != F.col("text_b")) | (F.col("a") < F.col("b")))
     return once.select(F.least("a", "b").alias("cnpj_a"), F.greatest("a", "b").alias("cnpj_b"), "similarity")

@@ -44,4 +44,5 @@ def screen(keys: DataFrame, stored_filter: DataFrame) -> DataFrame:
     any_block = stored_filter.select("blocks").first()
     located = keys.withColumn("block", _block(keys.columns, any_block.blocks if any_block else 1))
     all_set = all_of(F.col(name).bitwiseAND(bit) != 0 for name, bit in _bits(keys.columns).items())
-    return located.join(stored_filter, "block", "left").select(*keys.columns, all_set.eqNullSafe(True).alias("maybe_known"))
+    with_words = located.join(stored_filter, "block", "left")
+    return with_words.select(*keys.columns, all_set.eqNullSafe(True).alias("maybe_known"))

@@ -34,13 +34,13 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _toward_stars(edges: DataFrame, edge_count: int) -> DataFrame:
     """Move each edge on to its parent's lowest parent. Then tie all of a node's parents to the lowest of them."""
     parent, lowest = F.col("parent"), F.col("lowest")
-    hot_parents, hot_nodes = (hot_keys(edges, [end], row_count=edge_count) for end in ("parent", "node"))
+    hot = hot_keys(edges.select(F.explode(F.array("node", parent)).alias("end")), ["end"], row_count=edge_count)
     grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    lifted = spread_join(edges, grandparents, ["parent"], "left", hot_parents).select(
+    lifted = spread_join(edges, grandparents, ["parent"], "left", hot).select(
         "node", F.coalesce(lowest, parent).alias("parent"), lowest.isNotNull().alias("moved")
     )
     return (
-        spread_join(lifted, _lowest_parents(lifted), ["node"], hot=hot_nodes)
+        spread_join(lifted, _lowest_parents(lifted), ["node"], hot=hot)
         .groupBy(F.when(parent == lowest, F.col("node")).otherwise(parent).alias("node"), lowest.alias("parent"))
         .agg(F.bool_or(F.col("moved") | (parent != lowest)).alias("moved"))
     )

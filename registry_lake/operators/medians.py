@@ -39,7 +39,8 @@ def lower_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     margin = 3 / _ACCURACY
     size = F.col(value).cast("double")
     rows = rows.select(*group, value)
-    brackets = rows.groupBy(*group).agg(F.percentile_approx(size, [0.5 - margin, 0.5 + margin], _ACCURACY).alias("ends"))
+    ends = F.percentile_approx(size, [0.5 - margin, 0.5 + margin], _ACCURACY)
+    brackets = rows.groupBy(*group).agg(ends.alias("ends"))
     side = F.when(size < F.col("ends")[0], -1).when(size > F.col("ends")[1], 1).otherwise(0)
     histogram = (
         spread_join(rows, materialize(brackets), group)

@@ -1,4 +1,4 @@
-"""MinHash band keys for a batch of texts, computed inside a task.
+"""Signatures of the trigram sets of a batch of texts, computed inside a task.
 
 Hundreds of hashes per trigram are far cheaper as array operations than as Spark expressions. The module imports
 nothing from the rest of the library, because it travels to the executors together with the tasks.
@@ -7,29 +7,46 @@ nothing from the rest of the library, because it travels to the executors togeth
 import numpy as np
 import pyarrow as pa
 
+SCHEMA = "trigrams array<int>, buckets array<bigint>, low_bits bigint, high_bits bigint"
 _ALPHABET = np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)
+_TRIGRAMS = len(_ALPHABET) ** 3
 
 
-def band_keys(texts: pa.Array, bands: int, hashes_per_band: int) -> pa.Array:
-    """A list of one key per band for each text of at least three ASCII capitals and digits."""
+def signatures(texts: pa.Array, bands: int, hashes_per_band: int) -> pa.Array:
+    """Each text's distinct trigrams, its MinHash bucket in each band, and 128 bits of which each trigram sets one.
+
+    A text consists of at least three ASCII capitals and digits.
+    """
     random = np.random.RandomState(0)
-    base = len(_ALPHABET)
-    trigram_hashes = random.randint(1 << 16, size=(base**3, bands * hashes_per_band), dtype=np.uint16)
+    trigram_hashes = random.randint(1 << 16, size=(_TRIGRAMS, bands * hashes_per_band), dtype=np.uint16)
+    trigram_bits = np.packbits(np.eye(128, dtype=bool), axis=1).view(np.int64)[random.randint(128, size=_TRIGRAMS)]
     mixers = random.randint(1 << 62, size=(bands, hashes_per_band), dtype=np.int64)
 
-    strings = texts.to_pylist()
-    lengths = np.array([len(text) for text in strings], dtype=np.int64)
-    letters = np.searchsorted(_ALPHABET, np.frombuffer("".join(strings).encode("ascii"), np.uint8))
-    trigrams = (letters[:-2] * base + letters[1:-1]) * base + letters[2:]
-
-    # With the longest texts first, those that still have a trigram at a given place are a leading slice.
-    longest_first = np.argsort(-lengths)
-    starts = (np.cumsum(lengths) - lengths)[longest_first]
-    still_running = len(strings) - np.cumsum(np.bincount(lengths - 2))
-    least = trigram_hashes[trigrams[starts]]
-    for place, count in enumerate(still_running):
-        np.minimum(least[:count], trigram_hashes[trigrams[starts[:count] + place]], out=least[:count])
-
-    keys = np.empty((len(strings), bands), np.int64)
-    keys[longest_first] = (least.reshape(-1, bands, hashes_per_band) * mixers).sum(axis=2)
-    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel())
+    # With the largest sets first, those that still have a trigram at a given place are a leading slice.
+    trigrams, sizes = _trigram_sets(texts.to_pylist())
+    largest_first = np.argsort(-sizes)
+    starts = (np.cumsum(sizes) - sizes)[largest_first]
+    least, bits = trigram_hashes[trigrams[starts]], trigram_bits[trigrams[starts]]
+    for place, count in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))):
+        here = trigrams[starts[:count] + place]
+        np.minimum(least[:count], trigram_hashes[here], out=least[:count])
+        bits[:count] |= trigram_bits[here]
+
+    as_given = np.argsort(largest_first)
+    buckets = (least[as_given].reshape(-1, bands, hashes_per_band) * mixers).sum(axis=2)
+    columns = [_lists(trigrams, sizes), _lists(buckets.ravel(), np.full(len(sizes), bands)), *bits[as_given].T]
+    return pa.StructArray.from_arrays(columns, ["trigrams", "buckets", "low_bits", "high_bits"])
+
+
+def _trigram_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams of all texts as numbers, one text after the other, and how many each text has."""
+    base = len(_ALPHABET)
+    letters = np.searchsorted(_ALPHABET, np.frombuffer("".join(texts).encode("ascii"), np.uint8))
+    owners = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    owned = ((owners[:-2] * base + letters[:-2]) * base + letters[1:-1]) * base + letters[2:]
+    owners, trigrams = np.divmod(np.unique(owned[owners[:-2] == owners[2:]]), _TRIGRAMS)
+    return trigrams.astype(np.int32), np.bincount(owners)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)

@@ -31,7 +31,8 @@ def near_pairs(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     buckets: list[DataFrame] = []
     while True:
         sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-        sized = spread_join(entries, sizes, ["bucket"]).withColumn("crowded", divisible & (F.col("count") > bucket_size))
+        sized = spread_join(entries, sizes, ["bucket"])
+        sized = sized.withColumn("crowded", divisible & (F.col("count") > bucket_size))
         sized, totals = scratch.save_counted(sized.drop("count"), crowded=F.count_if("crowded"))
         buckets.append(sized.where(~F.col("crowded")).select("bucket", "group", "id", "text", "anchor"))
         if not totals["crowded"]:

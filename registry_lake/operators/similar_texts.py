@@ -1,27 +1,31 @@
 """Pairs of texts whose trigram sets are alike, by locality-sensitive hashing.
 
-Texts that agree on a band of MinHash values are candidates, and each candidate's Jaccard similarity is then
-worked out exactly. So no false pair is reported, and texts with equal sets are always paired.
+Texts meet in a bucket when they agree on a band of MinHash values, as texts with equal sets always do. That is
+the only step that can lose a pair. Buckets that common wording has crowded are narrowed by a prefix filter, a
+comparison of bitmaps dismisses nearly all chance meetings, and the rest get their exact Jaccard similarity.
 """
 
 import math
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_lake.operators import minhash
-from registry_lake.operators.skew import pair_join
-from registry_lake.storage.scratch import materialize
+from registry_lake.operators.skew import hot_keys, pair_join, spread_join
+from registry_lake.storage.scratch import Scratch, materialize
 
 # Executors then need no installed copy of the library.
 cloudpickle.register_pickle_by_value(minhash)
 
 # The chance of missing a pair that lies just on the threshold. It falls quickly for closer pairs.
 MISS_RATE = 0.005
-# How alike unrelated names are when they share their line of business and legal form.
-_UNRELATED = 0.25
+BUCKET_SIZE = 1_000
+_PROBES_PER_BUCKET = 20
+# How alike unrelated names tend to be.
+_UNRELATED = 0.15
+_ENTRY = ("id", "size", "low_bits", "high_bits")
 
 
 def band_shape(text_count: int, threshold: float) -> tuple[int, int]:
@@ -34,35 +38,79 @@ def band_shape(text_count: int, threshold: float) -> tuple[int, int]:
     return math.ceil(math.log(MISS_RATE, 1 - agreement)), hashes_per_band
 
 
-def _trigrams(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?=(...))"), 1))
+def similar_pairs(texts: DataFrame, text_count: int, threshold: float, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """The ``text_a``, ``text_b`` and ``similarity`` of the pairs at or above the threshold, each once.
 
-
-def similar_pairs(texts: DataFrame, text_count: int, threshold: float) -> DataFrame:
-    """The ``id_a`` before ``id_b``, and the ``similarity``, of the pairs at or above the threshold.
-
-    ``texts`` has ``text_count`` rows, each with an ``id`` and a distinct ``text`` of at least three ASCII
-    capitals and digits. It is read several times.
+    ``texts`` has up to ``text_count`` rows, each with a distinct ``text`` of at least three ASCII capitals and
+    digits. Buckets of more than about ``bucket_size`` texts count as crowded, which has no effect on the result.
     """
-    shape = band_shape(text_count, threshold)
-    band_keys = minhash.band_keys
-
-    @F.arrow_udf("array<bigint>")
-    def keys_of(batch: pa.Array) -> pa.Array:
-        return band_keys(batch, *shape)
-
-    keyed = materialize(texts.select("id", keys_of("text").alias("keys")))
-    buckets = keyed.select(F.explode("keys").alias("bucket"), "id")
+    signed = materialize(_signed(texts, band_shape(text_count, threshold)))
+    entries = signed.select(F.explode("buckets").alias("bucket"), *_ENTRY)
+    # Each bit that differs stands for a trigram that only one of the texts has.
+    differing = F.expr("bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)")
     candidates = (
-        pair_join(buckets.toDF("bucket", "id_a"), buckets.toDF("bucket", "id_b"), ["bucket"])
-        .where(F.col("id_a") < F.col("id_b"))
-        .select("id_a", "id_b")
+        _meetings(entries, signed, threshold, bucket_size)
+        .where(differing <= _unshared(threshold) * (F.col("size") + F.col("other_size")))
+        .where(F.col("id") != F.col("other_id"))
+        .select(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
         .distinct()
     )
     for side in "ab":
-        candidates = candidates.join(texts.select("id", "text").toDF(f"id_{side}", f"text_{side}"), f"id_{side}")
-    sets = _trigrams("text_a"), _trigrams("text_b")
-    similarity = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
-    # Coming out of a generator, the similarity is worked out once, and not again inside the filter.
-    scored = candidates.select("id_a", "id_b", F.explode(F.array(similarity)).alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+        sets = signed.select(*(F.col(name).alias(f"{name}_{side}") for name in ("id", "text", "size", "trigrams")))
+        candidates = candidates.join(sets, f"id_{side}")
+    shared = F.size(F.array_intersect("trigrams_a", "trigrams_b"))
+    similarity = shared / (F.col("size_a") + F.col("size_b") - shared)
+    return candidates.where(similarity >= threshold).select("text_a", "text_b", similarity.alias("similarity"))
+
+
+def _unshared(threshold: float) -> float:
+    """The greatest part of two alike sets' combined size that they can fail to share, erring on the high side."""
+    return (1 - threshold) / (1 + threshold) + 1e-9
+
+
+def _signed(texts: DataFrame, shape: tuple[int, int]) -> DataFrame:
+    """Each text with an ``id``, its signatures, and its ``size`` in trigrams."""
+    signatures = minhash.signatures
+
+    @F.arrow_udf(minhash.SCHEMA)
+    def sign(batch: pa.Array) -> pa.Array:
+        return signatures(batch, *shape)
+
+    signed = texts.select("text", sign("text").alias("signature")).select("text", "signature.*")
+    return signed.withColumns({"id": F.monotonically_increasing_id(), "size": F.size("trigrams")})
+
+
+def _as_other(entries: DataFrame) -> DataFrame:
+    # Spark does not see that a text has many entries, and could take them for few enough to broadcast.
+    return entries.select("bucket", *(F.col(name).alias(f"other_{name}") for name in _ENTRY)).hint("merge")
+
+
+def _meetings(entries: DataFrame, signed: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
+    """Each entry beside those of its bucket that it has to be compared with."""
+    fraction = min(1.0, _PROBES_PER_BUCKET / bucket_size)
+    sizes = entries.select("bucket").sample(fraction=fraction, seed=1).groupBy("bucket").count()
+    crowded, totals = Scratch(entries.sparkSession).save_counted(sizes.where(F.col("count") > bucket_size * fraction))
+    if not totals["rows"]:
+        return entries.join(_as_other(entries), "bucket")
+    hot = hot_keys(entries, ["bucket"])
+    roomy, packed = (spread_join(entries, crowded, ["bucket"], how, hot) for how in ("left_anti", "left_semi"))
+    return roomy.join(_as_other(roomy), "bucket").union(_sharing_rare_trigrams(packed, signed, threshold))
+
+
+def _sharing_rare_trigrams(entries: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """The meetings within crowded buckets that the prefix filter cannot rule out.
+
+    Two alike sets share one of their rarest trigrams: one within the first (1 - t) / (1 + t) of the smaller set
+    and the first 1 - t of the larger (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
+    entries = materialize(entries)
+    involved = signed.join(entries, "id", "left_semi")
+    trigrams = materialize(involved.select("id", F.explode("trigrams").alias("trigram")))
+    # There are only 36**3 trigrams, which bounds both the broadcast and the window of one text.
+    frequencies = F.broadcast(trigrams.groupBy("trigram").count())
+    of_text = Window.partitionBy("id")
+    depth = (F.row_number().over(of_text.orderBy("count", "trigram")) - 1) / F.count("*").over(of_text)
+    ordered = trigrams.join(frequencies, "trigram").withColumn("depth", depth)
+    prefixes = ordered.where(F.col("depth") <= _unshared(threshold) * (1 + threshold)).join(entries, "id")
+    filed = materialize(prefixes.select(F.xxhash64("bucket", "trigram").alias("bucket"), *_ENTRY, "depth"))
+    return pair_join(filed.drop("depth"), _as_other(filed.where(F.col("depth") <= _unshared(threshold))), ["bucket"])

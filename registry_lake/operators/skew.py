@@ -26,8 +26,8 @@ def hot_keys(
 ) -> dict[int, int]:
     """Estimate which keys are too frequent for one task: their hashes, with the number of tasks for each.
 
-    For ``paired`` rows, the work is the square of their number. A known ``row_count`` saves the search when it
-    rules such keys out.
+    For ``paired`` rows, the work is the square of their number. If no key can have more than ``row_count`` rows,
+    and that is few enough, the search is skipped.
     """
     rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
     if paired:

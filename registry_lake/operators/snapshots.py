@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions.stamps import stamp_literal
 from registry_lake.schemas import SNAPSHOT_STAMP
-from registry_lake.storage.scratch import materialize
+from registry_lake.storage.scratch import small_lookup
 
 
 def newest_stamp(rows: DataFrame, stamp: str = SNAPSHOT_STAMP, instant: datetime | None = None) -> datetime | None:
@@ -24,14 +24,14 @@ def snapshot_at(rows: DataFrame, instant: datetime | None = None, stamp: str = S
 
 
 def snapshot_calendar(rows: DataFrame) -> DataFrame:
-    """One row per snapshot: its stamp, its ``snapshot_no`` from 1, and ``next_stamp``, null for the newest."""
+    """One row per snapshot: its stamp, its ``snapshot_no`` from 1, the ``later_snapshots`` and the ``next_stamp``."""
     in_order = Window.orderBy(SNAPSHOT_STAMP)
-    stamps = rows.select(SNAPSHOT_STAMP).distinct()
-    return materialize(
-        stamps.withColumns(
-            {"snapshot_no": F.row_number().over(in_order), "next_stamp": F.lead(SNAPSHOT_STAMP).over(in_order)}
-        )
-    )
+    places = {
+        "snapshot_no": F.row_number().over(in_order),
+        "later_snapshots": F.count("*").over(Window.partitionBy()) - F.row_number().over(in_order),
+        "next_stamp": F.lead(SNAPSHOT_STAMP).over(in_order),
+    }
+    return small_lookup(rows.select(SNAPSHOT_STAMP).distinct().withColumns(places))
 
 
 def transitions(rows: DataFrame, key: Sequence[str], values: Sequence[str], calendar: DataFrame) -> DataFrame:

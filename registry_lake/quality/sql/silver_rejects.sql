@@ -14,4 +14,5 @@ WITH checked AS (
 SELECT table_name, data_ingestao, source_file, source_pos, cnpj, coalesce(gap, 'superseded') AS reason
 FROM checked
 QUALIFY gap IS NOT NULL
-     OR row_number() OVER (PARTITION BY table_name, cnpj, document, gap ORDER BY data_ingestao, source_file, source_pos) > 1
+     OR row_number() OVER (PARTITION BY table_name, cnpj, document, gap
+                           ORDER BY data_ingestao, source_file, source_pos) > 1

@@ -25,7 +25,8 @@ from registry_lake.storage.scratch import Scratch, materialize
 cloudpickle.register_pickle_by_value(zip_tasks)
 
 _ARCHIVE = "archive_id bigint, archive_name string, received_at timestamp_ntz, fault string"
-_BLOCKS = f"{_ARCHIVE}, data_members int, digest binary, member_path string, first_pos bigint, records array<binary>"
+_BLOCK = "first_pos bigint, records array<binary>"
+_BLOCKS = f"{_ARCHIVE}, data_members int, digest binary, member_path string, {_BLOCK}"
 _LANDED = f"{_ARCHIVE}, member_path string, landed_path string, byte_count bigint, sha256 string"
 
 
@@ -54,19 +55,35 @@ def _for_each_archive(archives: DataFrame, task: Callable, schema: str) -> DataF
     return archives.mapInArrow(partial(zip_tasks.for_each_archive, task, to_arrow_schema(result)), result)
 
 
-def _lines(archives: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per record, and one per archive that describes it and has no ``source_pos``."""
-    suffixes = {layout.kind: layout.suffix for layout in layouts}
+def _spread_records(blocks: DataFrame) -> DataFrame:
+    """Share the blocks out among the tasks, and give each record a row. A row without a block stays one row."""
     return (
-        _for_each_archive(archives, partial(zip_tasks.read_blocks, suffixes), _BLOCKS)
-        .hint("rebalance", "archive_id", "member_path", "first_pos")
-        .withColumn("source_file", F.concat_ws("/", "archive_name", "member_path"))
+        blocks.hint("rebalance", "source_file", "first_pos")
         .select("*", F.posexplode_outer("records").alias("offset", "line_bytes"))
         .withColumn("source_pos", F.col("first_pos") + F.col("offset"))
-        .drop("member_path", "first_pos", "records", "offset")
+        .drop("first_pos", "records", "offset")
     )
 
 
+def _lines(archives: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """One row per record, and one per archive that describes it and has no ``source_pos``."""
+    suffixes = {layout.kind: layout.suffix for layout in layouts}
+    blocks = _for_each_archive(archives, partial(zip_tasks.read_blocks, suffixes), _BLOCKS)
+    source_file = F.concat_ws("/", "archive_name", "member_path")
+    return _spread_records(blocks.withColumn("source_file", source_file).drop("member_path"))
+
+
+def read_unpacked(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """The parsed records of a layout's files under a landing folder.
+
+    Unlike ``delimited.read_lines``, this allows line breaks inside quotes, and so one task streams each file.
+    """
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{layout.suffix}", recursiveFileLookup=True)
+    paths = files.select(F.col("path").alias("source_file"))
+    blocks = _for_each_archive(paths, zip_tasks.read_unpacked_blocks, f"source_file string, {_BLOCK}")
+    return delimited.parse_records(_spread_records(blocks), layout)
+
+
 @dataclass(frozen=True)
 class Delivery:
     """The archives of one kind, opened and parsed, with the number of rows in each of the two reports."""

@@ -49,6 +49,7 @@ class Database:
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database. Only this process sees it, so it suits local sessions alone."""
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        spark._jvm.System.setProperty("derby.storage.pageCacheSize", "10000")
         return cls(f"jdbc:derby:memory:registry_{uuid.uuid4().hex};create=true")
 
     @property
@@ -91,10 +92,13 @@ def create_table(database: Database, table: str, like: DataFrame, key: Sequence[
             statement.execute(f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({column_list(key)}))")
 
 
-def append(database: Database, table: str, rows: DataFrame) -> None:
-    """Insert rows in batches, over no more than the allowed connections. Each task is one transaction."""
-    writer = rows.repartition(database.connections).write.options(**database.properties, batchsize=BATCH_ROWS)
-    writer.jdbc(database.url, table, mode="append")
+def append(database: Database, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+    """Insert rows in batches, over no more than the allowed connections, with one transaction for each.
+
+    Rows go in key order, which spares the database's index random writes.
+    """
+    in_order = rows.repartition(database.connections, *key).sortWithinPartitions(*key)
+    in_order.write.options(**database.properties, batchsize=BATCH_ROWS).jdbc(database.url, table, mode="append")
 
 
 def read_query(spark: SparkSession, database: Database, query: str, split_column: str) -> DataFrame:
@@ -149,7 +153,7 @@ def insert_missing(database: Database, table: str, rows: DataFrame, key: Sequenc
     for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
         stored = read_ranges(rows.sparkSession, database, table, ranges).select(*key)
         try:
-            append(database, table, rows.join(stored, list(key), "left_anti"))
+            append(database, table, rows.join(stored, list(key), "left_anti"), key)
             return
         except Py4JJavaError as error:
             if not (attempts_left and _is_duplicate_key(rows.sparkSession, error)):

@@ -34,16 +34,14 @@ def split_fields(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """
     widths = [F.when(F.col("source_file").endswith(layout.suffix), len(layout.fields)) for layout in layouts]
     count, expected = F.col("field_count"), F.coalesce(*widths)
+    misfit = F.when(count < expected, "too_short").when(count > expected, "too_long")
     fields = F.regexp_extract_all(F.concat("line_text", F.lit(f";{_END};")), F.lit(_FIELD), 2)
     return (
         lines.withColumn("line_text", F.decode("line_bytes", "ISO-8859-1"))
         # Coming out of a generator, the fields are matched once, and not again inside each later filter.
         .withColumn("fields", F.explode(F.array(fields)))
         .withColumn("field_count", F.when(F.try_element_at("fields", F.lit(-1)) == _END, F.size("fields") - 1))
-        .withColumn(
-            "defect",
-            F.when(count.isNull(), "bad_quoting").when(count < expected, "too_short").when(count > expected, "too_long"),
-        )
+        .withColumn("defect", F.when(count.isNull(), "bad_quoting").otherwise(misfit))
         .drop("line_bytes")
     )
 

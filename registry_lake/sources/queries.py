@@ -22,6 +22,9 @@ from registry_lake.sources.datasets import read_table
 from registry_lake.storage.results import output_folder, publish
 from registry_lake.storage.scratch import materialize
 
+_QUERIED = jdbc.column_list(["cnpj", *COMPANY_ATTRIBUTES, LOAD_STAMP, "slice_key"])
+COMPANY_QUERY = f"SELECT {_QUERIED} FROM bronze_empresas"
+
 
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract all archives into a landing folder and list the files, with size and checksum.
@@ -82,17 +85,19 @@ def csv_line_defects(
     return publish(defects, output_folder(spark, output_dir, "line-defects"))
 
 
-def database_query_scan(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Copy the bronze companies to a database, and read a query on them back in parallel.
+def database_query_scan(
+    spark: SparkSession, data_dir: str, database: Database | None = None, query: str = COMPANY_QUERY
+) -> DataFrame:
+    """Copy the bronze companies to a database, and read the result of a query on them back in parallel.
 
-    No business column is spread evenly, so the copy carries a hash of each row's origin to slice the read by.
+    No business column is spread evenly, so the copy carries ``slice_key``, a hash of each row's origin. The query
+    selects it too, and the read is sliced by it.
     """
     database = database or Database.from_session(spark)
     table = "bronze_empresas"
     rows = read_table(spark, data_dir, table).withColumn("slice_key", F.hash(*LOAD_ORDER))
     jdbc.create_table(database, table, rows, LOAD_ORDER)
     jdbc.insert_missing(database, table, rows, LOAD_ORDER, jdbc.key_ranges(rows, ["source_file"], database.connections))
-    query = f"SELECT {jdbc.column_list(['cnpj', *COMPANY_ATTRIBUTES, LOAD_STAMP, 'slice_key'])} FROM {table}"
     return jdbc.read_query(spark, database, query, "slice_key").drop("slice_key")
 
 

@@ -14,6 +14,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -56,11 +57,21 @@ def read_blocks(suffixes: dict[str, str], archive: dict) -> Iterator[dict]:
         yield {"fault": None if members else "missing_member", "data_members": len(members), "digest": digest}
         for member in members:
             with io.BufferedReader(opened.open(member), CHUNK_BYTES) as lines:
-                records = split_records(lines)
-                first_pos = 1
-                while block := list(itertools.islice(records, RECORDS_PER_BLOCK)):
-                    yield {"member_path": member.filename, "first_pos": first_pos, "records": block}
-                    first_pos += len(block)
+                yield from ({"member_path": member.filename, **block} for block in _numbered_blocks(lines))
+
+
+def read_unpacked_blocks(file: dict) -> Iterator[dict]:
+    """The records of a member that has already been extracted, in numbered blocks."""
+    with _open_path(file["source_file"]) as lines:
+        yield from _numbered_blocks(lines)
+
+
+def _numbered_blocks(lines: Iterable[bytes]) -> Iterator[dict]:
+    records = split_records(lines)
+    first_pos = 1
+    while block := list(itertools.islice(records, RECORDS_PER_BLOCK)):
+        yield {"first_pos": first_pos, "records": block}
+        first_pos += len(block)
 
 
 def split_records(lines: Iterable[bytes]) -> Iterator[bytes]:
@@ -130,13 +141,17 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def _open_path(uri: str) -> BinaryIO:
+    files, path = _locate(uri)
+    return io.BufferedReader(files.open_input_file(path), CHUNK_BYTES)
 
 
 def _open(archive: dict) -> BinaryIO | None:
     if archive.get("zip_path") is not None:
-        files, path = _locate(archive["zip_path"])
-        return io.BufferedReader(files.open_input_file(path), CHUNK_BYTES)
+        return _open_path(archive["zip_path"])
     return None if archive["zip_bytes"] is None else io.BytesIO(archive["zip_bytes"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, reached with the session's own file-system settings and credentials."""
+    """A folder, reached with Spark's own file-system settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path

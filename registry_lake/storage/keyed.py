@@ -18,6 +18,8 @@ from registry_lake.storage.files import Folder
 VERSION = "_version"
 DELETED = "_deleted"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class _Part(NamedTuple):
     """A complete folder, holding the versions from ``first`` to ``last``."""
@@ -41,7 +43,7 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Transform | None = None,
         max_folders: int = 16,
     ):
         self.key = list(key)
@@ -57,14 +59,14 @@ class KeyedTable:
         """The latest complete version; -1 for a new table."""
         return max((part.last for part in self._parts()), default=-1)
 
-    def read(self, matching: DataFrame | None = None, before: int | None = None, with_version: bool = False) -> DataFrame:
+    def read(self, narrow: Transform | None = None, before: int | None = None, with_version: bool = False) -> DataFrame:
         """The current rows, optionally with the version that last replaced each.
 
-        ``matching`` holds distinct values of some key columns, and limits the rows before they are combined.
+        ``narrow`` picks rows by their key before the folders are combined, which spares the others a shuffle.
         ``before`` leaves out the version of that number, if it is the latest.
         """
         parts = [part for part in self._parts() if before is None or part.first < before]
-        rows = self._resolve(parts, matching).where(~F.col(DELETED))
+        rows = self._resolve(parts, narrow).where(~F.col(DELETED))
         return rows.select(*self.columns, *([VERSION] if with_version else []))
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -97,10 +99,8 @@ class KeyedTable:
     def _read_parts(self, parts: list[_Part]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(self._folder.child(part.name) for part in parts))
 
-    def _resolve(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._read_parts(parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+    def _resolve(self, parts: list[_Part], narrow: Transform | None = None) -> DataFrame:
+        rows = narrow(self._read_parts(parts)) if narrow else self._read_parts(parts)
         if len(parts) <= 1:
             return rows
         if self._combine is None:

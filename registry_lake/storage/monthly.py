@@ -6,7 +6,7 @@ the load has finished. Readers open only the files of finished loads, and can op
 without touching the rest. Different loads may be written one after another, never at the same time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +49,11 @@ class MonthlyTable:
         if self.has_finished(load):
             return 0
         rows = rows.select(*self.spec.columns, month_label(F.col(self.spec.stamp)).alias(MONTH))
-        if self.files_of(load):
-            rows = self._missing_rows(rows, load)
-        else:
+        if not self._folder.exists(f"_loads/{load}.started"):
+            self._folder.touch(f"_loads/{load}.started")
             self._own_loads.add(load)
-        self._folder.touch(f"_loads/{load}.started")
+        elif self.files_of(load):
+            rows = self._missing_rows(rows, load)
         tally = Tally()
         self.write_files(tally.watch(rows, rows=F.count("*")), load)
         self._folder.touch(f"_loads/{load}.finished")
@@ -89,9 +89,9 @@ class MonthlyTable:
         """The labels of the table's partitions, oldest first."""
         return [name.removeprefix(f"{MONTH}=") for name in self._folder.glob(f"{MONTH}=*")]
 
-    def read(self) -> DataFrame:
-        """All rows of all finished loads. A filter on ``load_month`` skips the other months' files."""
-        rows = self._read_files(self.finished_loads())
+    def read(self, month: str | None = None) -> DataFrame:
+        """The rows of all finished loads, or those of one month, whose folder is then the only one listed."""
+        rows = self._read_files(self.finished_loads(), month)
         retired = [stamp_literal(datetime.strptime(name, _RUN_NAME)) for name in self._marked("retired")]
         return rows.where(~F.col(self.spec.stamp).isin(retired)) if retired else rows
 
@@ -106,9 +106,8 @@ class MonthlyTable:
         if stamp is None:
             return self._read_files([])
         if run_name(stamp) in finished:
-            return self._read_files([run_name(stamp)])
-        wanted = stamp_literal(stamp)
-        return self.read().where((F.col(MONTH) == month_label(wanted)) & (F.col(self.spec.stamp) == wanted))
+            return self._read_files([run_name(stamp)], f"{stamp:%Y_%m}")
+        return self.read(f"{stamp:%Y_%m}").where(F.col(self.spec.stamp) == stamp_literal(stamp))
 
     def retire(self, stamp: datetime) -> None:
         """Take a snapshot out of the table, in one step that rewrites and endangers no other row.
@@ -130,17 +129,19 @@ class MonthlyTable:
         markers = self._folder.glob(f"_loads/*.{state}")
         return {name.removeprefix("_loads/").removesuffix(f".{state}") for name in markers}
 
-    def _read_files(self, loads: Iterable[str]) -> DataFrame:
+    def _read_files(self, loads: Collection[str], month: str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema_of(*self.spec.columns, MONTH))
-        names = ",".join(sorted(loads))
-        return reader.parquet(self.path, pathGlobFilter=f"{{{names}}}-*") if names else reader.parquet()
+        partition = f"{MONTH}={month}" if month else ""
+        if not (loads and self._folder.exists(partition)):
+            return reader.parquet()
+        pattern = "{" + ",".join(sorted(loads)) + "}-*"
+        return reader.option("basePath", self.path).parquet(self._folder.child(partition), pathGlobFilter=pattern)
 
     def _newest_stamp(self, instant: datetime | None) -> datetime | None:
-        rows = self.read()
-        for month in reversed(self.months()):
-            if instant is None or month <= f"{instant:%Y_%m}":
-                if stamp := newest_stamp(rows.where(F.col(MONTH) == month), self.spec.stamp, instant):
-                    return stamp
+        months = [month for month in self.months() if instant is None or month <= f"{instant:%Y_%m}"]
+        for month in reversed(months):
+            if stamp := newest_stamp(self.read(month), self.spec.stamp, instant):
+                return stamp
         return None
 
     def _missing_rows(self, rows: DataFrame, load: str) -> DataFrame:

@@ -7,7 +7,6 @@ so Spark broadcasts it only if it really is small.
 import tempfile
 import uuid
 from collections import Counter
-from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,9 @@ from registry_lake.errors import RegistryError
 from registry_lake.storage.files import Folder
 from registry_lake.storage.tally import Tally
 
+BROADCAST_ROWS = 100_000
+_PROCESS = uuid.uuid4().hex
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave that unset."""
@@ -30,13 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_scratch(spark: SparkSession, shared: str) -> Folder:
-    """A new folder that is removed when the application ends."""
-    parent, name = Folder(spark, shared), f"scratch-{uuid.uuid4().hex}"
-    folder = Folder(spark, parent.child(name))
-    folder.create()
-    parent.remove_own_at_exit(name)
+def _application_scratch(spark: SparkSession) -> Folder:
+    """The application's own folder, which is removed when it ends."""
+    shared = Folder(spark, shared_folder(spark))
+    name = f"scratch-{spark.sparkContext.applicationId}-{_PROCESS}"
+    folder = Folder(spark, shared.child(name))
+    if not folder.exists():
+        folder.create()
+        shared.remove_own_at_exit(name)
     return folder
 
 
@@ -48,7 +51,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = _application_scratch(spark, shared_folder(spark))
+        self._folder = _application_scratch(spark)
         self._names: list[str] = []
 
     def __enter__(self) -> "Scratch":
@@ -93,3 +96,9 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows that are needed several times once, and return them as read from storage."""
     return Scratch(rows.sparkSession).save(rows)
+
+
+def small_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize narrow rows, such as one per load, and mark them for broadcast if they do turn out to be few."""
+    saved, totals = Scratch(rows.sparkSession).save_counted(rows)
+    return F.broadcast(saved) if totals["rows"] <= BROADCAST_ROWS else saved

@@ -1,5 +1,7 @@
 """Streams that pick out the partner records that need attention."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from registry_lake.operators.skew import hot_keys, spread_join
 from registry_lake.plans import gold, silver
 from registry_lake.rules import DEFAULT_RULES
 from registry_lake.schemas import ARRIVAL_ORDER, COMPANY_KEY, PARTNER_KEY, schema_of
+from registry_lake.session import side_by_side
 from registry_lake.storage.keyed import DELETED, KeyedTable
 from registry_lake.streaming.current import first_received
 from registry_lake.streaming.jobs import StreamJob
@@ -73,18 +76,21 @@ class UnmatchedPartners(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         companies = batch.where(~filled("source_file"))
         spans = _receipt_spans(companies.withColumns({end: F.col("received_at") for end in ("earliest", "latest")}))
-        new_receipts = self.receipts.write(spans, batch_id)
-        arriving, waiting = batch.where(filled("source_file")), self.unmatched.read()
-        hot = hot_keys(stack([arriving, waiting]), _COMPANY_SLOT)
-        their_receipts = self.receipts.read(matching=arriving.select("cnpj").distinct())
+        arriving = batch.where(filled("source_file"))
+        new_receipts, hot = side_by_side(
+            self.spark, partial(self.receipts.write, spans, batch_id), partial(hot_keys, arriving, _COMPANY_SLOT)
+        )
+        named = arriving.select("cnpj").distinct()
+        their_receipts = self.receipts.read(lambda receipts: receipts.join(named, "cnpj", "left_semi"))
         added = self._checked(arriving.distinct(), their_receipts, hot).where(~F.col("matched"))
-        cleared = self._checked(waiting, new_receipts, hot).where("matched")
-        self.unmatched.write(stack([added, cleared]).withColumnRenamed("matched", DELETED), batch_id)
+        cleared = self.unmatched.read(lambda waiting: self._checked(waiting, new_receipts).where("matched"))
+        changes = [added.withColumn(DELETED, F.lit(False)), cleared.withColumn(DELETED, F.lit(True))]
+        self.unmatched.write(stack(changes), batch_id)
 
     def result(self) -> DataFrame:
         return self.unmatched.read().drop("slot")
 
-    def _checked(self, records: DataFrame, receipts: DataFrame, hot: dict[int, int]) -> DataFrame:
+    def _checked(self, records: DataFrame, receipts: DataFrame, hot: dict[int, int] | None = None) -> DataFrame:
         """Add ``matched``. A receipt matches its whole slot, the start of the next and the end of the one before."""
         reach, offset = minutes(self.slot_minutes), F.col("offset")
         cover = (

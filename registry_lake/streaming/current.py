@@ -86,15 +86,15 @@ class LiveReport(StreamJob):
         self.report = KeyedTable(spark, f"{folder}/report", report_schema, COMPANY_KEY, _company_totals)
 
     def prepare(self, companies: DataFrame, partners: DataFrame) -> DataFrame:
-        listings = silver.eligible_companies(companies).select("cnpj", F.struct(*LOAD_ORDER, "cod_porte").alias("listing"))
+        listing = F.struct(*LOAD_ORDER, "cod_porte").alias("listing")
         foreign = DEFAULT_RULES.is_foreign(F.col("pais")).eqNullSafe(True).cast("int")
         members = silver.eligible_partners(partners).withColumn("foreign", foreign).select(*self.partners.columns)
-        return stack([listings, members])
+        return stack([silver.eligible_companies(companies).select("cnpj", listing), members])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arriving = _first_loaded(batch.where(filled("documento_socio")).select(*self.partners.columns))
         arrived = self.partners.write(arriving, batch_id)
-        earlier = self.partners.read(matching=arrived.select(*PARTNER_KEY), before=batch_id)
+        earlier = self.partners.read(lambda rows: rows.join(arrived, list(PARTNER_KEY), "left_semi"), before=batch_id)
         row = F.struct(*LOAD_ORDER, "foreign")
         old, new = F.col("old"), F.col("new")
         changes = (

@@ -2,6 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from registry_lake.sources.datasets import read_table, table_path
 from registry_lake.storage.results import editions, new_edition
 
+ALL = ("*",)
 BATCHES = 3
 
 
@@ -49,13 +51,15 @@ class StreamJob(ABC):
         return self.result()
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """A dataset's table as a stream that delivers its present files in about the given number of batches.
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, folder: str, columns: Sequence[str] = ALL, batches: int = BATCHES
+) -> DataFrame:
+    """Columns of a dataset's table, as a stream that delivers the present files in about so many batches.
 
     A file stream cannot split a file, so a table that is a single file is first copied, in the order of its
     rows, into several under ``folder``. A resumed job finds that copy and makes no second one.
     """
-    rows = read_table(spark, data_dir, name)
+    rows = read_table(spark, data_dir, name).select(*columns)
     path = table_path(data_dir, name)
     inbox = f"{folder}/inbox/{name}"
     if copies := editions(spark, inbox):

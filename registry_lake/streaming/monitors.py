@@ -1,6 +1,6 @@
 """Streams that describe how partner records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import filled
@@ -48,11 +48,15 @@ class HourlyMonitor(StreamJob):
 
 
 _BURST_KEY = ("source_file", "slot", "word")
-_EXTENT = {"started_at": F.min, "ended_at": F.max, "records": F.sum, "first_pos": F.min, "last_pos": F.max}
+
+
+def _extent() -> list[Column]:
+    merging = {"started_at": F.min, "ended_at": F.max, "records": F.sum, "first_pos": F.min, "last_pos": F.max}
+    return [merge(name).alias(name) for name, merge in merging.items()]
 
 
 def _merged(bursts: DataFrame, key: tuple[str, ...] = _BURST_KEY) -> DataFrame:
-    return bursts.groupBy(*key).agg(F.bit_or("bits").alias("bits"), *(how(name).alias(name) for name, how in _EXTENT.items()))
+    return bursts.groupBy(*key).agg(F.bit_or("bits").alias("bits"), *_extent())
 
 
 class DeliverySessions(StreamJob):
@@ -99,6 +103,6 @@ class DeliverySessions(StreamJob):
         words = _merged(spread_join(bursts, deliveries, ["source_file", "slot"]), ("source_file", "delivery", "word"))
         return (
             words.groupBy("source_file", "delivery")
-            .agg(F.sum(F.bit_count("bits")).alias("positions"), *(how(name).alias(name) for name, how in _EXTENT.items()))
+            .agg(F.sum(F.bit_count("bits")).alias("positions"), *_extent())
             .select("source_file", "started_at", "ended_at", "records", "positions", "first_pos", "last_pos")
         )

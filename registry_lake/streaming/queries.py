@@ -3,69 +3,76 @@
 The job keeps its checkpoint and tables in ``output_dir``. Given the same folder again, it resumes where it stopped.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registry_lake.schemas import ARRIVAL_ORDER, PARTNER_KEY
 from registry_lake.session import side_by_side
 from registry_lake.sources.datasets import current_silver
 from registry_lake.storage.results import output_folder
 from registry_lake.streaming.alerts import ForeignPartnerAlerts, UnmatchedPartners
 from registry_lake.streaming.current import FirstPartners, LiveReport, NewestCompanies
 from registry_lake.streaming.ingest import ArchiveIngest, CompanyIngest
-from registry_lake.streaming.jobs import StreamJob, table_stream
+from registry_lake.streaming.jobs import ALL, StreamJob, table_stream
 from registry_lake.streaming.monitors import DeliverySessions, HourlyMonitor
 
+_SCREENED = (*PARTNER_KEY, "nome_socio", "pais", *ARRIVAL_ORDER)
 
-def _catch_up(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
-    streams = side_by_side(job.spark, *(partial(table_stream, job.spark, data_dir, name, job.folder) for name in tables))
-    return job.catch_up(*streams)
+
+def _catch_up(job: StreamJob, data_dir: str, **tables: Sequence[str]) -> DataFrame:
+    """Stream the given columns of each named table through the job."""
+    streams = [partial(table_stream, job.spark, data_dir, name, job.folder, tables[name]) for name in tables]
+    return job.catch_up(*side_by_side(job.spark, *streams))
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each arriving archive into bronze exactly once, and count the rows and companies stored for it."""
-    return _catch_up(ArchiveIngest(spark, output_folder(spark, output_dir, "lake")), data_dir, "zip_archives")
+    return _catch_up(ArchiveIngest(spark, output_folder(spark, output_dir, "lake")), data_dir, zip_archives=ALL)
 
 
 def stream_bronze_companies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and type arriving company records, append each to bronze exactly once, and return that table."""
-    return _catch_up(CompanyIngest(spark, output_folder(spark, output_dir, "lake")), data_dir, "raw_empresas")
+    return _catch_up(CompanyIngest(spark, output_folder(spark, output_dir, "lake")), data_dir, raw_empresas=ALL)
 
 
 def stream_partner_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean arriving partner records and keep the first per company and document, even when it comes late."""
-    return _catch_up(FirstPartners(spark, output_folder(spark, output_dir, "stream")), data_dir, "raw_socios")
+    return _catch_up(FirstPartners(spark, output_folder(spark, output_dir, "stream")), data_dir, raw_socios=ALL)
 
 
 def stream_company_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of current companies from arriving records, the latest-received winning."""
-    return _catch_up(NewestCompanies(spark, output_folder(spark, output_dir, "stream")), data_dir, "raw_empresas")
+    return _catch_up(NewestCompanies(spark, output_folder(spark, output_dir, "stream")), data_dir, raw_empresas=ALL)
 
 
 def stream_company_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the final report current while bronze companies and partners arrive on two streams."""
     job = LiveReport(spark, output_folder(spark, output_dir, "stream"))
-    return _catch_up(job, data_dir, "bronze_empresas", "bronze_socios")
+    return _catch_up(job, data_dir, bronze_empresas=ALL, bronze_socios=ALL)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor arriving partner records by hour: volume, missing required fields, and an alarm for bad hours."""
-    return _catch_up(HourlyMonitor(spark, output_folder(spark, output_dir, "stream")), data_dir, "raw_socios")
+    job = HourlyMonitor(spark, output_folder(spark, output_dir, "stream"))
+    return _catch_up(job, data_dir, raw_socios=_SCREENED)
 
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each file's arriving records into deliveries, to see when it finished, had gaps or came twice."""
-    return _catch_up(DeliverySessions(spark, output_folder(spark, output_dir, "stream")), data_dir, "raw_socios")
+    job = DeliverySessions(spark, output_folder(spark, output_dir, "stream"))
+    return _catch_up(job, data_dir, raw_socios=ARRIVAL_ORDER)
 
 
 def stream_foreign_partner_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise one alert for each foreign partner who arrives at a current company that had none."""
     job = ForeignPartnerAlerts(spark, output_folder(spark, output_dir, "stream"))
     job.watch(*current_silver(spark, data_dir))
-    return _catch_up(job, data_dir, "raw_socios")
+    return _catch_up(job, data_dir, raw_socios=_SCREENED)
 
 
 def stream_unmatched_partners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the partner records whose company did not arrive within three days of them."""
     job = UnmatchedPartners(spark, output_folder(spark, output_dir, "stream"))
-    return _catch_up(job, data_dir, "raw_empresas", "raw_socios")
+    return _catch_up(job, data_dir, raw_empresas=("cnpj", "received_at"), raw_socios=("cnpj", *ARRIVAL_ORDER))

@@ -7,7 +7,8 @@ WITH cleaned AS (
            trim(regexp_replace(codigo_qualificacao_socio, '[^ -~]', '', 'g'), ' ') AS codigo_qualificacao_socio,
            CASE WHEN regexp_full_match(data_entrada_sociedade, '[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}')
                      AND data_entrada_sociedade NOT LIKE '0000%'
-                THEN try_strptime(replace(data_entrada_sociedade, '-', ''), '%Y%m%d')::DATE END AS data_entrada_sociedade,
+                THEN try_strptime(replace(data_entrada_sociedade, '-', ''), '%Y%m%d')::DATE
+           END AS data_entrada_sociedade,
            trim(regexp_replace(faixa_etaria, '[^ -~]', '', 'g'), ' ') AS faixa_etaria,
            trim(regexp_replace(pais, '[^ -~]', '', 'g'), ' ') AS pais,
            trim(regexp_replace(representante_legal, '[^ -~]', '', 'g'), ' ') AS representante_legal,

@@ -18,7 +18,7 @@ PEOPLE = ["ANA LUZ", "ana  luz", "ANA LUS", "RUI", ""]
 SIZES = ["03", "03", "03", "01", "3", "", None]
 COUNTRIES = ["BRASIL", "BRASIL", "BRASIL", "BRA", "BRA", None, None, None, "Brasil", "CHILE", "105", ""]
 AMOUNTS = [Decimal(text) for text in ("0", "-5", "0.01", "10", "10", "10", "1000", "1000.01", "999999999999999999.99")]
-DAYS = [None, date(1, 1, 1), date(2023, 6, 30), date(2023, 7, 1), date(2024, 6, 28), date(2024, 6, 29), date(9999, 12, 31)]
+DAYS = [None, date.min, date(2023, 6, 30), date(2023, 7, 1), date(2024, 6, 28), date(2024, 6, 29), date.max]
 LOADS = [datetime(2024, 7, 15), datetime(2024, 8, 31, 23, 59, 59, 999999), datetime(2024, 9, 1), datetime(2024, 9, 8)]
 SNAPSHOTS = [datetime(2024, 4, 7), datetime(2024, 5, 1), datetime(2024, 6, 15), datetime(2024, 6, 28, 19, 0, 0, 250)]
 RECEIPTS = [

@@ -8,10 +8,11 @@ import pytest
 
 from registry_lake.loading import queries as loading
 from registry_lake.loading.queries import DEFAULT_STAMP
-from registry_lake.plans import gold
-from registry_lake.schemas import BRONZE_COMPANIES, BRONZE_PARTNERS, COMPANY_LAYOUT
+from registry_lake.plans import bronze, gold
+from registry_lake.schemas import BRONZE_COMPANIES, BRONZE_PARTNERS, COMPANY_FIELDS, COMPANY_LAYOUT
 from registry_lake.sources import delimited, zip_tasks
 from registry_lake.sources import queries as sources
+from registry_lake.sources.archives import read_unpacked
 from registry_lake.storage.results import read_published
 from registry_lake.streaming.queries import stream_archive_ingest
 from tests import plain_python
@@ -45,11 +46,11 @@ def test_a_full_run_reports_on_the_bronze_rows_of_its_archives(spark, folder, ar
     def stamped(spec, rows):
         return [dict(zip(spec.columns, (*row, DEFAULT_STAMP), strict=True)) for row in rows]
 
-    bronze = dataset(
+    loaded = dataset(
         bronze_empresas=stamped(BRONZE_COMPANIES, plain_python.bronze_companies(archives)),
         bronze_socios=stamped(BRONZE_PARTNERS, plain_python.bronze_partners(archives)),
     )
-    assert_matches_sql(gold.report(loading.registry_full_run(spark, folder)), "stream_company_report", bronze)
+    assert_matches_sql(gold.report(loading.registry_full_run(spark, folder)), "stream_company_report", loaded)
 
 
 def test_audit(spark, folder, archives):
@@ -69,7 +70,8 @@ def test_audit(spark, folder, archives):
             if other["archive_id"] < archive["archive_id"] and other["zip_bytes"] == archive["zip_bytes"] is not None
         ]
         counts = (len(data), len(surplus), sum(n < 0 for n in surplus), sum(n > 0 for n in surplus))
-        return archive["archive_id"], next(filter(conditions.get, conditions)), *counts, min(earlier_copies, default=None)
+        status = next(filter(conditions.get, conditions))
+        return archive["archive_id"], status, *counts, min(earlier_copies, default=None)
 
     assert bag(sources.archive_audit(spark, folder)) == bag(map(audited, archives))
 
@@ -102,6 +104,14 @@ def test_unpacking_twice_leaves_the_same_files(spark, folder, archives, tmp_path
     assert {row.archive_id for row in read_published(spark, f"{tmp_path}/unreadable").collect()} == unreadable
 
 
+def test_unpacked_files_give_the_records_of_their_archives(spark, sample, tmp_path):
+    sources.unpack_archives(spark, sample, str(tmp_path))
+    records = delimited.loadable(read_unpacked(spark, f"{tmp_path}/landing", COMPANY_LAYOUT))
+    expected = plain_python.bronze_companies(table_rows(sample, "zip_archives"))
+    found = bronze.companies(records).select(*COMPANY_FIELDS, "source_pos")
+    assert bag(found) == bag((*row[:-2], row[-1]) for row in expected)
+
+
 def test_member_names_can_neither_leave_the_landing_folder_nor_collide(spark, dataset, tmp_path):
     names = ["../../up", f"{tmp_path}/absolute", "..", "a", "a/b", "a_b", "x" * 400]
     folder = dataset(zip_archives=delivered(("outros", zipped({name: name for name in names}))))
@@ -121,15 +131,16 @@ def test_no_corruption_raises_or_lets_altered_records_through(compression):
 
 
 def test_a_broken_quote_does_not_swallow_the_following_records():
-    lines = [b'1;5" PIPES\n', b'"2";"CUT\n', b'"3";"FINE"\n', b'4;"TWO\r\n', b"\n", b'""LINES"\r\n', b'5;"OPEN\n', b"6;X"]
-    expected = [b'1;5" PIPES', b'"2";"CUT', b'"3";"FINE"', b'4;"TWO\r\n\n""LINES"', b'5;"OPEN', b"6;X"]
+    lines = [b'1;5" PIPES\n', b'"2";"CUT\n', b'"3";"OK"\n', b'4;"TWO\r\n', b"\n", b'""LINES"\r\n', b'5;"OPEN\n', b"6;X"]
+    expected = [b'1;5" PIPES', b'"2";"CUT', b'"3";"OK"', b'4;"TWO\r\n\n""LINES"', b'5;"OPEN', b"6;X"]
     assert list(zip_tasks.split_records(lines)) == expected
 
 
 def test_records_are_numbered_across_blocks(spark, dataset):
     count = 2 * zip_tasks.RECORDS_PER_BLOCK + 5
     text = "".join(f'{number};"A\nB"\n\n' for number in range(1, count + 1))
-    loaded = loading.bronze_companies(spark, dataset(zip_archives=delivered(("empresas", zipped({"a.EMPRECSV": text})))))
+    folder = dataset(zip_archives=delivered(("empresas", zipped({"a.EMPRECSV": text}))))
+    loaded = loading.bronze_companies(spark, folder)
     assert bag(loaded.select("cnpj", "source_pos")) == bag((str(number), number) for number in range(1, count + 1))
 
 

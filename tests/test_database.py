@@ -30,7 +30,7 @@ def database(spark, rows):
 
 @pytest.mark.parametrize("connections", [1, 3, 16])
 def test_a_query_gives_each_row_once_however_it_is_sliced(spark, database, rows, connections):
-    jdbc.append(database, "stakes", rows)
+    jdbc.append(database, "stakes", rows, KEY)
     query = """SELECT * FROM stakes WHERE "company" <> '2'"""
     result = jdbc.read_query(spark, replace(database, connections=connections), query, "amount")
     assert result.rdd.getNumPartitions() == connections
@@ -38,7 +38,7 @@ def test_a_query_gives_each_row_once_however_it_is_sliced(spark, database, rows,
 
 
 def test_key_ranges_share_out_a_huge_company(spark, database, rows):
-    jdbc.append(database, "stakes", rows)
+    jdbc.append(database, "stakes", rows, KEY)
     stored = jdbc.read_ranges(spark, database, "stakes", jdbc.key_ranges(rows, KEY, 8))
     assert bag(stored) == bag(rows)
     assert max(row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()) < rows.count() / 6
@@ -50,7 +50,7 @@ def test_a_write_survives_a_task_that_is_repeated_after_its_commit(spark, databa
     def commit_some_rows_twice(*arguments):
         monkeypatch.undo()
         for _ in range(2):
-            append(database, "stakes", rows.where("amount < 50"))
+            append(database, "stakes", rows.where("amount < 50"), KEY)
 
     monkeypatch.setattr(jdbc, "append", commit_some_rows_twice)
     ranges = jdbc.key_ranges(rows, KEY, 2)

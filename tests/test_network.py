@@ -46,6 +46,13 @@ def test_similar_names_at_the_threshold_and_among_copies(spark, dataset, as_if_l
     assert_finds_similar_names(spark, dataset(silver_empresas=[company(str(n), name) for n, name in enumerate(names)]))
 
 
+def test_similar_names_among_many_with_the_same_wording(spark, dataset):
+    chance = random.Random(1)
+    branches = ["".join(chance.choices("ABCDEFG", k=chance.randint(2, 9))) for _ in range(700)]
+    companies = [company(str(n), f"CONDOMINIO DO EDIFICIO RESIDENCIAL {name}") for n, name in enumerate(branches)]
+    assert_finds_similar_names(spark, dataset(silver_empresas=companies))
+
+
 def test_ownership_rank_favours_the_holding(spark, dataset):
     stakes = [(1, "00000009000100"), (1, "00000009000200"), (2, "00000009000100"), (9, "00000009000100"), (3, "123456")]
     rows = [
@@ -96,7 +103,7 @@ def test_each_real_partner_gets_one_id_that_later_loads_keep(spark, dataset):
     ids = resolved(rows)
     assert all(len(found) == 1 for found in ids.values())
     assert len(set.union(*ids.values()) - {None}) == len(PEOPLE)
-    typos = [mention(n, "8", "111111", f"MARTA PRADO LIN{end}", MAY, "same digits as joao") for n, end in enumerate("ABXZ")]
+    typos = [mention(n, "8", "111111", f"MARTA PRADO LIN{n}", MAY, "same digits as joao") for n in range(4)]
     assert resolved(typos + rows) == ids
 
 

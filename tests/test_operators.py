@@ -16,6 +16,7 @@ from registry_lake.operators.near_texts import near_pairs
 from registry_lake.operators.numbering import Numbering
 from registry_lake.operators.overlap import overlapping_sets
 from registry_lake.operators.pagerank import pagerank
+from registry_lake.operators.similar_texts import similar_pairs
 from registry_lake.operators.skew import hot_keys, pair_join, spread_join
 from registry_lake.storage.scratch import Scratch
 from tests.helpers import bag
@@ -109,7 +110,7 @@ def test_long_chains_take_few_iterations(spark, saves):
 def test_overlapping_sets(spark):
     chance = random.Random(1)
     sets = {f"set {number}": {int(chance.paretovariate(0.5)) for _ in range(number % 7 + 1)} for number in range(120)}
-    members = spark.createDataFrame([(name, str(item)) for name in sets for item in sets[name]], "name string, item string")
+    members = spark.createDataFrame([(name, str(item)) for name in sets for item in sets[name]], ["name", "item"])
     sizes = [(a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2)]
     assert bag(overlapping_sets(members, "name", ["item"])) == bag(row for row in sizes if row[4] >= 2)
 
@@ -119,6 +120,14 @@ def test_an_item_in_every_set_makes_no_candidates(spark):
     assert overlapping_sets(members, "id", ["item"]).count() == 150_000
 
 
+def test_narrowing_crowded_buckets_loses_no_similar_pair(spark):
+    chance = random.Random(1)
+    names = {"CONDOMINIODOEDIFICIO" + "".join(chance.choices("ABCDEFG", k=chance.randint(1, 9))) for _ in range(500)}
+    texts = spark.createDataFrame(sorted(names), "string").toDF("text")
+    direct, narrowed = (bag(similar_pairs(texts, len(names), 0.8, bucket_size)) for bucket_size in (1000, 1))
+    assert narrowed == direct and len(direct) > 1000
+
+
 def edit_distance(first, second):
     row = list(range(len(second) + 1))
     for place, letter in enumerate(first, start=1):

@@ -67,7 +67,15 @@ def test_one_month_is_read_without_opening_the_others(table, history, tmp_path):
     for path in tmp_path.glob("load_month=2024_06/*.parquet"):
         path.write_bytes(b"made-up bytes that no reader could open")
     april = history.where("month(data_processamento) = 4")
-    assert bag(table.read().where("load_month = '2024_04'").drop("load_month")) == bag(april)
+    for rows in (table.read("2024_04"), table.read().where("load_month = '2024_04'")):
+        assert bag(rows.drop("load_month")) == bag(april)
+
+
+def test_a_later_import_adds_its_new_stamps_and_keeps_the_rows_of_their_months(table, history):
+    import_history(table, history.where("day(data_processamento) < 18"))
+    assert import_history(table, history) == history.where("day(data_processamento) >= 18").count()
+    assert import_history(table, history) == 0
+    assert bag(table.read().drop("load_month")) == bag(history)
 
 
 @pytest.mark.parametrize("store", [import_history, append_loads])

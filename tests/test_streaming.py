@@ -45,7 +45,8 @@ def stopped_and_resumed(query, spark, data_dir, folder, monkeypatch):
 
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name.startswith("stream_")])
 def test_a_stop_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch, name):
-    assert_matches_sql(stopped_and_resumed(getattr(queries, name), spark, awkward, tmp_path, monkeypatch), name, awkward)
+    result = stopped_and_resumed(getattr(queries, name), spark, awkward, tmp_path, monkeypatch)
+    assert_matches_sql(result, name, awkward)
 
 
 def test_archives_are_loaded_once_despite_a_stop(spark, sample, tmp_path, monkeypatch):
