@@ -7,21 +7,31 @@ from pyspark.sql import functions as F
 
 # Every white-space character that Latin-1 can hold.
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0"
+# Anything outside printable ASCII.
+_UNPRINTABLE = "[^ -~]"
+
+
+def _null_only_with(text: Column, cleaned: Column) -> Column:
+    """Show the optimizer that a cleaned value is null just where the text is.
+
+    A later null check then goes straight to the scan, instead of cleaning the value an extra time.
+    """
+    return F.when(text.isNotNull(), F.coalesce(cleaned, F.lit("")))
 
 
 def trim_space(text: Column) -> Column:
     """Remove outer white space of every kind, keeping accents and case."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return _null_only_with(text, F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def to_ascii(text: Column) -> Column:
     """Delete all but printable ASCII, then outer spaces: ``" JOÃO"`` becomes ``"JOO"``."""
-    return F.trim(F.regexp_replace(text, "[^ -~]", ""))
+    return _null_only_with(text, F.trim(F.regexp_replace(text, _UNPRINTABLE, "")))
 
 
 def strip_mask(text: Column) -> Column:
     """Like ``to_ascii``, but also delete the stars of a mask: ``"***123456**"`` becomes ``"123456"``."""
-    return to_ascii(F.replace(text, F.lit("*")))
+    return _null_only_with(text, F.trim(F.regexp_replace(F.replace(text, F.lit("*")), _UNPRINTABLE, "")))
 
 
 def squeeze_name(name: Column) -> Column:

@@ -1,6 +1,7 @@
 """Queries that run the stages on a dataset and return what they stored.
 
 Those that write take the folder of the lake as ``output_dir``; without one, they start a new lake.
+With ``strict``, a faulty archive or an unconvertible value stops a load. Each stage logs its row counts.
 """
 
 from datetime import datetime
@@ -29,20 +30,28 @@ def _lake(spark: SparkSession, output_dir: str | None) -> Lake:
 
 
 def bronze_companies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: datetime = DEFAULT_STAMP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stamp: datetime = DEFAULT_STAMP,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the zipped company extracts into bronze, trimmed and typed, and return the load."""
     lake = _lake(spark, output_dir)
-    runs.run_archives(spark, data_dir, lake.root, stamp, only=["bronze_companies"])
+    runs.run_archives(spark, data_dir, lake.root, stamp, only=["bronze_companies"], strict=strict)
     return lake.bronze_companies.snapshot(stamp)
 
 
 def bronze_partners(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: datetime = DEFAULT_STAMP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stamp: datetime = DEFAULT_STAMP,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the zipped partner extracts into bronze, one row per company and document, and return the load."""
     lake = _lake(spark, output_dir)
-    runs.run_archives(spark, data_dir, lake.root, stamp, only=["bronze_partners"])
+    runs.run_archives(spark, data_dir, lake.root, stamp, only=["bronze_partners"], strict=strict)
     return lake.bronze_partners.snapshot(stamp)
 
 
@@ -101,11 +110,15 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_full_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: datetime = DEFAULT_STAMP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stamp: datetime = DEFAULT_STAMP,
+    strict: bool = False,
 ) -> DataFrame:
     """Run all five stages on the delivered archives, and return the run's gold snapshot."""
     lake = _lake(spark, output_dir)
-    runs.run_archives(spark, data_dir, lake.root, stamp)
+    runs.run_archives(spark, data_dir, lake.root, stamp, strict=strict)
     return lake.gold_companies.snapshot(stamp)
 
 

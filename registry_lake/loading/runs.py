@@ -31,12 +31,19 @@ STAGES = ("bronze_companies", "bronze_partners", "silver_companies", "silver_par
 Stage = Callable[[], StageReport]
 
 
-def _settled(table: MonthlyTable, stamp: datetime) -> MonthlyTable:
-    """The table, unless its latest run as of the stamp was interrupted or is still being written."""
-    if unfinished := table.unfinished_loads():
-        latest = max((load for load in unfinished | table.finished_loads() if load <= run_name(stamp)), default=None)
-        if latest in unfinished:
-            raise UnfinishedStage(f"Load {latest} of {table.spec.stage} has not finished; run that stage again.")
+def _settled(table: MonthlyTable, stamp: datetime, fed_by: MonthlyTable | None = None) -> MonthlyTable:
+    """The table, provided that it is fit to build on as of the stamp.
+
+    It is not if it has never been loaded, if its latest run was interrupted, or if this run has reached the table
+    that feeds it but not yet the table itself.
+    """
+    run, finished = run_name(stamp), table.finished_loads()
+    due = finished | table.unfinished_loads()
+    if fed_by and (fed_by.has_finished(run) or run in fed_by.unfinished_loads()):
+        due.add(run)
+    runs_so_far = sorted(load for load in due if load <= run)
+    if not finished or (runs_so_far and runs_so_far[-1] not in finished):
+        raise UnfinishedStage(f"The stage {table.spec.stage} has not finished; run it first.")
     return table
 
 
@@ -50,19 +57,20 @@ def _run(
         return stages.build_silver_partners(lake, _settled(lake.bronze_partners, stamp).read(), stamp, rules)
 
     def gold_companies() -> StageReport:
-        snapshots = [_settled(table, stamp).snapshot(stamp) for table in (lake.silver_companies, lake.silver_partners)]
-        return stages.build_gold(lake, *snapshots, stamp, rules)
+        companies = _settled(lake.silver_companies, stamp, fed_by=lake.bronze_companies).snapshot(stamp)
+        partners = _settled(lake.silver_partners, stamp, fed_by=lake.bronze_partners).snapshot(stamp)
+        return stages.build_gold(lake, companies, partners, stamp, rules)
 
     def run_in_turn(*names: str) -> list[StageReport]:
         return [by_name[name]() for name in names if name in only]
 
     by_name = dict(zip(STAGES, [*bronze_stages, silver_companies, silver_partners, gold_companies], strict=True))
-    companies, partners = side_by_side(
+    company_reports, partner_reports = side_by_side(
         lake.spark,
         partial(run_in_turn, "bronze_companies", "silver_companies"),
         partial(run_in_turn, "bronze_partners", "silver_partners"),
     )
-    reports = [*companies, *partners, *run_in_turn("gold_companies")]
+    reports = [*company_reports, *partner_reports, *run_in_turn("gold_companies")]
     return sorted(reports, key=lambda report: STAGES.index(report.stage))
 
 
@@ -117,6 +125,7 @@ def backfill(
     """Do one run per calendar month of receipt, oldest first, and report on each.
 
     A month's run is stamped with its last instant, so repeating the backfill adds only the months that are new.
+    For the same reason, it should be given only months that are complete.
     """
     month = month_label(F.col("received_at"))
     with Scratch(lake.spark) as scratch:

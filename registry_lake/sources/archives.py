@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from registry_lake.operators.skew import spread_join
-from registry_lake.schemas import LAYOUTS, Layout
+from registry_lake.schemas import LAYOUTS, ORIGIN, Layout
 from registry_lake.sources import delimited, zip_tasks
 from registry_lake.storage.files import Folder
 from registry_lake.storage.scratch import Scratch, materialize
@@ -73,6 +73,12 @@ def _lines(archives: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return _spread_records(blocks.withColumn("source_file", source_file).drop("member_path"))
 
 
+def read_packed(archives: DataFrame, layout: Layout) -> DataFrame:
+    """The parsed records of the archives of a layout's kind, as one lazy plan. Faulty archives give none."""
+    lines = _lines(archives.where(F.col("kind") == layout.kind), [layout]).where(F.col("source_pos").isNotNull())
+    return delimited.parse_records(lines.select(*ORIGIN, "received_at", "line_bytes"), layout)
+
+
 def read_unpacked(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """The parsed records of a layout's files under a landing folder.
 
@@ -142,7 +148,9 @@ def unpack(archives: DataFrame, landing: str) -> tuple[DataFrame, DataFrame]:
     Returns the manifest of the files and the list of unreadable archives. A file's name depends only on its
     archive and its place there, so a second run leaves the same files.
     """
-    task = partial(zip_tasks.extract_members, Folder(archives.sparkSession, landing).uri)
+    folder = Folder(archives.sparkSession, landing)
+    folder.create()
+    task = partial(zip_tasks.extract_members, folder.uri)
     outcome = materialize(_for_each_archive(archives, task, _LANDED))
     failed = F.col("fault").isNotNull()
     return (

@@ -1,6 +1,5 @@
 """Parallel reads from, and repeatable writes to, a relational database over JDBC."""
 
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructField
 
 from registry_lake.functions.columns import all_of
 from registry_lake.functions.text import matches
+from registry_lake.storage.scratch import Scratch
 
 BATCH_ROWS = 10_000
 SETTINGS_PREFIX = "spark.registry_lake.jdbc."
@@ -21,6 +21,12 @@ _KEY_TEXT = "VARCHAR(32672)"
 _DUPLICATE_KEY = "23505"
 _WRITE_ATTEMPTS = 3
 _KEYS_PER_SLICE = 100
+# No log file in the working folder, a roomy page cache, and no waiting for the disk.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "10000",
+    "derby.system.durability": "test",
+}
 
 
 @dataclass(frozen=True)
@@ -47,10 +53,11 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new in-memory Derby database. Only this process sees it, so it suits local sessions alone."""
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        spark._jvm.System.setProperty("derby.storage.pageCacheSize", "10000")
-        return cls(f"jdbc:derby:memory:registry_{uuid.uuid4().hex};create=true")
+        """A throwaway Derby database in scratch space. Only this process can open it, so it needs local mode."""
+        for name, value in _DERBY_SETTINGS.items():
+            spark._jvm.System.setProperty(name, value)
+        scheme, _, path = Scratch(spark).new_path().partition(":")
+        return cls(f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{path};create=true")
 
     @property
     def text_type(self) -> str:

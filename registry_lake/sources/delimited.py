@@ -16,7 +16,7 @@ from registry_lake.schemas import ORIGIN, Layout
 DEFECT_COLUMNS = (*ORIGIN, "defect", "field_count", "line_text")
 
 # One sound field and its semicolon, directly after the previous one. Matching stops at the first unsound field.
-_FIELD = r'\G("?+)((?<=")(?:[^"]++|"")*+|[^";]*+)\1;'
+_FIELD = r'\G("?+)((?<=")[^"]*(?:""[^"]*)*+|[^";]*)\1;'
 # A last field that Latin-1 text cannot contain. Matching reaches it only if the whole record is sound.
 _END = "Ā"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registry_lake.operators.skew import spread_join
 from registry_lake.schemas import (
     COMPANY_ATTRIBUTES,
     COMPANY_LAYOUT,
@@ -37,6 +38,24 @@ def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     return manifest.drop("landed_path")
 
 
+def zip_member_scan(spark: SparkSession, data_dir: str, layout: Layout = PARTNER_LAYOUT) -> DataFrame:
+    """Read one kind of records straight out of the archives, uncleaned, in the shape of a raw table."""
+    records = archives.read_packed(read_table(spark, data_dir, "zip_archives"), layout)
+    return delimited.loadable(records).select(*layout.fields, *ORIGIN, "received_at")
+
+
+def landing_folder_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout = COMPANY_LAYOUT
+) -> DataFrame:
+    """Unpack one kind of archives and read the landed files, uncleaned, tracing each record to its archive."""
+    landing = f"{output_folder(spark, output_dir, 'unpacked')}/landing"
+    delivered = read_table(spark, data_dir, "zip_archives").where(F.col("kind") == layout.kind)
+    manifest, _ = archives.unpack(delivered, landing)
+    records = materialize(delimited.loadable(archives.read_unpacked(spark, landing, layout)))
+    traced = spread_join(records, manifest.withColumnRenamed("landed_path", "source_file"), ["source_file"])
+    return traced.select(*layout.fields, "archive_id", "member_path", "source_pos")
+
+
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each archive before loading: is it readable, what does it hold, and does it repeat another?"""
     return archives.audit(read_table(spark, data_dir, "zip_archives"))

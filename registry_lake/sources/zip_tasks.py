@@ -9,6 +9,7 @@ import io
 import itertools
 import lzma
 import re
+import shutil
 import uuid
 import zipfile
 import zlib
@@ -115,25 +116,26 @@ def extract_members(landing: str, archive: dict) -> Iterator[dict]:
         for number, member in enumerate(members):
             # Member names are untrusted. A flat, numbered name can neither leave the folder nor collide.
             name = re.sub(r"[^A-Za-z0-9._-]", "_", member.filename)[-150:]
-            path = f"{landing}/{archive['archive_id']}/{number:05d}-{name}"
+            path = f"{landing}/{archive['archive_id']}/{number:05d}-{member.CRC:08x}-{name}"
             with opened.open(member) as content:
-                size, digest = _copy(content, path)
+                _write_once(content, path)
+            with _open_path(path) as landed:
+                digest = hashlib.file_digest(landed, "sha256").hexdigest()
+                size = landed.tell()
             yield {"member_path": member.filename, "landed_path": path, "byte_count": size, "sha256": digest}
 
 
-def _copy(content: BinaryIO, uri: str) -> tuple[int, str]:
-    """Write under a hidden name and then rename, so that a lost or repeated task leaves no partial file."""
+def _write_once(content: BinaryIO, uri: str) -> None:
+    """Write a file unless it is there. It gets its name only when complete, so a lost task leaves no part of it."""
     files, path = _locate(uri)
+    if files.get_file_info(path).is_file:
+        return
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}"
     files.create_dir(folder)
-    size, digest = 0, hashlib.sha256()
     with files.open_output_stream(draft, compression=None) as target:
-        while chunk := content.read(CHUNK_BYTES):
-            size += target.write(chunk)
-            digest.update(chunk)
+        shutil.copyfileobj(content, target, CHUNK_BYTES)
     files.move(draft, path)
-    return size, digest.hexdigest()
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

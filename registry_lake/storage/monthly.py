@@ -6,6 +6,7 @@ the load has finished. Readers open only the files of finished loads, and can op
 without touching the rest. Different loads may be written one after another, never at the same time.
 """
 
+import secrets
 from collections.abc import Collection
 from datetime import datetime
 
@@ -61,7 +62,12 @@ class MonthlyTable:
 
     def write_files(self, rows: DataFrame, load: str) -> None:
         """Write files for a load. Readers ignore them until the load is finished."""
-        rows.write.mode("append").option("mapreduce.output.basename", load).partitionBy(MONTH).parquet(self.path)
+        options = {
+            "mapreduce.output.basename": load,
+            # Writes otherwise share one staging folder, and would commit what a killed write left in it.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        rows.write.mode("append").options(**options).partitionBy(MONTH).parquet(self.path)
 
     def skip(self, load: str) -> None:
         """Finish a load that has nothing to write."""

@@ -35,10 +35,10 @@ def latest_edition(spark: SparkSession, folder: str) -> str:
     raise RegistryError(f"Nothing has been published in {folder}.")
 
 
-def publish(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows as a new Parquet edition, and return them as stored."""
+def publish(rows: DataFrame, folder: str, **options) -> DataFrame:
+    """Write rows as a new Parquet edition, with any writer options, and return them as stored."""
     path = new_edition(folder)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

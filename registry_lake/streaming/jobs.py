@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_lake.sources.datasets import read_table, table_path
-from registry_lake.storage.results import editions, new_edition
+from registry_lake.storage.results import editions, publish
 
 ALL = ("*",)
 BATCHES = 3
@@ -60,13 +60,10 @@ def table_stream(
     rows, into several under ``folder``. A resumed job finds that copy and makes no second one.
     """
     rows = read_table(spark, data_dir, name).select(*columns)
-    path = table_path(data_dir, name)
     inbox = f"{folder}/inbox/{name}"
-    if copies := editions(spark, inbox):
-        path = copies[0]
-    elif len(rows.inputFiles()) == 1:
-        path = new_edition(inbox)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+    if len(rows.inputFiles()) == 1 and not editions(spark, inbox):
+        publish(rows, inbox, maxRecordsPerFile=math.ceil(rows.count() / batches))
+    path = next(iter(editions(spark, inbox)), table_path(data_dir, name))
     files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     # By default, a file stream ignores files that are a week older than the newest it has seen.
     reader = spark.readStream.options(maxFilesPerTrigger=max(1, math.ceil(files / batches)), maxFileAge="36500d")

@@ -40,7 +40,8 @@ def records(archives, kind):
     )
 
 
-def _padded(archives, kind):
+def loadable(archives, kind):
+    """Like ``records``, but without the long ones, and with None for empty and missing fields."""
     width = FORMATS[kind][1]
     for origin, fields in records(archives, kind):
         if len(fields) <= width:
@@ -67,7 +68,7 @@ def _day(text):
 
 def bronze_companies(archives):
     """Company rows up to and including their origin."""
-    for origin, fields in _padded(archives, "empresas"):
+    for origin, fields in loadable(archives, "empresas"):
         cnpj, name, nature, role, capital, size, _ = (field and field.strip() for field in fields)
         yield cnpj, name, _code(nature), _code(role), _amount(capital), size, *origin
 
@@ -75,7 +76,7 @@ def bronze_companies(archives):
 def bronze_partners(archives):
     """Partner rows up to and including their origin."""
     kept = {}
-    for origin, fields in _padded(archives, "socios"):
+    for origin, fields in loadable(archives, "socios"):
         row = [field and "".join(each for each in field if " " <= each <= "~").strip() for field in fields]
         row[5] = _day(fields[5])
         kept.setdefault((row[0], row[3]), (*row, *origin))

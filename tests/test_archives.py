@@ -8,11 +8,10 @@ import pytest
 
 from registry_lake.loading import queries as loading
 from registry_lake.loading.queries import DEFAULT_STAMP
-from registry_lake.plans import bronze, gold
-from registry_lake.schemas import BRONZE_COMPANIES, BRONZE_PARTNERS, COMPANY_FIELDS, COMPANY_LAYOUT
+from registry_lake.plans import gold
+from registry_lake.schemas import BRONZE_COMPANIES, BRONZE_PARTNERS, COMPANY_LAYOUT
 from registry_lake.sources import delimited, zip_tasks
 from registry_lake.sources import queries as sources
-from registry_lake.sources.archives import read_unpacked
 from registry_lake.storage.results import read_published
 from registry_lake.streaming.queries import stream_archive_ingest
 from tests import plain_python
@@ -104,12 +103,16 @@ def test_unpacking_twice_leaves_the_same_files(spark, folder, archives, tmp_path
     assert {row.archive_id for row in read_published(spark, f"{tmp_path}/unreadable").collect()} == unreadable
 
 
-def test_unpacked_files_give_the_records_of_their_archives(spark, sample, tmp_path):
-    sources.unpack_archives(spark, sample, str(tmp_path))
-    records = delimited.loadable(read_unpacked(spark, f"{tmp_path}/landing", COMPANY_LAYOUT))
-    expected = plain_python.bronze_companies(table_rows(sample, "zip_archives"))
-    found = bronze.companies(records).select(*COMPANY_FIELDS, "source_pos")
-    assert bag(found) == bag((*row[:-2], row[-1]) for row in expected)
+def test_records_straight_from_the_archives(spark, folder, archives):
+    expected = [(*fields, *origin) for origin, fields in plain_python.loadable(archives, "socios")]
+    assert bag(sources.zip_member_scan(spark, folder).drop("received_at")) == bag(expected)
+
+
+def test_records_from_the_landing_folder(spark, folder, archives, tmp_path):
+    names = {archive["archive_id"]: archive["archive_name"] for archive in archives}
+    rows = sources.landing_folder_scan(spark, folder, f"{tmp_path}/with space").collect()
+    found = [((f"{names[row.archive_id]}/{row.member_path}", row.source_pos), row[:7]) for row in rows]
+    assert bag(found) == bag(plain_python.loadable(archives, "empresas"))
 
 
 def test_member_names_can_neither_leave_the_landing_folder_nor_collide(spark, dataset, tmp_path):

@@ -26,6 +26,7 @@ def test_the_report_stays_in_the_jvm_and_reads_only_what_it_needs(spark, sample,
     plan = plan_of(company_report(spark, sample))
     assert "Python" not in plan
     assert plan.count("Exchange hashpartitioning") <= 4
+    assert "PushedFilters: [IsNotNull(cnpj), IsNotNull(documento_socio)]" in plan
     read = " ".join(re.findall(r"ReadSchema: (\S+)", plan))
     assert "pais" in read and "capital_social" not in read and "representante_legal" not in read
 

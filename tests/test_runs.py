@@ -99,6 +99,13 @@ def test_stages_run_alone_under_stamps_of_their_own(run, lake):
     assert report(lake) == REPORT
 
 
+def test_gold_waits_for_both_silver_tables(run):
+    for stamp in (JANUARY, FEBRUARY):
+        with pytest.raises(UnfinishedStage):
+            run(stamp, only=set(STAGES) - {"silver_partners"})
+        assert [each.already_done for each in run(stamp)] == [True, True, True, False, False]
+
+
 def test_rules_are_settings(run, lake):
     run(rules=Rules(required_partner_fields=("cnpj",), newest_wins=True, target_min_partners=1))
     assert report(lake) == [

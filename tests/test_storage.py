@@ -52,6 +52,13 @@ def test_a_failed_load_leaves_nothing_and_can_be_repeated(table, history, tmp_pa
     assert bag(table.read().drop("load_month")) == bag(history.collect() * 2)
 
 
+def test_files_that_a_killed_write_left_staged_are_not_committed(table, history, tmp_path):
+    staged = f"{tmp_path}/_temporary/0/task_1_0001_m_000000"
+    MonthlyTable(table.spark, staged, table.spec).append(history, "first")
+    table.append(history, "first")
+    assert bag(table.read().drop("load_month")) == bag(history)
+
+
 def test_a_torn_load_is_completed_with_its_repeated_rows_but_not_with_other_input(spark, table, history):
     rows = history.union(history)
     with pytest.raises(RunStopped):
