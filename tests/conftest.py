@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from registry_lake.operators.skew import ROWS_PER_TASK_SETTING
 from registry_lake.session import build_session
 from tests.awkward import awkward_tables
-from tests.helpers import write_dataset
+from tests.helpers import AS_IF_LARGE, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -44,13 +43,7 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(settings):
     """Make small tables take the paths of large ones: salted keys, shuffled joins and several partitions."""
-    settings(
-        {
-            ROWS_PER_TASK_SETTING: "4",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

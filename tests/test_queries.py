@@ -1,30 +1,68 @@
-"""Every query that has a SQL statement beside it returns what that statement does."""
+"""Every query that has a SQL statement beside it returns what that statement does.
+
+On data this small a query mostly waits for Spark's scheduler, so a class's queries run several at a time.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from registry_lake.cli import available_queries
-from tests.helpers import STATEMENTS, assert_matches_sql
+from tests.helpers import AS_IF_LARGE, STATEMENTS, assert_matches_sql
 
 QUERIES = available_queries()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), name, sample)
+@pytest.fixture(scope="class")
+def outcomes(request, spark):
+    """Start the class's ``check`` on its ``dataset`` for each selected query, each in a session of its own."""
+    folder = request.getfixturevalue(request.cls.dataset)
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(request.cls.check, spark.newSession(), folder, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestSampleData:
+    dataset = "sample"
+
+    @staticmethod
+    def check(spark, folder, name):
+        assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_sql(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestAwkwardData:
+    dataset = "awkward"
+
+    @staticmethod
+    def check(spark, folder, name):
+        for setting, value in AS_IF_LARGE.items():
+            spark.conf.set(setting, value)
+        assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_sql_on_the_paths_of_large_data(self, outcomes, name):
+        outcomes[name].result()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_data_on_the_paths_of_large_data(spark, awkward, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+class TestEmptyData:
+    dataset = "empty"
 
+    @staticmethod
+    def check(spark, folder, name):
+        return len(QUERIES[name](spark, folder).collect())
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_data_gives_only_the_rows_that_always_exist(spark, empty, name):
-    fixed_rows = {
-        "stage_row_counts": 5,
-        "layer_tables": 54,
-        "column_profile": 18,
-        "text_cleaning_loss": 10,
-        "approx_distinct_partners": 1,
-    }
-    assert len(QUERIES[name](spark, empty).collect()) == fixed_rows.get(name, 0)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_gives_only_the_rows_that_always_exist(self, outcomes, name):
+        fixed_rows = {
+            "stage_row_counts": 5,
+            "layer_tables": 54,
+            "column_profile": 18,
+            "text_cleaning_loss": 10,
+            "approx_distinct_partners": 1,
+        }
+        assert outcomes[name].result() == fixed_rows.get(name, 0)
