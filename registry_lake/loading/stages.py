@@ -1,8 +1,9 @@
 """The five stages. Each can run alone, stops on error, and does nothing if its load has already finished."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -23,6 +24,8 @@ from registry_lake.storage.tally import Tally
 
 log = logging.getLogger(__name__)
 
+Plan = Callable[[DataFrame, Tally], DataFrame]
+
 
 @dataclass(frozen=True)
 class StageReport:
@@ -38,19 +41,18 @@ class StageReport:
     already_done: bool = False
 
 
-def _run_stage(
-    table: MonthlyTable, load: str, rows: DataFrame, plan: Callable[[DataFrame, Tally], DataFrame]
-) -> StageReport:
-    """Append what a plan makes of the rows. The plan's tally supplies the counts of the report."""
+def _run_stage(table: MonthlyTable, load: str, rows: DataFrame, plan: Plan, **set_aside: int) -> StageReport:
+    """Append what a plan makes of the rows. Its tally adds to the counts of what was ``set_aside`` beforehand."""
     if table.has_finished(load):
-        report = StageReport(table.spec.stage, already_done=True)
-    elif rows.isEmpty():
+        return StageReport(table.spec.stage, already_done=True)
+    counts = Counter(set_aside)
+    if rows.isEmpty():
         table.skip(load)
-        report = StageReport(table.spec.stage)
     else:
         tally = Tally()
-        written = table.append(plan(tally.watch(rows, rows_read=F.count("*")), tally), load)
-        report = StageReport(table.spec.stage, rows_written=written, **tally.totals())
+        counts["rows_written"] = table.append(plan(tally.watch(rows, rows_read=F.count("*")), tally), load)
+        counts.update(tally.totals())
+    report = StageReport(table.spec.stage, **counts)
     log.info("Load %s: %s", load, report)
     return report
 
@@ -64,27 +66,35 @@ def _filled_numbers() -> Column:
     return sum(F.count(name) for name in bronze.COMPANY_CONVERSIONS)
 
 
-def load_company_records(lake: Lake, records: DataFrame, load: str, strict: bool = False) -> StageReport:
-    """Append stamped company records to bronze. If ``strict``, an unconvertible value refuses the whole load."""
-    if strict:
-        before, after = (rows.agg(_filled_numbers()).first()[0] for rows in (records, bronze.companies(records)))
-        if before > after:
-            raise UnconvertibleValues(f"Load {load} has {before - after} unconvertible codes or amounts.")
+def _refuse_faults(delivery: Delivery) -> None:
+    if delivery.fault_count:
+        examples = ", ".join(f"{row.archive_name} ({row.fault})" for row in delivery.faults.take(5))
+        raise FaultyArchives(f"{delivery.fault_count} archives cannot be loaded, among them {examples}.")
 
-    def plan(rows: DataFrame, tally: Tally) -> DataFrame:
-        typed = bronze.companies(tally.watch(rows, rows_offered=F.count("*"), unconvertible_values=_filled_numbers()))
-        return tally.watch(typed, unconvertible_values=-_filled_numbers())
 
-    return _run_stage(lake.bronze_companies, load, records, plan)
+def _refuse_unconvertible(companies: DataFrame) -> None:
+    before, after = (rows.agg(_filled_numbers()).first()[0] for rows in (companies, bronze.companies(companies)))
+    if before > after:
+        raise UnconvertibleValues(f"{before - after} codes or amounts cannot be converted.")
 
 
-def load_partner_records(lake: Lake, records: DataFrame, load: str, within: Sequence[str] = ()) -> StageReport:
-    """Append stamped partner records to bronze, one per company and document and value of ``within``."""
+def _company_plan(rows: DataFrame, tally: Tally) -> DataFrame:
+    typed = bronze.companies(tally.watch(rows, rows_offered=F.count("*"), unconvertible_values=_filled_numbers()))
+    return tally.watch(typed, unconvertible_values=-_filled_numbers())
 
-    def plan(rows: DataFrame, tally: Tally) -> DataFrame:
-        return bronze.partners(_offer(rows, tally), within=within)
 
-    return _run_stage(lake.bronze_partners, load, records, plan)
+def _partner_plan(rows: DataFrame, tally: Tally, within: Sequence[str] = ()) -> DataFrame:
+    return bronze.partners(_offer(rows, tally), within=within)
+
+
+def load_company_records(lake: Lake, records: DataFrame, load: str) -> StageReport:
+    """Append stamped company records to bronze, trimmed and typed."""
+    return _run_stage(lake.bronze_companies, load, records, _company_plan)
+
+
+def load_partner_records(lake: Lake, records: DataFrame, load: str) -> StageReport:
+    """Append stamped partner records to bronze, one per company and document."""
+    return _run_stage(lake.bronze_partners, load, records, _partner_plan)
 
 
 def _set_aside(lake: Lake, delivery: Delivery, kind: str, load: str, stamp: Column) -> None:
@@ -107,28 +117,29 @@ def load_archives(
     Without a ``stamp``, each archive is stamped with its time of receipt and deduplicated on its own.
     If ``strict``, a faulty archive or an unconvertible value refuses the whole load.
     """
-    are_companies = layout.kind == COMPANY_LAYOUT.kind
-    table = lake.bronze_companies if are_companies else lake.bronze_partners
+    if layout.kind == COMPANY_LAYOUT.kind:
+        table, plan = lake.bronze_companies, _company_plan
+    else:
+        table, plan = lake.bronze_partners, partial(_partner_plan, within=() if stamp else ["archive_id"])
     if table.has_finished(load):
         return StageReport(table.spec.stage, already_done=True)
     with Scratch(lake.spark) as scratch:
         delivery = open_archives(archives, layout, scratch)
-        if strict and delivery.fault_count:
-            examples = ", ".join(f"{row.archive_name} ({row.fault})" for row in delivery.faults.take(5))
-            raise FaultyArchives(f"{delivery.fault_count} archives cannot be loaded, among them {examples}.")
+        if strict:
+            _refuse_faults(delivery)
+        if strict and table is lake.bronze_companies:
+            _refuse_unconvertible(delivery.records)
         load_stamp = stamp_literal(stamp) if stamp else F.col("received_at")
         _set_aside(lake, delivery, layout.kind, load, load_stamp)
-        records = delivery.records.withColumn(LOAD_STAMP, load_stamp)
-        if are_companies:
-            report = load_company_records(lake, records, load, strict)
-        else:
-            report = load_partner_records(lake, records, load, within=() if stamp else ["archive_id"])
-    return replace(
-        report,
-        rows_read=report.rows_read + delivery.quarantined_count,
-        quarantined_records=delivery.quarantined_count,
-        faulty_archives=delivery.fault_count,
-    )
+        return _run_stage(
+            table,
+            load,
+            delivery.records.withColumn(LOAD_STAMP, load_stamp),
+            plan,
+            rows_read=delivery.quarantined_count,
+            quarantined_records=delivery.quarantined_count,
+            faulty_archives=delivery.fault_count,
+        )
 
 
 def _build_silver(

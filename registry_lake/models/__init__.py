@@ -1,5 +1,5 @@
 """Models that fill gaps in the registry or group its companies, trained with Spark's MLlib.
 
-Each module has ``train``, which returns a pipeline model, ``score``, which applies one to any rows, and
+Each module has ``train``, which returns a fitted model, ``score``, which applies one to any rows, and
 ``evaluate``, which sums up the scored rows in one.
 """

@@ -12,6 +12,7 @@ from registry_lake.storage.results import editions, publish
 
 ALL = ("*",)
 BATCHES = 3
+_ROWS_WORTH_A_TASK = 10_000
 
 
 class StreamJob(ABC):
@@ -62,7 +63,9 @@ def table_stream(
     rows = read_table(spark, data_dir, name).select(*columns)
     inbox = f"{folder}/inbox/{name}"
     if len(rows.inputFiles()) == 1 and not editions(spark, inbox):
-        publish(rows, inbox, maxRecordsPerFile=math.ceil(rows.count() / batches))
+        batch_rows = rows.count() / batches
+        files_per_batch = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _ROWS_WORTH_A_TASK)
+        publish(rows, inbox, maxRecordsPerFile=math.ceil(batch_rows / files_per_batch))
     path = next(iter(editions(spark, inbox)), table_path(data_dir, name))
     files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     # By default, a file stream ignores files that are a week older than the newest it has seen.

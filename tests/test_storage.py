@@ -3,17 +3,19 @@
 import random
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from registry_lake.errors import ChangedInput, RegistryError
+from registry_lake.functions.stamps import stamp_literal
 from registry_lake.loading import queries as loading
 from registry_lake.loading.imports import append_loads, import_history
 from registry_lake.loading.recovery import RunStopped, StoppingTable
 from registry_lake.maintenance import queries as maintenance
-from registry_lake.maintenance.merges import ROSTER_ATTRIBUTES
+from registry_lake.maintenance.merges import ROSTER_ATTRIBUTES, start_table, upsert_companies
 from registry_lake.maintenance.retention import keep_month_ends
 from registry_lake.operators.snapshots import snapshot_at
 from registry_lake.plans import gold
@@ -23,7 +25,7 @@ from registry_lake.storage.keyed import DELETED, KeyedTable
 from registry_lake.storage.monthly import MonthlyTable
 from registry_lake.storage.results import publish, read_published
 from registry_lake.storage.scratch import Scratch, shared_folder
-from tests.awkward import SNAPSHOTS
+from tests.awkward import LOADS, SNAPSHOTS
 from tests.helpers import assert_matches_sql, bag, data_files, table_rows
 
 
@@ -168,6 +170,15 @@ def test_merging_again_changes_nothing(spark, awkward, tmp_path, query, changes)
     assert query(spark, awkward, str(tmp_path)).where(changes).isEmpty()
 
 
+def test_upserting_load_by_load_equals_upserting_all_loads_at_once(spark, awkward, tmp_path):
+    expected = maintenance.company_upsert(spark, awkward).drop("action")
+    table = start_table(str(tmp_path), current_companies(spark, awkward).select(*expected.columns), ["cnpj"])
+    bronze = read_table(spark, awkward, "bronze_empresas")
+    for stamp in LOADS:
+        upsert_companies(table, bronze.where(bronze.data_ingestao == stamp_literal(stamp)))
+    assert bag(table.read()) == bag(expected)
+
+
 def test_a_roster_merge_leaves_exactly_the_rows_not_deleted(spark, awkward, tmp_path):
     outcome = maintenance.partner_roster_merge(spark, awkward, str(tmp_path))
     table = KeyedTable(spark, str(tmp_path), schema_of(*PARTNER_KEY, *ROSTER_ATTRIBUTES), PARTNER_KEY)
@@ -199,6 +210,12 @@ def test_scratch_lies_in_the_shared_folder_and_is_freed(spark):
     assert not saved.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RegistryError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
 def test_publishing_keeps_earlier_editions(spark, tmp_path):
     with pytest.raises(RegistryError):
         read_published(spark, str(tmp_path))
