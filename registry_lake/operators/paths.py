@@ -2,13 +2,16 @@
 
 ``links`` has the text columns ``node`` and ``upstream``. In each iteration a node learns what its upstream nodes
 know. If an upstream node has a single link of its own, the node's link then skips over it, and links with
-nothing more to give are dropped. Chains and trees therefore take a logarithmic number of iterations, and only
-a series of forks that all rejoin takes one each. Links never multiply, as they would in a transitive closure.
+nothing more to give are dropped. Chains and trees therefore take a logarithmic number of iterations, and links
+do not multiply, as they would in a transitive closure.
+
+A long series of forks that all rejoin would take one iteration each. So once a search has gone on for long, links
+skip over forks too, as far as a fixed budget of rows allows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_lake.operators.dedup import first_per_key, stack
@@ -17,6 +20,8 @@ from registry_lake.storage.scratch import Scratch
 
 # Longer than any shortest path. Links that keep circling a ring stop growing here.
 _FAR = 2**60
+_PATIENCE = 8
+_ROW_BUDGET = 2_000_000
 
 
 def all_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
@@ -50,21 +55,35 @@ def _propagate(links: DataFrame, seeds: DataFrame, order: Sequence[Column], best
     progress = {"links": F.count("upstream"), "fresh": F.count_if(is_finding & F.col("fresh"))}
     start = stack([seeds, links]).withColumns({"distance": (~is_finding).cast("bigint"), "fresh": F.lit(True)})
     state, totals = scratch.save_counted(start, **progress)
+    iterations = 0
     while totals["links"] and totals["fresh"]:
-        known = state.where(is_finding).withColumn("fresh", F.lit(False))
-        candidates = stack([known, _follow_links(state.where(~is_finding), known, totals["links"])])
+        known, remaining = state.where(is_finding).withColumn("fresh", F.lit(False)), state.where(~is_finding)
+        onward = _onward(remaining, widest_fork=_ROW_BUDGET // totals["rows"] if iterations >= _PATIENCE else 1)
+        candidates = stack([known, _follow_links(remaining, known, onward, totals["links"])])
         state, totals = scratch.save_counted(first_per_key(candidates, key, preference), **progress)
         scratch.keep_last(1)
+        iterations += 1
     return state
 
 
-def _follow_links(links: DataFrame, findings: DataFrame, link_count: int) -> DataFrame:
-    """Replace each link by the findings at its far end, and by a link onward if there is more to come."""
-    single = F.count("*") == 1
-    onward = links.groupBy("node").agg(
-        F.when(single, F.min("upstream")).otherwise(F.col("node")).alias("upstream"),
-        F.when(single, F.min("distance")).otherwise(0).alias("distance"),
-    )
+def _onward(links: DataFrame, widest_fork: int) -> DataFrame:
+    """Where a link to each node goes next: along the node's own links if they are few, or else to the node again."""
+    if widest_fork > 1:
+        # The budget allows this only while all the links together are few.
+        forks = links.withColumn("width", F.count("*").over(Window.partitionBy("node")))
+    else:
+        only_link = [F.min(name).alias(name) for name in ("upstream", "distance")]
+        forks = links.groupBy("node").agg(F.count("*").alias("width"), *only_link)
+    skipped = F.col("width") <= max(widest_fork, 1)
+    return forks.select(
+        "node",
+        F.when(skipped, F.col("upstream")).otherwise(F.col("node")).alias("upstream"),
+        F.when(skipped, F.col("distance")).otherwise(0).alias("distance"),
+    ).distinct()
+
+
+def _follow_links(links: DataFrame, findings: DataFrame, onward: DataFrame, link_count: int) -> DataFrame:
+    """Replace each link by the findings at its far end, and by the links onward from there."""
     offers = stack([findings.drop("fresh"), onward]).withColumnsRenamed({"node": "via", "distance": "further"})
     asking = links.select("node", F.col("upstream").alias("via"), "distance")
     return spread_join(asking, offers, ["via"], hot=hot_keys(asking, ["via"], row_count=link_count)).select(

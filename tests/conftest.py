@@ -13,7 +13,6 @@ from tests.helpers import AS_IF_LARGE, write_dataset
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which would expose any shift of the zone-free stamps."""
     settings = {
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.sql.shuffle.partitions": "8",

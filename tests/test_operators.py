@@ -107,6 +107,18 @@ def test_long_chains_take_few_iterations(spark, saves):
     assert len(saves) <= 65
 
 
+def test_long_series_of_forks_take_few_iterations(spark, saves):
+    ladder = [(f"{level + 1}{lower}", f"{level}{upper}") for level in range(1000) for lower in "ab" for upper in "ab"]
+    reached = paths.nearest_origin(graph(spark, ladder), spark.createDataFrame(["0a", "0b"], "string"))
+    expected = [(f"{level}{side}", "0a", level) for level in range(1, 1001) for side in "ab"]
+    assert bag(reached.where("distance > 0")) == bag(expected)
+    assert len(saves) <= 22
+    one_way = list(pairwise(f"{number:03d}" for number in range(300)))
+    mutual = graph(spark, one_way + [link[::-1] for link in one_way])
+    assert bag(paths.strong_components(mutual).select("component", "size")) == {("000", 300): 300}
+    assert len(saves) <= 50
+
+
 def test_overlapping_sets(spark):
     chance = random.Random(1)
     sets = {f"set {number}": {int(chance.paretovariate(0.5)) for _ in range(number % 7 + 1)} for number in range(120)}
