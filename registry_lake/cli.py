@@ -4,7 +4,6 @@ import argparse
 import inspect
 import json
 import logging
-import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -13,7 +12,6 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import registry_lake
 from registry_lake.errors import RegistryError
 from registry_lake.loading.runs import STAGES, run_archives
 from registry_lake.maintenance.retention import keep_month_ends
@@ -22,16 +20,28 @@ from registry_lake.rules import Rules
 from registry_lake.session import build_session
 from registry_lake.storage.lake import Lake, catalog_name, declare
 
+QUERY_PACKAGES = (
+    "estimates",
+    "history",
+    "loading",
+    "maintenance",
+    "models",
+    "network",
+    "quality",
+    "reports",
+    "sources",
+    "streaming",
+)
+
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = pkgutil.walk_packages(registry_lake.__path__, "registry_lake.")
+    """The public functions of every registry package's ``queries`` module, by name."""
+    modules = [import_module(f"registry_lake.{package}.queries") for package in QUERY_PACKAGES]
     return {
         name: query
         for module in modules
-        if module.name.endswith(".queries")
-        for name, query in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if query.__module__ == module.name and not name.startswith("_")
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registry_lake.operators.skew import spread_join
-from registry_lake.storage.scratch import materialize
+from registry_lake.operators.skew import lookup_join
 
 _ACCURACY = 10_000
 
@@ -43,8 +42,8 @@ def lower_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     brackets = rows.groupBy(*group).agg(ends.alias("ends"))
     side = F.when(size < F.col("ends")[0], -1).when(size > F.col("ends")[1], 1).otherwise(0)
     histogram = (
-        spread_join(rows, materialize(brackets), group)
+        lookup_join(rows.groupBy(*group, value).count(), brackets, group)
         .groupBy(*group, side.alias("side"), F.when(side == 0, F.col(value)).alias("inside"))
-        .agg(F.count("*").alias("count"), F.min(value).alias(value))
+        .agg(F.sum("count").alias("count"), F.min(value).alias(value))
     )
     return middle_values(histogram, group, value).drop("upper_median")

@@ -3,6 +3,9 @@
 Spark's adaptive skew handling needs a shuffle directly under both sides of a join, so it does not help when
 one side is an aggregate by the join key, which is the usual case here. These joins salt the frequent keys
 instead. Which keys are salted affects only where rows are processed, never the result.
+
+A row's salt comes from its content, so that a recomputed task sends it to the same place. Rows that may be equal
+in great numbers should therefore carry a column that tells them apart.
 """
 
 import math
@@ -12,19 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.session import shuffle_partitions
+from registry_lake.storage.scratch import BROADCAST_ROWS, Scratch
 
 ROWS_PER_TASK_SETTING = "spark.registry_lake.hotKeyRows"
 _ROWS_PER_TASK = 50_000
-# Any key beyond this many holds less than 1/512 of the rows, and is joined as usual.
-_MOST_SALTED_KEYS = 512
 _PROBES_PER_TASK = 50
-_SALT = "_salt"
+_HASH, _WIDTH, _TASKS, _SALT = "_key_hash", "_key_width", "_key_tasks", "_salt"
+
+# Tables of key hashes with the number of tasks for each, to be consulted in order. The last one has every hot key.
+HotKeys = list[DataFrame]
 
 
-def hot_keys(
-    rows: DataFrame, key: Sequence[str], paired: bool = False, row_count: int | None = None
-) -> dict[int, int]:
-    """Estimate which keys are too frequent for one task: their hashes, with the number of tasks for each.
+def hot_keys(rows: DataFrame, key: Sequence[str], paired: bool = False, row_count: int | None = None) -> HotKeys:
+    """Estimate which keys are too frequent for one task. There may be any number of them.
 
     For ``paired`` rows, the work is the square of their number. If no key can have more than ``row_count`` rows,
     and that is few enough, the search is skipped.
@@ -33,44 +36,75 @@ def hot_keys(
     if paired:
         rows_per_task = math.isqrt(rows_per_task)
     if row_count is not None and row_count <= rows_per_task:
-        return {}
+        return []
     fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
     threshold = rows_per_task * fraction
-    probes = rows.select(F.xxhash64(*key).alias("key")).sample(fraction=fraction, seed=1)
-    frequent = probes.groupBy("key").count().where(F.col("count") > threshold)
-    most_tasks = 4 * shuffle_partitions(rows.sparkSession)
-    return {
-        key_hash: min(most_tasks, math.ceil(2 * count / threshold))
-        for key_hash, count in frequent.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
-    }
+    probes = rows.select(F.xxhash64(*key).alias(_HASH)).sample(fraction=fraction, seed=1)
+    scratch = Scratch(rows.sparkSession)
+    frequent, totals = scratch.save_counted(probes.groupBy(_HASH).count().where(F.col("count") > threshold))
+    most_tasks = F.lit(4 * shuffle_partitions(rows.sparkSession))
+    columns = _HASH, F.least(most_tasks, F.ceil(2 * F.col("count") / threshold)).cast("int").alias(_WIDTH)
+    if totals["rows"] <= BROADCAST_ROWS:
+        return [F.broadcast(frequent.select(*columns))] if totals["rows"] else []
+    hottest = scratch.save(frequent.orderBy(F.desc("count")).limit(BROADCAST_ROWS))
+    return [F.broadcast(hottest.select(*columns)), frequent.select(*columns)]
+
+
+def _with_tasks(rows: DataFrame, key: Sequence[str], hot: HotKeys, salt_by: Sequence[str]) -> DataFrame:
+    """Look up how many tasks share each row's key."""
+    scattered = F.xxhash64(F.lit(_TASKS), *salt_by)
+    rows = rows.withColumn(_TASKS, F.lit(1))
+    for table in hot:
+        # The rows of the hottest keys have their answer from a broadcast, and must not meet in the shuffle after it.
+        asking = rows.withColumn(_HASH, F.when(F.col(_TASKS) == 1, F.xxhash64(*key)).otherwise(scattered))
+        rows = asking.join(table, _HASH, "left").withColumn(_TASKS, F.coalesce(_WIDTH, _TASKS)).drop(_HASH, _WIDTH)
+    return rows
 
 
-def _salted(rows: DataFrame, other: DataFrame, key: Sequence[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], hot: HotKeys, salt_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one of several salts, and copy the other side's rows to all of them."""
-    widths = F.expr("map({})".format(", ".join(f"{key_hash}L, {tasks}" for key_hash, tasks in hot.items())))
-    width = F.coalesce(F.try_element_at(widths, F.xxhash64(*key)), F.lit(1))
+    tasks, salt_by = F.col(_TASKS), salt_by or rows.columns
+    one_salt, all_salts = F.pmod(F.hash(*salt_by), tasks), F.explode(F.sequence(F.lit(0), tasks - 1))
     return (
-        rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), width)),
-        other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), width - 1))),
+        _with_tasks(rows, key, hot, salt_by).withColumn(_SALT, one_salt).drop(_TASKS),
+        _with_tasks(other, key, hot, other.columns).withColumn(_SALT, all_salts).drop(_TASKS),
     )
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", hot: dict[int, int] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows, of which one key may have very many, with a lookup that has few per key.
 
     ``how`` is inner, left, left_semi or left_anti. The hot keys are found by an extra pass over the key
-    columns of ``rows``; if that is costly to compute, pass the ``hot_keys`` of its source instead.
+    columns of ``rows``; if that is costly to compute, pass the ``hot_keys`` of its source instead. The salt comes
+    from all columns, unless ``salt_by`` names some.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(key), how)
-    rows, lookup = _salted(rows, lookup, key, hot)
+    rows, lookup = _salted(rows, lookup, key, hot, salt_by)
     return rows.join(lookup, [*key, _SALT], how).drop(_SALT)
 
 
-def pair_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: dict[int, int] | None = None) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``spread_join``, for a narrow lookup that is often small. It is counted, and broadcast if it is."""
+    saved, totals = Scratch(rows.sparkSession).save_counted(lookup)
+    if totals["rows"] <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(saved), list(key), how)
+    return spread_join(rows, saved, key, how, salt_by=salt_by)
+
+
+def pair_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """An inner join in which both sides may repeat a key, so that a few rows can make many pairs."""
     hot = hot_keys(left, key, paired=True) if hot is None else hot
     if not hot:

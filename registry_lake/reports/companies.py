@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from registry_lake.functions.columns import money_total
 from registry_lake.operators.dedup import top_per_key
 from registry_lake.operators.medians import lower_medians
-from registry_lake.operators.skew import spread_join
+from registry_lake.operators.skew import lookup_join
 from registry_lake.storage.scratch import materialize
 
 PEER_GROUP = ("natureza_juridica", "porte_descricao")
@@ -61,7 +61,7 @@ def capital_against_peers(companies: DataFrame, min_peers: int = 10) -> DataFram
     """Each company with positive capital, beside the lower median of its legal nature and size label."""
     funded = companies.where(F.col("capital_social") > 0).select("cnpj", *PEER_GROUP, "capital_social")
     medians = lower_medians(funded, PEER_GROUP, "capital_social").where(F.col("rows") >= min_peers)
-    return spread_join(funded, materialize(medians), PEER_GROUP).select(
+    return lookup_join(funded, medians, PEER_GROUP).select(
         *funded.columns,
         F.col("rows").alias("peers"),
         F.col("lower_median").alias("peer_median"),

@@ -1,6 +1,7 @@
 """Listing and marking folders on whatever file system Spark is configured to reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,18 @@ class Folder:
         """Leave an empty marker file."""
         self._files.createNewFile(self._path(self.child(name)))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Make a small file, which appears whole or not at all. The name must be free."""
+        draft = self._path(self.child(f"_draft-{uuid.uuid4().hex}"))
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if self.exists(name) or not self._files.rename(draft, self._path(self.child(name))):
+            self._files.delete(draft, False)
+            raise FileExistsError(self.child(name))
+
     def remove_own(self, name: str) -> None:
         """Remove a file or subfolder. Only for those that the caller itself named and wrote in this run."""
         self._files.delete(self._path(self.child(name)), True)

@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RegistryError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="registry-lake-"))
     return context.getCheckpointDir()
@@ -65,10 +65,10 @@ class Scratch:
         self._names.append(uuid.uuid4().hex)
         return self._folder.child(self._names[-1])
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return them as read from storage."""
+    def save(self, rows: DataFrame, **options) -> DataFrame:
+        """Compute the rows once, write them with any writer options, and return them as read from storage."""
         path = self.new_path()
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_counted(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, Counter]:

@@ -1,7 +1,7 @@
 """The general operators, against brute force on generated input."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations, pairwise
 
@@ -194,7 +194,18 @@ def test_a_pair_join_shares_out_the_pairs_of_one_key(lopsided):
 
 def test_only_frequent_keys_are_hot(spark):
     rows = spark.range(900_000).select(F.greatest("id", F.lit(300_000)).alias("key"))
-    assert len(hot_keys(rows, ["key"])) == 1
+    assert [table.count() for table in hot_keys(rows, ["key"])] == [1]
+
+
+@pytest.mark.parametrize("broadcast_rows", [50, 100_000])
+def test_any_number_of_hot_keys_is_salted(spark, as_if_large, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("registry_lake.operators.skew.BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(600 * 60).withColumn("key", F.col("id") % 600)
+    joined = spread_join(rows, spark.range(600).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+    places = joined.collect()
+    assert sorted(row.id for row in places) == list(range(600 * 60))
+    tasks_per_key = Counter(key for key, _ in {(row.key, row.task) for row in places})
+    assert len(tasks_per_key) == 600 and min(tasks_per_key.values()) > 2
 
 
 def test_numbering_cuts_a_large_group_into_runs(as_if_large, lopsided):
