@@ -29,7 +29,7 @@ END_ID = 1
 TOXIC_SCORE = 0.3
 GOOD_SCORE = 0.5
 # Everyday English phrases in which an insult is just a word.
-HARMLESS_PHRASES = ("clown fish", "garbage collection", "idiot proof", "pond scum", "soap scum", "trash bag", "trash can")
+HARMLESS_PHRASES = ("clown fish", "garbage bag", "idiot proof", "pond scum", "soap scum", "trash bag", "trash can")
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),

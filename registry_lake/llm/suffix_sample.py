@@ -93,7 +93,8 @@ class SuffixSample:
                     yield pa.record_batch({"rank": ranks})
                     continue
                 owner = np.searchsorted(bounds, positions, "right") - 1
-                firsts, lasts = np.maximum(firsts, bounds[owner]), np.minimum(lasts, bounds[owner + 1] - self.min_length)
+                firsts = np.maximum(firsts, bounds[owner])
+                lasts = np.minimum(lasts, bounds[owner + 1] - self.min_length)
                 yield pa.record_batch(
                     {
                         "row": rows[owner],

@@ -147,7 +147,7 @@ class VectorIndex:
         visitors = visits.join(self._nodes.drop("route", "length"), "node")
         parties = visits.groupBy(*_CLUSTER).agg(F.ceil(F.count("*") / self._settings.shard_size).alias("parties"))
         work, task, beam = parties.join(self._shards, _CLUSTER), [*_SHARD, "party"], self._settings.beam
-        asked = lookup_join(self._graph, work, _CLUSTER).withColumn("party", F.expr("explode(sequence(0, parties - 1))"))
+        asked = lookup_join(self._graph, work, _CLUSTER).selectExpr("*", "explode(sequence(0, parties - 1)) AS party")
         asking = lookup_join(visitors, work, _CLUSTER).selectExpr(
             "*", "pmod(xxhash64(node), parties) AS party", "explode(sequence(0, shards - 1)) AS shard"
         )
@@ -164,8 +164,8 @@ class VectorIndex:
         while waiting:
             visited.append(visits)
             findings.append(self._scratch.save(self._visit(visits, threshold)))
-            sent = findings[-1].where("cluster IS NOT NULL").groupBy("node", "cluster").agg(F.expr("min(entry) AS entry"))
-            new = sent.join(stack(visited), ["node", "cluster"], "left_anti")
+            sent = findings[-1].where("cluster IS NOT NULL").groupBy("node", "cluster")
+            new = sent.agg(F.min("entry").alias("entry")).join(stack(visited), ["node", "cluster"], "left_anti")
             visits, totals = self._scratch.save_counted(new.join(self._nodes.select("node", "length"), "node"))
             waiting = totals["rows"] > 0
         found = stack(findings)

@@ -15,7 +15,8 @@ TEMPLATE = (
 
 
 def question(a="Ana", b="Bruno", x="12", y="3", unit="km", **changes):
-    return TEMPLATE.format(**{"a": a, "b": b, "c": a, "d": b, "x": x, "y": y, "unit": unit, "other_unit": unit, **changes})
+    slots = {"a": a, "b": b, "c": a, "d": b, "x": x, "y": y, "unit": unit, "other_unit": unit}
+    return TEMPLATE.format(**slots | changes)
 
 
 def embedded(text, seed=0):

@@ -24,7 +24,7 @@ def model(spark):
 
 def ngrams(text):
     padded = [f" {word} " for word in text.lower().split()]
-    runs = (word[start : start + size] for word in padded for size in range(1, 5) for start in range(len(word) - size + 1))
+    runs = (word[at : at + size] for word in padded for size in range(1, 5) for at in range(len(word) - size + 1))
     return [run for run in runs if run != " "]
 
 

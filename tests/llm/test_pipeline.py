@@ -12,7 +12,7 @@ from registry_lake.storage.scratch import materialize
 from tests.helpers import bag, table_rows
 from tests.llm.corpus import cluttered, prose, write_corpus
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [each for _, each in inspect.getmembers(queries, inspect.isfunction) if each.__module__ == queries.__name__]
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):

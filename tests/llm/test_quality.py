@@ -69,7 +69,8 @@ def test_odd_rows_get_a_score(spark):
     texts = [prose(number, 80) if number % 3 else f"{prose(number, 1)}!! " * 60 for number in range(90)]
     rows = [*enumerate(texts), *odd_documents(), (500, prose("long", 150_000)), (501, "junk!! " * 70)]
     docs = cluttered(frame(spark, rows))
-    marks = [*((number, int(number % 3 > 0)) for number in range(90)), (1, 1), (2, 0), (None, 0), (9000, 0), (9001, None)]
+    marks = [(number, int(number % 3 > 0)) for number in range(90)]
+    marks += [(1, 1), (2, 0), (None, 0), (9000, 0), (9001, None)]
     classifier = quality_classifier.train(docs, cluttered(frame(spark, marks, LABELS)), max_examples=70)
     scored = quality.score(docs, classifier, F.lit(None), F.col("path")).collect()
     score = {row.doc_id: row.score for row in scored}

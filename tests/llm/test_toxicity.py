@@ -14,7 +14,9 @@ LEXICON = Lexicon({"idiot": 1.0, "trash": 0.5, "shut up": 0.25, "ass": 1.0}, ["t
 LABELS = "doc_id long, toxic int"
 
 
-@pytest.mark.parametrize("spelling", ["LOSER", "l0s3r", "1o$er", "lоsеr", "ｌｏｓｅｒ", "lo\u200bs\xader", "*loser$$$", "𝐥𝐨𝐬𝐞𝐫"])
+@pytest.mark.parametrize(
+    "spelling", ["LOSER", "l0s3r", "1o$er", "l\u043es\u0435r", "ｌｏｓｅｒ", "lo\u200bs\xader", "*loser$$$", "𝐥𝐨𝐬𝐞𝐫"]
+)
 def test_disguises_are_folded_away(spelling):
     assert folded_words(spelling) == folded_words("loser")
 

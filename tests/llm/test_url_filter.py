@@ -36,7 +36,8 @@ def test_odd_urls_match_plain_python(spark):
         *(None, "", "no scheme/en/", "://", "x:///en/", "http://com", "http://com/", "http://a.com?q=/en/"),
         *("HTTP://WWW.Example.COM/en/a", "http://m.www.example.com/en/", "http://awww.example.com/en/#x"),
         *("http://badexample.com/en/", "http://example.com/EN/", "http://example.com/en", "http://a.net/es/?x#y"),
-        *("http://a.net:80/fr/", "http://user@a.net/fr/", "http://É.NET/fr/\nx", "a://b.org/c://d.com/", "x://internet/es/"),
+        *("http://a.net:80/fr/", "http://user@a.net/fr/", "http://É.NET/fr/\nx"),
+        *("a://b.org/c://d.com/", "x://internet/es/"),
         "http://a.com/" + "long/" * 100_000,
     ]
     rows = [(number % 5 or None, url, None if number % 2 else "<a " * 50_000) for number, url in enumerate(urls)] * 2
@@ -70,7 +71,8 @@ def test_linking_to_blocked_hosts_blocks_unless_trust_outweighs_it(spark, monkey
     rules = [Rule(ALLOW, "library.test"), Rule(BLOCK, "spam.test"), Rule(BLOCK, "scam.test")]
     seeds = frame(spark, [("listed.test", 0, 1)], "host string, trust double, distrust double")
     judged = url_filter.judge_pages(cluttered(frame(spark, rows, PAGES)), rules, seeds).collect()
-    assert {row.host for row in judged if row.verdict == BLOCK} == {"spam.test", "doorway.test", "feeder.test", "listed.test"}
+    blocked = {row.host for row in judged if row.verdict == BLOCK}
+    assert blocked == {"spam.test", "doorway.test", "feeder.test", "listed.test"}
     assert {row.host for row in judged if row.rule} == {"library.test", "spam.test"}
 
 
