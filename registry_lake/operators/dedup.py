@@ -27,6 +27,12 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
+def with_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose key the others have or, for left_anti, lack. Null keys equal each other."""
+    theirs = others.select(*(F.col(name).alias(f"_their_{name}") for name in key))
+    return rows.join(theirs, [F.col(name).eqNullSafe(F.col(f"_their_{name}")) for name in key], how)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -1,20 +1,31 @@
 """All pairs of texts within two edits of each other inside a group, however large the group.
 
-Texts are compared directly only inside small buckets, and a small group is one such bucket. A crowded bucket is
-split by the pigeonhole rule of Li et al., "Pass-Join" (2011): two edits leave one third of a text intact, so
-close texts agree on a third, at nearly the same place. What remains once that third is removed is still within
-two edits, so buckets that stay crowded, as those of a very common first name do, are split again.
+Equal texts are searched as one. Texts are compared directly only inside buckets, and a small group is one such
+bucket. A crowded bucket is split by the pigeonhole rule of Li et al., "Pass-Join" (2011): two edits leave one third
+of a text intact, so close texts agree on a third, at nearly the same place. What remains once that third is removed
+is still within two edits, so buckets that stay crowded can be split again.
+
+A split is kept only if it saves more comparisons than its rows cost. Texts that really are all close to each other
+cannot be separated, and so are compared at once, by a join that spreads them over many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from registry_lake.operators import edits
 from registry_lake.operators.dedup import stack
-from registry_lake.operators.skew import pair_join, spread_join
+from registry_lake.operators.skew import hot_keys, lookup_join, pair_join, spread_join
 from registry_lake.storage.scratch import Scratch
 
+# Executors then need no installed copy of the library.
+cloudpickle.register_pickle_by_value(edits)
+
 MAX_EDITS = 2
 BUCKET_SIZE = 100
+# Beyond this length, ``edits`` gives the same distances faster than Spark does.
+_LONG_TEXT = 200
+_ENTRY = ("bucket", "group", "spelling", "text", "anchor")
 
 
 def near_pairs(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
@@ -24,22 +35,61 @@ def near_pairs(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     the work and has no effect on the result.
     """
     scratch = Scratch(texts.sparkSession)
+    spelled = texts.withColumn("spelling", F.unhex(F.sha2("text", 256)))
+    distinct = spelled.groupBy("group", "spelling", "text").count()
+    repeated = distinct.where("count > 1").select("group", "spelling", "spelling", F.lit(0))
+    close = _close_spellings(distinct.drop("count"), bucket_size, scratch)
+    pairs = scratch.save(close.union(repeated))
+
+    hot = hot_keys(spelled, ["group", "spelling"], paired=True)
+    for side in "ab":
+        bearers = spelled.select("group", "spelling", "id").toDF("group", f"spelling_{side}", side)
+        pairs = pair_join(bearers, pairs, ["group", f"spelling_{side}"], hot)
+    once = pairs.where("spelling_a <> spelling_b OR a < b")
+    return once.select("group", F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "distance")
+
+
+def _close_spellings(distinct: DataFrame, bucket_size: int, scratch: Scratch) -> DataFrame:
     # An anchor entry stands for the shorter text of a pair, cut at its own thirds. The others stand for the
     # longer text, cut where a text that is ``extra`` characters shorter would have them.
-    entries = texts.withColumns({"bucket": F.xxhash64("group"), "anchor": F.lit(True)})
-    divisible = F.lit(True)
-    buckets: list[DataFrame] = []
-    while True:
-        sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-        sized = spread_join(entries, sizes, ["bucket"])
-        sized = sized.withColumn("crowded", divisible & (F.col("count") > bucket_size))
-        sized, totals = scratch.save_counted(sized.drop("count"), crowded=F.count_if("crowded"))
-        buckets.append(sized.where(~F.col("crowded")).select("bucket", "group", "id", "text", "anchor"))
-        if not totals["crowded"]:
-            return _compare(stack(buckets))
-        crowded = sized.where("crowded")
-        entries = scratch.save(_by_thirds(crowded if "rest" in crowded.columns else _by_length(crowded)))
-        divisible = F.length("rest") - F.col("extra") >= 3
+    entries = scratch.save(distinct.withColumns({"bucket": F.xxhash64("group"), "anchor": F.lit(True)}))
+    crowded, is_long = F.col("size") > bucket_size, F.length("text") > _LONG_TEXT
+    entries, totals = scratch.save_counted(_sized(entries), crowded=F.count_if(crowded), long=F.count_if(is_long))
+    settled, any_long = [entries.where(~crowded)], totals["long"] > 0
+    if totals["crowded"]:
+        children = _sized(_by_length(entries.where(crowded)))
+        crowded &= F.length("rest") - F.col("extra") >= 3
+    while totals["crowded"]:
+        entries, totals = scratch.save_counted(children, crowded=F.count_if(crowded))
+        settled.append(entries.where(~crowded))
+        if totals["crowded"]:
+            unsplit, children = _split(entries.where(crowded), bucket_size / 10, scratch)
+            settled.append(unsplit)
+
+    buckets = stack(entries.select(*_ENTRY) for entries in settled)
+    found = _compare(buckets, ~is_long, F.levenshtein("anchor_text", "text", MAX_EDITS))
+    if any_long:
+        by_diagonals = F.arrow_udf(lambda ours, theirs: edits.distances(ours, theirs, MAX_EDITS), "int")
+        found = found.union(_compare(buckets, is_long, by_diagonals.asNondeterministic()("anchor_text", "text")))
+    return found.distinct()
+
+
+def _sized(entries: DataFrame) -> DataFrame:
+    """The entries that have something to be compared with, and their bucket's ``size`` and ``anchors``."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("anchor").alias("anchors"))
+    return spread_join(entries.drop("size", "anchors"), sizes.where("size > 1 AND anchors > 0"), ["bucket"])
+
+
+def _split(parents: DataFrame, row_cost: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The entries of the buckets that are best left whole, and the entries that replace those of the others."""
+    thirds = _by_thirds(_without_shared_ends(parents).withColumn("parent", F.col("bucket")))
+    children = scratch.save(_sized(scratch.save(thirds.withColumn("unsplit_cost", F.expr("size * anchors")))))
+    costs = children.groupBy("parent", "unsplit_cost").agg(F.sum(F.col("anchors") + row_cost).alias("cost"))
+    worthwhile = costs.where("cost < unsplit_cost").select("parent")
+    return (
+        lookup_join(parents, worthwhile.toDF("bucket"), ["bucket"], "left_anti"),
+        lookup_join(children, worthwhile, ["parent"], "left_semi"),
+    )
 
 
 def _by_length(entries: DataFrame) -> DataFrame:
@@ -51,6 +101,22 @@ def _by_length(entries: DataFrame) -> DataFrame:
     )
 
 
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the beginning and end that a whole bucket shares, as a common first name. No distance changes."""
+
+    def shared_prefix(text: Column) -> Column:
+        ends = (F.regexp_extract_all(end(text), F.lit("(?s)."), 0) for end in (F.min, F.max))
+        agreeing = F.zip_with(*ends, lambda least, greatest: least.eqNullSafe(greatest))
+        return F.array_position(F.array_append(agreeing, False), False).cast("int") - 1
+
+    rest = F.col("rest")
+    room = F.min(F.length(rest) - F.col("extra"))
+    head = F.least(shared_prefix(rest), room)
+    shared = entries.groupBy("bucket").agg(head, F.least(head + shared_prefix(F.reverse(rest)), room))
+    cut = lookup_join(entries, shared.toDF("bucket", "head", "both_ends"), ["bucket"])
+    return cut.withColumn("rest", F.expr("substr(rest, head + 1, length(rest) - both_ends)")).drop("head", "both_ends")
+
+
 def _by_thirds(entries: DataFrame) -> DataFrame:
     """File each entry under its first third, its last third, and its middle third at each place it can have.
 
@@ -70,22 +136,21 @@ def _by_thirds(entries: DataFrame) -> DataFrame:
                 "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
             }
         )
-        .drop("part", "shift", "crowded")
+        .drop("part", "shift")
     )
 
 
-def _compare(entries: DataFrame) -> DataFrame:
-    anchors = entries.where("anchor").drop("anchor").withColumnsRenamed({"id": "anchor_id", "text": "anchor_text"})
-    one_way = F.when(F.col("anchor"), F.col("anchor_id") < F.col("id")).otherwise(F.col("anchor_id") != F.col("id"))
+def _compare(entries: DataFrame, chosen_anchors: Column, distance: Column) -> DataFrame:
+    anchors = entries.where(F.col("anchor") & chosen_anchors).drop("anchor")
+    anchors = anchors.withColumnsRenamed({"spelling": "anchor_spelling", "text": "anchor_text"})
     return (
         pair_join(entries, anchors, ["bucket", "group"])
-        .where(one_way)
+        .where("if(anchor, anchor_spelling < spelling, anchor_spelling <> spelling)")
         .select(
             "group",
-            F.least("anchor_id", "id").alias("id_a"),
-            F.greatest("anchor_id", "id").alias("id_b"),
-            F.levenshtein("anchor_text", "text", MAX_EDITS).alias("distance"),
+            F.least("anchor_spelling", "spelling").alias("spelling_a"),
+            F.greatest("anchor_spelling", "spelling").alias("spelling_b"),
+            distance.alias("distance"),
         )
-        .where(F.col("distance") >= 0)
-        .distinct()
+        .where(F.col("distance").between(0, MAX_EDITS))
     )

@@ -6,22 +6,24 @@ nothing more to give are dropped. Chains and trees therefore take a logarithmic
 do not multiply, as they would in a transitive closure.
 
 A long series of forks that all rejoin would take one iteration each. So once a search has gone on for long, links
-skip over forks too, as far as a fixed budget of rows allows.
+skip over every fork whose own links in and out are few enough that joining them up makes a bounded number of new ones.
+The findings of nodes that no link touches any more are set aside, and not written again.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.operators.dedup import first_per_key, stack
-from registry_lake.operators.skew import hot_keys, spread_join
+from registry_lake.operators.dedup import first_per_key, stack, top_per_key
+from registry_lake.operators.skew import HotKeys, grid_join, hot_keys, spread_join
 from registry_lake.storage.scratch import Scratch
+from registry_lake.storage.tally import Tally
 
 # Longer than any shortest path. Links that keep circling a ring stop growing here.
 _FAR = 2**60
 _PATIENCE = 8
-_ROW_BUDGET = 2_000_000
+_LINKS_PER_FORK = 512
 
 
 def all_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
@@ -52,46 +54,67 @@ def _propagate(links: DataFrame, seeds: DataFrame, order: Sequence[Column], best
     is_finding = F.col("origin").isNotNull()
     key = ["node", "upstream"] if best_only else ["node", "upstream", "origin"]
     preference = [F.when(~is_finding, F.col("distance")), *order, F.col("fresh")]
-    progress = {"links": F.count("upstream"), "fresh": F.count_if(is_finding & F.col("fresh"))}
-    start = stack([seeds, links]).withColumns({"distance": (~is_finding).cast("bigint"), "fresh": F.lit(True)})
+    progress = {"links": F.count("upstream"), "findings": F.count("origin"), "fresh": F.count_if("fresh")}
+    start = stack([seeds, links]).withColumns({"distance": (~is_finding).cast("bigint"), "fresh": is_finding})
     state, totals = scratch.save_counted(start, **progress)
-    iterations = 0
+    settled: list[DataFrame] = []
     while totals["links"] and totals["fresh"]:
         known, remaining = state.where(is_finding).withColumn("fresh", F.lit(False)), state.where(~is_finding)
-        onward = _onward(remaining, widest_fork=_ROW_BUDGET // totals["rows"] if iterations >= _PATIENCE else 1)
-        candidates = stack([known, _follow_links(remaining, known, onward, totals["links"])])
-        state, totals = scratch.save_counted(first_per_key(candidates, key, preference), **progress)
-        scratch.keep_last(1)
-        iterations += 1
-    return state
-
-
-def _onward(links: DataFrame, widest_fork: int) -> DataFrame:
-    """Where a link to each node goes next: along the node's own links if they are few, or else to the node again."""
-    if widest_fork > 1:
-        # The budget allows this only while all the links together are few.
-        forks = links.withColumn("width", F.count("*").over(Window.partitionBy("node")))
-    else:
-        only_link = [F.min(name).alias(name) for name in ("upstream", "distance")]
-        forks = links.groupBy("node").agg(F.count("*").alias("width"), *only_link)
-    skipped = F.col("width") <= max(widest_fork, 1)
-    return forks.select(
-        "node",
-        F.when(skipped, F.col("upstream")).otherwise(F.col("node")).alias("upstream"),
-        F.when(skipped, F.col("distance")).otherwise(0).alias("distance"),
-    ).distinct()
+        nodes = _linked_nodes(remaining)
+        hot = hot_keys(known, ["node"], row_count=totals["findings"])
+        onward = _over_forks(remaining, nodes) if len(settled) >= _PATIENCE else _over_single_links(nodes)
+        carried = spread_join(known, nodes.select("node", "width"), ["node"], "left", hot)
+        candidates = [
+            carried.withColumn("settled", F.col("width").isNull()).drop("width"),
+            _follow_links(remaining, known, onward, totals["links"], hot).withColumn("settled", F.lit(False)),
+        ]
+        tally = Tally()
+        best = tally.watch(first_per_key(stack(candidates), key, preference), **progress)
+        parts = scratch.split(best, F.expr("if(settled, 'settled', 'open')"))
+        scratch.keep_last_part("open")
+        done, state = (parts.get(label, start.limit(0)).drop("settled") for label in ("settled", "open"))
+        settled.append(done)
+        totals = tally.totals()
+    return stack([*settled, state])
+
+
+def _linked_nodes(links: DataFrame) -> DataFrame:
+    """Each node of any link: its ``width`` in links of its own, their least values, and its ``followers``."""
+    ends = links.selectExpr("stack(2, node, upstream, distance, upstream, NULL, NULL) AS (node, upstream, distance)")
+    return ends.groupBy("node").agg(
+        F.count("upstream").alias("width"),
+        F.count_if(F.col("upstream").isNull()).alias("followers"),
+        *(F.min(name).alias(name) for name in ("upstream", "distance")),
+    )
+
+
+def _over_single_links(nodes: DataFrame) -> DataFrame:
+    """Where a link to each node goes next: along the node's only link, or else to the node again."""
+    return nodes.where("width > 0").selectExpr(
+        "node", "if(width = 1, upstream, node) AS upstream", "if(width = 1, distance, 0) AS distance"
+    )
+
+
+def _over_forks(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Like ``_over_single_links``, but also along all links of a fork that is narrow for its number of followers."""
+    some_links = top_per_key(links, ["node"], ["upstream"], _LINKS_PER_FORK)
+    forks = nodes.join(some_links.groupBy("node").agg(F.expr("collect_list((upstream, distance)) AS own")), "node")
+    skipped = f"width = 1 OR width * followers <= {_LINKS_PER_FORK}"
+    return forks.selectExpr("node", f"inline(if({skipped}, own, array(struct(node AS upstream, 0L AS distance))))")
 
 
-def _follow_links(links: DataFrame, findings: DataFrame, onward: DataFrame, link_count: int) -> DataFrame:
+def _follow_links(
+    links: DataFrame, findings: DataFrame, onward: DataFrame, link_count: int, much_found: HotKeys
+) -> DataFrame:
     """Replace each link by the findings at its far end, and by the links onward from there."""
     offers = stack([findings.drop("fresh"), onward]).withColumnsRenamed({"node": "via", "distance": "further"})
     asking = links.select("node", F.col("upstream").alias("via"), "distance")
-    return spread_join(asking, offers, ["via"], hot=hot_keys(asking, ["via"], row_count=link_count)).select(
+    return grid_join(asking, offers, ["via"], hot_keys(asking, ["via"], row_count=link_count), much_found).select(
         "node",
         "origin",
         "upstream",
         F.least(F.col("distance") + F.col("further"), F.lit(_FAR)).alias("distance"),
-        F.lit(True).alias("fresh"),
+        F.col("origin").isNotNull().alias("fresh"),
     )
 
 

@@ -20,7 +20,7 @@ from registry_lake.storage.scratch import BROADCAST_ROWS, Scratch
 ROWS_PER_TASK_SETTING = "spark.registry_lake.hotKeyRows"
 _ROWS_PER_TASK = 50_000
 _PROBES_PER_TASK = 50
-_HASH, _WIDTH, _TASKS, _SALT = "_key_hash", "_key_width", "_key_tasks", "_salt"
+_HASH, _WIDTH, _TASKS, _SALT, _OTHER_SALT = "_key_hash", "_key_width", "_key_tasks", "_salt", "_other_salt"
 
 # Tables of key hashes with the number of tasks for each, to be consulted in order. The last one has every hot key.
 HotKeys = list[DataFrame]
@@ -104,12 +104,25 @@ def lookup_join(
     return spread_join(rows, saved, key, how, salt_by=salt_by)
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], left_hot: HotKeys, right_hot: HotKeys
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    if not right_hot:
+        return spread_join(left, right, key, hot=left_hot)
+    if left_hot:
+        left, right = (side.withColumnRenamed(_SALT, _OTHER_SALT) for side in _salted(left, right, key, left_hot))
+    right, left = _salted(right, left, key, right_hot)
+    salts = [_SALT, _OTHER_SALT] if left_hot else [_SALT]
+    return left.join(right, [*key, *salts]).drop(*salts)
+
+
 def pair_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """An inner join in which both sides may repeat a key, so that a few rows can make many pairs."""
     hot = hot_keys(left, key, paired=True) if hot is None else hot
     if not hot:
         return left.join(right, list(key))
-    left, right = _salted(left, right, key, hot)
+    tasks = shuffle_partitions(left.sparkSession)
     # Spark sizes tasks by their input, and would fold the small slices of a large output back together.
-    spread = left.repartition(shuffle_partitions(left.sparkSession), *key, _SALT)
-    return spread.join(right, [*key, _SALT]).drop(_SALT)
+    left, right = (side.repartition(tasks, *key, _SALT) for side in _salted(left, right, key, hot))
+    return left.join(right, [*key, _SALT]).drop(_SALT)

@@ -87,6 +87,11 @@ class Scratch:
         paths = {unquote(name.removeprefix("part=")): folder.child(name) for name in folder.glob("part=*")}
         return {label: self._spark.read.schema(rows.schema).parquet(paths[label]) for label in sorted(paths)}
 
+    def keep_last_part(self, label: str) -> None:
+        """Free one label's rows in the split before the newest, so that an iteration can keep only its other rows."""
+        for name in self._names[-2:-1]:
+            self._folder.remove_own(f"{name}/part={label}")
+
     def keep_last(self, count: int) -> None:
         """Free all but the newest results, so that an iterative job does not pile up copies."""
         while len(self._names) > count:

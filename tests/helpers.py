@@ -92,3 +92,9 @@ def delivered(*archives):
 def data_files(folder):
     """The Parquet files under a folder, with the times at which they were written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def rows_scanned(rows):
+    """How many rows the file reader hands on for a plan without shuffles, before any filter is applied."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

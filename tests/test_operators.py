@@ -1,14 +1,18 @@
 """The general operators, against brute force on generated input."""
 
 import random
+import string
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations, pairwise
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from registry_lake.operators import bloom, paths
+from registry_lake.network.names import spelling_variants
+from registry_lake.operators import bloom, edits, paths
 from registry_lake.operators.components import connected_components
 from registry_lake.operators.dedup import first_per_key
 from registry_lake.operators.medians import lower_medians
@@ -18,6 +22,7 @@ from registry_lake.operators.overlap import overlapping_sets
 from registry_lake.operators.pagerank import pagerank
 from registry_lake.operators.similar_texts import similar_pairs
 from registry_lake.operators.skew import hot_keys, pair_join, spread_join
+from registry_lake.schemas import PARTNER_IDENTITY
 from registry_lake.storage.scratch import Scratch
 from tests.helpers import bag
 
@@ -25,8 +30,9 @@ from tests.helpers import bag
 @pytest.fixture
 def saves(monkeypatch):
     """The intermediate results that were saved, of which an iteration saves one."""
-    saved, save = [], Scratch.save
+    saved, save, split = [], Scratch.save, Scratch.split
     monkeypatch.setattr(Scratch, "save", lambda scratch, rows: saved.append(rows) or save(scratch, rows))
+    monkeypatch.setattr(Scratch, "split", lambda scratch, rows, by: saved.append(rows) or split(scratch, rows, by))
     return saved
 
 
@@ -119,6 +125,34 @@ def test_long_series_of_forks_take_few_iterations(spark, saves):
     assert len(saves) <= 50
 
 
+def test_a_ladder_takes_as_long_beside_a_large_graph_whose_findings_are_written_once(spark, monkeypatch):
+    ladder = [(f"{level + 1}{lower}", f"{level}{upper}") for level in range(50) for lower in "ab" for upper in "ab"]
+    written, split = [], Scratch.split
+
+    def count_and_split(scratch, rows, label):
+        parts = split(scratch, rows, label)
+        written.append(sum(part.count() for part in parts.values()))
+        return parts
+
+    def iterations(pairs):
+        written.clear()
+        rest = spark.range(pairs).selectExpr("concat('owned ', id)", "concat('owner ', id)")
+        origins = spark.createDataFrame(["0a"], "string").union(rest.select(rest[1]))
+        assert paths.all_origins(graph(spark, ladder).union(rest), origins).count() == 101 + 2 * pairs
+        return len(written)
+
+    monkeypatch.setattr(Scratch, "split", count_and_split)
+    assert iterations(0) == iterations(600_000) < 16
+    assert max(written[2:]) < 400
+
+
+def test_a_node_with_very_many_origins(spark, as_if_large):
+    links = [("hub", f"top {number}") for number in range(40)] + [(f"leaf {number}", "hub") for number in range(40)]
+    origins = [upstream for _, upstream in links[:40]]
+    reached = [(node, origin, distance) for origin in origins for node, distance in distances(links, origin).items()]
+    assert bag(paths.all_origins(graph(spark, links), spark.createDataFrame(origins, "string"))) == bag(reached)
+
+
 def test_overlapping_sets(spark):
     chance = random.Random(1)
     sets = {f"set {number}": {int(chance.paretovariate(0.5)) for _ in range(number % 7 + 1)} for number in range(120)}
@@ -166,6 +200,43 @@ def test_near_pairs(spark, bucket_size):
     assert bag(found) == bag(pair for pair in pairs if pair[3] <= 2)
 
 
+@given(st.text("ab\U0001f600", max_size=9), st.text("ab\U0001f600", max_size=9))
+def test_the_distance_for_long_texts(first, second):
+    assert edits.distance(first, second, 2) == min(edit_distance(first, second), 3)
+
+
+@pytest.mark.parametrize("length", [60, 2000])
+def test_variants_of_one_name_do_not_multiply(spark, monkeypatch, length):
+    chance, sizes, save = random.Random(length), [], Scratch.save
+    name = "".join(chance.choices(string.ascii_uppercase, k=length))
+    typos = [(chance.randrange(length), chr(0x4E00 + number)) for number in range(1000)]
+    names = {
+        "1": ["".join(chance.choice([letter, letter.lower()]) for letter in name) for _ in range(101)],
+        "2": ["".join(chance.choice([letter, letter.lower()]) for letter in name) for _ in range(1000)],
+        "3": [name[:place] + typo + name[place + 1 :] for place, typo in typos],
+    }
+
+    def count_and_save(scratch, rows):
+        saved = save(scratch, rows)
+        sizes.extend([saved.count()] if "bucket" in saved.columns else [])
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", count_and_save)
+    partners = spark.createDataFrame([(key, each) for key in names for each in names[key]], list(PARTNER_IDENTITY))
+    found = spelling_variants(partners).groupBy("documento_socio", "distance")
+    counts = found.agg(F.count("*"), F.count_distinct(F.xxhash64("name_a", "name_b")))
+    same_place = sum(first[0] == second[0] for first, second in combinations(typos, 2))
+    expected = [("1", 0, 5050), ("2", 0, 499_500), ("3", 1, same_place), ("3", 2, 499_500 - same_place)]
+    assert bag(counts) == bag((*row, row[2]) for row in expected)
+    assert sum(sizes) < 20_000
+
+
+def test_names_that_share_most_of_their_wording_are_not_all_compared(spark):
+    ending = F.substring(F.md5((F.col("id") % 59_999).cast("string")), 1, 16)
+    texts = spark.range(60_000).withColumns({"group": F.lit(1), "text": F.concat(F.lit("MARIA " * 20), ending)})
+    assert near_pairs(texts).collect() == [(1, 0, 59_999, 0)]
+
+
 @pytest.fixture
 def lopsided(spark):
     """Half of the rows share one key, and a few have none."""
