@@ -5,14 +5,14 @@ The evidence is tried from strongest to weakest, and ``matched_by`` says which d
 - company_id: a corporate partner is the company that its 14-digit document names, whatever the branch or name.
 - document_and_name: a person is the visible digits of the document together with a name. Different people
   share digits, so names must agree too, but for two typing errors or the loss of accented letters.
-- same_company: a row that lacks its document or its name takes the id of the only partner of the same company
-  that matches what it does have.
+- same_company: a row that lacks its document takes the id of the only partner of the same company with that name,
+  and one that lacks its name that of the company's first partner with that document.
 - unique_name: a row without a document takes the id of the only identified partner anywhere with that name.
 - name_only: a name that no identified partner bears, as is usual for foreigners, is one partner.
 - unmatched: anything else is a partner of that one company, or, without any name or document, of that one row.
 
-An id is a hash of the partner's earliest-loaded spelling, so later loads change it only by proving that two
-partners are one.
+The last four look only at what had been loaded by the row's own load, and an id is a hash of the partner's
+earliest-loaded spelling. So later loads change an id only by proving that two partners are one, and never split it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from registry_lake.functions.columns import filled
 from registry_lake.functions.text import letters_and_digits, matches, strip_mask
 from registry_lake.operators.components import connected_components
+from registry_lake.operators.dedup import top_per_key
 from registry_lake.operators.near_texts import near_pairs
 from registry_lake.operators.skew import hot_keys, spread_join
 from registry_lake.rules import PLACEHOLDER_DOCUMENTS
@@ -78,23 +79,46 @@ def _people(records: DataFrame) -> DataFrame:
     return spellings.join(components, "node", "left").select("document", "name", person_id.alias("person_id"))
 
 
+def _first_bearers(clues: DataFrame) -> DataFrame:
+    """Each clue's first ``bearer``: their id, and the loads ``since`` and ``until`` which they bear it alone."""
+    arrivals = clues.groupBy("clue", "mark").agg(F.min(F.struct(*LOAD_ORDER, "partner_id")).alias("first"))
+    return (
+        top_per_key(arrivals, ["clue"], ["first"], 2)
+        .groupBy("clue")
+        .agg(
+            F.struct(
+                F.min("first")["partner_id"].alias("partner_id"),
+                F.min("first")[LOAD_STAMP].alias("since"),
+                F.expr(f"max(if(place = 2, first.{LOAD_STAMP}, NULL)) AS until"),
+            ).alias("bearer")
+        )
+    )
+
+
 def _by_context(unknown: DataFrame, identified: DataFrame) -> DataFrame:
     """Give ids to the rows that lack a document or a name, from the identified rows that they resemble."""
     local_clues = [_phrase("name at company", "cnpj", "outline"), _phrase("document at company", "cnpj", "document")]
     name_clue = _phrase("name", "name")
     unknown = materialize(unknown.select(*_RECORD, F.coalesce(*local_clues).alias("local"), name_clue.alias("name")))
     asked = unknown.select(F.explode(F.array("local", "name")).alias("clue")).distinct()
-    clues = identified.select(F.explode(F.array(*local_clues, name_clue)).alias("clue"), "partner_id", *LOAD_ORDER)
-    only_bearer = F.when(F.min("partner_id") == F.max("partner_id"), F.min("partner_id")).alias("bearer")
-    bearers = materialize(spread_join(clues, asked, ["clue"], "left_semi").groupBy("clue").agg(only_bearer))
+    # Bearers of a name are told apart by their documents, which, unlike their ids, no later load can merge.
+    document = F.when(F.col("corporate"), F.col("partner_id")).otherwise(F.col("document"))
+    told_apart_by = zip([*local_clues, name_clue], [document, F.lit(""), document])
+    marked = (F.struct(clue.alias("clue"), mark.alias("mark")) for clue, mark in told_apart_by)
+    clues = identified.select(F.inline(F.array(*marked)), "partner_id", *LOAD_ORDER)
+    bearers = materialize(_first_bearers(spread_join(clues, asked, ["clue"], "left_semi")))
+
+    def sole(bearer: str) -> Column:
+        alone = f"{bearer}.since <= {LOAD_STAMP} AND coalesce({LOAD_STAMP} < {bearer}.until, true)"
+        return F.when(F.expr(alone), F.col(f"{bearer}.partner_id"))
 
     nearby = spread_join(unknown, bearers.toDF("local", "colleague"), ["local"], "left")
-    namesakes = bearers.toDF("name", "namesake").withColumn("borne", F.lit(True))
-    anywhere = spread_join(nearby, namesakes, ["name"], "left", hot_keys(unknown, ["name"]))
+    anywhere = spread_join(nearby, bearers.toDF("name", "namesake"), ["name"], "left", hot_keys(unknown, ["name"]))
+    borne = (F.col("namesake.since") <= F.col(LOAD_STAMP)).eqNullSafe(True)
     options = {
-        "same_company": F.col("colleague"),
-        "unique_name": F.col("namesake"),
-        "name_only": F.when(F.col("borne").isNull(), _digest(F.col("name"))),
+        "same_company": sole("colleague"),
+        "unique_name": sole("namesake"),
+        "name_only": F.when(~borne, _digest(F.col("name"))),
         "unmatched": _digest(F.coalesce("local", _phrase("row", *LOAD_ORDER))),
     }
     matched_by = F.coalesce(*(F.when(found.isNotNull(), basis) for basis, found in options.items()))

@@ -2,14 +2,16 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from registry_lake.network import queries
+from registry_lake.schemas import LOAD_ORDER
 from tests.helpers import newest, table_rows
 
 APRIL, MAY = datetime(2024, 4, 15), datetime(2024, 5, 15)
@@ -104,7 +106,30 @@ def test_each_real_partner_gets_one_id_that_later_loads_keep(spark, dataset):
     assert all(len(found) == 1 for found in ids.values())
     assert len(set.union(*ids.values()) - {None}) == len(PEOPLE)
     typos = [mention(n, "8", "111111", f"MARTA PRADO LIN{n}", MAY, "same digits as joao") for n in range(4)]
-    assert resolved(typos + rows) == ids
+    namesakes = [
+        mention(1, "2", "***555555**", "JOAO ANTONIO CONCEICAO", MAY, "another joao"),
+        mention(1, "5", "***666666**", "KIM NORTHWOOD", MAY, "another kim"),
+        mention(1, "1", "***111111**", "PEDRO VASQUES", MAY, "a third with those digits"),
+    ]
+    later = resolved(typos + namesakes + rows)
+    assert ids.items() < later.items() and len(set.union(*later.values())) == len(PEOPLE) + len(namesakes)
+
+
+def test_ids_agree_with_the_clerks_reviews(spark, large_sample):
+    ids = {row[:3]: row.partner_id for row in queries.partner_identity_resolution(spark, large_sample).collect()}
+    outcomes = Counter()
+    for review in table_rows(large_sample, "partner_reviews"):
+        first, second = (ids.get(tuple(review[f"{name}_{side}"] for name in LOAD_ORDER)) for side in "ab")
+        if first and second:
+            outcomes[review["same_partner"], first == second] += 1
+    assert outcomes[True, True] >= max(49 * outcomes[False, True], 5 * outcomes[True, False])
+
+
+def test_inspected_fronts_tend_to_score_higher(spark, large_sample):
+    scores = {row.cnpj: row.shell_score for row in queries.shell_company_scores(spark, large_sample).collect()}
+    visits = [visit for visit in table_rows(large_sample, "company_inspections") if visit["cnpj"] in scores]
+    fronts, others = ([scores[each["cnpj"]] for each in visits if each["is_front"] is found] for found in (True, False))
+    assert (np.sign(np.subtract.outer(fronts, others)).mean() + 1) / 2 > 0.78
 
 
 def test_every_row_is_resolved_once(spark, awkward, as_if_large):
