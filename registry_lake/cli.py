@@ -13,11 +13,17 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from registry_lake.errors import RegistryError
+from registry_lake.loading import gate
 from registry_lake.loading.runs import STAGES, run_archives
 from registry_lake.maintenance.retention import keep_month_ends
+from registry_lake.maintenance.rollback import withdraw_load
 from registry_lake.plans import gold
 from registry_lake.rules import Rules
+from registry_lake.schemas import COMPANY_LAYOUT, PARTNER_LAYOUT
 from registry_lake.session import build_session
+from registry_lake.sources.archives import named_archives
+from registry_lake.sources.database import SETTINGS_PREFIX, Database
+from registry_lake.sources.publishing import Publication
 from registry_lake.storage.lake import Lake, catalog_name, declare
 
 QUERY_PACKAGES = (
@@ -52,14 +58,39 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=40)
 
 
-def _run(args: argparse.Namespace) -> None:
+def _stamp_and_rules(args: argparse.Namespace) -> tuple[datetime, Rules]:
     stamp = args.stamp or datetime.now()
     print(f"Run stamp {stamp.isoformat()}; pass it as --stamp to resume this run.", file=sys.stderr)
-    rules = Rules(newest_wins=args.newest_wins)
+    return stamp, Rules(newest_wins=args.newest_wins)
+
+
+def _run(args: argparse.Namespace) -> None:
+    stamp, rules = _stamp_and_rules(args)
     for report in run_archives(build_session(), args.input, args.lake, stamp, args.stages, args.strict, rules):
         print(json.dumps(asdict(report)))
 
 
+def _admit(args: argparse.Namespace) -> None:
+    lake = Lake(build_session(), args.lake)
+    archives = named_archives(lake.spark, {COMPANY_LAYOUT.kind: args.companies, PARTNER_LAYOUT.kind: args.partners})
+    _, reports = gate.admit(lake, archives, *_stamp_and_rules(args))
+    for report in reports:
+        print(json.dumps(asdict(report)))
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    print(json.dumps(withdraw_load(Lake(build_session(), args.lake), args.load, *_stamp_and_rules(args))))
+
+
+def _publish(args: argparse.Namespace) -> None:
+    lake = Lake(build_session(), args.lake)
+    if not lake.spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        raise RegistryError(f"Set {SETTINGS_PREFIX}url to the database to publish to.")
+    database = Database.from_session(lake.spark)
+    for table in (lake.silver_companies, lake.gold_companies):
+        print(json.dumps(Publication(database, table.spec, table.snapshot(args.as_of)).send()._asdict()))
+
+
 def _report(args: argparse.Namespace) -> None:
     _deliver(gold.report(Lake(build_session(), args.lake).gold_companies.snapshot(args.as_of)), args.output)
 
@@ -107,10 +138,25 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "take delivered archives through bronze, silver and gold")
     run.add_argument("input", help="a folder of ZIP files, or a dataset with a zip_archives table")
     run.add_argument("lake", help="the lake's folder, made if it is missing")
-    run.add_argument("--stamp", type=_wall_clock, help="the run stamp in ISO format; by default, now")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, metavar="STAGE", help="run only these")
-    run.add_argument("--strict", action="store_true", help="fail on faulty archives and unconvertible values")
-    run.add_argument("--newest-wins", action="store_true", help="let later loads replace earlier ones in silver")
+    run.add_argument("--strict", action="store_true", help="fail on bad or missing archives and unconvertible values")
+
+    admit = command("admit", _admit, "run all stages on the named archives, but only if every one is sound")
+    admit.add_argument("lake", help="the lake's folder, made if it is missing")
+    for kind in ("companies", "partners"):
+        admit.add_argument(f"--{kind}", nargs="+", default=[], metavar="PATH", help="paths or glob patterns")
+
+    withdraw = command("withdraw", _withdraw, "take a bad load out of bronze, and correct silver and gold")
+    withdraw.add_argument("lake")
+    withdraw.add_argument("load", type=_wall_clock, help="the load's stamp in ISO format")
+
+    for each in (run, admit, withdraw):
+        each.add_argument("--stamp", type=_wall_clock, help="the run stamp in ISO format; by default, now")
+        each.add_argument("--newest-wins", action="store_true", help="let later loads replace earlier ones in silver")
+
+    publish = command("publish", _publish, "send gold and the silver companies to the database of the Spark settings")
+    publish.add_argument("lake")
+    publish.add_argument("--as-of", type=_wall_clock, help="a past instant in ISO format")
 
     report = command("report", _report, "give the final company report")
     report.add_argument("lake")

@@ -6,7 +6,7 @@ class RegistryError(Exception):
 
 
 class FaultyArchives(RegistryError):
-    """A strict load met archives that are unreadable or lack their data member."""
+    """A strict load met archives that are absent, unreadable or of no known kind, or lack their data member."""
 
 
 class UnconvertibleValues(RegistryError):
@@ -17,6 +17,10 @@ class UnfinishedStage(RegistryError):
     """A stage was asked to build on a table whose latest load has not finished."""
 
 
+class RunStopped(RegistryError):
+    """The deliberate stop of a drill."""
+
+
 class ChangedInput(RegistryError):
     """An interrupted load was resumed with input that lacks rows it had already written."""
 

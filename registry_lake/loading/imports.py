@@ -8,26 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import filled
-from registry_lake.functions.stamps import month_end, month_start, stamp_literal
+from registry_lake.functions.stamps import month_end, month_start
+from registry_lake.operators.skew import lookup_join
 from registry_lake.schemas import MONTH
 from registry_lake.storage.monthly import MonthlyTable, run_name
-from registry_lake.storage.scratch import Scratch, materialize, small_lookup
+from registry_lake.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 
 def import_history(table: MonthlyTable, rows: DataFrame) -> int:
-    """Move in, with a single write, the rows of every stamp that the table does not hold yet."""
-    finished = table.finished_loads()
+    """Move in the rows of every stamp that the table neither holds nor has retired.
+
+    It takes a single write, even if each row has a stamp of its own.
+    """
+    finished, rows = table.finished_loads(), table.without_retired(rows)
     if finished:
-        stored = small_lookup(table.read().select(table.spec.stamp).distinct())
-        rows = rows.join(stored, table.spec.stamp, "left_anti")
+        rows = lookup_join(rows, table.read().select(table.spec.stamp).distinct(), [table.spec.stamp], "left_anti")
     earlier_imports = sum(load.startswith("history_") for load in finished)
+    if earlier_imports and rows.isEmpty():
+        return 0
     return table.append(rows, f"history_{earlier_imports}")
 
 
 def append_loads(table: MonthlyTable, rows: DataFrame) -> None:
-    """Append the rows of each stamp as a load of its own, oldest first, as the original runs would have."""
+    """Append each snapshot as a load of its own, oldest first, so that retention can free its files.
+
+    That is a write per stamp, which suits snapshots: there is one per run, and each is as large as the registry.
+    """
     with Scratch(table.spark) as scratch:
         for stamp, load in scratch.split(rows, F.col(table.spec.stamp).cast("string")).items():
             table.append(load, run_name(datetime.fromisoformat(stamp)))
@@ -38,16 +46,18 @@ def append_valid_loads(table: MonthlyTable, rows: DataFrame, not_null: Sequence[
 
     Returns one row per load, with its ``rows_offered``, its ``null_keys``, and whether it was ``accepted``.
     """
-    stamp = table.spec.stamp
-    verdicts = materialize(
+    stamp, accepted = table.spec.stamp, F.col("accepted")
+    verdicts, totals = Scratch(table.spark).save_counted(
         rows.groupBy(stamp)
         .agg(F.count("*").alias("rows_offered"), F.count_if(~filled(*not_null)).alias("null_keys"))
-        .withColumn("accepted", F.col("null_keys") == 0)
+        .withColumn("accepted", F.col("null_keys") == 0),
+        refused=F.count_if(~accepted),
+        null_keys=F.sum("null_keys"),
     )
-    refused = dict(verdicts.where(~F.col("accepted")).select(stamp, "null_keys").collect())
-    for load, null_keys in sorted(refused.items()):
-        log.warning("Load %s is refused: %d rows lack %s.", load, null_keys, " or ".join(not_null))
-    append_loads(table, rows.where(~F.col(stamp).isin([stamp_literal(load) for load in refused])))
+    if totals["refused"]:
+        lacking = " or ".join(not_null)
+        log.warning("%d loads are refused, because %d rows lack %s.", totals["refused"], totals["null_keys"], lacking)
+    import_history(table, lookup_join(rows, verdicts.where(~accepted).select(stamp), [stamp], "left_anti"))
     return verdicts
 
 

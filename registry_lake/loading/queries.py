@@ -148,7 +148,8 @@ def layer_tables(
     lake = _lake(spark, output_dir)
     prefix = lake.catalog_prefix if prefix is None else prefix
     history = [*read_layer(spark, data_dir, "bronze"), *read_layer(spark, data_dir, "silver")]
-    side_by_side(spark, *(partial(imports.import_history, table, rows) for table, rows in zip(lake.tables, history)))
+    stores = [imports.import_history] * 2 + [imports.append_loads] * 2
+    side_by_side(spark, *map(partial, stores, lake.tables, history))
     for table in lake.tables:
         declare(table, prefix)
     return stack(describe(table, prefix) for table in lake.tables)

@@ -6,17 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.errors import RegistryError
+from registry_lake.errors import RunStopped
 from registry_lake.loading.runs import run_records
 from registry_lake.operators.dedup import stack
 from registry_lake.storage.lake import Lake
 from registry_lake.storage.monthly import MonthlyTable
 
 
-class RunStopped(RegistryError):
-    """The deliberate stop of a drill."""
-
-
 class StoppingTable(MonthlyTable):
     """A table whose write stops with about half of the rows in place.
 

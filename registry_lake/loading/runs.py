@@ -42,7 +42,7 @@ def _settled(table: MonthlyTable, stamp: datetime, fed_by: MonthlyTable | None =
     if fed_by and (fed_by.has_finished(run) or run in fed_by.unfinished_loads()):
         due.add(run)
     runs_so_far = sorted(load for load in due if load <= run)
-    if not finished or (runs_so_far and runs_so_far[-1] not in finished):
+    if not (finished or table.retired_loads()) or (runs_so_far and runs_so_far[-1] not in finished):
         raise UnfinishedStage(f"The stage {table.spec.stage} has not finished; run it first.")
     return table
 
@@ -64,7 +64,7 @@ def _run(
     def run_in_turn(*names: str) -> list[StageReport]:
         return [by_name[name]() for name in names if name in only]
 
-    by_name = dict(zip(STAGES, [*bronze_stages, silver_companies, silver_partners, gold_companies], strict=True))
+    by_name = dict([*zip(STAGES, bronze_stages), *zip(STAGES[2:], [silver_companies, silver_partners, gold_companies])])
     company_reports, partner_reports = side_by_side(
         lake.spark,
         partial(run_in_turn, "bronze_companies", "silver_companies"),
@@ -89,15 +89,34 @@ def run_archives(
     ``input_dir`` is a dataset with a ``zip_archives`` table, or else a folder of ZIP files. ``layouts`` are the
     company layout and the partner layout.
     """
+    lake = Lake(spark, lake_dir)
     if Folder(spark, table_path(input_dir, "zip_archives")).exists():
         archives = read_table(spark, input_dir, "zip_archives")
     else:
         archives = list_archives(spark, input_dir, layouts)
-    lake = Lake(spark, lake_dir)
+        stages.report_unrecognised(lake, archives, stamp, strict)
+    return run_listed(lake, archives, stamp, only, strict, rules, layouts)
+
+
+def run_listed(
+    lake: Lake,
+    archives: DataFrame,
+    stamp: datetime,
+    only: Collection[str] = STAGES,
+    strict: bool = False,
+    rules: Rules = DEFAULT_RULES,
+    layouts: Sequence[Layout] = LAYOUTS,
+) -> list[StageReport]:
+    """Like ``run_archives``, for the archives of a frame, such as ``named_archives`` gives."""
     loads = [partial(stages.load_archives, lake, archives, each, run_name(stamp), stamp, strict) for each in layouts]
     return _run(lake, stamp, loads, rules, only)
 
 
+def rebuild(lake: Lake, stamp: datetime, rules: Rules = DEFAULT_RULES) -> list[StageReport]:
+    """Build silver and gold snapshots from bronze as it stands."""
+    return _run(lake, stamp, [], rules, STAGES[2:])
+
+
 def run_records(
     lake: Lake,
     companies: DataFrame,

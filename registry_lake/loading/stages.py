@@ -16,7 +16,7 @@ from registry_lake.plans import bronze, gold, silver
 from registry_lake.rules import DEFAULT_RULES, Rules
 from registry_lake.schemas import COMPANY_KEY, COMPANY_LAYOUT, LOAD_STAMP, PARTNER_KEY, Layout
 from registry_lake.session import side_by_side
-from registry_lake.sources.archives import Delivery, open_archives
+from registry_lake.sources.archives import UNRECOGNISED, Delivery, open_archives
 from registry_lake.storage.lake import Lake
 from registry_lake.storage.monthly import MonthlyTable, run_name
 from registry_lake.storage.scratch import Scratch
@@ -66,7 +66,9 @@ def _filled_numbers() -> Column:
     return sum(F.count(name) for name in bronze.COMPANY_CONVERSIONS)
 
 
-def _refuse_faults(delivery: Delivery) -> None:
+def _refuse_faults(delivery: Delivery, kind: str) -> None:
+    if not delivery.archive_count:
+        raise FaultyArchives(f"The delivery has no archive of kind {kind}.")
     if delivery.fault_count:
         examples = ", ".join(f"{row.archive_name} ({row.fault})" for row in delivery.faults.take(5))
         raise FaultyArchives(f"{delivery.fault_count} archives cannot be loaded, among them {examples}.")
@@ -109,13 +111,24 @@ def _set_aside(lake: Lake, delivery: Delivery, kind: str, load: str, stamp: Colu
         log.warning("Load %s of %s set aside %d archives and %d records.", load, kind, *counts)
 
 
+def report_unrecognised(lake: Lake, archives: DataFrame, stamp: datetime, strict: bool = False) -> None:
+    """Set aside the archives whose name tells no kind. If ``strict``, they refuse the run instead."""
+    strays = archives.where(F.col("kind") == UNRECOGNISED)
+    if examples := ", ".join(row.archive_name for row in strays.take(5)):
+        if strict:
+            raise FaultyArchives(f"Some archives are of no known kind, among them {examples}.")
+        faults = strays.withColumns({"fault": F.col("kind"), LOAD_STAMP: stamp_literal(stamp)})
+        lake.faulty_archives(UNRECOGNISED).append(faults, run_name(stamp))
+        log.warning("Archives of no known kind were set aside, among them %s.", examples)
+
+
 def load_archives(
     lake: Lake, archives: DataFrame, layout: Layout, load: str, stamp: datetime | None, strict: bool = False
 ) -> StageReport:
     """Load the archives of one kind into their bronze table, and set aside what cannot be loaded.
 
     Without a ``stamp``, each archive is stamped with its time of receipt and deduplicated on its own.
-    If ``strict``, a faulty archive or an unconvertible value refuses the whole load.
+    If ``strict``, a faulty archive, an unconvertible value or the lack of any archive refuses the whole load.
     """
     if layout.kind == COMPANY_LAYOUT.kind:
         table, plan = lake.bronze_companies, _company_plan
@@ -126,7 +139,9 @@ def load_archives(
     with Scratch(lake.spark) as scratch:
         delivery = open_archives(archives, layout, scratch)
         if strict:
-            _refuse_faults(delivery)
+            _refuse_faults(delivery, layout.kind)
+        elif stamp and not delivery.archive_count:
+            log.warning("Load %s has no archive of kind %s.", load, layout.kind)
         if strict and table is lake.bronze_companies:
             _refuse_unconvertible(delivery.records)
         load_stamp = stamp_literal(stamp) if stamp else F.col("received_at")

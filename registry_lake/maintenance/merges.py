@@ -5,11 +5,12 @@ all-or-nothing, and changes nothing when repeated.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.operators.dedup import first_per_key
+from registry_lake.operators.dedup import first_per_key, with_keys_in
 from registry_lake.operators.skew import hot_keys, spread_join
 from registry_lake.plans import gold, silver
 from registry_lake.rules import DEFAULT_RULES, Rules
@@ -39,35 +40,35 @@ def _action() -> Column:
     return one_sided.when(old == new, "unchanged").otherwise("updated")
 
 
-def absent_partners(table: KeyedTable, bronze: DataFrame) -> DataFrame:
+def absent_partners(table: KeyedTable, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The oldest complete bronze row of each partner key that the table lacks."""
-    return silver.partners(bronze).join(table.read(), table.key, "left_anti")
+    return with_keys_in(silver.partners(bronze, rules), table.read(), table.key, "left_anti")
 
 
-def insert_absent_partners(table: KeyedTable, bronze: DataFrame) -> DataFrame:
+def insert_absent_partners(table: KeyedTable, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the partners whose key is new, and return them. Stored rows never change."""
-    return table.write(absent_partners(table, bronze))
+    return table.write(absent_partners(table, bronze, rules))
 
 
-def upsert_companies(table: KeyedTable, bronze: DataFrame) -> DataFrame:
+def upsert_companies(table: KeyedTable, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Let each company's newest complete bronze row replace its stored one.
 
     Returns each incoming cnpj's ``action``: inserted, updated or unchanged.
     """
-    incoming = _state(silver.companies(bronze, Rules(newest_wins=True)), table.key, COMPANY_ATTRIBUTES, "new")
+    incoming = _state(silver.companies(bronze, replace(rules, newest_wins=True)), table.key, COMPANY_ATTRIBUTES, "new")
     compared = incoming.join(_state(table.read(), table.key, COMPANY_ATTRIBUTES, "old"), table.key, "left")
     outcome = materialize(compared.select(*table.key, "new.*", _action().alias("action")))
     table.write(outcome.where(F.col("action") != "unchanged"))
     return outcome.select(*table.key, "action")
 
 
-def replace_rosters(table: KeyedTable, bronze: DataFrame) -> DataFrame:
+def replace_rosters(table: KeyedTable, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace the partner list of each reloaded company with the list in its latest load.
 
     Returns every stored or newly listed partner with its ``action``: inserted, deleted, updated, unchanged, or
     untouched if its company was not reloaded.
     """
-    incoming = silver.eligible_partners(bronze).select(*PARTNER_KEY, *ROSTER_ATTRIBUTES, LOAD_STAMP, *ORIGIN)
+    incoming = silver.eligible_partners(bronze, rules).select(*PARTNER_KEY, *ROSTER_ATTRIBUTES, LOAD_STAMP, *ORIGIN)
     stored = table.read()
     reloads = materialize(incoming.groupBy("cnpj").agg(F.max(LOAD_STAMP).alias("reloaded_at")))
     hot = hot_keys(incoming.select("cnpj").union(stored.select("cnpj")), ["cnpj"])
@@ -94,7 +95,7 @@ def refresh_gold(
     a repeated refresh right even if the first stopped between the two tables. Returns the changed gold rows,
     with their earlier figures beside the new ones.
     """
-    insert_absent_partners(partner_table, bronze)
+    insert_absent_partners(partner_table, bronze, rules)
     named = materialize(bronze.select("cnpj").distinct())
     their_partners = spread_join(partner_table.read().select(*PARTNER_KEY, "pais"), named, ["cnpj"], "left_semi")
     recounted = gold.companies(gold_table.read().withColumnsRenamed(GOLD_FIGURES), their_partners, rules)

@@ -1,62 +1,83 @@
 """Maintenance queries. Each keeps its table in ``output_dir``, and starts it from the dataset's silver layer."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.loading.imports import append_loads
-from registry_lake.maintenance import merges
+from registry_lake.functions.stamps import stamp_literal
+from registry_lake.loading.imports import append_loads, import_history
+from registry_lake.loading.queries import DEFAULT_STAMP
+from registry_lake.loading.runs import rebuild
+from registry_lake.maintenance import merges, rollback
 from registry_lake.maintenance.retention import keep_month_ends
+from registry_lake.operators.dedup import stack
 from registry_lake.plans import gold
+from registry_lake.rules import DEFAULT_RULES, Rules
 from registry_lake.schemas import (
     COMPANY_ATTRIBUTES,
     COMPANY_KEY,
     GOLD_COMPANIES,
+    LOAD_STAMP,
     PARTNER_FIELDS,
     PARTNER_KEY,
     SNAPSHOT_STAMP,
 )
 from registry_lake.session import side_by_side
-from registry_lake.sources.datasets import current_companies, current_partners, current_silver, read_table
+from registry_lake.sources.datasets import current_companies, current_partners, current_silver, read_layer, read_table
 from registry_lake.storage.keyed import VERSION
 from registry_lake.storage.lake import Lake
+from registry_lake.storage.monthly import MonthlyTable, run_name
 from registry_lake.storage.results import output_folder
 
+# The stamp of the run that corrects a withdrawn load, if the caller names none.
+CORRECTION_STAMP = datetime(2025, 1, 16, 12)
+
 
-def insert_if_absent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def insert_if_absent(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add the newly loaded partners whose key is not stored yet, and return the table with the additions marked."""
     start = current_partners(spark, data_dir).select(*PARTNER_FIELDS)
     table = merges.start_table(output_folder(spark, output_dir, "partners"), start, PARTNER_KEY)
-    merges.insert_absent_partners(table, read_table(spark, data_dir, "bronze_socios"))
+    merges.insert_absent_partners(table, read_table(spark, data_dir, "bronze_socios"), rules)
     inserted = (F.col(VERSION) == table.version()).alias("inserted")
     return table.read(with_version=True).select(*PARTNER_KEY, "nome_socio", "data_entrada_sociedade", "pais", inserted)
 
 
-def company_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def company_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Merge new company loads so that the newest record wins, and return the table with what befell each row."""
     start = current_companies(spark, data_dir).select("cnpj", *COMPANY_ATTRIBUTES)
     table = merges.start_table(output_folder(spark, output_dir, "companies"), start, COMPANY_KEY)
-    actions = merges.upsert_companies(table, read_table(spark, data_dir, "bronze_empresas"))
+    actions = merges.upsert_companies(table, read_table(spark, data_dir, "bronze_empresas"), rules)
     return table.read().join(actions, "cnpj", "left").fillna({"action": "untouched"})
 
 
-def partner_roster_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def partner_roster_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replace each reloaded company's partner list, deleting those who left, and return what befell each partner."""
     start = current_partners(spark, data_dir).select(*PARTNER_KEY, *merges.ROSTER_ATTRIBUTES)
     table = merges.start_table(output_folder(spark, output_dir, "rosters"), start, PARTNER_KEY)
-    return merges.replace_rosters(table, read_table(spark, data_dir, "bronze_socios"))
+    return merges.replace_rosters(table, read_table(spark, data_dir, "bronze_socios"), rules)
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Update gold for just the companies that gained partners, and return their figures before and after."""
     folder = output_folder(spark, output_dir, "gold-refresh")
     companies, partners = current_silver(spark, data_dir)
-    figures = gold.companies(companies, partners).select(*GOLD_COMPANIES.fields, "cod_porte")
+    figures = gold.companies(companies, partners, rules).select(*GOLD_COMPANIES.fields, "cod_porte")
     gold_table, partner_table = side_by_side(
         spark,
         lambda: merges.start_table(f"{folder}/gold", figures, COMPANY_KEY),
         lambda: merges.start_table(f"{folder}/partners", partners.select(*PARTNER_KEY, "pais"), PARTNER_KEY),
     )
-    changed = merges.refresh_gold(gold_table, partner_table, read_table(spark, data_dir, "bronze_socios"))
+    changed = merges.refresh_gold(gold_table, partner_table, read_table(spark, data_dir, "bronze_socios"), rules)
     return changed.select("cnpj", *(name for new, old in merges.GOLD_FIGURES.items() for name in (old, new)))
 
 
@@ -67,3 +88,29 @@ def snapshot_retention(spark: SparkSession, data_dir: str, output_dir: str | Non
     verdicts = keep_month_ends(table)
     remaining = table.read().groupBy(SNAPSHOT_STAMP).agg(F.count("*").alias("rows_after"))
     return verdicts.join(remaining, SNAPSHOT_STAMP, "left").fillna({"rows_after": 0})
+
+
+def load_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Build a lake from the bronze history, withdraw one load, by default the oldest, and show how gold changes.
+
+    That load is stored in files of its own, as a run would have stored it, so that withdrawing it frees them.
+    """
+    lake, history = Lake(spark, output_folder(spark, output_dir, "lake")), read_layer(spark, data_dir, "bronze")
+    load = load or stack(rows.select(LOAD_STAMP) for rows in history).agg(F.min(LOAD_STAMP)).first()[0]
+
+    def store(table: MonthlyTable, rows: DataFrame) -> None:
+        if load:
+            table.append(rows.where(F.col(LOAD_STAMP) == stamp_literal(load)), run_name(load))
+        import_history(table, rows)
+
+    side_by_side(spark, *(partial(store, table, rows) for table, rows in zip(lake.tables, history)))
+    rebuild(lake, DEFAULT_STAMP, rules)
+    if load:
+        rollback.withdraw_load(lake, load, CORRECTION_STAMP, rules)
+    return rollback.gold_changes(*map(lake.gold_companies.snapshot, (DEFAULT_STAMP, CORRECTION_STAMP)))

@@ -24,6 +24,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed, so that other users of the original are not affected."""
+    copy = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if copy.conf.get(name, None) != value:
+            copy.conf.set(name, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -34,6 +43,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
 
     Returns their results in order. If one fails, its error is raised once the others have ended.
     """
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

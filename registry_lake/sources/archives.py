@@ -1,58 +1,100 @@
 """Delivered ZIP archives as a source of records.
 
 An archives frame has archive_id, archive_name, kind and received_at, and either the content in ``zip_bytes``
-or its location in ``zip_path``. A compressed member cannot be split, so one task inflates it. That task only
+or its location in ``zip_path``. A compressed member cannot be split, so one task inflates it, once. That task only
 cuts it into blocks of records; the blocks are shuffled, and parsed by the whole cluster.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from registry_lake.operators.skew import spread_join
+from registry_lake.operators.skew import lookup_join, spread_join
 from registry_lake.schemas import LAYOUTS, ORIGIN, Layout
+from registry_lake.session import shuffle_partitions
 from registry_lake.sources import delimited, zip_tasks
-from registry_lake.storage.files import Folder
+from registry_lake.storage.files import Folder, matching_files
 from registry_lake.storage.scratch import Scratch, materialize
 
 # Executors then need no installed copy of the library.
 cloudpickle.register_pickle_by_value(zip_tasks)
 
+UNRECOGNISED = "unrecognised"
+
 _ARCHIVE = "archive_id bigint, archive_name string, received_at timestamp_ntz, fault string"
+_DESCRIBED = f"{_ARCHIVE}, data_members int, digest binary, member_path string"
+_MEMBERS = (
+    f"{_DESCRIBED}, zip_path string, packed binary, data_start bigint, "
+    "compress_type int, compress_size bigint, file_size bigint, CRC bigint"
+)
 _BLOCK = "first_pos bigint, records array<binary>"
-_BLOCKS = f"{_ARCHIVE}, data_members int, digest binary, member_path string, {_BLOCK}"
 _LANDED = f"{_ARCHIVE}, member_path string, landed_path string, byte_count bigint, sha256 string"
 
 
+def _by_location(spark: SparkSession, files: Iterable[tuple[str, str, str, int | None]]) -> DataFrame:
+    """An archives frame for files given by name, kind, path and the millisecond of their last change."""
+    schema = pa.schema({"name": pa.string(), "kind": pa.string(), "zip_path": pa.string(), "changed": pa.int64()})
+    listed = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, file)) for file in files], schema))
+    return listed.select(
+        F.shiftrightunsigned(F.xxhash64("name", "kind"), 1).alias("archive_id"),
+        F.col("name").alias("archive_name"),
+        "kind",
+        F.timestamp_millis("changed").cast("timestamp_ntz").alias("received_at"),
+        "zip_path",
+    )
+
+
 def list_archives(spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The ZIP files under a folder, by location, so that their size is not limited by that of a row.
+    """The ZIP files under a folder, empty ones too, by location, so that their size is not limited by that of a row.
 
-    A file's kind is the one that its name begins with, as in ``Empresas0.zip``; otherwise it is "other".
+    A file's kind is the one that its name begins with, as in ``Empresas0.zip``; otherwise it is "unrecognised".
     """
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.{zip,ZIP}", recursiveFileLookup=True)
-    file_name = F.lower(F.substring_index("path", "/", -1))
-    kinds = [F.when(file_name.startswith(layout.kind), layout.kind) for layout in layouts]
-    name = F.replace(F.col("path"), F.lit(Folder(spark, folder).child("")))
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64(name), 1).alias("archive_id"),
-        name.alias("archive_name"),
-        F.coalesce(*kinds, F.lit("other")).alias("kind"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("path").alias("zip_path"),
-    )
 
+    def kind_of(name: str) -> str:
+        file_name = name.rpartition("/")[2].lower()
+        return next((layout.kind for layout in layouts if file_name.startswith(layout.kind)), UNRECOGNISED)
 
-def _for_each_archive(archives: DataFrame, task: Callable, schema: str) -> DataFrame:
-    if "zip_bytes" in archives.columns:
-        archives = archives.hint("rebalance", "archive_id")
+    root = Folder(spark, folder)
+    files = [(name, changed) for name, changed in root.walk().items() if name.lower().endswith(".zip")]
+    return _by_location(spark, ((name, kind_of(name), root.child(name), changed) for name, changed in files))
+
+
+def named_archives(spark: SparkSession, patterns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The files that paths or glob patterns name for each kind, whatever they are called.
+
+    A path or pattern that matches no file stands for one archive, which is then reported as absent.
+    """
+    files = {
+        (path, kind, path, changed)
+        for kind, own in patterns.items()
+        for pattern in own
+        for path, changed in (matching_files(spark, pattern) or {Folder(spark, pattern).uri: None}).items()
+    }
+    return _by_location(spark, sorted(files, key=lambda file: file[:2]))
+
+
+def _for_each(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
+    if "zip_path" not in rows.columns:
+        rows = rows.withColumn("zip_path", F.lit(None).cast("string"))
     result = StructType.fromDDL(schema)
-    return archives.mapInArrow(partial(zip_tasks.for_each_archive, task, to_arrow_schema(result)), result)
+    return rows.mapInArrow(partial(zip_tasks.for_each_row, task, to_arrow_schema(result)), result)
+
+
+def members(archives: DataFrame, layouts: Sequence[Layout], with_digest: bool = False) -> DataFrame:
+    """The data members, shared out among the tasks, and a row without a ``member_path`` for each archive."""
+    suffixes = {layout.kind: layout.suffix for layout in layouts}
+    listed = _for_each(archives, partial(zip_tasks.list_members, suffixes, with_digest), _MEMBERS)
+    if "zip_bytes" in archives.columns:
+        return listed.hint("rebalance", "archive_id", "data_start")
+    # Spark sizes tasks by their input, and a member's location is small however large the member is.
+    return listed.repartition(shuffle_partitions(archives.sparkSession), "archive_id", "data_start")
 
 
 def _spread_records(blocks: DataFrame) -> DataFrame:
@@ -65,18 +107,10 @@ def _spread_records(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _lines(archives: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per record, and one per archive that describes it and has no ``source_pos``."""
-    suffixes = {layout.kind: layout.suffix for layout in layouts}
-    blocks = _for_each_archive(archives, partial(zip_tasks.read_blocks, suffixes), _BLOCKS)
-    source_file = F.concat_ws("/", "archive_name", "member_path")
-    return _spread_records(blocks.withColumn("source_file", source_file).drop("member_path"))
-
-
-def read_packed(archives: DataFrame, layout: Layout) -> DataFrame:
-    """The parsed records of the archives of a layout's kind, as one lazy plan. Faulty archives give none."""
-    lines = _lines(archives.where(F.col("kind") == layout.kind), [layout]).where(F.col("source_pos").isNotNull())
-    return delimited.parse_records(lines.select(*ORIGIN, "received_at", "line_bytes"), layout)
+def _blocks(archives: DataFrame, layouts: Sequence[Layout], with_digest: bool = False) -> DataFrame:
+    """Blocks of records, and rows without one that describe an archive or report a damaged member."""
+    blocks = _for_each(members(archives, layouts, with_digest), zip_tasks.read_member, f"{_DESCRIBED}, {_BLOCK}")
+    return blocks.withColumn("source_file", F.concat_ws("/", "archive_name", "member_path")).drop("member_path")
 
 
 def read_unpacked(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
@@ -86,7 +120,7 @@ def read_unpacked(spark: SparkSession, folder: str, layout: Layout) -> DataFrame
     """
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{layout.suffix}", recursiveFileLookup=True)
     paths = files.select(F.col("path").alias("source_file"))
-    blocks = _for_each_archive(paths, zip_tasks.read_unpacked_blocks, f"source_file string, {_BLOCK}")
+    blocks = _for_each(paths, zip_tasks.read_unpacked, f"source_file string, {_BLOCK}")
     return delimited.parse_records(_spread_records(blocks), layout)
 
 
@@ -99,24 +133,42 @@ class Delivery:
     faults: DataFrame
     quarantined_count: int
     fault_count: int
+    archive_count: int
 
 
 def open_archives(archives: DataFrame, layout: Layout, scratch: Scratch) -> Delivery:
-    """Inflate and parse the archives of a layout's kind, once, into scratch space."""
-    lines = _lines(archives.where(F.col("kind") == layout.kind), [layout]).drop("data_members", "digest")
+    """Inflate and parse the archives of a layout's kind, once, into scratch space. A faulty one gives no record."""
+    lines = _spread_records(_blocks(archives.where(F.col("kind") == layout.kind), [layout])).drop("digest")
     parsed, totals = scratch.save_counted(
-        delimited.parse_records(lines, layout), quarantined=F.count("line_text"), faults=F.count("fault")
+        delimited.parse_records(lines, layout),
+        archives=F.count("data_members"),
+        quarantined=F.count("line_text"),
+        faults=F.count("fault"),
+        damaged_members=F.expr("count_if(fault IS NOT NULL AND data_members IS NULL)"),
     )
-    records = parsed.where(F.col("source_pos").isNotNull()).drop("archive_name", "fault")
+    faults = parsed.where(F.col("fault").isNotNull()).select("archive_id", "archive_name", "received_at", "fault")
+    records = parsed.where(F.col("source_pos").isNotNull()).drop("archive_name", "fault", "data_members")
+    if totals["damaged_members"]:
+        # A checksum fails only at a member's end, when records of that archive have already been passed on.
+        faults = faults.distinct()
+        records = lookup_join(records, faults.select("archive_id"), ["archive_id"], "left_anti", salt_by=ORIGIN)
+        totals["faults"], totals["quarantined"] = faults.count(), delimited.quarantined(records).count()
     return Delivery(
         records=delimited.loadable(records),
         quarantined=delimited.quarantined(records),
-        faults=parsed.where(F.col("fault").isNotNull()).select("archive_id", "archive_name", "received_at", "fault"),
+        faults=faults,
         quarantined_count=totals["quarantined"],
         fault_count=totals["faults"],
+        archive_count=totals["archives"],
     )
 
 
+def statuses(archives: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Each ``archive_id`` with the ``status`` that ``audit`` would give it, found without parsing any record."""
+    status = F.coalesce(F.max("fault"), F.when(F.count("first_pos") > 0, "ok"), F.lit("empty"))
+    return _blocks(archives, layouts).groupBy("archive_id").agg(status.alias("status"))
+
+
 def audit(archives: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """One row per archive: its status, its record counts, and the earlier archive that it repeats, if any."""
     description = ("fault", "data_members", "digest")
@@ -126,7 +178,7 @@ def audit(archives: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame
         "long_records": F.count_if(F.col("defect") == "too_long"),
     }
     summaries = materialize(
-        delimited.split_fields(_lines(archives, layouts), layouts)
+        delimited.split_fields(_spread_records(_blocks(archives, layouts, with_digest=True)), layouts)
         .groupBy("archive_id", *description)
         .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy("archive_id")
@@ -136,8 +188,7 @@ def audit(archives: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame
     return spread_join(summaries, originals, ["digest"], "left").select(
         "archive_id",
         F.coalesce("fault", F.when(F.col("records") > 0, "ok"), F.lit("empty")).alias("status"),
-        "data_members",
-        *counts,
+        *(F.expr(f"if(fault IS NULL, {name}, 0) AS {name}") for name in ("data_members", *counts)),
         F.when(F.col("original") < F.col("archive_id"), F.col("original")).alias("duplicate_of"),
     )
 
@@ -150,8 +201,8 @@ def unpack(archives: DataFrame, landing: str) -> tuple[DataFrame, DataFrame]:
     """
     folder = Folder(archives.sparkSession, landing)
     folder.create()
-    task = partial(zip_tasks.extract_members, folder.uri)
-    outcome = materialize(_for_each_archive(archives, task, _LANDED))
+    spread = archives.hint("rebalance", "archive_id") if "zip_bytes" in archives.columns else archives
+    outcome = materialize(_for_each(spread, partial(zip_tasks.extract_members, folder.uri), _LANDED))
     failed = F.col("fault").isNotNull()
     return (
         outcome.where(~failed).select("archive_id", "member_path", "byte_count", "sha256", "landed_path"),

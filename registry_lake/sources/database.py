@@ -1,8 +1,14 @@
 """Parallel reads from, and repeatable writes to, a relational database over JDBC."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import logging
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from functools import partial
+from itertools import takewhile
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,7 +17,12 @@ from pyspark.sql.types import StructField
 
 from registry_lake.functions.columns import all_of
 from registry_lake.functions.text import matches
+from registry_lake.session import side_by_side
+from registry_lake.storage.files import escape_glob
 from registry_lake.storage.scratch import Scratch
+from registry_lake.storage.tally import Tally
+
+log = logging.getLogger(__name__)
 
 BATCH_ROWS = 10_000
 SETTINGS_PREFIX = "spark.registry_lake.jdbc."
@@ -21,6 +32,8 @@ _KEY_TEXT = "VARCHAR(32672)"
 _DUPLICATE_KEY = "23505"
 _WRITE_ATTEMPTS = 3
 _KEYS_PER_SLICE = 100
+_PLAIN_TEXT = "[0-9A-Za-z ./:=_'-]{1,1000}"
+_SPLITTABLE_TYPES = ("smallint", "int", "bigint", "decimal", "date", "timestamp_ntz")
 # No log file in the working folder, a roomy page cache, and no waiting for the disk.
 _DERBY_SETTINGS = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
@@ -99,50 +112,117 @@ def create_table(database: Database, table: str, like: DataFrame, key: Sequence[
             statement.execute(f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({column_list(key)}))")
 
 
-def append(database: Database, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-    """Insert rows in batches, over no more than the allowed connections, with one transaction for each.
+def append(
+    database: Database, table: str, rows: DataFrame, key: Sequence[str], on_commit: Callable[[], None] | None = None
+) -> int:
+    """Insert rows in transactions of at most ``BATCH_ROWS``, over the allowed connections, and return their number.
 
-    Rows go in key order, which spares the database's index random writes.
+    The rows are first cut into files, one per transaction, in key order, which spares the database's index random
+    writes. After an error, in the database or in ``on_commit``, no further transaction begins.
     """
-    in_order = rows.repartition(database.connections, *key).sortWithinPartitions(*key)
-    in_order.write.options(**database.properties, batchsize=BATCH_ROWS).jdbc(database.url, table, mode="append")
+    stopped, tally = threading.Event(), Tally()
 
+    def commit(file: str) -> None:
+        transaction = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(unquote(file))).coalesce(1)
+        transaction.write.options(**database.properties, batchsize=BATCH_ROWS).jdbc(database.url, table, mode="append")
+        if on_commit:
+            on_commit()
 
-def read_query(spark: SparkSession, database: Database, query: str, split_column: str) -> DataFrame:
-    """The result of a query, which the database evaluates, read in parallel slices.
+    def commit_in_turn(files: Sequence[str]) -> None:
+        try:
+            for file in takewhile(lambda _: not stopped.is_set(), files):
+                commit(file)
+        except BaseException:
+            stopped.set()
+            raise
+
+    with Scratch(rows.sparkSession) as scratch:
+        in_order = rows.repartition(*key).sortWithinPartitions(*key)
+        files = scratch.save(tally.watch(in_order, rows=F.count("*")), maxRecordsPerFile=BATCH_ROWS).inputFiles()
+        if count := tally.totals()["rows"]:
+            lanes = [sorted(files)[lane :: database.connections] for lane in range(database.connections)]
+            side_by_side(rows.sparkSession, *(partial(commit_in_turn, lane) for lane in lanes))
+    return count
+
+
+def _literal(value: object) -> str:
+    """A value in SQL, with JDBC's escapes for dates, which every driver understands."""
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    if isinstance(value, date):
+        return f"{{{'ts' if isinstance(value, datetime) else 'd'} '{value}'}}"
+    return str(value)
+
+
+def _ranges(columns: Sequence[str], cuts: Iterable[Sequence]) -> list[str]:
+    """Conditions for the ranges between cuts. Each excludes all earlier ones, so collation cannot make them overlap."""
+
+    def below(names: Sequence[str], cut: Sequence) -> str:
+        name, value = column_list(names[:1]), _literal(cut[0])
+        if len(names) == 1:
+            return f"({name} < {value})"
+        return f"({name} <= {value} AND ({name} < {value} OR {below(names[1:], cut[1:])}))"
+
+    limits = [*(below(columns, cut) for cut in sorted(set(cuts))), "(1 = 1)"]
+    return [" AND NOT ".join([limit, *reversed(limits[:place])]) for place, limit in enumerate(limits)]
 
-    ``split_column`` is an evenly spread integer, date or timestamp column of the result. The slices cover all
-    its values and null, so each row comes exactly once.
-    """
-    source = f"({query}) query_result"
-    ends = f'(SELECT MIN("{split_column}") AS lowest, MAX("{split_column}") AS highest FROM {source}) query_ends'
-    lowest, highest = database.reader(spark).jdbc(database.url, ends).first()
-    reader = database.reader(spark)
-    if lowest is not None:
-        reader = reader.options(
-            partitionColumn=split_column, lowerBound=lowest, upperBound=highest, numPartitions=database.connections
-        )
-    return reader.jdbc(database.url, source)
+
+def _quantiles(values: Iterable, slices: int) -> list:
+    in_order = sorted(values)
+    return [in_order[len(in_order) * place // slices] for place in range(1, slices) if in_order]
 
 
 def key_ranges(rows: DataFrame, key: Sequence[str], slices: int) -> list[str]:
-    """SQL conditions that cut a table like ``rows`` into even ranges of non-null text key columns.
+    """SQL conditions that cut a table like ``rows`` into even ranges of its non-null key columns.
 
-    Cuts fall on the whole key, so that even the rows of one huge company are shared out. Each condition
-    excludes all earlier ones, and so every row meets exactly one, whatever the database's collation.
+    Cuts fall on the whole key, so that even the rows of one huge company are shared out, and only on texts that
+    every SQL dialect reads alike. Every row meets exactly one condition.
     """
-    plain = rows.select(*key).where(all_of(matches(F.col(name), "[0-9A-Za-z]{1,64}") for name in key))
-    probes = sorted(plain.orderBy(F.xxhash64(*key)).take(slices * _KEYS_PER_SLICE))
-    cuts = sorted({probes[len(probes) * place // slices] for place in range(1, slices)}) if probes else []
+    plain = all_of(matches(F.col(name).cast("string"), _PLAIN_TEXT) for name in key)
+    probes = rows.select(*key).where(plain).orderBy(F.xxhash64(*key)).take(slices * _KEYS_PER_SLICE)
+    return _ranges(key, _quantiles(probes, slices))
 
-    def below(columns: Sequence[str], cut: Sequence[str]) -> str:
-        name, value = f'"{columns[0]}"', f"'{cut[0]}'"
-        if len(columns) == 1:
-            return f"({name} < {value})"
-        return f"({name} <= {value} AND ({name} < {value} OR {below(columns[1:], cut[1:])}))"
 
-    limits = [*(below(key, cut) for cut in cuts), "(1 = 1)"]
-    return [" AND NOT ".join([limit, *reversed(limits[:place])]) for place, limit in enumerate(limits)]
+def _query_slices(spark: SparkSession, database: Database, source: str, split_column: str | None) -> list[str]:
+    """Conditions on one column that cover all its values and null.
+
+    A given column is cut evenly between its ends. Otherwise the most varied one is taken, whose spread is unknown:
+    half of the cuts are then even, and half follow the first rows.
+    """
+    result, slices = database.reader(spark).jdbc(database.url, source), database.connections
+    cuts = []
+    if split_column is None:
+        ordered = [name for name, data_type in result.dtypes if data_type.startswith(_SPLITTABLE_TYPES)]
+        if not ordered:
+            log.warning("The query has no exact number or date to slice by; give predicates to read it in parallel.")
+            return _ranges([], [])
+        first_rows = result.select(*ordered).take(slices * _KEYS_PER_SLICE)
+        values = {name: [row[name] for row in first_rows if row[name] is not None] for name in ordered}
+        split_column = max(ordered, key=lambda name: len(set(values[name])))
+        cuts = _quantiles(values[split_column], slices // 2 + 1)
+    column, even_slices = column_list([split_column]), slices - len(cuts)
+    ends = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {source}) query_ends"
+    lowest, highest = database.reader(spark).jdbc(database.url, ends).first()
+    if lowest is not None:
+        cuts += [lowest + (highest - lowest) * place // even_slices for place in range(1, even_slices)]
+    first, *others = _ranges([split_column], zip(cuts))
+    return [f"{column} IS NULL OR {first}", *others]
+
+
+def read_query(
+    spark: SparkSession,
+    database: Database,
+    query: str,
+    split_column: str | None = None,
+    predicates: Sequence[str] | None = None,
+) -> DataFrame:
+    """The result of any query, which the database evaluates, read in parallel slices, each row exactly once.
+
+    The slices are the given ``predicates``, of which every row must meet one, or ranges of ``split_column``, an evenly
+    spread number, date or timestamp of the result. Without either, a column is chosen.
+    """
+    source = f"({query}) query_result"
+    return read_ranges(spark, database, source, predicates or _query_slices(spark, database, source, split_column))
 
 
 def read_ranges(spark: SparkSession, database: Database, table: str, ranges: Sequence[str]) -> DataFrame:
@@ -150,18 +230,24 @@ def read_ranges(spark: SparkSession, database: Database, table: str, ranges: Seq
     return database.reader(spark).jdbc(database.url, table, predicates=list(ranges))
 
 
-def insert_missing(database: Database, table: str, rows: DataFrame, key: Sequence[str], ranges: Sequence[str]) -> None:
-    """Insert those of the rows, distinct in their key, whose key is not stored yet.
+def insert_missing(
+    database: Database,
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    ranges: Sequence[str],
+    on_commit: Callable[[], None] | None = None,
+) -> int:
+    """Insert those of the rows, distinct in their key, whose key is not stored yet, and return their number.
 
     A write that was stopped can therefore be repeated. That also covers an executor that is lost just after
-    its commit: its repeated task meets its own keys, and the write goes on with what is still missing.
+    its commit: its repeated task meets its own keys, and the write goes on with, and counts, what is still missing.
     Any other database error is raised.
     """
     for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
         stored = read_ranges(rows.sparkSession, database, table, ranges).select(*key)
         try:
-            append(database, table, rows.join(stored, list(key), "left_anti"), key)
-            return
+            return append(database, table, rows.join(stored, list(key), "left_anti"), key, on_commit)
         except Py4JJavaError as error:
             if not (attempts_left and _is_duplicate_key(rows.sparkSession, error)):
                 raise

@@ -1,29 +1,36 @@
 """Queries on deliveries, extract files and databases."""
 
+from collections.abc import Sequence
+from contextlib import suppress
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registry_lake.errors import RunStopped
+from registry_lake.loading.queries import DEFAULT_STAMP
 from registry_lake.operators.skew import spread_join
 from registry_lake.schemas import (
     COMPANY_ATTRIBUTES,
     COMPANY_LAYOUT,
     LAYOUTS,
-    LOAD_ORDER,
     LOAD_STAMP,
     ORIGIN,
     PARTNER_KEY,
     PARTNER_LAYOUT,
+    SILVER_COMPANIES,
     SNAPSHOT_STAMP,
     Layout,
 )
 from registry_lake.sources import archives, delimited
 from registry_lake.sources import database as jdbc
 from registry_lake.sources.database import Database
-from registry_lake.sources.datasets import read_table
+from registry_lake.sources.datasets import current_silver, read_table
+from registry_lake.sources.publishing import Publication, gold_publication
 from registry_lake.storage.results import output_folder, publish
-from registry_lake.storage.scratch import materialize
+from registry_lake.storage.scratch import Scratch, materialize
 
-_QUERIED = jdbc.column_list(["cnpj", *COMPANY_ATTRIBUTES, LOAD_STAMP, "slice_key"])
+_QUERIED = jdbc.column_list(["cnpj", *COMPANY_ATTRIBUTES, LOAD_STAMP])
 COMPANY_QUERY = f"SELECT {_QUERIED} FROM bronze_empresas"
 
 
@@ -40,8 +47,8 @@ def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def zip_member_scan(spark: SparkSession, data_dir: str, layout: Layout = PARTNER_LAYOUT) -> DataFrame:
     """Read one kind of records straight out of the archives, uncleaned, in the shape of a raw table."""
-    records = archives.read_packed(read_table(spark, data_dir, "zip_archives"), layout)
-    return delimited.loadable(records).select(*layout.fields, *ORIGIN, "received_at")
+    delivery = archives.open_archives(read_table(spark, data_dir, "zip_archives"), layout, Scratch(spark))
+    return delivery.records.select(*layout.fields, *ORIGIN, "received_at")
 
 
 def landing_folder_scan(
@@ -105,19 +112,23 @@ def csv_line_defects(
 
 
 def database_query_scan(
-    spark: SparkSession, data_dir: str, database: Database | None = None, query: str = COMPANY_QUERY
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    query: str = COMPANY_QUERY,
+    split_column: str | None = None,
+    predicates: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Copy the bronze companies to a database, and read the result of a query on them back in parallel.
+    """Copy the bronze companies to a database, and read the result of any query on them back in parallel.
 
-    No business column is spread evenly, so the copy carries ``slice_key``, a hash of each row's origin. The query
-    selects it too, and the read is sliced by it.
+    The read is sliced by the ``predicates``, by ranges of ``split_column``, or else by a column of the result.
     """
     database = database or Database.from_session(spark)
-    table = "bronze_empresas"
-    rows = read_table(spark, data_dir, table).withColumn("slice_key", F.hash(*LOAD_ORDER))
-    jdbc.create_table(database, table, rows, LOAD_ORDER)
-    jdbc.insert_missing(database, table, rows, LOAD_ORDER, jdbc.key_ranges(rows, ["source_file"], database.connections))
-    return jdbc.read_query(spark, database, query, "slice_key").drop("slice_key")
+    table, key = "bronze_empresas", [*ORIGIN, LOAD_STAMP]
+    rows = read_table(spark, data_dir, table)
+    jdbc.create_table(database, table, rows, key)
+    jdbc.insert_missing(database, table, rows, key, jdbc.key_ranges(rows, ORIGIN, database.connections))
+    return jdbc.read_query(spark, database, query, split_column, predicates)
 
 
 def database_batch_sink(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -134,3 +145,25 @@ def database_batch_sink(spark: SparkSession, data_dir: str, database: Database |
     for rows in (oldest, history):
         jdbc.insert_missing(database, table, rows, key, ranges)
     return jdbc.read_ranges(spark, database, table, ranges)
+
+
+def database_gold_publish(
+    spark: SparkSession, data_dir: str, database: Database | None = None, stamp: datetime = DEFAULT_STAMP
+) -> DataFrame:
+    """Publish gold, and the silver companies behind it, to a database, and return its gold table.
+
+    As a drill, the write of gold is stopped after a commit. Then the whole run is sent again.
+    """
+
+    def stop() -> None:
+        raise RunStopped("Stopped while publishing gold.")
+
+    database = database or Database.from_session(spark)
+    companies, partners = current_silver(spark, data_dir)
+    silver = Publication(database, SILVER_COMPANIES, companies)
+    gold = gold_publication(database, companies, partners, stamp)
+    for on_commit in (stop, None):
+        with suppress(RunStopped):
+            silver.send()
+            gold.send(on_commit)
+    return gold.read_back()

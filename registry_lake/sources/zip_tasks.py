@@ -1,131 +1,233 @@
-"""What executors do with one ZIP archive. Spark has no ZIP codec, so this step alone runs in Python.
+"""What executors do with ZIP archives. Spark has no ZIP codec, so this step alone runs in Python.
 
-Members are streamed, so memory use does not depend on their size. The module imports nothing from the rest of
-the library, because it travels to the executors together with the tasks.
+Members are streamed and cut into records a chunk at a time, so memory use depends only on the longest record. The
+module imports nothing from the rest of the library, because it travels to the executors together with the tasks.
 """
 
 import hashlib
 import io
-import itertools
 import lzma
 import re
 import shutil
+import struct
 import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-RECORDS_PER_BLOCK = 2_000
-ROWS_PER_BATCH = 64
-CHUNK_BYTES = 1 << 20
-# A quote left open for longer than this is taken as broken, and not as the start of a field.
-MAX_LINES_PER_RECORD = 100_000
+CHUNK_BYTES = 1 << 18
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, RuntimeError)
-_FIELD = rb'(?:"(?:[^"]++|"")*+"|[^";]*+)'
-_SOUND = re.compile(rb"(?:%b;)*+%b\r?\n?" % (_FIELD, _FIELD))
-_ENDS_INSIDE_QUOTES = re.compile(rb'(?:%b;)*+"(?:[^"]++|"")*+' % _FIELD)
+# A member's local header, which ends with the lengths of the name and the extra field that follow it.
+_LOCAL_HEADER = "<26xHH"
+_MEMBER_FIELDS = ("compress_type", "compress_size", "file_size", "CRC")
+_FIELD = rb'(?:"(?:[^"]++|"")*+"|[^";\n]*+)'
+_SOUND = re.compile(rb"(?:%b;)*+%b\r?(?:\n|\Z)" % (_FIELD, _FIELD))
+_ENDS_INSIDE_QUOTES = re.compile(rb'(?:%b;)*+"(?:[^"]++|"")*+\Z' % _FIELD)
 
 
-def for_each_archive(
+class _Damaged(Exception):
+    """The content of an archive cannot be read."""
+
+
+@contextmanager
+def _noticing_damage() -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as error:
+        raise _Damaged from error
+    except OSError as error:
+        # That is how bzip2 reports damage. Trouble with the storage must fail the task, so that it is retried.
+        if str(error) == "Invalid data stream":
+            raise _Damaged from error
+        raise
+
+
+def for_each_row(
     task: Callable[[dict], Iterable[dict]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Run a task on each archive of a partition. Its rows inherit the archive's columns."""
-    archives = (archive for batch in batches for archive in batch.to_pylist())
-    rows = ({**archive, **row} for archive in archives for row in task(archive))
-    while some := list(itertools.islice(rows, ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, schema)
-
-
-def read_blocks(suffixes: dict[str, str], archive: dict) -> Iterator[dict]:
-    """One row that describes the archive, then its data members' records in numbered blocks."""
-    suffix = suffixes.get(archive["kind"])
-    if (source := _open(archive)) is None:
-        yield {"fault": "no_content", "data_members": 0}
+    """Run a task on each archive, member or file of a partition. Its rows inherit that one's columns."""
+    for given in (row for batch in batches for row in batch.to_pylist()):
+        for made in task(given):
+            values = map({**given, **made}.get, schema.names)
+            columns = [value if isinstance(value, pa.Array) else [value] for value in values]
+            yield pa.record_batch(columns, schema=schema)
+
+
+def list_members(suffixes: dict[str, str], with_digest: bool, archive: dict) -> Iterator[dict]:
+    """One row that describes the archive, then one per data member with all that a task needs to read just that."""
+    source, fault = _open(archive)
+    if fault:
+        yield {"fault": fault, "data_members": 0}
         return
     with source:
-        digest = hashlib.file_digest(source, "sha256").digest()
-        packed = _verified(source, lambda name: suffix is not None and name.endswith(suffix))
-        if packed is None:
+        digest = hashlib.file_digest(source, "sha256").digest() if with_digest else None
+        try:
+            with _noticing_damage():
+                opened = zipfile.ZipFile(source)
+                suffix = suffixes.get(archive["kind"])
+                wanted = [info for info in opened.infolist() if suffix and info.filename.endswith(suffix)]
+                starts = [_data_start(opened, source, info) for info in wanted]
+        except _Damaged:
             yield {"fault": "damaged", "data_members": 0, "digest": digest}
             return
-        opened, members = packed
-        yield {"fault": None if members else "missing_member", "data_members": len(members), "digest": digest}
-        for member in members:
-            with io.BufferedReader(opened.open(member), CHUNK_BYTES) as lines:
-                yield from ({"member_path": member.filename, **block} for block in _numbered_blocks(lines))
+        yield {"fault": None if wanted else "missing_member", "data_members": len(wanted), "digest": digest}
+        for info, start in zip(wanted, starts):
+            packed = None if archive["zip_path"] else archive["zip_bytes"][start : start + info.compress_size]
+            fields = {name: getattr(info, name) for name in _MEMBER_FIELDS}
+            yield {"member_path": info.filename, "data_start": start, "packed": packed, **fields}
+
+
+def _data_start(opened: zipfile.ZipFile, source: BinaryIO, info: zipfile.ZipInfo) -> int:
+    """Where a member's compressed bytes begin. Opening it first checks its header."""
+    opened.open(info).close()
+    source.seek(info.header_offset)
+    header = source.read(struct.calcsize(_LOCAL_HEADER))
+    return info.header_offset + len(header) + sum(struct.unpack(_LOCAL_HEADER, header))
+
 
+@contextmanager
+def _open_member(member: dict) -> Iterator[BinaryIO]:
+    info = zipfile.ZipInfo(member["member_path"])
+    for name in _MEMBER_FIELDS:
+        setattr(info, name, member[name])
+    with _open_path(member["zip_path"]) if member["zip_path"] else io.BytesIO(member["packed"]) as source:
+        source.seek(member["data_start"] if member["zip_path"] else 0)
+        yield zipfile.ZipExtFile(source, "r", info)
 
-def read_unpacked_blocks(file: dict) -> Iterator[dict]:
+
+def read_member(member: dict) -> Iterator[dict]:
+    """A member's records in numbered blocks, and a fault if it turns out damaged. An archive's own row passes."""
+    if member["member_path"] is None:
+        yield {}
+        return
+    try:
+        with _noticing_damage(), _open_member(member) as content, _open_member(member) as ahead:
+            yield from _numbered(record_blocks(content, ahead))
+    except _Damaged:
+        yield {"fault": "damaged"}
+
+
+def read_unpacked(file: dict) -> Iterator[dict]:
     """The records of a member that has already been extracted, in numbered blocks."""
-    with _open_path(file["source_file"]) as lines:
-        yield from _numbered_blocks(lines)
+    with _open_path(file["source_file"]) as content, _open_path(file["source_file"]) as ahead:
+        yield from _numbered(record_blocks(content, ahead))
 
 
-def _numbered_blocks(lines: Iterable[bytes]) -> Iterator[dict]:
-    records = split_records(lines)
+def _numbered(blocks: Iterable[pa.Array]) -> Iterator[dict]:
     first_pos = 1
-    while block := list(itertools.islice(records, RECORDS_PER_BLOCK)):
-        yield {"first_pos": first_pos, "records": block}
-        first_pos += len(block)
-
-
-def split_records(lines: Iterable[bytes]) -> Iterator[bytes]:
-    """The non-empty records of a member, without their line endings."""
-    return filter(None, (record.removesuffix(b"\n").removesuffix(b"\r") for record in _join_quoted_lines(lines)))
-
-
-def _join_quoted_lines(lines: Iterable[bytes]) -> Iterator[bytes]:
-    """Rejoin the lines that a quoted field spans. Where quoting is broken, each line stands alone."""
-    held: list[bytes] = []
-    for line in lines:
-        if held:
-            reopened = b'"' + line
-            if _SOUND.fullmatch(reopened):
-                yield b"".join([*held, line])
-                held = []
-                continue
-            if len(held) < MAX_LINES_PER_RECORD and _ENDS_INSIDE_QUOTES.fullmatch(reopened):
-                held.append(line)
-                continue
-            yield from held
-            held = []
-        if line.count(b'"') % 2 and _ENDS_INSIDE_QUOTES.fullmatch(line):
-            held = [line]
-        else:
-            yield line
-    yield from held
+    for records in filter(len, blocks):
+        yield {"first_pos": first_pos, "records": pa.ListArray.from_arrays([0, len(records)], records)}
+        first_pos += len(records)
+
+
+def record_blocks(content: BinaryIO, ahead: BinaryIO) -> Iterator[pa.Array]:
+    """The non-empty records of a stream, without their line endings. Where quoting is broken, each line stands alone.
+
+    ``ahead`` is a second handle on the same bytes. It finds out whether a quote that is open at the end of a chunk
+    ever closes, so a field may have any length, and yet a stray quote does not pull the whole stream into memory.
+    """
+    while chunk := _whole_lines(content):
+        ends, open_since = _record_ends(chunk)
+        if open_since is not None and (rest := _rest_of_record(ahead, content.tell())):
+            chunk += content.read(rest)
+            ends = np.append(ends[ends <= open_since], len(chunk))
+        yield _records(chunk, ends)
+
+
+def _whole_lines(stream: BinaryIO) -> bytes:
+    return stream.read(CHUNK_BYTES) + stream.readline()
+
+
+def _record_ends(chunk: bytes) -> tuple[np.ndarray, int | None]:
+    """Where the records end, and where the one begins that is still inside quotes at the end, if any.
+
+    Only a line with an odd number of quotes can begin a record of several lines, so no other is looked at.
+    """
+    data = np.frombuffer(chunk, np.uint8)
+    bounds = np.concatenate([[0], np.flatnonzero(data[:-1] == ord("\n")) + 1, [len(data)]])
+    begins, ends = bounds[:-1], bounds[1:]
+    ends_a_record, done = np.ones(len(ends), bool), 0
+    for line in np.flatnonzero(np.bitwise_xor.reduceat(data == ord('"'), begins)):
+        if begins[line] < done:
+            continue
+        if record := _SOUND.match(chunk, begins[line]):
+            done = record.end()
+            ends_a_record[line : np.searchsorted(ends, done)] = False
+        elif _ENDS_INSIDE_QUOTES.match(chunk, begins[line]):
+            return ends[ends_a_record], begins[line]
+    return ends[ends_a_record], None
+
+
+def _rest_of_record(ahead: BinaryIO, position: int) -> int:
+    """How many more bytes a record has that is inside quotes at a position; 0 if it never ends soundly."""
+    # Seeking within an uncompressed member loses its place in some Python versions.
+    while ahead.read(min(position - ahead.tell(), CHUNK_BYTES)):
+        pass
+    length = 0
+    while chunk := _whole_lines(ahead):
+        if record := _SOUND.match(b'"' + chunk):
+            return length + record.end() - 1
+        if not _ENDS_INSIDE_QUOTES.match(b'"' + chunk):
+            break
+        length += len(chunk)
+    return 0
+
+
+def _records(chunk: bytes, ends: np.ndarray) -> pa.Array:
+    data, begins = np.frombuffer(chunk, np.uint8), np.append(0, ends[:-1])
+    for ending in b"\n\r":
+        ends = ends - ((ends > begins) & (data[ends - 1] == ending))
+    offsets = np.column_stack([begins, ends]).ravel().astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(chunk)]
+    records_and_endings = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return records_and_endings.take(2 * np.flatnonzero(ends > begins))
 
 
 def extract_members(landing: str, archive: dict) -> Iterator[dict]:
     """Write an archive's files into a folder of its own under ``landing``; one row per file, or one fault."""
-    if (source := _open(archive)) is None:
-        yield {"fault": "no_content"}
+    source, fault = _open(archive)
+    if fault:
+        yield {"fault": fault}
         return
     with source:
-        packed = _verified(source, lambda name: not name.endswith("/"))
-        if packed is None:
+        try:
+            opened, members = _verified_files(source)
+        except _Damaged:
             yield {"fault": "damaged"}
             return
-        opened, members = packed
         for number, member in enumerate(members):
             # Member names are untrusted. A flat, numbered name can neither leave the folder nor collide.
             name = re.sub(r"[^A-Za-z0-9._-]", "_", member.filename)[-150:]
             path = f"{landing}/{archive['archive_id']}/{number:05d}-{member.CRC:08x}-{name}"
             with opened.open(member) as content:
-                _write_once(content, path)
+                write_once(content, path)
             with _open_path(path) as landed:
                 digest = hashlib.file_digest(landed, "sha256").hexdigest()
                 size = landed.tell()
             yield {"member_path": member.filename, "landed_path": path, "byte_count": size, "sha256": digest}
 
 
-def _write_once(content: BinaryIO, uri: str) -> None:
+def _verified_files(source: BinaryIO) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]:
+    """The archive and its files, with all checksums tested, so that either all of them land or none."""
+    with _noticing_damage():
+        opened = zipfile.ZipFile(source)
+        members = [member for member in opened.infolist() if not member.filename.endswith("/")]
+        for member in members:
+            with opened.open(member) as content:
+                while content.read(CHUNK_BYTES):
+                    pass
+    return opened, members
+
+
+def write_once(content: BinaryIO, uri: str) -> None:
     """Write a file unless it is there. It gets its name only when complete, so a lost task leaves no part of it."""
     files, path = _locate(uri)
     if files.get_file_info(path).is_file:
@@ -148,32 +250,14 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _open_path(uri: str) -> BinaryIO:
     files, path = _locate(uri)
-    return io.BufferedReader(files.open_input_file(path), CHUNK_BYTES)
-
+    return io.BufferedReader(files.open_input_file(path), 4 * CHUNK_BYTES)
 
-def _open(archive: dict) -> BinaryIO | None:
-    if archive.get("zip_path") is not None:
-        return _open_path(archive["zip_path"])
-    return None if archive["zip_bytes"] is None else io.BytesIO(archive["zip_bytes"])
 
-
-def _verified(source: BinaryIO, wanted: Callable[[str], bool]) -> tuple[zipfile.ZipFile, list] | None:
-    """The archive and its wanted members, or None if it is damaged.
-
-    Checksums are tested first, so that an archive gives either all of its rows or none.
-    """
-    try:
-        opened = zipfile.ZipFile(source)
-        members = [member for member in opened.infolist() if wanted(member.filename)]
-        for member in members:
-            with opened.open(member) as content:
-                while content.read(CHUNK_BYTES):
-                    pass
-    except _DAMAGE:
-        return None
-    except OSError as error:
-        # That is how bzip2 reports damage. Trouble with the storage must fail the task, so that it is retried.
-        if str(error) == "Invalid data stream":
-            return None
-        raise
-    return opened, members
+def _open(archive: dict) -> tuple[BinaryIO | None, str | None]:
+    """An archive's bytes, or else the fault that says why it has none."""
+    if not archive["zip_path"]:
+        return (None, "no_content") if archive["zip_bytes"] is None else (io.BytesIO(archive["zip_bytes"]), None)
+    files, path = _locate(archive["zip_path"])
+    if not (found := files.get_file_info(path)).is_file:
+        return None, "absent"
+    return (_open_path(archive["zip_path"]), None) if found.size else (None, "no_content")

@@ -6,6 +6,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matching_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The full paths of the files that a glob pattern matches, with the millisecond of their last change."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return {entry.getPath().toString(): entry.getModificationTime() for entry in found if entry.isFile()}
+
+
 class Folder:
     """A folder, reached with Spark's own file-system settings and credentials."""
 
@@ -28,10 +40,20 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern, relative to the folder."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
-        found = self._files.globStatus(self._path(f"{literal}/{pattern}")) or []
+        found = self._files.globStatus(self._path(f"{escape_glob(self.uri)}/{pattern}")) or []
         return sorted(entry.getPath().toString().removeprefix(f"{self.uri}/") for entry in found)
 
+    def walk(self) -> dict[str, int]:
+        """The relative paths of all files at any depth, with the millisecond of their last change.
+
+        Like Spark's readers, this leaves out names that begin with a dot or an underscore.
+        """
+        listing, found = self._files.listFiles(self._path(self.uri), True), {}
+        while listing.hasNext():
+            entry = listing.next()
+            found[entry.getPath().toString().removeprefix(f"{self.uri}/")] = entry.getModificationTime()
+        return {name: changed for name, changed in sorted(found.items()) if not re.search(r"(^|/)[._]", name)}
+
     def size(self, name: str) -> int:
         """The number of bytes in a file or subfolder."""
         return self._files.getContentSummary(self._path(self.child(name))).getLength()

@@ -2,13 +2,15 @@
 
 import hashlib
 import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake import schemas
 from registry_lake.schemas import COLUMNS, MONTH, TableSpec
-from registry_lake.storage.monthly import MonthlyTable
+from registry_lake.storage.files import escape_glob
+from registry_lake.storage.monthly import MonthlyTable, run_name
 
 
 class Lake:
@@ -61,7 +63,10 @@ def catalog_name(table: MonthlyTable, prefix: str = "") -> str:
 
 
 def declare(table: MonthlyTable, prefix: str = "") -> None:
-    """Make a table available to SQL, with its comments. Declaring it again registers its new months."""
+    """Make a table available to SQL, with its comments. Declaring it again registers its new months.
+
+    The table shows every file. The view of the same name with ``_committed`` shows what the library's readers do.
+    """
     spark, spec, name = table.spark, table.spec, catalog_name(table, prefix)
     columns = ", ".join(
         f"{column} {COLUMNS[column][0]} COMMENT {_quoted(COLUMNS[column][1])}" for column in (*spec.columns, MONTH)
@@ -75,6 +80,20 @@ def declare(table: MonthlyTable, prefix: str = "") -> None:
     if partitions := " ".join(f"PARTITION ({MONTH} = {_quoted(month)})" for month in table.months()):
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
     spark.catalog.refreshTable(name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name.removesuffix('`')}_committed` AS {_committed_rows(table, name)}")
+
+
+def _committed_rows(table: MonthlyTable, name: str) -> str:
+    """SQL for the rows of finished loads whose stamp is not retired. It consults the markers whenever it runs."""
+    markers = f"text.`{escape_glob(table.marker_path).replace('`', '``')}`"
+    load = "substring_index(value, '.', 1)"
+    run = f"rpad(translate(string({table.spec.stamp}), ' -:.', 'T'), {len(run_name(datetime.max))}, '0')"
+    return f"""
+        SELECT * FROM {name}
+        WHERE substring_index(_metadata.file_name, '-', 1)
+            IN (SELECT {load} FROM {markers} WHERE value LIKE '%.finished')
+        AND {run} NOT IN (SELECT {load} FROM {markers} WHERE value LIKE '%.retired')
+    """
 
 
 def describe(table: MonthlyTable, prefix: str = "") -> DataFrame:

@@ -6,8 +6,8 @@ the load has finished. Readers open only the files of finished loads, and can op
 without touching the rest. Different loads may be written one after another, never at the same time.
 """
 
+import re
 import secrets
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ from registry_lake.storage.files import Folder
 from registry_lake.storage.tally import Tally
 
 _RUN_NAME = "%Y%m%dT%H%M%S%f"
+# The files that this process has written, by table and load. No other file of a table is ever deleted.
+_OWN_FILES: dict[tuple[str, str], list[str]] = {}
 
 
 def run_name(stamp: datetime) -> str:
@@ -36,11 +38,11 @@ class MonthlyTable:
         self.spec = spec
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
-        self._own_loads: set[str] = set()
+        self.marker_path = self._folder.child("_loads")
 
     def create(self) -> None:
-        """Make the table's folder if it is missing."""
-        self._folder.create()
+        """Make the table's folder, and that of its markers, if they are missing."""
+        Folder(self.spark, self.marker_path).create()
 
     def append(self, rows: DataFrame, load: str) -> int:
         """Add a load unless it has finished before, and return the number of rows written.
@@ -50,14 +52,13 @@ class MonthlyTable:
         if self.has_finished(load):
             return 0
         rows = rows.select(*self.spec.columns, month_label(F.col(self.spec.stamp)).alias(MONTH))
-        if not self._folder.exists(f"_loads/{load}.started"):
-            self._folder.touch(f"_loads/{load}.started")
-            self._own_loads.add(load)
-        elif self.files_of(load):
+        self._mark(load, "started")
+        if earlier_files := set(self.files_of(load)):
             rows = self._missing_rows(rows, load)
         tally = Tally()
         self.write_files(tally.watch(rows, rows=F.count("*")), load)
-        self._folder.touch(f"_loads/{load}.finished")
+        _OWN_FILES[self.path, load] = [name for name in self.files_of(load) if name not in earlier_files]
+        self._mark(load, "finished")
         return tally.totals()["rows"]
 
     def write_files(self, rows: DataFrame, load: str) -> None:
@@ -73,7 +74,7 @@ class MonthlyTable:
         """Finish a load that has nothing to write."""
         if self.files_of(load):
             raise ChangedInput(load, self.path)
-        self._folder.touch(f"_loads/{load}.finished")
+        self._mark(load, "finished")
 
     def has_finished(self, load: str) -> bool:
         """Whether the load is complete."""
@@ -81,7 +82,11 @@ class MonthlyTable:
 
     def finished_loads(self) -> set[str]:
         """The loads that readers see."""
-        return self._marked("finished") - self._marked("retired")
+        return self._marked("finished") - self.retired_loads()
+
+    def retired_loads(self) -> set[str]:
+        """The names of the stamps that were taken out."""
+        return self._marked("retired")
 
     def unfinished_loads(self) -> set[str]:
         """The loads that are being written or were interrupted."""
@@ -97,51 +102,68 @@ class MonthlyTable:
 
     def read(self, month: str | None = None) -> DataFrame:
         """The rows of all finished loads, or those of one month, whose folder is then the only one listed."""
-        rows = self._read_files(self.finished_loads(), month)
-        retired = [stamp_literal(datetime.strptime(name, _RUN_NAME)) for name in self._marked("retired")]
+        # A load that finishes while the files are being listed may be listed in part, and so is left out.
+        finished = self.finished_loads()
+        rows = self._read_files("*", month)
+        if hidden := self._marked("started") - finished:
+            rows = rows.where(~F.substring_index(F.col("_metadata.file_name"), "-", 1).isin(sorted(hidden)))
+        return self.without_retired(rows)
+
+    def without_retired(self, rows: DataFrame) -> DataFrame:
+        """Those of any rows whose stamp the table has not retired."""
+        retired = [stamp_literal(datetime.strptime(name, _RUN_NAME)) for name in self.retired_loads()]
         return rows.where(~F.col(self.spec.stamp).isin(retired)) if retired else rows
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one load; none unless it has finished."""
-        return self._read_files(self.finished_loads() & {load})
+        return self._read_files(load if load in self.finished_loads() else None)
 
     def snapshot(self, instant: datetime | None = None) -> DataFrame:
-        """The rows with the greatest stamp at or before an instant; without one, the newest rows."""
+        """The rows with the greatest stamp at or before an instant; without one, the newest rows.
+
+        A run that finished without rows counts too, so a table that it emptied does not show the run before.
+        """
         finished = self.finished_loads()
         stamp = instant if instant and run_name(instant) in finished else self._newest_stamp(instant)
+        runs = [datetime.strptime(load, _RUN_NAME) for load in finished if re.fullmatch(r"\d{8}T\d{12}", load)]
+        stamp = max((each for each in (stamp, *runs) if each and each <= (instant or each)), default=None)
         if stamp is None:
-            return self._read_files([])
+            return self._read_files(None)
         if run_name(stamp) in finished:
-            return self._read_files([run_name(stamp)], f"{stamp:%Y_%m}")
+            return self._read_files(run_name(stamp), f"{stamp:%Y_%m}")
         return self.read(f"{stamp:%Y_%m}").where(F.col(self.spec.stamp) == stamp_literal(stamp))
 
     def retire(self, stamp: datetime) -> None:
-        """Take a snapshot out of the table, in one step that rewrites and endangers no other row.
+        """Take the rows of a stamp out of the table, in one step that rewrites and endangers no other row.
 
-        Its files are deleted if this very object wrote them. Files of earlier runs are never deleted by the
+        Their files are deleted if this very process wrote them. Files of earlier runs are never deleted by the
         library; ``expired_files`` lists them for whoever manages the storage.
         """
         load = run_name(stamp)
-        self._folder.touch(f"_loads/{load}.retired")
-        if load in self._own_loads:
-            for name in self.files_of(load):
-                self._folder.remove_own(name)
+        self._mark(load, "retired")
+        for name in _OWN_FILES.pop((self.path, load), []):
+            self._folder.remove_own(name)
 
     def expired_files(self) -> list[str]:
         """The files that hold nothing but retired rows."""
-        return [self._folder.child(name) for load in sorted(self._marked("retired")) for name in self.files_of(load)]
+        return [self._folder.child(name) for load in sorted(self.retired_loads()) for name in self.files_of(load)]
+
+    def _mark(self, load: str, state: str) -> None:
+        """Leave a marker. It holds its own name, because SQL sees no empty files."""
+        if not self._folder.exists(f"_loads/{load}.{state}"):
+            self._folder.write(f"_loads/{load}.{state}", f"{load}.{state}".encode())
 
     def _marked(self, state: str) -> set[str]:
         markers = self._folder.glob(f"_loads/*.{state}")
         return {name.removeprefix("_loads/").removesuffix(f".{state}") for name in markers}
 
-    def _read_files(self, loads: Collection[str], month: str | None = None) -> DataFrame:
+    def _read_files(self, load: str | None, month: str | None = None) -> DataFrame:
+        """The files of one load, of all for ``*``, or of none for None."""
         reader = self.spark.read.schema(schema_of(*self.spec.columns, MONTH))
         partition = f"{MONTH}={month}" if month else ""
-        if not (loads and self._folder.exists(partition)):
+        if not (load and self._folder.exists(partition)):
             return reader.parquet()
-        pattern = "{" + ",".join(sorted(loads)) + "}-*"
-        return reader.option("basePath", self.path).parquet(self._folder.child(partition), pathGlobFilter=pattern)
+        return reader.option("basePath", self.path).parquet(self._folder.child(partition), pathGlobFilter=f"{load}-*")
 
     def _newest_stamp(self, instant: datetime | None) -> datetime | None:
         months = [month for month in self.months() if instant is None or month <= f"{instant:%Y_%m}"]
@@ -151,7 +173,7 @@ class MonthlyTable:
         return None
 
     def _missing_rows(self, rows: DataFrame, load: str) -> DataFrame:
-        present = self._read_files([load])
+        present = self._read_files(load)
         if not present.exceptAll(rows).isEmpty():
             raise ChangedInput(load, self.path)
         return rows.exceptAll(present)

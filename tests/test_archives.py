@@ -1,10 +1,12 @@
 """ZIP archives and extract files. The damaged archives and broken lines are made up."""
 
 import hashlib
+import io
 import zipfile
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from registry_lake.loading import queries as loading
 from registry_lake.loading.queries import DEFAULT_STAMP
@@ -12,6 +14,8 @@ from registry_lake.plans import gold
 from registry_lake.schemas import BRONZE_COMPANIES, BRONZE_PARTNERS, COMPANY_LAYOUT
 from registry_lake.sources import delimited, zip_tasks
 from registry_lake.sources import queries as sources
+from registry_lake.sources.archives import list_archives, members
+from registry_lake.sources.datasets import read_table
 from registry_lake.storage.results import read_published
 from registry_lake.streaming.queries import stream_archive_ingest
 from tests import plain_python
@@ -123,24 +127,70 @@ def test_member_names_can_neither_leave_the_landing_folder_nor_collide(spark, da
     assert sorted(path.read_text() for path in (tmp_path / "out/landing/1").iterdir()) == sorted(names)
 
 
+def records_of(content):
+    """The records of an archive, or None if it is faulty."""
+    archive = {"kind": "empresas", "zip_bytes": content, "zip_path": None}
+    described, *listed = zip_tasks.list_members({"empresas": ".EMPRECSV"}, False, archive)
+    blocks = [block for member in listed for block in zip_tasks.read_member({**archive, **member})]
+    if any(row.get("fault") for row in (described, *blocks)):
+        return None
+    return [record for block in blocks for record in block["records"].flatten().to_pylist()]
+
+
 @pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
 def test_no_corruption_raises_or_lets_altered_records_through(compression):
     text = "".join(f"{number};NAME\n" for number in range(20))
     sound = zipped({"a.EMPRECSV": text}, compression)
     flipped = [sound[:place] + bytes([byte ^ 0x55]) + sound[place + 1 :] for place, byte in enumerate(sound)]
+    assert records_of(sound) == text.encode().split()
     for content in flipped + [sound[:length] for length in range(len(sound))]:
-        _, *blocks = zip_tasks.read_blocks({"empresas": ".EMPRECSV"}, {"kind": "empresas", "zip_bytes": content})
-        assert [block["records"] for block in blocks] in ([], [text.encode().split()])
+        assert records_of(content) in (None, text.encode().split())
+
+
+def test_one_damaged_member_voids_its_whole_archive(spark, dataset):
+    texts = {"a.EMPRECSV": "1;SOUND\n2;;;;;;;LONG", "b.EMPRECSV": "3;ALTERED\n" + "4;FILLER\n" * 100_000}
+    altered = zipped(texts, zipfile.ZIP_STORED).replace(b"ALTERED", b"ALTERES")
+    folder = dataset(zip_archives=delivered(("empresas", altered), ("empresas", zipped({"c.EMPRECSV": "5;KEPT"}))))
+    assert [row.cnpj for row in loading.bronze_companies(spark, folder).collect()] == ["5"]
+    assert loading.bronze_quarantine(spark, folder).isEmpty()
+    audited = [(1, "damaged", 0, 0, 0, 0, None), (2, "ok", 1, 1, 1, 0, None)]
+    assert bag(sources.archive_audit(spark, folder)) == bag(audited)
+
+
+@pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_a_broken_quote_does_not_swallow_the_following_records(monkeypatch, compression):
+    text = '1;5" PIPES\n"2";"CUT\n"3";"OK"\n4;"TWO\r\n\n""LINES";"AND\nMORE"\r\n5;"OPEN\n6;X'
+    expected = [b'1;5" PIPES', b'"2";"CUT', b'"3";"OK"', b'4;"TWO\r\n\n""LINES";"AND\nMORE"', b'5;"OPEN', b"6;X"]
+    for chunk_bytes in range(1, 2 * len(text) + 3):
+        monkeypatch.setattr(zip_tasks, "CHUNK_BYTES", chunk_bytes)
+        assert records_of(zipped({"z.TXT": "first", "a.EMPRECSV": f"{text}\n{text}"}, compression)) == expected * 2
+
+
+def test_a_field_may_have_any_number_of_line_breaks(spark, dataset):
+    name = "A" + "LINE\n" * 150_000 + "Z"
+    folder = dataset(zip_archives=delivered(("empresas", zipped({"a.EMPRECSV": f'1;FIRST\n2;"{name}"\n3;LAST'}))))
+    loaded = loading.bronze_companies(spark, folder).select("source_pos", "razao_social")
+    assert bag(loaded) == bag([(1, "FIRST"), (2, name), (3, "LAST")])
+
+
+def test_a_quote_that_never_closes_is_not_held_in_memory():
+    content = b'1;"OPEN\n' + b"2;PLAIN\n" * 500_000
+    blocks = list(zip_tasks.record_blocks(io.BytesIO(content), io.BytesIO(content)))
+    assert sum(map(len, blocks)) == 500_001 and max(map(len, blocks)) <= zip_tasks.CHUNK_BYTES // 8 + 1
 
 
-def test_a_broken_quote_does_not_swallow_the_following_records():
-    lines = [b'1;5" PIPES\n', b'"2";"CUT\n', b'"3";"OK"\n', b'4;"TWO\r\n', b"\n", b'""LINES"\r\n', b'5;"OPEN\n', b"6;X"]
-    expected = [b'1;5" PIPES', b'"2";"CUT', b'"3";"OK"', b'4;"TWO\r\n\n""LINES"', b'5;"OPEN', b"6;X"]
-    assert list(zip_tasks.split_records(lines)) == expected
+@pytest.mark.parametrize("as_file", [False, True])
+def test_the_members_of_one_archive_are_read_by_several_tasks(spark, dataset, as_if_large, tmp_path, as_file):
+    content = zipped({f"{number}.EMPRECSV": f"{number};NAME" for number in range(12)})
+    (tmp_path / "Empresas.zip").write_bytes(content)
+    table = read_table(spark, dataset(zip_archives=delivered(("empresas", content))), "zip_archives")
+    listed = members(list_archives(spark, str(tmp_path)) if as_file else table, [COMPANY_LAYOUT])
+    tasks = listed.withColumn("task", F.spark_partition_id()).where("member_path IS NOT NULL").collect()
+    assert len(tasks) == 12 and len({row.task for row in tasks}) > 3
 
 
 def test_records_are_numbered_across_blocks(spark, dataset):
-    count = 2 * zip_tasks.RECORDS_PER_BLOCK + 5
+    count = zip_tasks.CHUNK_BYTES // 5
     text = "".join(f'{number};"A\nB"\n\n' for number in range(1, count + 1))
     folder = dataset(zip_archives=delivered(("empresas", zipped({"a.EMPRECSV": text}))))
     loaded = loading.bronze_companies(spark, folder)

@@ -1,14 +1,18 @@
 """Reads and writes over JDBC, against an embedded database."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from registry_lake.errors import RunStopped
 from registry_lake.sources import database as jdbc
 from registry_lake.sources import queries
+from registry_lake.sources.datasets import current_silver, read_table
+from registry_lake.sources.publishing import gold_publication
 from tests.helpers import assert_matches_sql, bag
 
 KEY = ["company", "document"]
@@ -44,6 +48,47 @@ def test_key_ranges_share_out_a_huge_company(spark, database, rows):
     assert max(row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()) < rows.count() / 6
 
 
+@pytest.mark.parametrize("columns", ["*", '"data_ingestao"', '"cnpj"', "COUNT(*) AS n"])
+def test_any_query_is_read_alike_in_one_slice_and_in_eight(spark, awkward, database, columns):
+    query = f"SELECT {columns} FROM bronze_empresas"
+    whole = queries.database_query_scan(spark, awkward, replace(database, connections=1), query)
+    sliced = jdbc.read_query(spark, database, query)
+    assert bag(sliced) == bag(whole) and whole.rdd.getNumPartitions() == 1
+
+
+def test_the_plain_company_query_is_read_in_parallel(spark, sample, database):
+    rows = queries.database_query_scan(spark, sample, database)
+    assert max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()) < rows.count() / 2
+    halves = ['"natureza_juridica" IS NULL', '"natureza_juridica" IS NOT NULL']
+    assert bag(jdbc.read_query(spark, database, queries.COMPANY_QUERY, predicates=halves)) == bag(rows)
+    assert len(jdbc.key_ranges(read_table(spark, sample, "bronze_empresas"), ["source_file"], 8)) > 3
+
+
+def test_a_stop_keeps_whole_transactions_of_bounded_size(spark, database, rows, monkeypatch):
+    monkeypatch.setattr(jdbc, "BATCH_ROWS", 150)
+    serial, ranges, stored = replace(database, connections=1), jdbc.key_ranges(rows, KEY, 2), []
+
+    def stop_once():
+        stored.append(jdbc.read_ranges(spark, database, "stakes", ranges).count())
+        if len(stored) == 1:
+            raise RunStopped
+
+    with pytest.raises(RunStopped):
+        jdbc.insert_missing(serial, "stakes", rows, KEY, ranges, stop_once)
+    assert jdbc.insert_missing(serial, "stakes", rows, KEY, ranges, stop_once) == 253
+    assert stored == [150, 300, 403]
+
+
+def test_publishing_a_later_run_leaves_the_earlier_one_unchanged(spark, awkward, database):
+    earlier = bag(queries.database_gold_publish(spark, awkward, database))
+    companies, partners = current_silver(spark, awkward)
+    later = gold_publication(database, companies, partners.limit(0), datetime(2025, 9, 7, 0, 30))
+    assert later.send() == ("gold_empresas", len(earlier), len(earlier))
+    assert bag(later.read_back().where(F.month("data_analise") == 1)) == earlier
+    assert {row.data_analise for row in later.read_back().collect()} >= {datetime(2025, 9, 7, 0, 30)}
+    assert bag(jdbc.read_query(spark, database, "SELECT * FROM silver_empresas")) == bag(companies)
+
+
 def test_a_write_survives_a_task_that_is_repeated_after_its_commit(spark, database, rows, monkeypatch):
     append = jdbc.append
 
@@ -65,7 +110,7 @@ def test_other_database_errors_stop_the_job(spark, database, rows):
         jdbc.read_query(spark, database, "SELECT * FROM missing", "amount")
 
 
-@pytest.mark.parametrize("name", ["database_query_scan", "database_batch_sink"])
+@pytest.mark.parametrize("name", ["database_query_scan", "database_batch_sink", "database_gold_publish"])
 def test_the_session_names_the_database_and_publishing_twice_adds_nothing(spark, awkward, database, settings, name):
     settings({f"{jdbc.SETTINGS_PREFIX}url": database.url, f"{jdbc.SETTINGS_PREFIX}connections": "2"})
     assert jdbc.Database.from_session(spark) == replace(database, connections=2)

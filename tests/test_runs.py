@@ -6,14 +6,17 @@ from datetime import datetime
 import pytest
 
 from registry_lake import cli
-from registry_lake.errors import FaultyArchives, UnconvertibleValues, UnfinishedStage
-from registry_lake.loading import queries
-from registry_lake.loading.recovery import RunStopped, StoppingTable, rows_behind_gold
+from registry_lake.errors import FaultyArchives, RunStopped, UnconvertibleValues, UnfinishedStage
+from registry_lake.loading import gate, queries
+from registry_lake.loading.recovery import StoppingTable, rows_behind_gold
 from registry_lake.loading.runs import STAGES, backfill, run_archives, run_records
 from registry_lake.plans import gold
 from registry_lake.rules import Rules
+from registry_lake.sources.archives import UNRECOGNISED, named_archives
+from registry_lake.sources.database import SETTINGS_PREFIX, Database
 from registry_lake.sources.datasets import read_layer
 from registry_lake.storage.lake import Lake
+from registry_lake.storage.results import read_published
 from tests.helpers import assert_matches_sql, bag, data_files, zipped
 
 JANUARY, FEBRUARY = datetime(2025, 1, 15, 12), datetime(2025, 2, 15, 12)
@@ -119,6 +122,7 @@ def test_rules_are_settings(run, lake):
 @pytest.mark.parametrize(
     "content, error",
     [
+        (b"", FaultyArchives),
         (b"cut off", FaultyArchives),
         (zipped({"LEIAME.TXT": ""}), FaultyArchives),
         (zipped({"b.EMPRECSV": "00000006;F;2062;49;1.000,50;01;"}), UnconvertibleValues),
@@ -132,6 +136,62 @@ def test_a_strict_run_stops_and_leaves_no_rows(run, lake, inbox, content, error)
     assert lake.gold_companies.read().isEmpty()
 
 
+@pytest.mark.parametrize("new_name, complaint", [("2025_Socios0.zip", "known kind"), ("Socios0.part", "kind socios")])
+def test_a_strict_run_needs_a_recognised_archive_of_each_kind(run, lake, inbox, new_name, complaint):
+    (inbox / "Socios 0.zip").rename(inbox / new_name)
+    with pytest.raises(FaultyArchives, match=complaint):
+        run(strict=True)
+    assert lake.gold_companies.read().isEmpty()
+
+
+def test_a_lenient_run_reports_empty_and_unrecognised_archives(run, lake, inbox):
+    (inbox / "Socios1.ZIP").write_bytes(b"")
+    (inbox / "2025_Socios0.zip").write_bytes(zipped({"a.SOCIOCSV": PARTNERS}))
+    assert [stage.faulty_archives for stage in run(only=["bronze_partners"])] == [1]
+    faults = {"socios": ("Socios1.ZIP", "no_content"), UNRECOGNISED: ("2025_Socios0.zip", UNRECOGNISED)}
+    for kind, fault in faults.items():
+        assert bag(lake.faulty_archives(kind).read().select("archive_name", "fault")) == bag([fault])
+
+
+def test_the_gate_gives_every_reason_and_lets_nothing_through(spark, lake, inbox):
+    faulty = {
+        "no_content": b"",
+        "damaged": b"cut off",
+        "missing_member": zipped({"a.SOCIOCSV": PARTNERS}),
+        "empty": zipped({"a.EMPRECSV": "\n\r\n"}),
+    }
+    for name, content in faulty.items():
+        (inbox / name).write_bytes(content)
+    patterns = [f"{inbox}/{name}" for name in ("Empresas*", "Empresas0.zip", "absent", *faulty)]
+    with pytest.raises(gate.RefusedDelivery, match="no file of kind socios") as refusal:
+        gate.admit(lake, named_archives(spark, {"empresas": patterns}), JANUARY)
+    assert refusal.value.inspection.files == {"empresas": 6, "socios": 0}
+    reported = read_published(spark, f"{lake.root}/refused").collect()
+    reasons = {row.archive_name.rpartition("/")[2]: row.status for row in reported}
+    assert reasons == {name: name for name in ("absent", *faulty)}
+    assert not any(table.finished_loads() for table in lake.tables)
+
+
+def test_admitting_withdrawing_and_publishing_from_the_command_line(spark, inbox, lake, settings, capsys):
+    def printed(*arguments):
+        cli.main(list(map(str, arguments)))
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    partners = (inbox / "Socios 0.zip").rename(inbox / "Empresas by name only")
+    admit = ["admit", lake.root, "--stamp", JANUARY.isoformat(), "--companies", inbox / "*.zip", "--partners"]
+    with pytest.raises(SystemExit, match="absent"):
+        printed(*admit, inbox / "Socios*")
+    assert len(printed(*admit, partners)) == 5 and report(lake) == REPORT
+
+    settings({f"{SETTINGS_PREFIX}url": Database.embedded(spark).url})
+    for inserted in (4, 0):
+        sent = printed("publish", lake.root)
+        assert [(table["rows_offered"], table["rows_inserted"]) for table in sent] == [(4, inserted)] * 2
+    withdrawn = printed("withdraw", lake.root, JANUARY.isoformat(), "--stamp", FEBRUARY.isoformat())
+    assert withdrawn == [{"bronze_companies": 6, "bronze_partners": 8}]
+    assert report(lake) == [] and report(lake, JANUARY) == REPORT
+
+
 def test_a_lenient_run_reports_what_it_could_not_use(run, lake, inbox):
     (inbox / "Empresas1.zip").write_bytes(b"cut off")
     (inbox / "Empresas2.zip").write_bytes(zipped({"b.EMPRECSV": '6;F;206-2;49;1.000,50\n7;G;;;;;;\n8;5" PIPES'}))

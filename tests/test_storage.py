@@ -9,19 +9,22 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from registry_lake.errors import ChangedInput, RegistryError
+from registry_lake.errors import ChangedInput, RegistryError, RunStopped
 from registry_lake.functions.stamps import stamp_literal
 from registry_lake.loading import queries as loading
-from registry_lake.loading.imports import append_loads, import_history
-from registry_lake.loading.recovery import RunStopped, StoppingTable
+from registry_lake.loading.imports import append_loads, append_valid_loads, import_history
+from registry_lake.loading.recovery import StoppingTable
 from registry_lake.maintenance import queries as maintenance
 from registry_lake.maintenance.merges import ROSTER_ATTRIBUTES, start_table, upsert_companies
 from registry_lake.maintenance.retention import keep_month_ends
+from registry_lake.maintenance.rollback import withdraw_load
 from registry_lake.operators.snapshots import snapshot_at
 from registry_lake.plans import gold
-from registry_lake.schemas import GOLD_COMPANIES, PARTNER_KEY, SILVER_PARTNERS, schema_of
+from registry_lake.rules import Rules
+from registry_lake.schemas import BRONZE_COMPANIES, COLUMNS, GOLD_COMPANIES, PARTNER_KEY, SILVER_PARTNERS, schema_of
 from registry_lake.sources.datasets import current_companies, read_table
 from registry_lake.storage.keyed import DELETED, KeyedTable
+from registry_lake.storage.lake import Lake
 from registry_lake.storage.monthly import MonthlyTable
 from registry_lake.storage.results import publish, read_published
 from registry_lake.storage.scratch import Scratch, shared_folder
@@ -39,6 +42,12 @@ def table(spark, tmp_path):
     return MonthlyTable(spark, str(tmp_path), SILVER_PARTNERS)
 
 
+@pytest.fixture
+def new_process(monkeypatch):
+    """Forget which files have been written so far, as a later run would."""
+    return lambda: monkeypatch.setattr("registry_lake.storage.monthly._OWN_FILES", {})
+
+
 def failing_in_one_task(rows):
     return rows.repartition(4).where(F.assert_true(F.spark_partition_id() < 3).isNull())
 
@@ -111,8 +120,9 @@ def test_retention_frees_its_own_files_and_touches_no_kept_one(spark, table, his
 
 
 @pytest.mark.parametrize("store, expired", [(append_loads, 2), (import_history, 0)])
-def test_retention_deletes_no_file_of_an_earlier_run(spark, table, history, tmp_path, store, expired):
+def test_retention_deletes_no_file_of_an_earlier_run(spark, table, history, tmp_path, new_process, store, expired):
     store(MonthlyTable(spark, table.path, table.spec), history)
+    new_process()
     before = data_files(tmp_path)
     verdicts = keep_month_ends(table)
     assert table.read().count() == sum(row.rows_before for row in verdicts.where("kept").collect())
@@ -120,6 +130,86 @@ def test_retention_deletes_no_file_of_an_earlier_run(spark, table, history, tmp_
     assert len(table.expired_files()) == expired
 
 
+def test_retention_after_a_stop_leaves_the_files_of_an_unbroken_job(spark, awkward, history, tmp_path):
+    append_loads(Lake(spark, f"{tmp_path}/stopped").silver_partners, history)
+    for name in ("stopped", "unbroken"):
+        verdicts = maintenance.snapshot_retention(spark, awkward, f"{tmp_path}/{name}")
+        assert_matches_sql(verdicts, "snapshot_retention", awkward)
+    stopped, unbroken = (spark.read.parquet(f"{tmp_path}/{name}/silver/socios") for name in ("stopped", "unbroken"))
+    assert bag(stopped) == bag(unbroken) and stopped.count() < history.count()
+
+
+def test_the_committed_view_shows_what_the_library_reads(spark, awkward, history, tmp_path, new_process):
+    loading.layer_tables(spark, awkward, f"{tmp_path}/a lake", prefix="view_")
+    new_process()
+    table = Lake(spark, f"{tmp_path}/a lake").silver_partners
+    keep_month_ends(table)
+    with pytest.raises(RunStopped):
+        StoppingTable(spark, table.path, table.spec).append(history, "torn")
+    spark.catalog.refreshTable("view_silver.socios")
+    assert bag(spark.table("view_silver.socios_committed")) == bag(table.read())
+    assert spark.read.parquet(*table.expired_files()).count() == history.count() - table.read().count() > 0
+    assert spark.table("view_gold.empresas_committed").isEmpty()
+
+
+def test_validated_loads_take_as_many_jobs_for_a_thousand_stamps_as_for_five(spark, tmp_path):
+    def jobs(stamps):
+        stamp = stamp_literal(datetime(2024, 1, 31, 23)) + F.make_dt_interval(mins=(F.col("id") % stamps).cast("int"))
+        fields = {name: F.lit(None).cast(COLUMNS[name][0]) for name in BRONZE_COMPANIES.fields}
+        cnpj = F.when(F.col("id") % 5 > 0, F.col("id").cast("string"))
+        rows = spark.range(1000).withColumns({**fields, "cnpj": cnpj, "data_ingestao": stamp})
+        table = MonthlyTable(spark, f"{tmp_path}/{stamps}", BRONZE_COMPANIES)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{stamps} stamps")
+        append_valid_loads(table, rows, ["cnpj"])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert table.read().count() == 800
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{stamps} stamps"))
+
+    assert 0 < jobs(5) == jobs(1000) < 10
+
+
+def test_a_withdrawal_can_be_resumed_and_repeated(spark, awkward, tmp_path, monkeypatch):
+    retire = MonthlyTable.retire
+
+    def retire_and_stop(table, stamp):
+        retire(table, stamp)
+        raise RunStopped
+
+    with monkeypatch.context() as patch, pytest.raises(RunStopped):
+        patch.setattr(MonthlyTable, "retire", retire_and_stop)
+        maintenance.load_rollback(spark, awkward, str(tmp_path))
+    first_run = {**data_files(tmp_path / "silver"), **data_files(tmp_path / "gold")}
+    assert_matches_sql(maintenance.load_rollback(spark, awkward, str(tmp_path)), "load_rollback", awkward)
+    files = data_files(tmp_path)
+    assert first_run.items() < files.items()
+    for kind in ("empresas", "socios"):
+        others = read_table(spark, awkward, f"bronze_{kind}").where(F.col("data_ingestao") > stamp_literal(min(LOADS)))
+        assert bag(spark.read.parquet(f"{tmp_path}/bronze/{kind}").drop("load_month")) == bag(others)
+    assert_matches_sql(maintenance.load_rollback(spark, awkward, str(tmp_path)), "load_rollback", awkward)
+    assert data_files(tmp_path) == files
+    with pytest.raises(RegistryError, match="already used"):
+        withdraw_load(Lake(spark, str(tmp_path)), max(LOADS), maintenance.CORRECTION_STAMP)
+
+
+def test_withdrawing_the_only_load_removes_every_company(spark, awkward, dataset):
+    first_load = {
+        name: [row for row in table_rows(awkward, name) if row["data_ingestao"] == min(LOADS)]
+        for name in ("bronze_empresas", "bronze_socios")
+    }
+    outcomes = {row[1:] for row in maintenance.load_rollback(spark, dataset(**first_load)).collect()}
+    assert outcomes == {("removed", None, None, None, None, None)}
+
+
+def test_merges_follow_the_given_rules(spark, awkward):
+    rules = Rules(required_partner_fields=("cnpj", "documento_socio", "pais"), domestic_countries=("PERU",))
+    partners = maintenance.insert_if_absent(spark, awkward, rules=rules)
+    assert not partners.where("inserted").isEmpty() and partners.where("inserted AND pais IS NULL").isEmpty()
+    figures = ["cnpj", "total_socios", "flag_socio_estrangeiro"]
+    rebuilt = gold.companies(current_companies(spark, awkward), partners, rules).select(*figures)
+    refreshed = bag(maintenance.gold_incremental_refresh(spark, awkward, rules=rules).select(*figures))
+    assert refreshed and refreshed <= bag(rebuilt)
+
+
 def test_the_catalog_describes_the_tables_and_survives_a_second_declaration(spark, awkward, tmp_path):
     first = loading.layer_tables(spark, awkward, str(tmp_path), prefix="").collect()
     assert bag(loading.layer_tables(spark, awkward, str(tmp_path), prefix="")) == bag(first)
