@@ -9,7 +9,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.operators.dedup import first_per_key
@@ -17,6 +18,10 @@ from registry_lake.storage.files import Folder
 
 VERSION = "_version"
 DELETED = "_deleted"
+_BUCKET = "_bucket"
+_BUCKETS = 1 << 16
+_MOST_RANGES = 64
+_PAGE_ROWS = 1000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -35,6 +40,9 @@ class KeyedTable:
     By default a key's latest version replaces the earlier ones, and a row whose ``DELETED`` column is true
     removes its key. Alternatively, ``combine`` reduces any rows of the table's schema to one per key, as an
     aggregation would. It must give the same result however the rows are split between calls.
+
+    ``bucket`` is a whole number computed from a row, the same for all rows of a key. Files are then sorted by it, and
+    a read that is limited to some buckets skips the Parquet pages of the others.
     """
 
     def __init__(
@@ -45,12 +53,14 @@ class KeyedTable:
         key: Sequence[str],
         combine: Transform | None = None,
         max_folders: int = 16,
+        bucket: Column | None = None,
     ):
         self.key = list(key)
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = f"{schema}, {VERSION} bigint, {DELETED} boolean"
-        self.columns = self._read_parts([]).columns[:-2]
+        self._schema = f"{schema}, {VERSION} bigint, {DELETED} boolean, {_BUCKET} bigint"
+        self.columns = self._read_parts([]).columns[:-3]
+        self._bucket = None if bucket is None else F.pmod(bucket.cast("bigint"), F.lit(_BUCKETS))
         self._combine = combine
         self._max_folders = max_folders
         self._own_folders: set[str] = set()
@@ -59,16 +69,36 @@ class KeyedTable:
         """The latest complete version; -1 for a new table."""
         return max((part.last for part in self._parts()), default=-1)
 
-    def read(self, narrow: Transform | None = None, before: int | None = None, with_version: bool = False) -> DataFrame:
+    def read(
+        self,
+        narrow: Transform | None = None,
+        before: int | None = None,
+        with_version: bool = False,
+        buckets: Column | None = None,
+    ) -> DataFrame:
         """The current rows, optionally with the version that last replaced each.
 
         ``narrow`` picks rows by their key before the folders are combined, which spares the others a shuffle.
-        ``before`` leaves out the version of that number, if it is the latest.
+        ``buckets``, from ``buckets_of``, spares them being read. ``before`` leaves out the version of that number, if
+        it is the latest.
         """
         parts = [part for part in self._parts() if before is None or part.first < before]
-        rows = self._resolve(parts, narrow).where(~F.col(DELETED))
+        rows = self._resolve(parts, narrow, buckets).where(~F.col(DELETED))
         return rows.select(*self.columns, *([VERSION] if with_version else []))
 
+    def buckets_of(self, rows: DataFrame, margin: int = 0) -> Column:
+        """A filter for the buckets that some rows fall in, and ``margin`` more on either side.
+
+        It is a bounded number of ranges; if need be, the narrowest gaps between them are read too.
+        """
+        nearby = F.explode(F.sequence(self._bucket - margin, self._bucket + margin)).alias("bucket")
+        found = rows.select(nearby).select(F.pmod("bucket", F.lit(_BUCKETS))).distinct().toArrow()
+        touched = np.sort(found.column(0).to_numpy())
+        gaps = np.diff(touched)
+        widest = np.sort(np.argsort(-gaps)[: _MOST_RANGES - 1])
+        ranges = [run for run in np.split(touched, widest[gaps[widest] > 1] + 1) if len(run)]
+        return F.expr(" OR ".join(f"{_BUCKET} BETWEEN {run[0]} AND {run[-1]}" for run in ranges) or "false")
+
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows with distinct keys as the next version, and return them as stored.
 
@@ -99,8 +129,9 @@ class KeyedTable:
     def _read_parts(self, parts: list[_Part]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(self._folder.child(part.name) for part in parts))
 
-    def _resolve(self, parts: list[_Part], narrow: Transform | None = None) -> DataFrame:
-        rows = narrow(self._read_parts(parts)) if narrow else self._read_parts(parts)
+    def _resolve(self, parts: list[_Part], narrow: Transform | None = None, buckets: Column | None = None) -> DataFrame:
+        rows = self._read_parts(parts) if buckets is None else self._read_parts(parts).where(buckets)
+        rows = narrow(rows) if narrow else rows
         if len(parts) <= 1:
             return rows
         if self._combine is None:
@@ -111,7 +142,11 @@ class KeyedTable:
     def _write_part(self, rows: DataFrame, first: int, last: int) -> _Part:
         part = _Part(first, last, f"v-{first}-{last}-{uuid.uuid4().hex}")
         self._own_folders.add(part.name)
-        writer = rows.select(*self.columns, VERSION, DELETED).write
+        rows = rows.select(*self.columns, VERSION, DELETED)
+        writer = rows.write
+        if self._bucket is not None:
+            in_order = rows.withColumn(_BUCKET, self._bucket).sortWithinPartitions(_BUCKET)
+            writer = in_order.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._folder.child(part.name))
         return part
 

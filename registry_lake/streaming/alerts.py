@@ -9,9 +9,9 @@ from registry_lake.functions.columns import filled
 from registry_lake.functions.stamps import minutes, time_slot
 from registry_lake.functions.text import clean_columns, to_ascii, trim_space
 from registry_lake.operators.dedup import stack
-from registry_lake.operators.skew import hot_keys, spread_join
+from registry_lake.operators.skew import HotKeys, hot_keys, spread_join
 from registry_lake.plans import gold, silver
-from registry_lake.rules import DEFAULT_RULES
+from registry_lake.rules import DEFAULT_RULES, Rules
 from registry_lake.schemas import ARRIVAL_ORDER, COMPANY_KEY, PARTNER_KEY, schema_of
 from registry_lake.session import side_by_side
 from registry_lake.storage.keyed import DELETED, KeyedTable
@@ -22,19 +22,21 @@ from registry_lake.streaming.jobs import StreamJob
 class ForeignPartnerAlerts(StreamJob):
     """Keeps one alert per foreign partner who appears at a watched company, from their earliest such record."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
+        self.rules = rules
         schema = schema_of(*PARTNER_KEY, "razao_social", "pais", *ARRIVAL_ORDER)
         self.watched = KeyedTable(spark, f"{folder}/watched", schema_of("cnpj", "razao_social"), COMPANY_KEY)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, PARTNER_KEY, first_received)
 
     def watch(self, companies: DataFrame, partners: DataFrame) -> None:
         """Watch the companies of a snapshot that have no foreign partner. A resumed job keeps its first list."""
-        self.watched.write(gold.companies(companies, partners).where(~F.col("flag_socio_estrangeiro")), version=0)
+        figures = gold.companies(companies, partners, self.rules)
+        self.watched.write(figures.where(~F.col("flag_socio_estrangeiro")), version=0)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        cleaned = clean_columns(silver.eligible_partners(records), to_ascii, ["cnpj"])
-        return cleaned.where(DEFAULT_RULES.is_foreign(F.col("pais"))).select(*PARTNER_KEY, "pais", *ARRIVAL_ORDER)
+        cleaned = clean_columns(silver.eligible_partners(records, self.rules), to_ascii, ["cnpj"])
+        return cleaned.where(self.rules.is_foreign(F.col("pais"))).select(*PARTNER_KEY, "pais", *ARRIVAL_ORDER)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         hot = hot_keys(batch, COMPANY_KEY)
@@ -56,7 +58,8 @@ class UnmatchedPartners(StreamJob):
 
     Time is cut into slots of that length, and only a company's earliest and latest receipt in each slot is
     remembered. That decides every match exactly, with one lookup per partner record however often its company
-    was sent. A late company record takes the partners that it matches off the list again.
+    was sent. A late company record takes the partners that it matches off the list again. A batch reads only the
+    stored rows of its own slots and their neighbours.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 72):
@@ -64,8 +67,10 @@ class UnmatchedPartners(StreamJob):
         self.slot_minutes = hours * 60
         receipt_schema = "cnpj string, slot bigint, earliest timestamp_ntz, latest timestamp_ntz"
         record_schema = f"{schema_of(*ARRIVAL_ORDER, 'cnpj')}, slot bigint"
-        self.receipts = KeyedTable(spark, f"{folder}/company_receipts", receipt_schema, _COMPANY_SLOT, _receipt_spans)
-        self.unmatched = KeyedTable(spark, f"{folder}/unmatched", record_schema, ARRIVAL_ORDER)
+        self.receipts = KeyedTable(
+            spark, f"{folder}/company_receipts", receipt_schema, _COMPANY_SLOT, _receipt_spans, bucket=F.col("slot")
+        )
+        self.unmatched = KeyedTable(spark, f"{folder}/unmatched", record_schema, ARRIVAL_ORDER, bucket=F.col("slot"))
 
     def prepare(self, companies: DataFrame, partners: DataFrame) -> DataFrame:
         """Both streams as one, in which only partner records have a ``source_file``."""
@@ -77,20 +82,26 @@ class UnmatchedPartners(StreamJob):
         companies = batch.where(~filled("source_file"))
         spans = _receipt_spans(companies.withColumns({end: F.col("received_at") for end in ("earliest", "latest")}))
         arriving = batch.where(filled("source_file"))
-        new_receipts, hot = side_by_side(
-            self.spark, partial(self.receipts.write, spans, batch_id), partial(hot_keys, arriving, _COMPANY_SLOT)
+        new_receipts, hot, near_records, near_receipts = side_by_side(
+            self.spark,
+            partial(self.receipts.write, spans, batch_id),
+            partial(hot_keys, arriving, _COMPANY_SLOT),
+            partial(self.receipts.buckets_of, arriving, margin=1),
+            partial(self.unmatched.buckets_of, companies, margin=1),
         )
         named = arriving.select("cnpj").distinct()
-        their_receipts = self.receipts.read(lambda receipts: receipts.join(named, "cnpj", "left_semi"))
+        their_receipts = self.receipts.read(lambda rows: rows.join(named, "cnpj", "left_semi"), buckets=near_records)
         added = self._checked(arriving.distinct(), their_receipts, hot).where(~F.col("matched"))
-        cleared = self.unmatched.read(lambda waiting: self._checked(waiting, new_receipts).where("matched"))
+        cleared = self.unmatched.read(
+            lambda waiting: self._checked(waiting, new_receipts).where("matched"), buckets=near_receipts
+        )
         changes = [added.withColumn(DELETED, F.lit(False)), cleared.withColumn(DELETED, F.lit(True))]
         self.unmatched.write(stack(changes), batch_id)
 
     def result(self) -> DataFrame:
         return self.unmatched.read().drop("slot")
 
-    def _checked(self, records: DataFrame, receipts: DataFrame, hot: dict[int, int] | None = None) -> DataFrame:
+    def _checked(self, records: DataFrame, receipts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add ``matched``. A receipt matches its whole slot, the start of the next and the end of the one before."""
         reach, offset = minutes(self.slot_minutes), F.col("offset")
         cover = (

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import filled
-from registry_lake.operators.dedup import first_per_key, stack
+from registry_lake.operators.dedup import first_per_key, stack, with_keys_in
 from registry_lake.plans import bronze, silver
-from registry_lake.rules import DEFAULT_RULES
+from registry_lake.rules import DEFAULT_RULES, Rules
 from registry_lake.schemas import ARRIVAL_ORDER, COMPANY_KEY, LOAD_ORDER, ORIGIN, PARTNER_FIELDS, PARTNER_KEY, schema_of
 from registry_lake.storage.keyed import KeyedTable
 from registry_lake.streaming.jobs import StreamJob
@@ -61,54 +61,59 @@ class NewestCompanies(StreamJob):
         return self.table.read().select("cnpj", "razao_social", "cod_porte", "first_received", last_received)
 
 
-def _first_loaded(partners: DataFrame) -> DataFrame:
-    return first_per_key(partners, PARTNER_KEY, LOAD_ORDER)
-
-
-def _company_totals(rows: DataFrame) -> DataFrame:
-    counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("partners", "foreigners"))
-    return rows.groupBy("cnpj").agg(F.min("listing").alias("listing"), *counts)
-
-
 class LiveReport(StreamJob):
     """Keeps the final report current from streams of bronze companies and bronze partners.
 
-    A batch stores how it changes each company's counts. It needs only the stored rows of its own partner keys
+    A batch stores how it changes each company's counts. It reads only the stored buckets of its own partner keys
     for that, so a huge company is not recounted whenever one of its members arrives.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
+        self.rules = rules
         partner_schema = f"{schema_of(*PARTNER_KEY, *LOAD_ORDER)}, foreign int"
         listing = schema_of(*LOAD_ORDER, "cod_porte")
         report_schema = f"cnpj string, listing struct<{listing}>, partners bigint, foreigners bigint"
-        self.partners = KeyedTable(spark, f"{folder}/report_partners", partner_schema, PARTNER_KEY, _first_loaded)
-        self.report = KeyedTable(spark, f"{folder}/report", report_schema, COMPANY_KEY, _company_totals)
+        path, bucket = f"{folder}/report_partners", F.hash(*PARTNER_KEY)
+        self.partners = KeyedTable(spark, path, partner_schema, PARTNER_KEY, self._winners, bucket=bucket)
+        self.report = KeyedTable(spark, f"{folder}/report", report_schema, COMPANY_KEY, self._totals)
+
+    def _winners(self, partners: DataFrame) -> DataFrame:
+        return silver.winners(partners, PARTNER_KEY, self.rules)
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("partners", "foreigners"))
+        winner = F.max if self.rules.newest_wins else F.min
+        return rows.groupBy("cnpj").agg(winner("listing").alias("listing"), *counts)
 
     def prepare(self, companies: DataFrame, partners: DataFrame) -> DataFrame:
         listing = F.struct(*LOAD_ORDER, "cod_porte").alias("listing")
-        foreign = DEFAULT_RULES.is_foreign(F.col("pais")).eqNullSafe(True).cast("int")
-        members = silver.eligible_partners(partners).withColumn("foreign", foreign).select(*self.partners.columns)
-        return stack([silver.eligible_companies(companies).select("cnpj", listing), members])
+        foreign = self.rules.is_foreign(F.col("pais")).eqNullSafe(True).cast("int")
+        members = silver.eligible_partners(partners.where(filled("cnpj")), self.rules).withColumn("foreign", foreign)
+        listings = silver.eligible_companies(companies, self.rules).select("cnpj", listing)
+        return stack([listings, members.select(*self.partners.columns)])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arriving = _first_loaded(batch.where(filled("documento_socio")).select(*self.partners.columns))
-        arrived = self.partners.write(arriving, batch_id)
-        earlier = self.partners.read(lambda rows: rows.join(arrived, list(PARTNER_KEY), "left_semi"), before=batch_id)
-        row = F.struct(*LOAD_ORDER, "foreign")
+        arrived = self.partners.write(self._winners(batch.where(filled("foreign"))), batch_id)
+        earlier = self.partners.read(
+            lambda rows: with_keys_in(rows, arrived, PARTNER_KEY),
+            before=batch_id,
+            buckets=self.partners.buckets_of(arrived),
+        )
+        key, row = F.struct(*PARTNER_KEY).alias("key"), F.struct(*LOAD_ORDER, "foreign")
         old, new = F.col("old"), F.col("new")
         changes = (
-            arrived.select(*PARTNER_KEY, row.alias("new"))
-            .join(earlier.select(*PARTNER_KEY, row.alias("old")), list(PARTNER_KEY), "left")
-            .where(old.isNull() | (new < old))
+            arrived.select(key, row.alias("new"))
+            .join(earlier.select(key, row.alias("old")), "key", "left")
+            .where(old.isNull() | (new > old if self.rules.newest_wins else new < old))
             .select(
-                "cnpj",
+                "key.cnpj",
                 old.isNull().cast("int").alias("partners"),
                 (new["foreign"] - F.coalesce(old["foreign"], F.lit(0))).alias("foreigners"),
             )
         )
         listings = batch.where(filled("listing")).select("cnpj", "listing")
-        self.report.write(_company_totals(stack([listings, changes])), batch_id)
+        self.report.write(self._totals(stack([listings, changes])), batch_id)
 
     def result(self) -> DataFrame:
         listed = self.report.read().where(filled("listing"))
@@ -116,5 +121,5 @@ class LiveReport(StreamJob):
             "cnpj",
             F.col("partners").cast("int").alias("qtde_socios"),
             (F.col("foreigners") > 0).alias("flag_socio_estrangeiro"),
-            DEFAULT_RULES.is_target(F.col("listing.cod_porte"), F.col("partners")).alias("doc_alvo"),
+            self.rules.is_target(F.col("listing.cod_porte"), F.col("partners")).alias("doc_alvo"),
         )

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_lake.sources.datasets import read_table, table_path
-from registry_lake.storage.results import editions, publish
+from registry_lake.storage.files import Folder, escape_glob
 
 ALL = ("*",)
 BATCHES = 3
+BATCH_BYTES_SETTING = "spark.registry_lake.maxBatchBytes"
+_BATCH_BYTES = 16 << 30
 _ROWS_WORTH_A_TASK = 10_000
 
 
@@ -55,19 +57,25 @@ class StreamJob(ABC):
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, folder: str, columns: Sequence[str] = ALL, batches: int = BATCHES
 ) -> DataFrame:
-    """Columns of a dataset's table, as a stream that delivers the present files in about so many batches.
+    """Columns of a dataset's table, as a stream of about so many batches, or more if they would be too large.
 
-    A file stream cannot split a file, so a table that is a single file is first copied, in the order of its
-    rows, into several under ``folder``. A resumed job finds that copy and makes no second one.
+    A file stream cannot split a file. So each call first cuts the table's new files into pieces under ``folder``, by
+    a stream of its own, whose checkpoint records which files are done. Files may be added between calls.
     """
-    rows = read_table(spark, data_dir, name).select(*columns)
-    inbox = f"{folder}/inbox/{name}"
-    if len(rows.inputFiles()) == 1 and not editions(spark, inbox):
-        batch_rows = rows.count() / batches
-        files_per_batch = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _ROWS_WORTH_A_TASK)
-        publish(rows, inbox, maxRecordsPerFile=math.ceil(batch_rows / files_per_batch))
-    path = next(iter(editions(spark, inbox)), table_path(data_dir, name))
-    files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    path, inbox = Folder(spark, table_path(data_dir, name)), Folder(spark, f"{folder}/inbox/{name}")
+    table, most_bytes = read_table(spark, data_dir, name), int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+    batch_rows = table.count() / max(batches, path.size("") / most_bytes)
+    pieces_per_batch = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _ROWS_WORTH_A_TASK)
+
     # By default, a file stream ignores files that are a week older than the newest it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=max(1, math.ceil(files / batches)), maxFileAge="36500d")
-    return reader.schema(rows.schema).parquet(path)
+    every_file = {"maxFileAge": "36500d"}
+    # Given as a pattern, the table may be a file as well as a folder.
+    arriving = spark.readStream.options(**every_file).schema(table.schema).parquet(escape_glob(path.uri) + "{}")
+    cutter = arriving.select(*columns).writeStream.options(
+        checkpointLocation=inbox.child("checkpoint"), maxRecordsPerFile=math.ceil(batch_rows / pieces_per_batch)
+    )
+    cutter.trigger(availableNow=True).start(inbox.child("pieces"), "parquet").awaitTermination()
+
+    share = inbox.size("pieces") / batches * (1 + 0.25 / pieces_per_batch)
+    reader = spark.readStream.options(**every_file, maxBytesPerTrigger=max(min(int(share), most_bytes), 1))
+    return reader.schema(table.select(*columns).schema).parquet(inbox.child("pieces"))

@@ -2,19 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from registry_lake.functions.columns import filled
 from registry_lake.functions.stamps import minutes, time_slot
 from registry_lake.operators.skew import spread_join
-from registry_lake.rules import DEFAULT_RULES
-from registry_lake.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from registry_lake.rules import DEFAULT_RULES, Rules
 from registry_lake.storage.keyed import KeyedTable
 from registry_lake.storage.scratch import materialize
 from registry_lake.streaming.jobs import StreamJob
 
-_STATE_PARTITIONS = 4
-
 
 class HourlyMonitor(StreamJob):
     """Counts records per clock hour, and raises an alarm for hours with too many incomplete or foreign ones.
@@ -24,27 +20,26 @@ class HourlyMonitor(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, max_incomplete: float = 0.1, max_foreign: float = 0.5):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_incomplete: float = 0.1,
+        max_foreign: float = 0.5,
+        rules: Rules = DEFAULT_RULES,
+    ):
         super().__init__(spark, folder)
+        self.rules = rules
         self.max_incomplete = max_incomplete
         self.max_foreign = max_foreign
         schema = "window_start timestamp_ntz, records bigint, incomplete bigint, foreign_records bigint"
         self.table = KeyedTable(spark, f"{folder}/hours", schema, ["window_start"])
 
-    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        """Start with few state partitions. Each costs files in every batch, and the hours fit in any one of them."""
-        usual = shuffle_partitions(self.spark)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, _STATE_PARTITIONS)
-        try:
-            return super().start(*streams, **trigger)
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
     def prepare(self, records: DataFrame) -> DataFrame:
         hours = records.groupBy(F.window("received_at", "1 hour")).agg(
             F.count("*").alias("records"),
-            F.count_if(~filled(*DEFAULT_RULES.required_partner_fields)).alias("incomplete"),
-            F.count_if(DEFAULT_RULES.is_foreign(F.col("pais"))).alias("foreign_records"),
+            F.count_if(~filled(*self.rules.required_partner_fields)).alias("incomplete"),
+            F.count_if(self.rules.is_foreign(F.col("pais"))).alias("foreign_records"),
         )
         return hours.withColumn("window_start", F.col("window.start"))
 

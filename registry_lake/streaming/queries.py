@@ -1,6 +1,7 @@
 """Queries that stream a dataset's tables through a job, in several batches, and return its final result.
 
-The job keeps its checkpoint and tables in ``output_dir``. Given the same folder again, it resumes where it stopped.
+The job keeps its checkpoint and tables in ``output_dir``. Given the same folder again, it resumes where it stopped,
+and takes in the files that have been added since.
 """
 
 from collections.abc import Sequence
@@ -8,8 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registry_lake.rules import DEFAULT_RULES, Rules
 from registry_lake.schemas import ARRIVAL_ORDER, PARTNER_KEY
-from registry_lake.session import side_by_side
+from registry_lake.session import SHUFFLE_PARTITIONS, session_with, side_by_side
 from registry_lake.sources.datasets import current_silver
 from registry_lake.storage.results import output_folder
 from registry_lake.streaming.alerts import ForeignPartnerAlerts, UnmatchedPartners
@@ -47,15 +49,21 @@ def stream_company_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return _catch_up(NewestCompanies(spark, output_folder(spark, output_dir, "stream")), data_dir, raw_empresas=ALL)
 
 
-def stream_company_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_company_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Keep the final report current while bronze companies and partners arrive on two streams."""
-    job = LiveReport(spark, output_folder(spark, output_dir, "stream"))
+    job = LiveReport(spark, output_folder(spark, output_dir, "stream"), rules)
     return _catch_up(job, data_dir, bronze_empresas=ALL, bronze_socios=ALL)
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_load_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Monitor arriving partner records by hour: volume, missing required fields, and an alarm for bad hours."""
-    job = HourlyMonitor(spark, output_folder(spark, output_dir, "stream"))
+    # Each partition of the state costs files in every batch, and the hours fit in any one of them.
+    few_partitions = session_with(spark, {SHUFFLE_PARTITIONS: "4"})
+    job = HourlyMonitor(few_partitions, output_folder(spark, output_dir, "stream"), rules=rules)
     return _catch_up(job, data_dir, raw_socios=_SCREENED)
 
 
@@ -65,9 +73,11 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str, output_dir: str
     return _catch_up(job, data_dir, raw_socios=ARRIVAL_ORDER)
 
 
-def stream_foreign_partner_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_foreign_partner_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Raise one alert for each foreign partner who arrives at a current company that had none."""
-    job = ForeignPartnerAlerts(spark, output_folder(spark, output_dir, "stream"))
+    job = ForeignPartnerAlerts(spark, output_folder(spark, output_dir, "stream"), rules)
     job.watch(*current_silver(spark, data_dir))
     return _catch_up(job, data_dir, raw_socios=_SCREENED)
 

@@ -1,20 +1,25 @@
 """Streams resume after a stop, and their results do not depend on batching or on the order of arrival."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from registry_lake.loading.recovery import RunStopped
-from registry_lake.sources.datasets import TABLES, read_table, table_path
+from registry_lake.errors import RunStopped
+from registry_lake.plans import gold, silver
+from registry_lake.rules import Rules
+from registry_lake.sources.datasets import TABLES, read_layer, read_table, table_path
 from registry_lake.storage.keyed import KeyedTable
 from registry_lake.storage.monthly import MonthlyTable
 from registry_lake.streaming import queries
 from registry_lake.streaming.alerts import UnmatchedPartners
 from registry_lake.streaming.current import LiveReport
-from registry_lake.streaming.jobs import table_stream
+from registry_lake.streaming.jobs import BATCH_BYTES_SETTING, table_stream
 from registry_lake.streaming.monitors import DeliverySessions
-from tests.helpers import STATEMENTS, assert_matches_sql, bag
+from tests.helpers import STATEMENTS, assert_matches_sql, bag, rows_scanned
 
 NOON = datetime(2024, 10, 12, 12)
 
@@ -54,13 +59,64 @@ def test_archives_are_loaded_once_despite_a_stop(spark, sample, tmp_path, monkey
     assert bag(resumed) == bag(queries.stream_archive_ingest(spark, sample))
 
 
+@pytest.mark.parametrize("name", [name for name in dir(queries) if name.startswith("stream_")])
+def test_a_file_added_to_a_lone_one_shows_up_exactly_once(spark, awkward, tmp_path, name):
+    def deliver(part):
+        for table in TABLES:
+            rows, folder = pq.read_table(table_path(awkward, table)), Path(table_path(tmp_path, table))
+            cut = len(rows) if table.startswith("silver") else len(rows) * 3 // 4
+            folder.mkdir(exist_ok=True)
+            pq.write_table([rows[:cut], rows[cut:]][part], folder / f"{part}.parquet")
+        return query(spark, str(tmp_path), f"{tmp_path}/job")
+
+    query = getattr(queries, name)
+    deliver(0)
+    assert len(list(tmp_path.glob("job/checkpoints/*/commits/[0-9]"))) > 1
+    if name in STATEMENTS:
+        assert_matches_sql(deliver(1), name, awkward)
+    else:
+        assert bag(deliver(1)) == bag(query(spark, awkward))
+
+
+def test_batches_are_bounded_in_bytes(spark, sample, settings, tmp_path):
+    settings({BATCH_BYTES_SETTING: "40000"})
+    sizes = []
+    stream = table_stream(spark, sample, "raw_socios", str(tmp_path), batches=1)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
+    writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    table = Path(table_path(sample, "raw_socios"))
+    assert sum(sizes) == pq.read_table(table).num_rows and max(sizes) / sum(sizes) <= 41_000 / table.stat().st_size
+
+
+def test_stream_and_batch_reports_agree_under_other_rules(spark, awkward):
+    rules = Rules(required_partner_fields=("cnpj",), newest_wins=True, domestic_countries=("PERU",), target_size="01")
+    companies, partners = read_layer(spark, awkward, "bronze")
+    batch = gold.report(gold.companies(silver.companies(companies, rules), silver.partners(partners, rules), rules))
+    usual = gold.report(gold.companies(silver.companies(companies), silver.partners(partners)))
+    assert bag(queries.stream_company_report(spark, awkward, rules=rules)) == bag(batch) != bag(usual)
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_state(spark, tmp_path):
+    moment = {name: F.lit(NOON).cast("timestamp_ntz") for name in ("received_at", "data_ingestao")}
+    rows = spark.range(0, 200_000, 1, 2).selectExpr(
+        "'1' AS cnpj", "string(id) AS documento_socio", "'f' AS source_file", "id AS source_pos", "id % 100 AS slot"
+    )
+    rows = rows.withColumns({**moment, "foreign": F.lit(0)})
+    batch = rows.where("source_pos IN (7, 70001)")
+    for table in (LiveReport(spark, str(tmp_path)).partners, UnmatchedPartners(spark, str(tmp_path)).unmatched):
+        table.write(rows)
+        needed = table.read(buckets=table.buckets_of(batch, margin=1))
+        assert rows_scanned(needed) <= 20_000
+        assert bag(batch.select(*table.columns)) <= bag(needed)
+
+
 def test_many_small_batches_in_another_order(spark, awkward, tmp_path):
     tables = ["bronze_empresas", "bronze_socios"]
     for name, files in zip(tables, (5, 20), strict=True):
         read_table(spark, awkward, name).repartition(files).write.parquet(table_path(str(tmp_path), name))
     job = LiveReport(spark, f"{tmp_path}/job")
     result = job.catch_up(*(table_stream(spark, str(tmp_path), name, job.folder, batches=20) for name in tables))
-    assert job.report.version() == 19
+    assert job.report.version() >= 19
     assert_matches_sql(result, "stream_company_report", awkward)
 
 
