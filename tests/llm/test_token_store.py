@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from registry_lake.llm import queries, word_encoder
 from registry_lake.llm.tables import WORD_TOKENIZER, tokenizer_file
 from registry_lake.llm.token_store import read_shards, read_tokens, write_tokens
-from tests.helpers import bag, table_rows
+from tests.helpers import bag, rows_scanned, table_rows
 from tests.llm.corpus import ODD_TEXTS, cluttered, frame, odd_documents, prose
 
 
@@ -66,12 +66,6 @@ def test_odd_rows_are_stored_in_order_without_gaps(spark, as_if_large, encode, t
         write_tokens(frame(spark, rows[:1]), str(tmp_path), tokenizer_file(WORD_TOKENIZER), end_id=1)
 
 
-def rows_scanned(rows):
-    """How many rows the ORC reader hands on for a filter, before the filter itself is applied."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
-
-
 def test_stripes_are_read_in_parallel_and_indexes_skip_rows(spark, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": "1"})
     docs = frame(spark, [(2 * number, prose(number, 8)) for number in range(12_000)])
