@@ -207,7 +207,9 @@ def learn_lexicon(
         toxic_share = totals["toxic"] / totals["rows"]
         words = map_batches(examples, _count_words, "term string, toxic long, clean long").groupBy("term")
         counts = words.sum().toDF("term", "toxic", "clean").withColumn("evidence", _evidence(toxic_share))
-        striking = counts.where(F.col("evidence") >= _MIN_EVIDENCE / 2).orderBy(F.desc("evidence"), "term")
+        # A very frequent word gathers evidence from the slightest lean, but no exceptions could make a term of it.
+        leaning = counts.where(F.expr("toxic / (toxic + clean)") >= (1 + 3 * toxic_share) / 4)
+        striking = leaning.where(F.col("evidence") >= _MIN_EVIDENCE / 2).orderBy(F.desc("evidence"), "term")
         uses = scratch.save(_uses(examples, [row.term for row in striking.take(max_terms)]))
         phrases = (*exceptions, *_harmless_phrases(uses, toxic_share, max_terms))
         weights = _weights(uses, phrases, toxic_share)
