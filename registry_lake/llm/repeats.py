@@ -30,19 +30,26 @@ from registry_lake.storage.scratch import Scratch, materialize
 
 MIN_LENGTH = 400
 _SPANS = "array<struct<begin: long, end: long>>"
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STRETCHES_PER_BATCH = 1024
+_STEP_SETTINGS = {
+    # Drop a step's shuffle files once its result is written, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hand ranks back without sorting the suffixes, where each task's share of them has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files once its result is written, and not at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Use settings that suit a long series of shuffles, unless the session has its own. They change no result."""
+    added = {name: value for name, value in _STEP_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in added.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name in added:
+            spark.conf.unset(name)
 
 
 def _rerank(suffixes: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
@@ -102,7 +109,9 @@ def _unshared_strings(stretches: DataFrame, texts: DataFrame, min_length: int, s
     disputed = variants.join(scratch.save(variants.where("NOT copied").select("rank").distinct()), "rank")
     wanted = disputed.groupBy("row").agg(F.expr("collect_list(struct(rank, first, strings, copied)) AS stretches"))
     schema = "rank long, digest long, copied boolean, row long, first int"
-    strings = map_batches(texts.join(wanted, "row"), partial(_spell_out, min_length=min_length), schema)
+    # Saved first, so that the shuffle of all texts is gone before that of the strings begins.
+    concerned = scratch.save(texts.join(wanted, "row"), compression="zstd")
+    strings = map_batches(concerned, partial(_spell_out, min_length=min_length), schema)
     counted = strings.groupBy("rank", "digest").agg(
         F.expr("count(*) > 1 OR any(copied) AS shared"), F.min("row").alias("row"), F.min("first").alias("first")
     )
@@ -138,7 +147,7 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, gap: int | None
         raise ValueError("min_length must be positive, and gap between 1 and half of it.")
     spark = docs.sparkSession
     numbered = docs.drop("spans").select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    with _freeing_shuffles(spark), Scratch(spark) as scratch:
+    with _step_settings(spark), Scratch(spark) as scratch:
         # The rows are saved with their numbers, so that recomputing a lost task cannot renumber them.
         stored = Scratch(spark).save(numbered, compression="zstd")
         texts = stored.select("row", "doc.text").select("row", text_bytes()).where(F.length("text") >= min_length)
@@ -149,7 +158,9 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, gap: int | None
         by_row = marks.groupBy("row").agg(F.expr("collect_list(struct(first, strings, sign)) AS marks"))
         covered = computed(spark, partial(_covered_spans, min_length=min_length), F.col("marks"), _SPANS)
         spans = materialize(by_row.select("row", covered.alias("spans")).where("size(spans) > 0"))
-    return stored.join(spans, "row", "left").select("doc.*", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
+    # A task's spans are tiny beside its texts, which a hash join does not have to sort.
+    marked = stored.join(spans.hint("shuffle_hash"), "row", "left")
+    return marked.select("doc.*", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
 def _cut(rows: pa.StructArray, whole_characters: bool) -> pa.Array:
