@@ -1,6 +1,7 @@
 """Encoding batches of texts with a tokenizer file of the ``tokenizers`` library."""
 
 import json
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -51,6 +52,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core; the library's own threads would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
