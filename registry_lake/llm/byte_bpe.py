@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.llm.arrays import offsets_of
-from registry_lake.llm.documents import whole_text
-from registry_lake.llm.tasks import computed
+from registry_lake.llm.documents import whole_text, with_fields
+from registry_lake.llm.tasks import computed, record
 
 # The split pattern of the GPT-2 family of vocabularies: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,18 +46,17 @@ def safe_pieces(text: str, size: int = PIECE_CHARACTERS) -> Iterator[str]:
     yield text[begin:]
 
 
-def _encode_text(rank_file: bytes, text: str) -> Iterator[np.ndarray]:
-    for piece in safe_pieces(text):
-        if len(piece) <= 8 * PIECE_CHARACTERS:
-            yield _encoding(rank_file, PATTERN).encode_to_numpy(piece, disallowed_special=())
-        else:
-            # tiktoken's own matcher overflows its stack on about a million white-space characters in a row.
-            for match in regex.finditer(PATTERN, piece):
-                yield _encoding(rank_file, _EVERYTHING).encode_to_numpy(match[0], disallowed_special=())
+def _encode(rank_file: bytes, texts: pa.Array) -> pa.ListArray:
+    encoding = _encoding(rank_file, PATTERN)
 
+    def encode_piece(piece: str) -> np.ndarray:
+        if len(piece) <= 8 * PIECE_CHARACTERS:
+            return encoding.encode_to_numpy(piece, disallowed_special=())
+        # tiktoken's own matcher overflows its stack on about a million white-space characters in a row.
+        unsplit, matches = _encoding(rank_file, _EVERYTHING), regex.findall(PATTERN, piece)
+        return np.concatenate([unsplit.encode_to_numpy(match, disallowed_special=()) for match in matches])
 
-def _encode(rank_file: bytes, texts: pa.Array) -> pa.ListArray:
-    ids = [np.concatenate(list(_encode_text(rank_file, text))) for text in texts.to_pylist()]
+    ids = [np.concatenate(list(map(encode_piece, safe_pieces(text)))) for text in texts.to_pylist()]
     offsets = offsets_of(list(map(len, ids))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32))
 
@@ -94,3 +93,14 @@ class ByteBpe:
         ranks = self._ranks
         decoded = computed(rows.sparkSession, lambda ids: _decode(ranks.value, ids), F.col("ids"), "binary")
         return rows.withColumn("decoded", decoded)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like ``encode`` followed by ``decode``, but with one Python process for each task instead of two."""
+        ranks = self._ranks
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = _encode(ranks.value, texts)
+            return record(ids=ids, decoded=_decode(ranks.value, ids))
+
+        both = computed(docs.sparkSession, there_and_back, whole_text(), "ids array<int>, decoded binary")
+        return with_fields(docs, both, ["ids", "decoded"])

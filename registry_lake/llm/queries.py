@@ -116,7 +116,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and give the number of ids and digests of both results."""
     codec = ByteBpe(spark, tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return codec.decode(codec.encode(read_table(spark, data_dir, "documents"))).select(
+    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

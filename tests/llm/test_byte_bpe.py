@@ -39,9 +39,10 @@ def test_cuts_fall_between_the_matches_of_the_pattern(library, text, size):
 def test_odd_and_long_texts_match_the_library_and_come_back(spark, codec, library):
     long_texts = [prose(1, 100_000), "語句、" * 40_000, "ab" * 150_000 + " it's  over", "x" + " " * 300_000 + "y"]
     rows = [*odd_documents(), *enumerate(long_texts)]
-    coded = codec.decode(codec.encode(cluttered(frame(spark, rows)))).select("doc_id", "ids", "decoded", "rank")
+    docs = cluttered(frame(spark, rows))
     expected = [(own, library.encode_ordinary(text or ""), (text or "").encode(), "rank") for own, text in rows]
-    assert bag(coded) == bag(expected)
+    for coded in (codec.decode(codec.encode(docs)), codec.round_trip(docs)):
+        assert bag(coded.select("doc_id", "ids", "decoded", "rank")) == bag(expected)
 
 
 def test_more_white_space_than_the_library_can_match_comes_back(spark, codec):
