@@ -21,13 +21,20 @@ from registry_lake.storage.scratch import Scratch
 SLICE_SIZE = 1 << 20
 # Every row counts as at least this long, which bounds the number of rows in a slice.
 ROW_OVERHEAD = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 
 @lru_cache(maxsize=16)
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, so that it need not be installed on them."""
+def _prepare(spark: SparkSession) -> None:
+    """Send the library's source to the executors, so that it need not be installed on them.
+
+    Also have them pass rows to Python in small batches, unless the session sets a size. Spark's usual ones are held
+    several times over outside the heap, and are of no use to code that works in slices.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_SIZE)
     package = Path(registry_lake.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -55,7 +62,7 @@ def sliced(batches: Batches, column: str, size: int = SLICE_SIZE) -> Batches:
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn the Arrow batches of each partition into any number of rows."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(lambda batches: compute(batches), schema)
 
 
@@ -68,7 +75,7 @@ def computed(
         for batch in batches:
             yield from (compute(batch[part]) for part in slices(batch, size))
 
-    ship_library(spark)
+    _prepare(spark)
     # The result is deterministic, but unless told otherwise Spark computes it anew for a filter on it.
     return F.arrow_udf(in_slices, kind).asNondeterministic()(values)
 

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from registry_lake.llm.documents import whole_text
 from registry_lake.llm.tasks import Batches, map_batches, sliced
 from registry_lake.llm.word_encoder import shared_encoder
+from registry_lake.storage.scratch import small_lookup
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long, shard_tokens long, documents long, first_doc_id long, last_doc_id long"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 6 << 20
 
 
 def _encode_shard(batches: Batches, definition: str, end_id: int) -> Batches:
@@ -98,5 +99,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     A filter on ``doc_id`` reaches the ORC reader, which consults its indexes and Bloom filters.
     """
-    placed = _stored_tokens(spark, path).join(read_shards(spark, path), "shard")
+    placed = _stored_tokens(spark, path).join(small_lookup(read_shards(spark, path)), "shard")
     return placed.select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids")
