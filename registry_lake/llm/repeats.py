@@ -31,25 +31,18 @@ from registry_lake.storage.scratch import Scratch, materialize
 MIN_LENGTH = 400
 _SPANS = "array<struct<begin: long, end: long>>"
 _STRETCHES_PER_BATCH = 1024
-_STEP_SETTINGS = {
-    # Drop a step's shuffle files once its result is written, and not at some later garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Hand ranks back without sorting the suffixes, where each task's share of them has been measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    """Use settings that suit a long series of shuffles, unless the session has its own. They change no result."""
-    added = {name: value for name, value in _STEP_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in added.items():
-        spark.conf.set(name, value)
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its result is written, and not at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def _rerank(suffixes: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
@@ -64,7 +57,7 @@ def _rerank(suffixes: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame
 def _tied_suffixes(texts: DataFrame, sample: SuffixSample, scratch: Scratch) -> DataFrame:
     """The sampled suffixes that prefix doubling cannot tell from another, with their last ``rank``."""
     # Sampling twice is cheaper than storing the sample, most of which is unique at once.
-    first_ranks = map_batches(texts, partial(sample.suffixes, ranks_only=True), "rank long")
+    first_ranks = map_batches(texts, sample.first_ranks, "rank long")
     suffixes = _rerank(map_batches(texts, sample.suffixes, sample.schema), first_ranks, scratch)
     for step in range(len(sample.offsets)):
         ahead = suffixes.select("row", F.col("position").alias("partner"), F.col("rank").alias("rank_ahead"))
@@ -147,7 +140,7 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, gap: int | None
         raise ValueError("min_length must be positive, and gap between 1 and half of it.")
     spark = docs.sparkSession
     numbered = docs.drop("spans").select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    with _step_settings(spark), Scratch(spark) as scratch:
+    with _freeing_shuffles(spark), Scratch(spark) as scratch:
         # The rows are saved with their numbers, so that recomputing a lost task cannot renumber them.
         stored = Scratch(spark).save(numbered, compression="zstd")
         texts = stored.select("row", "doc.text").select("row", text_bytes()).where(F.length("text") >= min_length)

@@ -6,7 +6,6 @@ alone. So equal strings of the threshold's length have a sampled suffix at the s
 bytes, and these suffixes agree for the rest of the string. Nothing is lost by sorting only them.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +25,13 @@ def digests(data: bytes, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(begins)).view(np.int64)
 
 
+def _stand_ins(traits: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    """For each column of traits, itself; but in a run of equal, eligible ones, the second for all that follow it."""
+    repeats = np.zeros(len(eligible) + 1, bool)
+    repeats[2:] = (traits[:, 1:] == traits[:, :-1]).all(axis=0) & eligible[1:] & eligible[:-1]
+    return np.maximum.accumulate(np.where(repeats[1:] & repeats[:-1], 0, np.arange(len(eligible))))
+
+
 @dataclass(frozen=True)
 class SuffixSample:
     """The sample for repeats of at least ``min_length`` bytes, with a suffix in every ``gap`` positions.
@@ -37,6 +43,9 @@ class SuffixSample:
     - ``offset_0`` and so on: how far ahead the sampled suffix lies that it is paired with in each doubling step.
     - ``lead`` and ``strings``: it stands for so many strings of ``min_length``, which start at consecutive bytes from
       ``lead`` bytes before it. ``stretch`` is the digest of the bytes that they cover.
+
+    Text with a short period, such as one word over and over, has a sampled suffix in every period, and all have the
+    same stretch. The first two are enough to tie, and the second stands in for the rest.
     """
 
     min_length: int
@@ -70,39 +79,52 @@ class SuffixSample:
             least, width = np.minimum(least[:-step], least[step:]), width + step
         return (least & _PLACE_BITS).view(np.int64)
 
-    def _blocks(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """Sampled positions, the first and last window that chose each, and the offsets to their partners."""
-        for begin in range(0, len(data), _BLOCK_BYTES):
-            origin, end = max(begin - self.gap, 0), begin + _BLOCK_BYTES
-            choices = self._choices(data[origin : end + self.min_length + self.gap])
-            firsts = run_starts(choices)
-            lasts, chosen = np.append(firsts[1:], len(choices)) - 1, choices[firsts]
-            own = (chosen >= begin - origin) & (chosen < min(end, len(data)) - origin)
-            chosen = chosen[own]
-            ahead = [choices.take(chosen + offset - self.gap + 1, mode="clip") - chosen for offset in self.offsets]
-            yield chosen + origin, firsts[own] + origin, lasts[own] + origin, ahead
-
-    def suffixes(self, batches: Batches, ranks_only: bool = False) -> Batches:
-        """Turn rows with a number ``row`` and a binary ``text`` into their sampled suffixes, or just their ranks."""
+    def _block(self, data: bytes, begin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The sampled positions in a block and just past it, the first and last window of each, and their partners."""
+        origin = max(begin - self.gap, 0)
+        choices = self._choices(data[origin : begin + _BLOCK_BYTES + 2 * (self.min_length + self.gap)])
+        firsts = run_starts(choices)
+        lasts, chosen = np.append(firsts[1:], len(choices)) - 1, choices[firsts]
+        inside = (chosen >= begin - origin) & (chosen < len(data) - origin)
+        chosen = chosen[inside]
+        partners = [choices.take(chosen + offset - self.gap + 1, mode="clip") + origin for offset in self.offsets]
+        return chosen + origin, firsts[inside] + origin, lasts[inside] + origin, partners
+
+    def first_ranks(self, batches: Batches) -> Batches:
+        """Just the ranks of ``suffixes``. One that has several suffixes comes at least twice."""
+        for batch in sliced(batches, "text"):
+            data = b"".join(batch["text"].to_pylist())
+            for begin in range(0, len(data), _BLOCK_BYTES):
+                positions, *_ = self._block(data, begin)
+                positions = positions[positions < begin + _BLOCK_BYTES]
+                ranks, counts = np.unique(digests(data, positions, positions + self.gap), return_counts=True)
+                yield pa.record_batch({"rank": np.repeat(ranks, np.minimum(counts, 2))})
+
+    def suffixes(self, batches: Batches) -> Batches:
+        """Turn rows with a number ``row`` and a binary ``text`` into their sampled suffixes."""
         for batch in sliced(batches, "text"):
             texts = batch["text"].to_pylist()
             data, bounds, rows = b"".join(texts), offsets_of(list(map(len, texts))), batch["row"].to_numpy()
-            for positions, firsts, lasts, ahead in self._blocks(data):
-                ranks = digests(data, positions, positions + self.gap)
-                if ranks_only:
-                    yield pa.record_batch({"rank": ranks})
-                    continue
-                owner = np.searchsorted(bounds, positions, "right") - 1
-                firsts = np.maximum(firsts, bounds[owner])
-                lasts = np.minimum(lasts, bounds[owner + 1] - self.min_length)
-                yield pa.record_batch(
-                    {
-                        "row": rows[owner],
-                        "position": (positions - bounds[owner]).astype(np.int32),
-                        "rank": ranks,
-                        "lead": (positions - firsts).astype(np.int32),
-                        "strings": np.maximum(lasts - firsts + 1, 0).astype(np.int32),
-                        "stretch": digests(data, firsts, lasts + self.min_length),
-                        **{f"offset_{step}": offset.astype(np.int32) for step, offset in enumerate(ahead)},
-                    }
-                )
+            yield from (self._describe(data, begin, bounds, rows) for begin in range(0, len(data), _BLOCK_BYTES))
+
+    def _describe(self, data: bytes, begin: int, bounds: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        positions, firsts, lasts, partners = self._block(data, begin)
+        owner = np.searchsorted(bounds, positions, "right") - 1
+        firsts, lasts = np.maximum(firsts, bounds[owner]), np.minimum(lasts, bounds[owner + 1] - self.min_length)
+        stretches, own = digests(data, firsts, lasts + self.min_length), positions < begin + _BLOCK_BYTES
+
+        stand_ins = _stand_ins(np.stack([stretches, owner, own]), lasts >= firsts)
+        kept, stands_for = np.unique(stand_ins[own], return_counts=True)
+        ahead = [positions[stand_ins.take(np.searchsorted(positions, each[kept]), mode="clip")] for each in partners]
+        positions, firsts, lasts, owner = positions[kept], firsts[kept], lasts[kept], owner[kept]
+        return pa.record_batch(
+            {
+                "row": rows[owner],
+                "position": (positions - bounds[owner]).astype(np.int32),
+                "rank": digests(data, positions, positions + self.gap),
+                "lead": (positions - firsts).astype(np.int32),
+                "strings": (np.maximum(lasts - firsts + 1, 0) * stands_for).astype(np.int32),
+                "stretch": stretches[kept],
+                **{f"offset_{step}": (each - positions).astype(np.int32) for step, each in enumerate(ahead)},
+            }
+        )

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from registry_lake.llm import queries, repeats
@@ -68,6 +69,18 @@ def test_texts_of_two_letters_match_brute_force(spark, length, gap):
     assert_matches_brute_force(frame(spark, rows), rows, length, gap)
 
 
+def test_periodic_text_takes_few_suffixes_and_matches_brute_force(spark):
+    chance = random.Random(1)
+
+    def run():
+        return chance.choice(["a", "ab", "aab", "word ", prose(chance.random(), 1)]) * chance.choice([3, 20, 60, 2000])
+
+    rows = [(number, "".join(run() for _ in range(6))) for number in range(40)] + [(40, "q" * 200_000 + "end")]
+    batch = pa.record_batch({"row": [own for own, _ in rows], "text": [text.encode() for _, text in rows]})
+    assert sum(map(len, SuffixSample(50, 10).suffixes(iter([batch])))) < sum(len(text) for _, text in rows) / 50
+    assert_matches_brute_force(frame(spark, rows), rows, 50)
+
+
 def test_offsets_double_and_stay_within_the_string():
     assert SuffixSample(400, 80).offsets == [80, 160]
     assert SuffixSample(400, 16).offsets == [16, 32, 64, 128, 129]
