@@ -169,8 +169,9 @@ def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     def densities(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.measure(spaced)[0] for spaced in texts.to_pylist()], pa.float64())
 
-    measured = examples.select("label", computed(examples.sparkSession, densities, F.col("spaced"), "double"))
-    labels, density = numbers(measured.toDF("label", "density").toArrow(), "label", "density")
+    measured = examples.withColumn("density", computed(examples.sparkSession, densities, F.col("spaced"), "double"))
+    per_id = measured.groupBy("doc_id", "label").agg(F.max("density").alias("density"))
+    labels, density = numbers(per_id.toArrow(), "label", "density")
     floor = (labels[density == 0].sum() + 0.5) / ((density == 0).sum() + 5)
 
     def likelihood(gain: float) -> float:

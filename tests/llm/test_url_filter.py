@@ -56,8 +56,8 @@ def test_links_are_read_from_anchors_to_other_hosts(spark):
 def test_linking_to_blocked_hosts_blocks_unless_trust_outweighs_it(spark, monkeypatch):
     monkeypatch.setattr("registry_lake.operators.skew.BROADCAST_ROWS", 2)
     links = {
-        "library": ["reviewer"],
-        "reviewer": ["scam"],
+        "library": ["watchdog"],
+        "watchdog": ["scam"],
         "doorway": ["spam"],
         "feeder": ["doorway"],
         "spam": ["victim"],
