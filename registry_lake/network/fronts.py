@@ -1,7 +1,7 @@
 """Scoring companies for signs of being a front.
 
-Five signs are each graded from 0 to 1, and the score is their weighted sum. There are no known fronts to learn
-from, so the weights are judgement: the score orders companies for an analyst, and is not a probability.
+Five signs are each graded from 0 to 1, and the score is their weighted sum. The weights are judgement, and are tested
+against inspectors' findings but not fitted to them: the score orders companies for an analyst, and is no probability.
 """
 
 from collections.abc import Mapping, Sequence

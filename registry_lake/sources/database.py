@@ -146,7 +146,7 @@ def append(
 
 
 def _literal(value: object) -> str:
-    """A value in SQL, with JDBC's escapes for dates, which every driver understands."""
+    """A value in SQL, with JDBC's escapes for dates, which work in every dialect."""
     if isinstance(value, str):
         return "'" + value.replace("'", "''") + "'"
     if isinstance(value, date):

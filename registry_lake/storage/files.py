@@ -64,13 +64,14 @@ class Folder:
 
     def write(self, name: str, content: bytes) -> None:
         """Make a small file, which appears whole or not at all. The name must be free."""
-        draft = self._path(self.child(f"_draft-{uuid.uuid4().hex}"))
+        target = self._path(self.child(name))
+        draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._path(self.child(name))):
+        if self.exists(name) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
             raise FileExistsError(self.child(name))
 

@@ -63,8 +63,9 @@ def stream_load_monitor(
     """Monitor arriving partner records by hour: volume, missing required fields, and an alarm for bad hours."""
     # Each partition of the state costs files in every batch, and the hours fit in any one of them.
     few_partitions = session_with(spark, {SHUFFLE_PARTITIONS: "4"})
-    job = HourlyMonitor(few_partitions, output_folder(spark, output_dir, "stream"), rules=rules)
-    return _catch_up(job, data_dir, raw_socios=_SCREENED)
+    folder = output_folder(spark, output_dir, "stream")
+    _catch_up(HourlyMonitor(few_partitions, folder, rules=rules), data_dir, raw_socios=_SCREENED)
+    return HourlyMonitor(spark, folder).result()
 
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
