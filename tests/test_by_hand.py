@@ -108,6 +108,38 @@ OWNERSHIP = {
         partner(JUN, X, "111", "KIM", "PERU"),
     ],
 }
+RELOAD = {
+    "silver_empresas": [company(JUN, A, 0, "03"), company(JUN, B, 0, "01"), company(JUN, C, 5, "01")],
+    "silver_socios": [
+        partner(JUN, *row) for row in ((A, "111", "ANA"), (B, "222", "RUI"), (C, "333", "KIM", "PERU"))
+    ],
+    "bronze_empresas": numbered(
+        rows(
+            "data_ingestao cnpj razao_social natureza_juridica cod_porte",
+            *((AUG, A, "SHOP", 2062, None), (JUL, A, "OLDER", 2062, "03")),
+            *((JUL, B, "SHOP", 2062, "01"), (JUL, D, "FOUNDED", 2046, "02")),
+        )
+    ),
+    "bronze_socios": numbered(
+        rows(
+            "data_ingestao cnpj documento_socio nome_socio pais",
+            *((JUL, A, "*444*", "EVA", "*BRA*"), (AUG, A, "555", "LEE", "CHILE"), (AUG, B, "*222*", "RUY", None)),
+        )
+    ),
+    "raw_empresas": numbered(
+        rows(
+            "received_at cnpj razao_social natureza_juridica capital_social cod_porte",
+            *((AUG, A, "LATER", "2062", "1.000,5", None), (JUL, f" {A}", "AÇÃO\xa0", "2062", "1,005", "03")),
+        )
+    ),
+    "raw_socios": numbered(
+        rows(
+            "received_at cnpj documento_socio nome_socio pais",
+            *((AUG, A, "*7*", "JOAO", "CHILE"), (JUL, A, "*7* ", "JOÃO", "*BRA*"), (AUG, A, "8", "LEE", None)),
+            (JUL, C, "9", None, "PERU"),
+        )
+    ),
+}
 CROWD = {
     "silver_empresas": [company(JUN, str(number), [10, 20][number % 2], "01") for number in range(27)]
     + [company(JUN, "rich", 2001, "01"), company(JUN, "borderline", 2000, "01"), company(JUN, "unfunded", 0, "01")]
@@ -267,6 +299,50 @@ CASES = {
         ],
     ),
     "load_rollback": (REGISTRY, [(A, "changed", "OLD", 0, 1, True, False)]),
+    "snapshot_retention": (
+        {"silver_socios": [partner(stamp, A, "111", "ANA") for stamp in (MAY, JUN.replace(day=1), JUN)]},
+        [(MAY, "2024_05", True, 1, 1), (JUN.replace(day=1), "2024_06", False, 1, 0), (JUN, "2024_06", True, 1, 1)],
+    ),
+    "insert_if_absent": (
+        RELOAD,
+        [
+            *((A, "111", "ANA", None, None, False), (B, "222", "RUI", None, None, False)),
+            *((A, "444", "EVA", None, "BRA", True), (A, "555", "LEE", None, "CHILE", True)),
+            (C, "333", "KIM", None, "PERU", False),
+        ],
+    ),
+    "company_upsert": (
+        RELOAD,
+        [
+            *((A, "SHOP", 2062, 0, None, "updated"), (B, "SHOP", 2062, 0, "01", "unchanged")),
+            *((C, "SHOP", 2062, 5, "01", "untouched"), (D, "FOUNDED", 2046, 0, "02", "inserted")),
+        ],
+    ),
+    "partner_roster_merge": (
+        RELOAD,
+        [
+            *((A, "111", "ANA", None, None, "deleted"), (A, "555", "LEE", None, "CHILE", "inserted")),
+            *((B, "222", "RUY", None, None, "updated"), (C, "333", "KIM", None, "PERU", "untouched")),
+        ],
+    ),
+    "gold_incremental_refresh": (RELOAD, [(A, 1, 3, False, True, False, True)]),
+    "company_report": (RELOAD, [(A, 2, False, True)]),
+    "registry_monthly_runs": (RELOAD, [("2024_07", A, 1, False, False), ("2024_08", A, 2, False, True)]),
+    "stream_bronze_companies": (
+        RELOAD,
+        [
+            (A, "LATER", 2062, None, None, None, "f", 1, AUG, "2024_08"),
+            (A, "AÇÃO", 2062, None, Decimal("1.01"), "03", "f", 2, JUL, "2024_07"),
+        ],
+    ),
+    "stream_company_upsert": (RELOAD, [(A, "LATER", None, JUL, AUG)]),
+    "stream_partner_dedup": (
+        RELOAD,
+        [(A, None, "JOO", "*7*", None, None, None, "*BRA*", None, None, None, "f", 2, JUL)],
+        "nome_socio LIKE 'JO%'",
+    ),
+    "stream_load_monitor": (RELOAD, [(JUL, 2, 1, 2, True), (AUG, 2, 0, 1, False)]),
+    "stream_foreign_partner_alerts": (RELOAD, [(A, "7", "SHOP", "CHILE", AUG)]),
     "csv_company_scan": (
         REGISTRY,
         [("1", 'A;"B"', "2062", "49", "1,5", "01", "a.EMPRECSV", 1), ("2", "É", *[None] * 4, "a.EMPRECSV", 2)],
