@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from registry_lake.errors import RegistryError
 from registry_lake.llm import characters
-from registry_lake.llm.arrays import as_lists, as_matrix, run_starts
+from registry_lake.llm.arrays import run_starts
 from registry_lake.llm.documents import whole_text, with_fields
 from registry_lake.llm.tasks import Batches, computed, map_batches, record, sliced
-from registry_lake.storage.scratch import Scratch
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -78,11 +77,11 @@ def _count_partition(batches: Batches) -> Batches:
         yield pa.record_batch({"lang": pa.repeat(name, len(used)), "bucket": used, "count": table[used]})
 
 
-def _estimate(counted: pa.Table, smoothing: float) -> pa.Table:
-    counts = np.bincount(counted["bucket"].to_numpy(), counted["count"].to_numpy(), _BUCKETS + 1)
-    smoothed = counts[:_BUCKETS] + smoothing
-    row = np.log(smoothed / smoothed.sum()).astype(np.float32)
-    return pa.table({"lang": counted["lang"][:1], "documents": counts[_BUCKETS:], "row": as_lists(row[None])})
+def _count_matrix(pieces: pa.Table, languages: Sequence[str]) -> np.ndarray:
+    counts, cells = np.zeros((len(languages), _BUCKETS + 1), np.float32), pieces["cells"].combine_chunks()
+    rows = np.repeat(list(map(languages.index, pieces["lang"].to_pylist())), cells.value_lengths())
+    counts[rows, cells.flatten().field("bucket")] = cells.flatten().field("count")
+    return counts
 
 
 def train(docs: DataFrame, smoothing: float = 0.1, max_languages: int = 256) -> LanguageModel:
@@ -91,20 +90,22 @@ def train(docs: DataFrame, smoothing: float = 0.1, max_languages: int = 256) ->
     Without such rows the model knows no language. More than ``max_languages`` is an error, which bounds the model.
     """
     examples = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
-    counts = map_batches(examples, _count_partition, "lang string, bucket long, count long")
-    by_language = counts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).groupBy("lang")
-    schema = "lang string, documents double, row array<float>"
-    with Scratch(docs.sparkSession) as scratch:
-        saved, totals = scratch.save_counted(by_language.applyInArrow(lambda rows: _estimate(rows, smoothing), schema))
-        if totals["rows"] > max_languages:
-            raise RegistryError(f"The examples have {totals['rows']} languages, but max_languages is {max_languages}.")
-        rows = saved.toArrow().sort_by("lang")
-    if not len(rows):
+    languages = tuple(sorted(row.lang for row in examples.select("lang").distinct().take(max_languages + 1)))
+    if len(languages) > max_languages:
+        raise RegistryError(f"The examples have {len(languages)} languages or more; raise max_languages.")
+    if not languages:
         return LanguageModel((), np.empty(0), np.empty((0, _BUCKETS), np.float32))
-    matrix, documents = as_matrix(rows["row"]), rows["documents"].to_numpy()
+    counts = map_batches(examples, _count_partition, "lang string, bucket long, count long")
+    totals = counts.groupBy("lang", "bucket").agg(F.sum("count").cast("float").alias("count"))
+    pieces = totals.groupBy("lang", F.expr("bucket DIV 256 AS piece")).agg(
+        F.expr("collect_list(struct(int(bucket) AS bucket, count)) AS cells")
+    )
+    counted = _count_matrix(pieces.toArrow(), languages)
+    smoothed, documents = counted[:, :_BUCKETS] + smoothing, counted[:, _BUCKETS].astype(np.float64)
+    matrix = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     # An n-gram that no language has is no evidence; smoothing alone would count it for the rarest language.
     seen = (matrix > matrix.min(axis=1, keepdims=True)).any(axis=0)
-    return LanguageModel(tuple(rows["lang"].to_pylist()), np.log(documents / documents.sum()), matrix * seen)
+    return LanguageModel(languages, np.log(documents / documents.sum()), matrix * seen)
 
 
 def _predict(model: LanguageModel, batch: pa.Array) -> pa.StructArray:
