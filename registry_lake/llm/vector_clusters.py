@@ -5,12 +5,14 @@ over. A million clusters thus take under 200 centroids, and as many products per
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
 _MOST_CENTROIDS = 64
 _LLOYD_STEPS = 8
 _BATCH = 512
+_ROUNDING = 1e-12
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -60,3 +62,35 @@ def nearest_clusters(vectors: np.ndarray, codebooks: list[np.ndarray], count: in
         residuals = residuals[rows, earlier] - centroids[chosen]
         numbers = numbers[rows, earlier] * len(centroids) + chosen
     return numbers
+
+
+class Clumps(NamedTuple):
+    """The centres of very large groups of near copies, and the cosine with its centre that a member has at least.
+
+    That is half the angle of a link, so all members of a clump link with each other. Centres lie more than two such
+    links apart, so members of different clumps never do.
+    """
+
+    centres: list[np.ndarray]
+    min_cosine: float
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, threshold: float, min_sampled: float) -> "Clumps":
+        """Find the groups that have at least ``min_sampled`` rows in a sample."""
+        parts = np.split(sample, range(_BATCH, len(sample), _BATCH))
+        sizes = np.concatenate([(part @ sample.T >= threshold).sum(axis=1) for part in parts])
+        angle, centres = math.acos(threshold), []
+        while sizes.max() >= max(min_sampled, 2):
+            near = sample @ sample[sizes.argmax()] >= threshold - _ROUNDING
+            (centre,) = unit(sample[near].sum(axis=0, keepdims=True))
+            if all(centre @ other < math.cos(min(2 * angle, math.pi)) for other in centres):
+                centres.append(centre)
+            sizes[near] = 0
+        return cls(centres, math.cos(angle / 2) + _ROUNDING)
+
+    def numbers(self, vectors: np.ndarray) -> np.ndarray:
+        """The clump that each vector is a member of, or -1."""
+        found = np.full(len(vectors), -1)
+        for number, centre in enumerate(self.centres):
+            found[vectors @ centre >= self.min_cosine] = number
+        return found

@@ -17,8 +17,8 @@ from registry_lake.errors import RegistryError
 from registry_lake.llm.arrays import as_matrix
 from registry_lake.llm.documents import bounded_sample
 from registry_lake.llm.tasks import Batches, map_batches
-from registry_lake.llm.vector_clusters import fit_codebooks, unit
-from registry_lake.llm.vector_index import GraphSettings, VectorIndex, by_length
+from registry_lake.llm.vector_clusters import Clumps, fit_codebooks, unit
+from registry_lake.llm.vector_index import GraphSettings, Maps, VectorIndex, by_length
 from registry_lake.operators.components import connected_components
 from registry_lake.operators.skew import lookup_join
 from registry_lake.storage.scratch import Scratch
@@ -38,6 +38,17 @@ def _sample(nodes: DataFrame, size: int, node_count: int) -> Sample:
     return {length: (part["node"].to_numpy(), unit(as_matrix(part["vector"]))) for length, part in parts.items()}
 
 
+def _maps(sample: Sample, threshold: float, sampled_per_shard: float) -> Maps:
+    """Nodes are in two clusters each, and an average cluster is to fill half a shard."""
+    return {
+        length: (
+            fit_codebooks(units, 4 * len(units) / sampled_per_shard, threshold),
+            Clumps.fit(units, threshold, sampled_per_shard),
+        )
+        for length, (_, units) in sample.items()
+    }
+
+
 def _true_links(nodes: DataFrame, sample: Sample, threshold: float) -> DataFrame:
     """The ``expected`` links of each sampled ``node`` that has any, by comparing it with every node."""
     shared = nodes.sparkSession.sparkContext.broadcast(sample)
@@ -103,15 +114,10 @@ def near_duplicates(
     with Scratch(embeddings.sparkSession) as scratch:
         nodes, totals = scratch.save_counted(distinct)
         sample = _sample(nodes, sample_size, totals["rows"])
-        # Nodes are in two clusters each, and an average cluster is to fill half a shard.
-        clusters_per_sampled = 4 * max(totals["rows"] / sample_size, 1) / settings.shard_size
-        codebooks = {
-            length: fit_codebooks(units, len(units) * clusters_per_sampled, threshold)
-            for length, (_, units) in sample.items()
-        }
+        maps = _maps(sample, threshold, settings.shard_size / max(totals["rows"] / sample_size, 1))
         truth = scratch.save(_true_links(nodes, sample, threshold))
         for _ in range(_ATTEMPTS):
-            counts, forest = VectorIndex(nodes, codebooks, settings, scratch).self_join(threshold)
+            counts, forest = VectorIndex(nodes, maps, settings, scratch).self_join(threshold)
             recall = _recall(truth, counts)
             _LOG.info("The graph search with %s has a recall of %.4f.", settings, recall)
             if recall >= min_recall:

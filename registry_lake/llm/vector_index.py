@@ -6,7 +6,8 @@ shards into one graph. Every node then searches its nearest clusters from their
 is at home elsewhere, the search follows it into that cluster, until no search has anywhere left to go.
 
 A link is counted once: by its lesser node, in the home of the greater. Tasks return counts and a spanning forest,
-never pairs, so a clump of near copies costs comparisons that are spread over many tasks, but few rows.
+never pairs. The members of a clump of near copies that is larger than a shard are known to link with each other, so
+they do not search. They are in the graph all the same, and count as greater than any node that finds them.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from registry_lake.llm import vector_graph
 from registry_lake.llm.arrays import Forest, as_lists, as_matrix
 from registry_lake.llm.tasks import Batches, map_batches, numbers, sliced
-from registry_lake.llm.vector_clusters import nearest_clusters, unit
+from registry_lake.llm.vector_clusters import Clumps, nearest_clusters, unit
 from registry_lake.operators.dedup import stack
 from registry_lake.operators.skew import lookup_join
 from registry_lake.session import shuffle_partitions
@@ -29,6 +30,9 @@ _CLUSTER = ["length", "cluster"]
 _SHARD = [*_CLUSTER, "shard"]
 _FINDINGS = pa.schema(dict.fromkeys(["node", "links", "joins", "cluster", "entry"], pa.int64()))
 
+# For each length of vector, the codebooks of its clusters and its clumps.
+Maps = dict[int, tuple[list[np.ndarray], Clumps]]
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -52,16 +56,18 @@ def by_length(batches: Batches) -> Batches:
         yield from (batch.filter(lengths == length) for length in np.unique(lengths))
 
 
-def _routed(nodes: DataFrame, codebooks: dict[int, list[np.ndarray]], probes: int) -> DataFrame:
-    shared = nodes.sparkSession.sparkContext.broadcast(codebooks)
+def _routed(nodes: DataFrame, maps: Maps, probes: int) -> DataFrame:
+    """Give each node its ``route`` of nearest clusters and its ``clump``."""
+    shared = nodes.sparkSession.sparkContext.broadcast(maps)
 
     def route(batches: Batches) -> Batches:
         for batch in by_length(batches):
-            books = shared.value.get(batch["length"][0].as_py(), [])
-            nearest = nearest_clusters(unit(as_matrix(batch["vector"])), books, max(probes, 2))
-            yield batch.append_column("route", as_lists(nearest))
+            units = unit(as_matrix(batch["vector"]))
+            codebooks, clumps = shared.value.get(units.shape[1], ([], Clumps([], 1.0)))
+            routed = batch.append_column("route", as_lists(nearest_clusters(units, codebooks, max(probes, 2))))
+            yield routed.append_column("clump", pa.array(clumps.numbers(units)))
 
-    schema = "node long, copies long, length int, vector array<double>, route array<long>"
+    schema = "node long, copies long, length int, vector array<double>, route array<long>, clump long"
     return map_batches(nodes.select("node", "copies", "length", "vector"), route, schema)
 
 
@@ -98,7 +104,8 @@ def _search_shard(members: pa.Table, visitors: pa.Table, threshold: float, beam:
     if not len(members) or not len(visitors):
         return _FINDINGS.empty_table()
     members, here = members.sort_by("node"), members["cluster"][0].as_py()
-    nodes, copies, homes = numbers(members, "node", "copies", "home")
+    nodes, copies, homes, clumps = numbers(members, "node", "copies", "home", "clump")
+    order = np.where(clumps < 0, nodes, np.iinfo(np.int64).max)
     lists = members["neighbours"].combine_chunks()
     sources = np.repeat(np.arange(len(nodes)), lists.value_lengths().to_numpy())
     targets = _places(nodes, lists.flatten().to_numpy())
@@ -109,7 +116,7 @@ def _search_shard(members: pa.Table, visitors: pa.Table, threshold: float, beam:
     for batch in visitors.sort_by("node").to_batches(vector_graph.BATCH):
         asking, their_copies, their_homes, entries = numbers(batch, "node", "copies", "home", "entry")
         found = search.within_range(unit(as_matrix(batch["vector"])), _places(nodes, entries))
-        upward, downward = found & (asking[:, None] < nodes), found & (asking[:, None] > nodes)
+        upward, downward = found & (asking[:, None] < order), found & (asking[:, None] > order)
         tables += _onward(upward, asking, nodes, homes, here) + _onward(downward.T, nodes, asking, their_homes, here)
         lesser, greater = np.nonzero(upward & (homes == here))
         forest.add(asking[lesser], nodes[greater])
@@ -124,12 +131,12 @@ def _search_shard(members: pa.Table, visitors: pa.Table, threshold: float, beam:
 class VectorIndex:
     """The graph over ``nodes``: distinct vectors with a number ``node``, their ``copies``, ``length`` and ``vector``.
 
-    ``codebooks`` define the clusters for each length. The graph and all findings are kept in ``scratch``.
+    The graph and all findings are kept in ``scratch``.
     """
 
-    def __init__(self, nodes: DataFrame, codebooks: dict, settings: GraphSettings, scratch: Scratch):
+    def __init__(self, nodes: DataFrame, maps: Maps, settings: GraphSettings, scratch: Scratch):
         self._settings, self._scratch, self._tasks = settings, scratch, shuffle_partitions(nodes.sparkSession)
-        self._nodes = scratch.save(_routed(nodes, codebooks, settings.probes)).withColumn("home", F.col("route")[0])
+        self._nodes = scratch.save(_routed(nodes, maps, settings.probes)).withColumn("home", F.col("route")[0])
         members = self._nodes.withColumn("cluster", F.explode(F.slice("route", 1, 2))).drop("route")
         shards = members.groupBy(*_CLUSTER).agg(F.ceil(F.count("*") / settings.shard_size).alias("shards"))
         self._shards = scratch.save(shards)
@@ -142,10 +149,9 @@ class VectorIndex:
         )
         self._graph = scratch.save(dealt.join(united, "node").drop("shards"))
 
-    def _visit(self, visits: DataFrame, threshold: float) -> DataFrame:
+    def _visit(self, visitors: DataFrame, threshold: float) -> DataFrame:
         """Search all shards of the visited clusters. A cluster with many visitors is copied for each party of them."""
-        visitors = visits.join(self._nodes.drop("route", "length"), "node")
-        parties = visits.groupBy(*_CLUSTER).agg(F.ceil(F.count("*") / self._settings.shard_size).alias("parties"))
+        parties = visitors.groupBy(*_CLUSTER).agg(F.ceil(F.count("*") / self._settings.shard_size).alias("parties"))
         work, task, beam = parties.join(self._shards, _CLUSTER), [*_SHARD, "party"], self._settings.beam
         asked = lookup_join(self._graph, work, _CLUSTER).selectExpr("*", "explode(sequence(0, parties - 1)) AS party")
         asking = lookup_join(visitors, work, _CLUSTER).selectExpr(
@@ -157,17 +163,25 @@ class VectorIndex:
             lambda shard, party: _search_shard(shard, party, threshold, beam), schema
         )
 
+    def _within_clumps(self) -> DataFrame:
+        """Each clump member's ``links`` to the others, and the least of them, which it ``joins``."""
+        members, clump = self._nodes.where("clump >= 0"), ["length", "clump"]
+        totals = members.groupBy(*clump).agg(F.sum("copies").alias("total"), F.min("node").alias("joins"))
+        # There are fewer clumps than sampled vectors.
+        return members.join(F.broadcast(totals), clump).selectExpr("node", "total - copies AS links", "joins")
+
     def self_join(self, threshold: float) -> tuple[DataFrame, DataFrame]:
         """Each linked ``node``'s ``links``, counted in vectors, and pairs of nodes that span the components."""
-        visits = self._nodes.selectExpr("node", "length", "explode(route) AS cluster", "node AS entry")
+        searching = self._nodes.where("clump < 0")
+        visitors = searching.selectExpr("*", "explode(route) AS cluster", "node AS entry").drop("route")
         visited, findings, waiting = [], [], True
         while waiting:
-            visited.append(visits)
-            findings.append(self._scratch.save(self._visit(visits, threshold)))
+            visited.append(visitors.select("node", "cluster"))
+            findings.append(self._scratch.save(self._visit(visitors, threshold)))
             sent = findings[-1].where("cluster IS NOT NULL").groupBy("node", "cluster")
             new = sent.agg(F.min("entry").alias("entry")).join(stack(visited), ["node", "cluster"], "left_anti")
-            visits, totals = self._scratch.save_counted(new.join(self._nodes.select("node", "length"), "node"))
+            visitors, totals = self._scratch.save_counted(new.join(self._nodes.drop("route"), "node"))
             waiting = totals["rows"] > 0
-        found = stack(findings)
+        found = stack([*findings, self._within_clumps()])
         counts = found.where("links IS NOT NULL").groupBy("node").agg(F.sum("links").alias("links"))
         return counts, found.where("joins IS NOT NULL").select("node", "joins")

@@ -60,6 +60,19 @@ def test_a_clump_larger_than_a_shard_a_chain_and_lone_pairs_are_found(spark, as_
     assert np.mean([found[own].n_links for own, links, _, _ in expected if links == 1]) >= 0.95
 
 
+def test_a_huge_tight_clump_is_not_searched_pair_by_pair(spark):
+    chance = np.random.default_rng(5)
+    lone = unit(chance.normal(size=(300, 32)))
+    cosines = np.concatenate([np.full(30_000, 0.995), chance.uniform(0.95, 0.96, 10)])
+    vectors = np.vstack([at_cosine(chance, np.tile(lone[0], (len(cosines), 1)), cosines), lone[1:]])
+    found = near_duplicates(frame(spark, enumerate(vectors.tolist()), SCHEMA)).orderBy("vec_id").collect()
+
+    others = vectors[30_000:] @ vectors.T >= 0.95
+    assert 0 < others[:10, :30_000].mean() < 1
+    assert [row.n_links for row in found] == [*(others[:, :30_000].sum(axis=0) + 29_999), *(others.sum(axis=1) - 1)]
+    assert all(row.component_id == (0 if row.n_links else row.vec_id) for row in found)
+
+
 def test_a_failed_audit_widens_the_search(spark, caplog):
     chance = np.random.default_rng(2)
     lone = unit(chance.normal(size=(400, 48)))
