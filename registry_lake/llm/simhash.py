@@ -24,13 +24,13 @@ from registry_lake.llm.documents import row_key, text_bytes
 from registry_lake.llm.tasks import Batches, computed, map_batches
 from registry_lake.operators.components import connected_components
 from registry_lake.operators.dedup import first_per_key
-from registry_lake.operators.skew import lookup_join
-from registry_lake.session import shuffle_partitions
+from registry_lake.operators.skew import hot_keys, lookup_join, pair_join
 from registry_lake.storage.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
+_SIGNATURE = ("first", "wildcard", "variant")
 _PIECE_BYTES = 1 << 18
 _WHITE_SPACE = re.compile(rb"\s")
 
@@ -122,15 +122,16 @@ def fingerprint_groups(rows: DataFrame, max_distance: int = MAX_DISTANCE, block_
 
     The least fingerprint of a group has no row.
     """
-    spark = rows.sparkSession
-    with Scratch(spark) as scratch:
-        blocks = scratch.save(_blocks(rows.select("fingerprint").distinct(), max_distance, block_size))
-        met = _signatures(blocks, 0, "a").join(_signatures(blocks, 1, "b"), ["first", "wildcard", "variant"])
+    with Scratch(rows.sparkSession) as scratch:
+        distinct = rows.select("fingerprint").distinct()
+        blocks, totals = scratch.save_counted(_blocks(distinct, max_distance, block_size), last_block=F.max("block"))
+        left, right = _signatures(blocks, 0, "a"), _signatures(blocks, 1, "b")
+        crowded = hot_keys(left, _SIGNATURE, paired=True, row_count=totals["last_block"] + 1)
+        met = pair_join(left, right, _SIGNATURE, crowded)
         once = "wildcard >= 0 OR a_block < b_block OR (a_block = b_block AND size(a_members) > 1)"
         may_be_near = f"bit_count((a_in_all & ~b_in_any) | (b_in_all & ~a_in_any)) <= {max_distance}"
         candidates = met.where(once).where(may_be_near).select("a_members", "b_members")
-        spread = candidates.repartition(shuffle_partitions(spark), "a_members", "b_members")
-        links = map_batches(spread, partial(_verify, max_distance=max_distance), "a long, b long")
+        links = map_batches(candidates, partial(_verify, max_distance=max_distance), "a long, b long")
         return connected_components(links).toDF("fingerprint", "group")
 
 

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from registry_lake.llm import queries, simhash
+from registry_lake.operators.skew import ROWS_PER_TASK_SETTING
 from tests.helpers import bag, table_rows
 from tests.llm.corpus import cluttered, components, frame, least_ids, odd_documents, prose
 
@@ -57,7 +58,8 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
 
 
 @pytest.mark.parametrize(("distance", "block_size"), [(4, 512), (4, 2), (1, 3), (7, 4)])
-def test_the_join_meets_every_pair_within_the_distance(spark, distance, block_size):
+def test_the_join_meets_every_pair_within_the_distance(spark, settings, distance, block_size):
+    settings({ROWS_PER_TASK_SETTING: "9"} if block_size == 2 else {})
     chance, prints = random.Random(distance), set()
     for number in range(400):
         base = chance.getrandbits(64)
