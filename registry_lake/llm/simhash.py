@@ -162,7 +162,8 @@ def drop_near_duplicates(
     Null ids come last, and rows with the same id, repeated ones included, are told apart by their hashes.
     """
     preference = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")
-    winners = _grouped(docs, shingle_words, max_distance).groupBy("group").agg(F.min(preference)["key"].alias("key"))
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
+    winners = _grouped(docs, shingle_words, max_distance).groupBy("group").agg(F.min(preference).alias("best"))
+    # As text, the key has one type on both sides, and so the join can reuse the shuffle that drops repeated rows.
+    keyed = docs.select(row_key().cast("string").alias("key"), F.struct("*").alias("doc"))
     distinct = first_per_key(keyed, ["key"], [F.xxhash64(F.col("doc").dropFields("text").cast("string"))])
-    return distinct.join(winners, "key", "left_semi").select("doc.*")
+    return distinct.join(winners.selectExpr("string(best.key) AS key"), "key", "left_semi").select("doc.*")
