@@ -40,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``ids``, with their number, and whether they decode to exactly its bytes."""
     codec = ByteBpe(spark, tokenizer_file(BYTE_RANKS))
-    checked = codec.decode(codec.encode(docs)).withColumns(
+    checked = codec.round_trip(docs).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "round_trip": F.col("decoded") == text_bytes()}
     )
     return checked.drop("text", "decoded")
