@@ -41,6 +41,8 @@ def _encode_shard(batches: Batches, definition: str, end_id: int) -> Batches:
             }
         )
         written += len(ids)
+        # Arrow would otherwise hold on to twice the memory that the encoder uses.
+        pa.default_memory_pool().release_unused()
 
 
 def write_tokens(
