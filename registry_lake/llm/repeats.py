@@ -31,6 +31,7 @@ from registry_lake.storage.scratch import Scratch, materialize
 MIN_LENGTH = 400
 _SPANS = "array<struct<begin: long, end: long>>"
 _STRETCHES_PER_BATCH = 1024
+_MARKS_PER_SLICE = 1 << 16
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -149,7 +150,8 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, gap: int | None
         struck = _unshared_strings(stretches, texts, min_length, scratch).selectExpr("*", "1", "-1")
         marks = stretches.selectExpr("row", "first", "strings", "1 AS sign").union(struck)
         by_row = marks.groupBy("row").agg(F.expr("collect_list(struct(first, strings, sign)) AS marks"))
-        covered = computed(spark, partial(_covered_spans, min_length=min_length), F.col("marks"), _SPANS)
+        sweep = partial(_covered_spans, min_length=min_length)
+        covered = computed(spark, sweep, F.col("marks"), _SPANS, _MARKS_PER_SLICE)
         spans = materialize(by_row.select("row", covered.alias("spans")).where("size(spans) > 0"))
     # A task's spans are tiny beside its texts, which a hash join does not have to sort.
     marked = stored.join(spans.hint("shuffle_hash"), "row", "left")
