@@ -2,14 +2,19 @@
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014). The number of links never grows, and the number of iterations is polylogarithmic, so neither
-long chains nor huge components are a problem.
+long chains nor huge components are a problem. Finished components are set aside, so the many small ones are not
+shuffled and written again for as long as the slowest one takes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registry_lake.operators.dedup import stack
 from registry_lake.operators.skew import hot_keys, spread_join
 from registry_lake.storage.scratch import Scratch
+from registry_lake.storage.tally import Tally
+
+_OPEN, _SETTLED = "open", "settled"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,30 +22,44 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The least node of a component has no row of its own.
     """
-    scratch = Scratch(links.sparkSession)
+    spark, scratch = links.sparkSession, Scratch(links.sparkSession)
     downward = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
-    edges, totals = scratch.save_counted(downward.where("node <> parent").distinct(), moved=F.count("*"))
-    while totals["moved"]:
-        starred = _toward_stars(edges.select("node", "parent"), totals["rows"])
-        edges, totals = scratch.save_counted(starred, moved=F.count_if("moved"))
-        scratch.keep_last(1)
-    return edges.select("node", F.col("parent").alias("component"))
+    edges = downward.where("node <> parent").distinct().selectExpr("*", "true AS moved", "true AS open")
+    settled = [spark.createDataFrame([], edges.schema).limit(0)]
+    while True:
+        tally = Tally()
+        watched = tally.watch(edges, open=F.count_if("open"), moved=F.count_if("moved"))
+        parts, totals = scratch.split(watched, F.when(F.col("open"), _OPEN).otherwise(_SETTLED)), tally.totals()
+        scratch.keep_last_part(_OPEN)
+        if not totals["moved"]:
+            return stack([*settled, *parts.values()]).select("node", F.col("parent").alias("component"))
+        edges = _toward_stars(parts.pop(_OPEN), totals["open"])
+        settled += parts.values()
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
+def _open_parents(edges: DataFrame) -> DataFrame:
+    """The nodes that have a parent or have just gained a child, each with its ``lowest`` parent, if any.
+
+    A step moves an edge to or from the centre of every star that is not a whole component. So any other parent is the
+    centre of a finished one.
+    """
+    gained = edges.where("moved").select(F.col("parent").alias("node"))
+    return _lowest_parents(stack([edges, gained])).selectExpr("node AS parent", "lowest", "true AS open")
+
+
 def _toward_stars(edges: DataFrame, edge_count: int) -> DataFrame:
     """Move each edge on to its parent's lowest parent. Then tie all of a node's parents to the lowest of them."""
     parent, lowest = F.col("parent"), F.col("lowest")
     hot = hot_keys(edges.select(F.explode(F.array("node", parent)).alias("end")), ["end"], row_count=edge_count)
-    grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    lifted = spread_join(edges, grandparents, ["parent"], "left", hot).select(
-        "node", F.coalesce(lowest, parent).alias("parent"), lowest.isNotNull().alias("moved")
+    lifted = spread_join(edges.select("node", parent), _open_parents(edges), ["parent"], "left", hot).select(
+        "node", F.coalesce(lowest, parent).alias("parent"), lowest.isNotNull().alias("moved"), "open"
     )
     return (
         spread_join(lifted, _lowest_parents(lifted), ["node"], hot=hot)
         .groupBy(F.when(parent == lowest, F.col("node")).otherwise(parent).alias("node"), lowest.alias("parent"))
-        .agg(F.bool_or(F.col("moved") | (parent != lowest)).alias("moved"))
+        .agg(F.bool_or(F.col("moved") | (parent != lowest)).alias("moved"), (F.count("open") > 0).alias("open"))
     )

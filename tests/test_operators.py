@@ -70,6 +70,23 @@ def test_connected_components(spark, links):
     assert bag(found) == bag(item for item in least.items() if item[0] != item[1])
 
 
+def test_finished_components_are_not_written_again(spark, monkeypatch):
+    chance, written, split = random.Random(1), [], Scratch.split
+    nodes = [f"{number:04d}" for number in chance.sample(range(10_000), 10_000)]
+    chains = [nodes[:500], *(nodes[start : start + chance.randint(2, 20)] for start in range(500, 1000, 20))]
+    chains += [nodes[start : start + 2] for start in range(1000, 10_000, 2)]
+
+    def count_and_split(scratch, rows, label):
+        parts = split(scratch, rows, label)
+        written.append(sum(part.count() for part in parts.values()))
+        return parts
+
+    monkeypatch.setattr(Scratch, "split", count_and_split)
+    found = connected_components(graph(spark, [link for chain in chains for link in pairwise(chain)]))
+    assert bag(found) == bag((node, min(chain)) for chain in chains for node in sorted(chain)[1:])
+    assert len(written) > 6 and max(written[3:]) < 1000
+
+
 def test_origins(spark, links):
     origins = nodes_of(links)[::9]
     reached = [(node, origin, distance) for origin in origins for node, distance in distances(links, origin).items()]
