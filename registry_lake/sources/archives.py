@@ -31,11 +31,11 @@ UNRECOGNISED = "unrecognised"
 _ARCHIVE = "archive_id bigint, archive_name string, received_at timestamp_ntz, fault string"
 _DESCRIBED = f"{_ARCHIVE}, data_members int, digest binary, member_path string"
 _MEMBERS = (
-    f"{_DESCRIBED}, zip_path string, packed binary, data_start bigint, "
+    f"{_DESCRIBED}, zip_path string, packed binary, number int, data_start bigint, "
     "compress_type int, compress_size bigint, file_size bigint, CRC bigint"
 )
 _BLOCK = "first_pos bigint, records array<binary>"
-_LANDED = f"{_ARCHIVE}, member_path string, landed_path string, byte_count bigint, sha256 string"
+_LANDED = "archive_id bigint, member_path string, byte_count bigint, sha256 string, landed_path string"
 
 
 def _by_location(spark: SparkSession, files: Iterable[tuple[str, str, str, int | None]]) -> DataFrame:
@@ -87,16 +87,20 @@ def _for_each(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(partial(zip_tasks.for_each_row, task, to_arrow_schema(result)), result)
 
 
-def members(archives: DataFrame, layouts: Sequence[Layout], with_digest: bool = False) -> DataFrame:
-    """The data members, shared out among the tasks, and a row without a ``member_path`` for each archive."""
-    suffixes = {layout.kind: layout.suffix for layout in layouts}
-    listed = _for_each(archives, partial(zip_tasks.list_members, suffixes, with_digest), _MEMBERS)
+def _spread_members(listed: DataFrame, archives: DataFrame) -> DataFrame:
     if "zip_bytes" in archives.columns:
         return listed.hint("rebalance", "archive_id", "data_start")
     # Spark sizes tasks by their input, and a member's location is small however large the member is.
     return listed.repartition(shuffle_partitions(archives.sparkSession), "archive_id", "data_start")
 
 
+def members(archives: DataFrame, layouts: Sequence[Layout] | None = None, with_digest: bool = False) -> DataFrame:
+    """The layouts' members, or all files, shared out among the tasks, and a row without ``member_path`` per archive."""
+    suffixes = None if layouts is None else {layout.kind: layout.suffix for layout in layouts}
+    listed = _for_each(archives, partial(zip_tasks.list_members, suffixes, with_digest), _MEMBERS)
+    return _spread_members(listed, archives)
+
+
 def _spread_records(blocks: DataFrame) -> DataFrame:
     """Share the blocks out among the tasks, and give each record a row. A row without a block stays one row."""
     return (
@@ -197,14 +201,15 @@ def unpack(archives: DataFrame, landing: str) -> tuple[DataFrame, DataFrame]:
     """Extract every file of every archive into a landing folder.
 
     Returns the manifest of the files and the list of unreadable archives. A file's name depends only on its
-    archive and its place there, so a second run leaves the same files.
+    archive and its place there, so a second run leaves the same files. Members are shared out among the tasks, and
+    all checksums are tested before the first is written, so that either all files of an archive land or none.
     """
     folder = Folder(archives.sparkSession, landing)
     folder.create()
-    spread = archives.hint("rebalance", "archive_id") if "zip_bytes" in archives.columns else archives
-    outcome = materialize(_for_each(spread, partial(zip_tasks.extract_members, folder.uri), _LANDED))
-    failed = F.col("fault").isNotNull()
-    return (
-        outcome.where(~failed).select("archive_id", "member_path", "byte_count", "sha256", "landed_path"),
-        outcome.where(failed).select("archive_id", "archive_name", "fault"),
-    )
+    with Scratch(archives.sparkSession) as scratch:
+        verified = scratch.save(_for_each(members(archives), zip_tasks.verify_member, _MEMBERS))
+        failed = verified.where("fault <> 'missing_member'").select("archive_id", "archive_name", "fault")
+        unreadable, files = materialize(failed.distinct()), verified.where("member_path IS NOT NULL")
+        sound = lookup_join(files, unreadable.select("archive_id"), ["archive_id"], "left_anti", salt_by=["number"])
+        landed = _for_each(_spread_members(sound, archives), partial(zip_tasks.extract_member, folder.uri), _LANDED)
+        return materialize(landed), unreadable

@@ -27,6 +27,8 @@ CHUNK_BYTES = 1 << 18
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, RuntimeError)
 # A member's local header, which ends with the lengths of the name and the extra field that follow it.
 _LOCAL_HEADER = "<26xHH"
+# The end-of-directory record and the ZIP64 locator before it.
+_END_RECORDS_BYTES = 22 + 20
 _MEMBER_FIELDS = ("compress_type", "compress_size", "file_size", "CRC")
 _FIELD = rb'(?:"(?:[^"]++|"")*+"|[^";\n]*+)'
 _SOUND = re.compile(rb"(?:%b;)*+%b\r?(?:\n|\Z)" % (_FIELD, _FIELD))
@@ -61,8 +63,11 @@ def for_each_row(
             yield pa.record_batch(columns, schema=schema)
 
 
-def list_members(suffixes: dict[str, str], with_digest: bool, archive: dict) -> Iterator[dict]:
-    """One row that describes the archive, then one per data member with all that a task needs to read just that."""
+def list_members(suffixes: dict[str, str] | None, with_digest: bool, archive: dict) -> Iterator[dict]:
+    """One row that describes the archive, then one per data member with all that a task needs to read just that.
+
+    Data members have the suffix of their archive's kind. Without ``suffixes``, every file is one.
+    """
     source, fault = _open(archive)
     if fault:
         yield {"fault": fault, "data_members": 0}
@@ -72,17 +77,18 @@ def list_members(suffixes: dict[str, str], with_digest: bool, archive: dict) ->
         try:
             with _noticing_damage():
                 opened = zipfile.ZipFile(source)
-                suffix = suffixes.get(archive["kind"])
-                wanted = [info for info in opened.infolist() if suffix and info.filename.endswith(suffix)]
+                suffix = "" if suffixes is None else suffixes.get(archive["kind"])
+                files = [info for info in opened.infolist() if not info.filename.endswith("/")]
+                wanted = [info for info in files if suffix is not None and info.filename.endswith(suffix)]
                 starts = [_data_start(opened, source, info) for info in wanted]
         except _Damaged:
             yield {"fault": "damaged", "data_members": 0, "digest": digest}
             return
         yield {"fault": None if wanted else "missing_member", "data_members": len(wanted), "digest": digest}
-        for info, start in zip(wanted, starts):
+        for number, (info, start) in enumerate(zip(wanted, starts)):
             packed = None if archive["zip_path"] else archive["zip_bytes"][start : start + info.compress_size]
             fields = {name: getattr(info, name) for name in _MEMBER_FIELDS}
-            yield {"member_path": info.filename, "data_start": start, "packed": packed, **fields}
+            yield {"member_path": info.filename, "number": number, "data_start": start, "packed": packed, **fields}
 
 
 def _data_start(opened: zipfile.ZipFile, source: BinaryIO, info: zipfile.ZipInfo) -> int:
@@ -191,40 +197,28 @@ def _records(chunk: bytes, ends: np.ndarray) -> pa.Array:
     return records_and_endings.take(2 * np.flatnonzero(ends > begins))
 
 
-def extract_members(landing: str, archive: dict) -> Iterator[dict]:
-    """Write an archive's files into a folder of its own under ``landing``; one row per file, or one fault."""
-    source, fault = _open(archive)
-    if fault:
-        yield {"fault": fault}
-        return
-    with source:
-        try:
-            opened, members = _verified_files(source)
-        except _Damaged:
-            yield {"fault": "damaged"}
-            return
-        for number, member in enumerate(members):
-            # Member names are untrusted. A flat, numbered name can neither leave the folder nor collide.
-            name = re.sub(r"[^A-Za-z0-9._-]", "_", member.filename)[-150:]
-            path = f"{landing}/{archive['archive_id']}/{number:05d}-{member.CRC:08x}-{name}"
-            with opened.open(member) as content:
-                write_once(content, path)
-            with _open_path(path) as landed:
-                digest = hashlib.file_digest(landed, "sha256").hexdigest()
-                size = landed.tell()
-            yield {"member_path": member.filename, "landed_path": path, "byte_count": size, "sha256": digest}
-
-
-def _verified_files(source: BinaryIO) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]:
-    """The archive and its files, with all checksums tested, so that either all of them land or none."""
-    with _noticing_damage():
-        opened = zipfile.ZipFile(source)
-        members = [member for member in opened.infolist() if not member.filename.endswith("/")]
-        for member in members:
-            with opened.open(member) as content:
+def verify_member(member: dict) -> Iterator[dict]:
+    """The member's row, with a fault if it does not inflate to its checksum. An archive's own row passes."""
+    try:
+        if member["member_path"] is not None:
+            with _noticing_damage(), _open_member(member) as content:
                 while content.read(CHUNK_BYTES):
                     pass
-    return opened, members
+        yield {}
+    except _Damaged:
+        yield {"fault": "damaged"}
+
+
+def extract_member(landing: str, member: dict) -> Iterator[dict]:
+    """Write a member into its archive's folder under ``landing``, and describe the file that then lies there."""
+    # Member names are untrusted. A flat, numbered name can neither leave the folder nor collide.
+    name = re.sub(r"[^A-Za-z0-9._-]", "_", member["member_path"])[-150:]
+    path = f"{landing}/{member['archive_id']}/{member['number']:05d}-{member['CRC']:08x}-{name}"
+    with _open_member(member) as content:
+        write_once(content, path)
+    with _open_path(path) as landed:
+        digest = hashlib.file_digest(landed, "sha256").hexdigest()
+        yield {"landed_path": path, "byte_count": landed.tell(), "sha256": digest}
 
 
 def write_once(content: BinaryIO, uri: str) -> None:
@@ -260,4 +254,8 @@ def _open(archive: dict) -> tuple[BinaryIO | None, str | None]:
     files, path = _locate(archive["zip_path"])
     if not (found := files.get_file_info(path)).is_file:
         return None, "absent"
-    return (_open_path(archive["zip_path"]), None) if found.size else (None, "no_content")
+    if found.size >= _END_RECORDS_BYTES:
+        return _open_path(archive["zip_path"]), None
+    # Looking for the end records, zipfile seeks to before the start of so short a file, which Arrow's files refuse.
+    with _open_path(archive["zip_path"]) as short:
+        return (io.BytesIO(short.read()), None) if found.size else (None, "no_content")

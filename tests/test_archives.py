@@ -14,7 +14,7 @@ from registry_lake.plans import gold
 from registry_lake.schemas import BRONZE_COMPANIES, BRONZE_PARTNERS, COMPANY_LAYOUT
 from registry_lake.sources import delimited, zip_tasks
 from registry_lake.sources import queries as sources
-from registry_lake.sources.archives import list_archives, members
+from registry_lake.sources.archives import list_archives, members, unpack
 from registry_lake.sources.datasets import read_table
 from registry_lake.storage.results import read_published
 from registry_lake.streaming.queries import stream_archive_ingest
@@ -127,6 +127,22 @@ def test_member_names_can_neither_leave_the_landing_folder_nor_collide(spark, da
     assert sorted(path.read_text() for path in (tmp_path / "out/landing/1").iterdir()) == sorted(names)
 
 
+def test_files_are_unpacked_by_several_tasks_and_an_archive_lands_whole_or_not_at_all(spark, tmp_path):
+    texts = {f"part/{number}.txt": f"text {number:02d}" for number in range(20)}
+    sound, delivery = zipped({"part/": "", **texts}, zipfile.ZIP_STORED), tmp_path / "delivery"
+    delivery.mkdir()
+    for name, content in {"sound": sound, "altered": sound.replace(b"text 1", b"test 1"), "bare": zipped({})}.items():
+        (delivery / f"{name}.zip").write_bytes(content)
+    listed = list_archives(spark, str(delivery))
+    tasks = members(listed.where("archive_name = 'sound.zip'")).select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 4
+
+    manifest, unreadable = unpack(listed, f"{tmp_path}/landing")
+    assert bag(manifest.select("member_path", "byte_count")) == bag((name, 7) for name in texts)
+    assert bag(unreadable.drop("archive_id")) == {("altered.zip", "damaged"): 1}
+    assert [path.read_text() for path in sorted(tmp_path.glob("landing/*/*"))] == list(texts.values())
+
+
 def records_of(content):
     """The records of an archive, or None if it is faulty."""
     archive = {"kind": "empresas", "zip_bytes": content, "zip_path": None}
