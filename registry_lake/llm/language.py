@@ -3,6 +3,9 @@
 The features are the runs of one to four characters in each lower-cased word, counting the word's two edges as
 characters. Tasks count them per language and Spark adds the counts up. The resulting matrix of log-probabilities,
 1 MB per language, is broadcast, and scoring multiplies a sparse batch of documents by it without any shuffle.
+
+The posterior only compares the known languages, and is near 1 even for a long text in none of them. So a text's fit
+also compares its language with chance, under which all buckets are equally likely.
 """
 
 from collections import defaultdict
@@ -23,6 +26,8 @@ from registry_lake.llm.tasks import Batches, computed, map_batches, record, slic
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
+# A little above chance, because a few n-grams of any text share a bucket with known ones.
+MIN_FIT = 0.5
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
 # 2 to the 32 divided by the golden ratio: the usual multiplier of multiplicative hashing.
@@ -31,11 +36,15 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in alphabetical order, their log-priors, and a row of n-gram log-probabilities for each."""
+    """The languages in alphabetical order, their log-priors, and a row of n-gram log-probabilities for each.
+
+    The rows hold 0 for an n-gram that no language has. Its log-probability in each language is in ``log_unseen``.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    log_unseen: np.ndarray
 
 
 @cache
@@ -94,7 +103,7 @@ def train(docs: DataFrame, smoothing: float = 0.1, max_languages: int = 256) ->
     if len(languages) > max_languages:
         raise RegistryError(f"The examples have {len(languages)} languages or more; raise max_languages.")
     if not languages:
-        return LanguageModel((), np.empty(0), np.empty((0, _BUCKETS), np.float32))
+        return LanguageModel((), np.empty(0), np.empty((0, _BUCKETS), np.float32), np.empty(0))
     counts = map_batches(examples, _count_partition, "lang string, bucket long, count long")
     totals = counts.groupBy("lang", "bucket").agg(F.sum("count").cast("float").alias("count"))
     pieces = totals.groupBy("lang", F.expr("bucket DIV 256 AS piece")).agg(
@@ -105,40 +114,52 @@ def train(docs: DataFrame, smoothing: float = 0.1, max_languages: int = 256) ->
     matrix = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     # An n-gram that no language has is no evidence; smoothing alone would count it for the rarest language.
     seen = (matrix > matrix.min(axis=1, keepdims=True)).any(axis=0)
-    return LanguageModel(languages, np.log(documents / documents.sum()), matrix * seen)
+    return LanguageModel(languages, np.log(documents / documents.sum()), matrix * seen, matrix.min(axis=1))
 
 
 def _predict(model: LanguageModel, batch: pa.Array) -> pa.StructArray:
     texts = batch.to_pylist()
     if not model.languages:
-        return record(lang_pred=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)))
-    joint = np.tile(model.log_priors, (len(texts), 1))
+        return record(lang_pred=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)), fit=np.zeros(len(texts)))
+    likelihoods, (ngrams, unseen) = np.zeros((len(texts), len(model.languages))), np.zeros((2, len(texts)))
     for rows, buckets, counts in _ngram_counts(texts):
         starts, columns = run_starts(rows), buckets.astype(np.intp)
+        ngrams[rows[starts]] += np.add.reduceat(counts, starts)
+        unseen[rows[starts]] += np.add.reduceat(counts * (model.log_probabilities[0][columns] == 0), starts)
         for language, weights in enumerate(model.log_probabilities):
-            joint[rows[starts], language] += np.add.reduceat(weights[columns] * counts, starts)
-    posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            likelihoods[rows[starts], language] += np.add.reduceat(weights[columns] * counts, starts)
+    joint = likelihoods + model.log_priors
+    best, posterior = joint.argmax(axis=1), 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+    likelihood = likelihoods[np.arange(len(texts)), best] + unseen * model.log_unseen[best]
+    fit = likelihood / np.maximum(ngrams, 1) + np.log(_BUCKETS)
     has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
-    names = np.where(has_letter, np.array(model.languages, object)[joint.argmax(axis=1)], UNDETERMINED)
-    return record(lang_pred=names, score=posterior * has_letter)
+    names = np.where(has_letter, np.array(model.languages, object)[best], UNDETERMINED)
+    return record(lang_pred=names, score=posterior * has_letter, fit=np.where(has_letter, fit, 0.0))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of the ``text``, and ``score``, its posterior probability.
+    """Add ``lang_pred``, the likeliest language of the ``text``, ``score``, its posterior probability, and ``fit``.
+
+    The fit is how much likelier that language makes the text than chance does, in nats per n-gram. It is about 0 or
+    less for a script that the model has not met.
 
-    A text that is null or has no letter gets ``und`` and 0, and so does every text if the model knows no language.
+    A text that is null or has no letter gets ``und``, 0 and 0, and so does every text if the model knows no language.
     A tie goes to the language that comes first in the alphabet. Repeated rows get the same answer.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = "lang_pred string, score double"
+    kind = "lang_pred string, score double, fit double"
     verdict = computed(docs.sparkSession, lambda texts: _predict(shared.value, texts), whole_text(), kind)
-    return with_fields(docs, verdict, ["lang_pred", "score"])
+    return with_fields(docs, verdict, ["lang_pred", "score", "fit"])
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: Sequence[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.65,
+    languages: Sequence[str] | None = None,
+    min_fit: float = MIN_FIT,
 ) -> DataFrame:
-    """The rows, unchanged, whose language is known with at least ``min_score`` and, if given, among ``languages``."""
+    """The rows, unchanged, whose language has ``min_score`` and ``min_fit`` and is, if given, among ``languages``."""
     judged = identify(docs.select(F.struct("*").alias("doc"), "text"), model)
     wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(*languages)
-    return judged.where(wanted & (F.col("score") >= min_score)).select("doc.*")
+    return judged.where(wanted & (F.col("score") >= min_score) & (F.col("fit") >= min_fit)).select("doc.*")

@@ -26,7 +26,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = """
     row doc key rank place spans kept ids decoded fingerprint group component_id score terms density lang_pred label
     evidence host path rule verdict trust coverage contaminated item_ids size count digest shard offset others page
-    node vector length _salt n_tokens round_trip
+    node vector length _salt n_tokens round_trip fit
 """.split()
 
 

@@ -1,6 +1,7 @@
 """Language identification, against plain naive Bayes and on held-out documents."""
 
 import math
+import statistics
 import zlib
 from collections import Counter
 
@@ -71,6 +72,22 @@ def test_the_filter_keeps_rows_unchanged(spark, model):
     assert bag(language.keep_identified(docs, model, languages=["bb"])) == bag(docs.where("doc_id = 2"))
 
 
+def test_the_fit_is_the_mean_log_ratio_to_chance(spark, model):
+    texts = ["komi ñeko", "ba q ba", "q"]
+    own = Counter(ngrams(" ".join(text for _, text, lang in EXAMPLES if lang == "aa")))
+    chance = (own.total() + 0.1 * 2**18) / 2**18
+    expected = [statistics.fmean(math.log((own[run] + 0.1) / chance) for run in ngrams(text)) for text in texts]
+    found = language.identify(frame(spark, enumerate([*texts, None, "12"])), model).orderBy("doc_id").collect()
+    assert [row.fit for row in found] == pytest.approx([*expected, 0, 0], abs=1e-4)
+
+
+def test_an_unknown_script_is_rejected_however_sure_the_posterior_is(spark):
+    docs = frame(spark, enumerate(["komi ñeko tuba", "привет", "это совсем другой язык", "これは別の言語です"]))
+    one_language = language.train(frame(spark, EXAMPLES[:6], SCHEMA))
+    assert bag(language.identify(docs, one_language).select("score")) == {(1.0,): 4}
+    assert bag(language.keep_identified(docs, one_language)) == bag(docs.where("doc_id = 0"))
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, sample):
     truth = {doc["doc_id"]: doc["lang"] for doc in table_rows(sample, "documents")}
     found = queries.document_languages(spark, sample).collect()
