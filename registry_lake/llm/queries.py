@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.llm import (
     decontamination,
+    insults,
     language,
     quality,
     quality_classifier,
@@ -28,8 +29,6 @@ from registry_lake.storage.results import output_folder
 END_ID = 1
 TOXIC_SCORE = 0.3
 GOOD_SCORE = 0.5
-# Everyday English phrases in which an insult is just a word.
-HARMLESS_PHRASES = ("clown fish", "garbage bag", "idiot proof", "pond scum", "soap scum", "trash bag", "trash can")
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -59,9 +58,10 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a lexicon learned from the labels that are not held out."""
+    """Score every document with common insults, corrected and extended by the labels that are not held out."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    lexicon = toxicity.learn_lexicon(docs, labels.where(~held_out()), HARMLESS_PHRASES)
+    training = labels.where(~held_out())
+    lexicon = toxicity.learn_lexicon(docs, training, insults.HARMLESS_PHRASES, known_terms=insults.WEIGHTS)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return toxicity.score(docs, lexicon).select("doc_id", held_out().alias("held_out"), "score", predicted, "terms")
 
@@ -110,7 +110,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model learned from those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     identified = language.identify(docs, language.train(docs.where(~held_out())))
-    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "fit")
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

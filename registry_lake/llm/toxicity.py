@@ -4,7 +4,8 @@ One automaton finds the terms and the exception phrases in a single pass, as who
 phrase does not count. The weights of the others are added up and divided by the square root of the text's length,
 so a long text needs more abuse than a short one, but cannot hide it by padding. Scoring does not shuffle.
 
-A lexicon can be written by hand, or learned from labelled documents in any language.
+A lexicon can be written by hand, learned from labelled documents in any language, or begun by hand and then
+corrected and extended by the labels.
 """
 
 import math
@@ -147,10 +148,13 @@ def _harmless_phrases(uses: DataFrame, toxic_share: float, limit: int) -> list[s
     return [row.phrase for row in harmless.orderBy(F.desc("documents"), "phrase").take(limit)]
 
 
-def _weights(uses: DataFrame, exceptions: Sequence[str], toxic_share: float) -> dict[str, float]:
+def _weights(
+    uses: DataFrame, exceptions: Sequence[str], toxic_share: float, known: Mapping[str, float]
+) -> dict[str, float]:
     """The smoothed precision of the terms that still stand out once exceptions and copies are discounted.
 
-    Copies of one toxic document would make all its rare words look toxic, but repeat them in the same context.
+    Copies of one toxic document would make all its rare words look toxic, but repeat them in the same context. A known
+    term needs no evidence. Its given weight counts as one use, and it goes only if the labels speak against it.
     """
     excused = F.exists(_phrases(), lambda phrase: phrase.isin([_spaced(text).strip() for text in exceptions]))
     by_label = uses.where(~excused).groupBy("term", "label")
@@ -158,8 +162,13 @@ def _weights(uses: DataFrame, exceptions: Sequence[str], toxic_share: float) ->
     counts = support.groupBy("term").agg(
         F.expr("sum(uses * label) AS toxic"), F.expr("sum(uses * (1 - label)) AS clean")
     )
-    weighed = counts.where(_evidence(toxic_share) >= _MIN_EVIDENCE).selectExpr("term", "toxic / (toxic + clean + 1)")
-    return {term: weight for term, weight in sorted(weighed.collect()) if weight >= (1 + toxic_share) / 2}
+    proven = counts.where((_evidence(toxic_share) >= _MIN_EVIDENCE) | F.col("term").isin(list(known)))
+    weights = dict(known)
+    for term, toxic, clean in proven.collect():
+        weights[term] = (toxic + known.get(term, 0)) / (toxic + clean + 1)
+        if weights[term] < min((1 + toxic_share) / 2, known.get(term, 1)):
+            del weights[term]
+    return dict(sorted(weights.items()))
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
@@ -187,14 +196,16 @@ def learn_lexicon(
     exceptions: Sequence[str] = (),
     max_examples: int = 200_000,
     max_terms: int = 10_000,
+    known_terms: Mapping[str, float] | None = None,
 ) -> Lexicon:
     """Learn terms, weights, further exception phrases and the scale from ``labels`` with ``doc_id`` and ``toxic``.
 
     The whole texts of at most ``max_examples`` labelled ids are used, and at most ``max_terms`` terms and as many
-    phrases are learned. Null and contradictory labels are ignored. Without both labels the lexicon is empty, and
-    scores everything 0.
+    phrases are learned. ``known_terms``, with weights from 0 to 1, count even if no label shows them, but the labels
+    can overrule them. Null and contradictory labels are ignored. Without both labels only the known terms count.
     """
     spark = docs.sparkSession
+    known = {_spaced(term).strip(): weight for term, weight in (known_terms or {}).items()}
 
     def fold(texts: pa.Array) -> pa.Array:
         return pa.array(map(_spaced, texts.to_pylist()), pa.string())
@@ -204,15 +215,16 @@ def learn_lexicon(
         folded = labelled_texts(docs, labels, "toxic", max_examples).select("doc_id", "label", spaced)
         examples, totals = scratch.save_counted(folded, toxic=F.sum("label"))
         if not 0 < totals["toxic"] < totals["rows"]:
-            return Lexicon({}, tuple(exceptions))
+            return Lexicon(known, tuple(exceptions))
         toxic_share = totals["toxic"] / totals["rows"]
         words = map_batches(examples, _count_words, "term string, toxic long, clean long").groupBy("term")
         counts = words.sum().toDF("term", "toxic", "clean").withColumn("evidence", _evidence(toxic_share))
         # A very frequent word gathers evidence from the slightest lean, but no exceptions could make a term of it.
         leaning = counts.where(F.expr("toxic / (toxic + clean)") >= (1 + 3 * toxic_share) / 4)
         striking = leaning.where(F.col("evidence") >= _MIN_EVIDENCE / 2).orderBy(F.desc("evidence"), "term")
-        uses = scratch.save(_uses(examples, [row.term for row in striking.take(max_terms)]))
+        uses = scratch.save(_uses(examples, [*known, *(row.term for row in striking.take(max_terms))]))
         phrases = (*exceptions, *_harmless_phrases(uses, toxic_share, max_terms))
-        weights = _weights(uses, phrases, toxic_share)
-        relevant = tuple(phrase for phrase in phrases if not weights.keys().isdisjoint(folded_words(phrase)))
+        weights = _weights(uses, phrases, toxic_share, known)
+        plain = Lexicon(weights)
+        relevant = tuple(phrase for phrase in phrases if any(plain.hits(_spaced(phrase))))
         return _calibrated(Lexicon(weights, relevant), examples)

@@ -59,6 +59,16 @@ def test_learning_finds_terms_and_exceptions_and_is_not_misled_by_copies(spark):
     assert [row.score >= 0.3 for row in toxicity.score(unseen, lexicon).orderBy("doc_id").collect()] == [1, 0, 0]
 
 
+def test_known_terms_count_without_labels_and_yield_to_them(spark):
+    known = {"Gnarf": 0.9, "sn0rk off": 0.5, "brup": 0.9}
+    texts = [f"{prose(number, 5)} {middle}" for number, middle in enumerate(["snork off", "brup", "brup", *[""] * 20])]
+    docs, labels = frame(spark, enumerate(texts)), frame(spark, [(own, int(own == 0)) for own in range(23)], LABELS)
+    untaught = toxicity.learn_lexicon(docs, labels.limit(0), known_terms=known)
+    assert untaught.weights == {"gnarf": 0.9, "snork off": 0.5, "brup": 0.9}
+    taught = toxicity.learn_lexicon(docs, labels, ["snork off duty", "brup tree"], known_terms=known)
+    assert taught.weights == {"gnarf": 0.9, "snork off": 0.75} and taught.exceptions == ("snork off duty",)
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 1)], [(1, 1), (2, 0)]])
 def test_too_few_labels_give_an_empty_lexicon(spark, marks):
     assert not toxicity.learn_lexicon(frame(spark, [(1, "a"), (2, None)]), frame(spark, marks, LABELS)).weights
