@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter by language, remove duplicates and benchmark leaks, and tokenize.
 
 A stage takes the session, all that the stage before it kept, and the dataset's folder. Its result is written as
-Parquet to the cluster's shared folder, and read from there by the next stage.
+Parquet to the cluster's shared folder, and read from there by the next stage. Every stage reads whole texts of any
+length, gives no rows for an empty table, and passes on the columns that it does not name, whatever they are called.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,32 +16,56 @@ from registry_lake.llm.documents import text_bytes
 from registry_lake.llm.tables import BYTE_RANKS, held_out, read_table, tokenizer_file
 from registry_lake.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # Fifty words, even short ones, take up this many bytes.
 REPEAT_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or whose language the model is not sure of."""
-    return language.keep_identified(docs, language.train(docs.where(~held_out())))
+    """Drop the documents that have no letter, fit no known language, or lie between two, as in a tie.
+
+    Null and empty texts have no letter, and repeated rows share their fate. A row with a null ``lang`` is judged but
+    not learned from. If there is nothing to learn from at all, every document with a letter stays.
+    """
+    model = language.train(docs.where(~held_out()))
+    if not model.languages:
+        log.warning("No document to learn from names its language, so only those without a letter are dropped.")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that SimHash links."""
+    """Keep one document of each group that SimHash links: that with the least ``doc_id``, null coming last.
+
+    Of repeated rows one stays. Null, empty and blank texts are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long passages that occur more than once, and drop the documents of which nothing is left."""
+    """Cut out the long passages that occur more than once, and drop the documents of which nothing is left.
+
+    Null, empty and short texts stay as they are. Long repeated rows are passages of each other, and all go. The
+    ``doc_id`` plays no part, and ``n_chars`` is counted anew.
+    """
     return repeats.drop_repeats(docs, REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the dataset's benchmark."""
+    """Drop the documents that hold an item of the dataset's benchmark.
+
+    Null and empty texts stay, and match nothing as items. Each row is judged by its text, whatever its ``doc_id``.
+    """
     return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``ids``, with their number, and whether they decode to exactly its bytes."""
+    """Replace each text by its ``ids``, with their number, and whether they decode to exactly its bytes.
+
+    Every row stays, and a null or empty text has no ids. Columns named ``ids``, ``n_tokens`` or ``round_trip`` are
+    replaced, and one named ``decoded`` is dropped.
+    """
     codec = ByteBpe(spark, tokenizer_file(BYTE_RANKS))
     checked = codec.round_trip(docs).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "round_trip": F.col("decoded") == text_bytes()}
