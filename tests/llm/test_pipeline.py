@@ -48,6 +48,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert len(tokens) == 6 and all(row.round_trip and row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
+def test_a_corpus_without_language_labels_is_not_lost(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, prose(1, 30)), (2, "日本語"), (3, "12 !"), (4, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, read_table(spark, folder, "documents"), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_a_run_keeps_most_of_the_sample_but_no_copy(spark, sample):
     texts = {doc["doc_id"]: doc["text"] for doc in table_rows(sample, "documents")}
     kept = corpus_pipeline.run(spark, sample).select("doc_id", "round_trip").collect()
