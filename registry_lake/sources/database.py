@@ -2,12 +2,14 @@
 
 import logging
 import threading
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
-from itertools import takewhile
+from itertools import accumulate, takewhile
+from os.path import commonprefix
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -33,6 +35,7 @@ _DUPLICATE_KEY = "23505"
 _WRITE_ATTEMPTS = 3
 _KEYS_PER_SLICE = 100
 _PLAIN_TEXT = "[0-9A-Za-z ./:=_'-]{1,1000}"
+_TEXT_BEGINNING = 200
 _SPLITTABLE_TYPES = ("smallint", "int", "bigint", "decimal", "date", "timestamp_ntz")
 # No log file in the working folder, a roomy page cache, and no waiting for the disk.
 _DERBY_SETTINGS = {
@@ -154,16 +157,16 @@ def _literal(value: object) -> str:
     return str(value)
 
 
-def _ranges(columns: Sequence[str], cuts: Iterable[Sequence]) -> list[str]:
+def _ranges(expressions: Sequence[str], cuts: Iterable[Sequence]) -> list[str]:
     """Conditions for the ranges between cuts. Each excludes all earlier ones, so collation cannot make them overlap."""
 
-    def below(names: Sequence[str], cut: Sequence) -> str:
-        name, value = column_list(names[:1]), _literal(cut[0])
-        if len(names) == 1:
-            return f"({name} < {value})"
-        return f"({name} <= {value} AND ({name} < {value} OR {below(names[1:], cut[1:])}))"
+    def below(terms: Sequence[str], cut: Sequence) -> str:
+        term, value = terms[0], _literal(cut[0])
+        if len(terms) == 1:
+            return f"({term} < {value})"
+        return f"({term} <= {value} AND ({term} < {value} OR {below(terms[1:], cut[1:])}))"
 
-    limits = [*(below(columns, cut) for cut in sorted(set(cuts))), "(1 = 1)"]
+    limits = [*(below(expressions, cut) for cut in sorted(set(cuts))), "(1 = 1)"]
     return [" AND NOT ".join([limit, *reversed(limits[:place])]) for place, limit in enumerate(limits)]
 
 
@@ -180,33 +183,61 @@ def key_ranges(rows: DataFrame, key: Sequence[str], slices: int) -> list[str]:
     """
     plain = all_of(matches(F.col(name).cast("string"), _PLAIN_TEXT) for name in key)
     probes = rows.select(*key).where(plain).orderBy(F.xxhash64(*key)).take(slices * _KEYS_PER_SLICE)
-    return _ranges(key, _quantiles(probes, slices))
+    return _ranges([column_list([name]) for name in key], _quantiles(probes, slices))
+
+
+def _ranges_with_null(expression: str, cuts: Iterable) -> list[str]:
+    first, *others = _ranges([expression], zip(cuts))
+    return [f"{expression} IS NULL OR {first}", *others]
+
+
+def _ends(spark: SparkSession, database: Database, source: str, expression: str) -> tuple:
+    ends = f"(SELECT MIN({expression}) AS lowest, MAX({expression}) AS highest FROM {source}) query_ends"
+    return database.reader(spark).jdbc(database.url, ends).first()
+
+
+def _text_slices(spark: SparkSession, database: Database, source: str, column: str) -> list[str]:
+    """Even ranges of a text's beginning, which the database counts up to two characters past what all rows share.
+
+    A beginning can be compared even where the whole text, as a large object, cannot.
+    """
+    ends = _ends(spark, database, source, f"CAST({column} AS VARCHAR({_TEXT_BEGINNING}))")
+    beginning = f"CAST({column} AS VARCHAR({len(commonprefix([end or '' for end in ends])) + 2}))"
+    begun = f"(SELECT {beginning} AS beginning FROM {source}) query_beginnings"
+    counted = f"(SELECT beginning, COUNT(*) AS total FROM {begun} GROUP BY beginning) query_counts"
+    counts = database.reader(spark).jdbc(database.url, counted).toDF("beginning", "total")
+    plain, slices = counts.where(matches(F.col("beginning"), _PLAIN_TEXT)), database.connections
+    commonest = sorted(plain.orderBy(F.desc("total"), F.xxhash64("beginning")).take(slices * _KEYS_PER_SLICE))
+    reached = list(accumulate(row.total for row in commonest))
+    places = [bisect_right(reached, reached[-1] * place // slices) for place in range(1, slices) if reached]
+    return _ranges_with_null(beginning, (commonest[place].beginning for place in places))
 
 
 def _query_slices(spark: SparkSession, database: Database, source: str, split_column: str | None) -> list[str]:
     """Conditions on one column that cover all its values and null.
 
     A given column is cut evenly between its ends. Otherwise the most varied one is taken, whose spread is unknown:
-    half of the cuts are then even, and half follow the first rows.
+    half of the cuts are then even, and half follow the first rows. Text is taken only for want of a number or date.
     """
     result, slices = database.reader(spark).jdbc(database.url, source), database.connections
     cuts = []
     if split_column is None:
         ordered = [name for name, data_type in result.dtypes if data_type.startswith(_SPLITTABLE_TYPES)]
-        if not ordered:
-            log.warning("The query has no exact number or date to slice by; give predicates to read it in parallel.")
+        usable = ordered or [name for name, data_type in result.dtypes if data_type == "string"]
+        if not usable:
+            log.warning("The query has no exact number, date or text to slice by; give predicates for a parallel read.")
             return _ranges([], [])
-        first_rows = result.select(*ordered).take(slices * _KEYS_PER_SLICE)
-        values = {name: [row[name] for row in first_rows if row[name] is not None] for name in ordered}
-        split_column = max(ordered, key=lambda name: len(set(values[name])))
+        first_rows = result.select(*usable).take(slices * _KEYS_PER_SLICE)
+        values = {name: [row[name] for row in first_rows if row[name] is not None] for name in usable}
+        split_column = max(usable, key=lambda name: len(set(values[name])))
+        if not ordered:
+            return _text_slices(spark, database, source, column_list([split_column]))
         cuts = _quantiles(values[split_column], slices // 2 + 1)
     column, even_slices = column_list([split_column]), slices - len(cuts)
-    ends = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {source}) query_ends"
-    lowest, highest = database.reader(spark).jdbc(database.url, ends).first()
+    lowest, highest = _ends(spark, database, source, column)
     if lowest is not None:
         cuts += [lowest + (highest - lowest) * place // even_slices for place in range(1, even_slices)]
-    first, *others = _ranges([split_column], zip(cuts))
-    return [f"{column} IS NULL OR {first}", *others]
+    return _ranges_with_null(column, cuts)
 
 
 def read_query(

@@ -64,6 +64,20 @@ def test_the_plain_company_query_is_read_in_parallel(spark, sample, database):
     assert len(jdbc.key_ranges(read_table(spark, sample, "bronze_empresas"), ["source_file"], 8)) > 3
 
 
+@pytest.mark.parametrize("column", ["code", "name", "note"])
+def test_a_result_of_nothing_but_text_is_read_in_parallel(spark, database, column):
+    odd = [None, "", " ", "it's", "é\n", "日本", "9" * 40_000]
+    names = [*(f"{number * 7919 % 1000:03d} LTDA" for number in range(400)), *odd]
+    values = [(f"BR-000{number:03d}", name, None) for number, name in enumerate(names)]
+    texts = spark.createDataFrame(values, "code string, name string, note string")
+    jdbc.create_table(database, "texts", texts, ["code"])
+    jdbc.append(database, "texts", texts, ["code"])
+    result = jdbc.read_query(spark, database, f'SELECT "{column}" FROM texts')
+    assert bag(result) == bag(texts.select(column))
+    largest = max(row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect())
+    assert largest == len(names) if column == "note" else largest < len(names) / 6
+
+
 def test_a_stop_keeps_whole_transactions_of_bounded_size(spark, database, rows, monkeypatch):
     monkeypatch.setattr(jdbc, "BATCH_ROWS", 150)
     serial, ranges, stored = replace(database, connections=1), jdbc.key_ranges(rows, KEY, 2), []
