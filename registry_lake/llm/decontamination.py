@@ -6,7 +6,8 @@ a name or unit that recurs in the item must be replaced by the same one each tim
 different. Numbers are free, since equal ones in a question are often equal by chance.
 
 A Bloom filter of bounded size holds back nearly all windows that no item has, so the corpus is read once and hardly
-shuffled. The benchmark may be of any size, and no group is larger than one item.
+shuffled. The benchmark may be of any size, and no group is larger than one item. A stock phrase that many items share
+does not pair them all with every document that has it: it is looked up only for the pairs that other windows make.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_lake.llm import templates
@@ -29,6 +30,9 @@ from registry_lake.storage.scratch import BROADCAST_ROWS, Scratch, materialize
 
 _WINDOWS = "key struct<id: long, digest: long>, literal boolean, hash long, place int, width int, size int, "
 _WINDOWS += "slots array<long>"
+_WINDOW_KEY = ["hash", "literal", "width"]
+# A window that more items than this share is a stock phrase. This changes the cost, never the result.
+_STOCK_PHRASE_ITEMS = 8
 _MOST_FILTER_WORDS = 1 << 22
 _SLICE_BYTES = 1 << 18
 
@@ -50,6 +54,10 @@ class Criteria:
     min_quote: int = 13
     min_consistency: float = 0.8
 
+    def met_by(self, tokens: Column) -> Column:
+        """Whether so many covered tokens are enough, given the item's ``size`` and whether they are ``literal``."""
+        return (tokens / F.col("size") >= self.min_coverage) | (F.col("literal") & (tokens >= self.min_quote))
+
 
 def _filter_places(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of the Bloom filter that each hash falls in, and its two bits there."""
@@ -105,20 +113,38 @@ def _windows(batches: Batches, widths: Sequence[int], min_words: int, bloom: Bro
                     )
 
 
+def _with_deferred(index: DataFrame, criteria: Criteria) -> DataFrame:
+    """Mark an item's stock phrases as ``deferred`` if all of them together would not be enough to hold it."""
+    sharers = index.groupBy(*_WINDOW_KEY).agg((F.count_distinct("item") > _STOCK_PHRASE_ITEMS).alias("stock"))
+    alike = Window.partitionBy("item", "literal", "stock")
+    step = F.col("item_place") - F.lag("item_place").over(alike.orderBy("item_place"))
+    marked = lookup_join(index, sharers.where("stock"), _WINDOW_KEY, "left").withColumn("gain", F.least("width", step))
+    deferred = F.col("stock").isNotNull() & ~criteria.met_by(F.sum("gain").over(alike))
+    return marked.select(*index.columns, deferred.alias("deferred"))
+
+
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
+    """The equal windows of a document and an item, but for pairs that share nothing except deferred ones."""
     items = benchmark.select(row_key("item_id").alias("key"), whole_text()).distinct()
-    cut = partial(_windows, min_words=criteria.min_words)
+    cut, scratch = partial(_windows, min_words=criteria.min_words), Scratch(docs.sparkSession)
     widths = range(min(criteria.shortest_item, criteria.window), criteria.window + 1)
-    every_width = map_batches(items, partial(cut, widths=widths), _WINDOWS)
-    index, totals = Scratch(docs.sparkSession).save_counted(
-        every_width.where(f"width = least(size, {criteria.window})"), narrowest=F.min("width")
+    widest = map_batches(items, partial(cut, widths=widths), _WINDOWS).where(f"width = least(size, {criteria.window})")
+    index = scratch.save(widest.withColumnsRenamed({"key": "item", "place": "item_place", "slots": "item_slots"}))
+    index, totals = scratch.save_counted(
+        _with_deferred(index, criteria), narrowest=F.min("width"), deferred=F.count_if("deferred")
     )
+    scratch.keep_last(1)
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, totals["rows"]))
     widths = range(totals["narrowest"] or criteria.window, criteria.window + 1)
     texts = docs.select(row_key().alias("key"), whole_text())
     found = map_batches(texts, partial(cut, widths=widths, bloom=bloom), _WINDOWS).drop("size")
-    index = index.withColumnsRenamed({"key": "item", "place": "item_place", "slots": "item_slots"})
-    return found.join(F.broadcast(index) if totals["rows"] <= BROADCAST_ROWS else index, ["hash", "literal", "width"])
+    index = F.broadcast(index) if totals["rows"] <= BROADCAST_ROWS else index
+    if not totals["deferred"]:
+        return found.join(index, _WINDOW_KEY)
+    found = scratch.save(found)
+    telling = found.join(index.where("NOT deferred"), _WINDOW_KEY)
+    wanted = telling.select("key", "item", "literal").distinct().join(index.where("deferred"), ["item", "literal"])
+    return telling.unionByName(found.join(wanted, ["key", *_WINDOW_KEY]))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
@@ -127,16 +153,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
         _matching_windows(docs, benchmark, criteria)
         .groupBy(*pair, F.expr("place - item_place AS shift"))
         .agg(
-            F.expr("array_distinct(flatten(collect_list(sequence(item_place, item_place + width - 1)))) AS places"),
-            F.expr("array_distinct(flatten(collect_list(arrays_zip(item_slots, slots)))) AS replacements"),
+            F.expr("array_distinct(flatten(collect_set(sequence(item_place, item_place + width - 1)))) AS places"),
+            F.expr("array_distinct(flatten(collect_set(arrays_zip(item_slots, slots)))) AS replacements"),
         )
     )
     one_to_one = "least(size(array_distinct(replacements.item_slots)), size(array_distinct(replacements.slots)))"
     consistent = alignments.where(f"{one_to_one} >= {criteria.min_consistency} * size(replacements)")
     covered = consistent.select(*pair, F.explode("places")).distinct().groupBy(*pair).count()
-    held = covered.withColumn("coverage", F.col("count") / F.col("size")).where(
-        f"coverage >= {criteria.min_coverage} OR (literal AND count >= {criteria.min_quote})"
-    )
+    held = covered.where(criteria.met_by(F.col("count"))).withColumn("coverage", F.col("count") / F.col("size"))
     best = held.groupBy("key", "item").agg(F.max(F.struct("coverage", "literal")).alias("best"))
     return best.select("key", F.col("item.id").alias("item_id"), "best.coverage", F.expr("best.literal AS verbatim"))
 

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from registry_lake.llm import decontamination, queries, templates
 from registry_lake.llm.templates import Slot
 from tests.helpers import bag, table_rows
@@ -76,6 +78,28 @@ def test_odd_rows_and_odd_items(spark):
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag([*odd_documents(), *halves])
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_a_stock_phrase_pairs_nothing_but_still_counts(spark, monkeypatch, as_if_large, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
+    stock, passage = "which of the following is the most likely cause of", prose("passage", 15)
+    items = [(number, f"{stock} {prose(f'ask {number}', 10)}") for number in range(40)]
+    items += [(number, f"{passage} {prose(f'ask {number}', 35)}") for number in range(40, 50)]
+    texts = [embedded(" ".join(items[7][1].split()[:12])), embedded(passage)]
+    texts += [embedded(stock, 2 * number) for number in range(60)]
+    docs, benchmark = frame(spark, list(enumerate(texts))), frame(spark, items, ITEMS)
+
+    expected = [(0, 7, 12 / 20, True), *((1, item, 15 / 50, True) for item in range(40, 50))]
+    assert bag(decontamination.find_leaks(docs, benchmark)) == bag(expected)
+    met = decontamination._matching_windows(docs, benchmark, decontamination.Criteria())
+    assert met.select("key", "item").distinct().count() < len(texts)
+
+
+def test_a_row_that_is_repeated_very_often_gives_one_pair(spark):
+    docs = frame(spark, [(None, question("Kim", "Joe"))] * 3000)
+    leaks = decontamination.find_leaks(docs, frame(spark, [(5, question())], ITEMS))
+    assert bag(leaks) == bag([(None, 5, 1.0, False)])
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = decontamination.flag_leaks(frame(spark, [(1, question())]), frame(spark, [], ITEMS))
     assert bag(flagged.drop("text")) == bag([(1, False, [], 0.0)])
