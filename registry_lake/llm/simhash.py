@@ -4,6 +4,10 @@ Fingerprints that differ in at most k bits are cut into k // 2 + 1 segments, so
 Such segments are equal, or become equal once the differing bit is replaced by a wildcard. An equality join on the
 segments and their one-wildcard variants therefore meets every pair, and counting bits verifies it.
 
+If k is even, the last segment needs no variants: when all others differ in two bits, it differs in none. It can then
+be narrower and the others wider, so that fewer fingerprints meet by chance. See Qin et al., "GPH: Similarity Search
+in Hamming Space" (2018).
+
 Copies share a fingerprint and are searched once. Fingerprints with the same segment travel together in blocks of
 bounded size, so a crowded segment is spread over many tasks, and the index grows with the distinct segments only.
 A task passes on no pairs, just enough links to connect what it found.
@@ -64,23 +68,37 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.withColumn("fingerprint", computed(docs.sparkSession, compute, text_bytes(), "long"))
 
 
+def _layout(max_distance: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The bits of the segments with variants, and of the one without, cut so that chance meetings are rarest."""
+    bits, varied = np.arange(64), (max_distance + 1) // 2
+    if not varied:
+        return [], bits
+
+    def chance(cut: int) -> float:
+        return 2.0 ** (cut - 64) + sum((1 + len(part)) / 2 ** len(part) for part in np.array_split(bits[:cut], varied))
+
+    cut = 64 if max_distance % 2 else min(range(varied, 64), key=chance)
+    return np.array_split(bits[:cut], varied), bits[cut:]
+
+
 def _segments(max_distance: int) -> Column:
-    """Each segment's first bit, last bit and mask."""
-    parts = np.array_split(np.arange(64), max_distance // 2 + 1)
+    """Each segment's first bit, its number of variants and its mask."""
+    varied, plain = _layout(max_distance)
     structs = [
         F.struct(
             F.lit(int(bits[0])).alias("first"),
-            F.lit(int(bits[-1])).alias("last"),
+            F.lit(0 if bits is plain else len(bits)).alias("variants"),
             F.lit(int(np.bitwise_or.reduce(1 << bits))).cast("long").alias("mask"),
         )
-        for bits in parts
+        for bits in (*varied, plain)
+        if len(bits)
     ]
     return F.inline(F.array(*structs))
 
 
 def _blocks(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """The fingerprints of each segment value in blocks, with the bits that all of a block have, and that any has."""
-    segment = ["first", "last", "value"]
+    segment = ["first", "variants", "value"]
     cut = distinct.select("fingerprint", _segments(max_distance)).withColumn("value", F.expr("fingerprint & mask"))
     sizes = cut.groupBy(*segment).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     dealt = lookup_join(cut, sizes.where("blocks > 1"), segment, "left")
@@ -96,12 +114,11 @@ def _signatures(blocks: DataFrame, deleted: int, side: str) -> DataFrame:
 
     Two segments that differ in one bit have a 0 and a 1 there, so each side of the join needs only half the variants.
     """
-    wildcards = F.explode(F.array_append(F.sequence("first", "last"), -1)).alias("wildcard")
-    variants = blocks.select("*", wildcards).where(f"if(wildcard < 0, true, getbit(value, wildcard) = {deleted})")
-    return variants.select(
+    placed = blocks.selectExpr("*", "explode(sequence(-1, variants - 1)) AS wildcard")
+    return placed.where(f"if(wildcard < 0, true, getbit(value, first + wildcard) = {deleted})").select(
         "first",
         "wildcard",
-        F.expr("if(wildcard < 0, value, value & ~shiftleft(1L, wildcard))").alias("variant"),
+        F.expr("if(wildcard < 0, value, value & ~shiftleft(1L, first + wildcard))").alias("variant"),
         *(F.col(name).alias(f"{side}_{name}") for name in ("block", "members", "in_all", "in_any")),
     )
 

@@ -3,7 +3,8 @@
 import random
 import re
 import string
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, combinations_with_replacement
 
 import pytest
 import xxhash
@@ -73,6 +74,19 @@ def test_the_join_meets_every_pair_within_the_distance(spark, settings, distance
     assert bag(found) == bag((bits, prints[root]) for bits, root in zip(prints, roots) if bits != prints[root])
 
 
+@pytest.mark.parametrize("distance", [0, 2, 4, 6])
+def test_no_spread_of_the_differing_bits_over_the_segments_is_missed(spark, distance):
+    varied, plain = simhash._layout(distance)
+    segments, chance, pairs = [tuple(bits.tolist()) for bits in (*varied, plain)], random.Random(distance), []
+    assert sum(segments, ()) == tuple(range(64))
+    for spread in [*combinations_with_replacement(segments, distance)] * 20:
+        flipped = [bit for bits, count in Counter(spread).items() for bit in chance.sample(bits, count)]
+        base = chance.getrandbits(64)
+        pairs.append(sorted([base - 2**63, (base ^ sum(1 << bit for bit in flipped)) - 2**63]))
+    found = simhash.fingerprint_groups(frame(spark, zip(sum(pairs, [])), "fingerprint long"), distance)
+    assert bag(found) == bag((high, low) for low, high in pairs if low != high)
+
+
 def test_the_query_matches_brute_force(spark, sample):
     expected = brute_force([(doc["doc_id"], doc["text"]) for doc in table_rows(sample, "documents")])
     assert bag(queries.simhash_duplicates(spark, sample)) == bag((a, f"{bits:016x}", b) for a, bits, b in expected)
